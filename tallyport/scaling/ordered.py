@@ -67,11 +67,8 @@ def with_running_sums(
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Add ``previous``: the last non-null value of ``column`` among the group's earlier rows."""
     sliced = _sliced(rows, by, order)
-    closing = (
-        sliced.where(F.col(column).isNotNull())
-        .groupBy(*by, "_slice")
-        .agg(F.max_by(column, F.struct(*order)).alias(column))
-    )
+    place_if_set = F.when(F.isnotnull(column), F.struct(*order))
+    closing = sliced.groupBy(*by, "_slice").agg(F.max_by(column, place_if_set).alias(column))
     last_value = F.last(column, ignorenulls=True)
     within = last_value.over(_earlier(Window.partitionBy(*by, "_slice").orderBy(*order)))
     inherited = last_value.over(_earlier(Window.partitionBy(*by).orderBy("_slice")))

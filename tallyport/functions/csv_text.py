@@ -8,8 +8,6 @@ values cannot overflow the stack.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,22 +24,23 @@ def has_odd_quotes(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def lenient_fields(line: Column) -> Column:
-    """The fields of one line, empty ones as null.
+def lenient_split(line: Column) -> Column:
+    """The fields of one line as they were written. A quoted field runs to its closing quote, if it has one."""
+    return _split(line, _LENIENT_FIELD)
 
-    A quoted field runs to its closing quote or to the end of the line, and a backslash escapes an
-    inner quote. Fields with any other quoting, such as doubled quotes, stay as they were written.
-    """
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, _LENIENT_QUOTED, 1), F.lit('\\"'), F.lit('"'))
-        return F.when(field.rlike(_LENIENT_QUOTED), inner).otherwise(field)
+def lenient_value(field: Column) -> Column:
+    """What a field from ``lenient_split`` stands for; null if that is empty.
 
-    return _values(_split(line, _LENIENT_FIELD), unquote)
+    Outer quotes are removed and a backslash escapes an inner quote. A field with any other quoting, such
+    as doubled quotes, keeps its outer quotes.
+    """
+    unquoted = F.replace(F.regexp_replace(field, _LENIENT_QUOTED, "$1"), F.lit('\\"'), F.lit('"'))
+    return _value(field, unquoted)
 
 
-def lenient_field_count(line: Column) -> Column:
-    return F.size(_split(line, _LENIENT_FIELD))
+def lenient_fields(line: Column) -> Column:
+    return F.transform(lenient_split(line), lenient_value)
 
 
 def is_standard_record(record: Column) -> Column:
@@ -50,17 +49,12 @@ def is_standard_record(record: Column) -> Column:
 
 
 def standard_fields(record: Column) -> Column:
-    """The fields of a record that passes ``is_standard_record``, empty ones as null."""
-
-    def unquote(field: Column) -> Column:
-        return F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-
-    return _values(_split(record, f",({_STANDARD_FIELD})"), unquote)
+    """The values of a record that passes ``is_standard_record``, empty ones as null."""
 
+    def value(field: Column) -> Column:
+        return _value(field, F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
 
-def fit_to_width(fields: Column, width: Column) -> Column:
-    """Pad a short record with nulls and drop the surplus fields of a long one."""
-    return F.slice(F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
+    return F.transform(_split(record, f",({_STANDARD_FIELD})"), value)
 
 
 def _split(text: Column, field_after_comma: str) -> Column:
@@ -68,9 +62,6 @@ def _split(text: Column, field_after_comma: str) -> Column:
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
 
 
-def _values(fields: Column, unquote: Callable[[Column], Column]) -> Column:
-    def value(field: Column) -> Column:
-        unquoted = F.when(field.startswith('"'), unquote(field)).otherwise(field)
-        return F.when(~field.isin("", '""', '"'), unquoted)
-
-    return F.transform(fields, value)
+def _value(field: Column, unquoted: Column) -> Column:
+    quoted_value = F.when((field != '""') & (field != '"'), unquoted)
+    return F.when(field.startswith('"'), quoted_value).when(field != "", field)

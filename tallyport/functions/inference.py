@@ -21,7 +21,11 @@ SPARK_TYPES = {
     "boolean": "boolean",
     "string": "string",
 }
-NUMERIC_TYPES = ("int", "bigint", "decimal", "double")
+TYPES_OF_CLASS = {
+    "numeric": ("int", "bigint", "decimal", "double"),
+    "text": ("string",),
+    "other": ("date", "timestamp", "boolean"),
+}
 
 # How the values of each type may be spelled.
 _WHOLE = r"[+-]?[0-9]++"
@@ -45,11 +49,10 @@ def is_spelled_as(text: Column, type_name: str) -> Column:
 
 
 def fitting_types(text: Column) -> Column:
-    """The set of types that can hold ``text``; null for null, which says nothing about its column."""
-
-    def holds(type_name: str) -> Column:
-        return text.try_cast(SPARK_TYPES[type_name]).isNotNull()
+    """The set of types that can hold ``text``; null for null, which says nothing about its column.
 
+    Cheap tests come first, so that nearly every value meets at most one regular expression.
+    """
     size = F.octet_length(text)
     word = (
         F.when(size > len("false"), _type_set())
@@ -57,38 +60,35 @@ def fitting_types(text: Column) -> Column:
         .when(is_spelled_as(text, "boolean"), _type_set("boolean"))
         .otherwise(_type_set())
     )
+    moment = (
+        F.when(text.try_cast(SPARK_TYPES["timestamp"]).isNull(), _type_set())
+        .when(size == len("yyyy-MM-dd"), _type_set("date", "timestamp"))
+        .otherwise(_type_set("timestamp"))
+    )
     exact = text.try_cast(SPARK_TYPES["decimal"])
     whole_number = (
-        F.when(size < 10, _type_set(*NUMERIC_TYPES))
-        .when(exact.between(-(2**31), 2**31 - 1), _type_set(*NUMERIC_TYPES))
+        F.when((size < 10) | exact.between(-(2**31), 2**31 - 1), _type_set("int", "bigint", "decimal", "double"))
         .when(exact.between(-(2**63), 2**63 - 1), _type_set("bigint", "decimal", "double"))
         .when(exact.isNotNull(), _type_set("decimal", "double"))
         .otherwise(_type_set("double"))
     )
-    moment = F.when(size == len("yyyy-MM-dd"), _type_set("date", "timestamp")).otherwise(
-        _type_set("timestamp")
-    )
     return (
-        F.when(text.isNull(), None)
-        .when(text >= "A", word)
-        .when(is_spelled_as(text, "int"), whole_number)
+        F.when(text >= "A", word)
+        .when(text.contains("-") & is_spelled_as(text, "timestamp"), moment)
+        .when(~text.contains(".") & is_spelled_as(text, "int"), whole_number)
         .when(is_spelled_as(text, "double"), _type_set("double"))
-        .when(is_spelled_as(text, "timestamp") & holds("timestamp"), moment)
-        .otherwise(_type_set())
+        .when(text.isNotNull(), _type_set())
     )
 
 
-def includes_type(types: Column, type_name: str) -> Column:
-    return types.bitwiseAND(_BITS[type_name]) != 0
-
-
 def narrowest_type(types: Column) -> Column:
     """The name of the first type in a set. A column without values is ``string``."""
-    return F.coalesce(*(F.when(includes_type(types, name), name) for name in SPARK_TYPES), F.lit("string"))
+    lowest_bit = F.bit_count(types.bitwiseAND(-types) - 1)
+    return F.coalesce(F.get(F.lit(list(SPARK_TYPES)), lowest_bit), F.lit("string"))
 
 
 def class_of_type(type_name: Column) -> Column:
-    return F.when(type_name.isin(*NUMERIC_TYPES), "numeric").when(type_name == "string", "text").otherwise("other")
+    return F.coalesce(*(F.when(type_name.isin(*names), kind) for kind, names in TYPES_OF_CLASS.items()))
 
 
 def canonical_text(text: Column, type_name: Column) -> Column:
@@ -97,14 +97,18 @@ def canonical_text(text: Column, type_name: Column) -> Column:
     def respelled(name: str) -> Column:
         return text.try_cast(SPARK_TYPES[name]).cast("string")
 
+    # Whole numbers without a sign or leading zero, and times in whole seconds, need not be parsed.
+    whole_number = F.when(text >= "1", text).otherwise(respelled("decimal"))
+    in_seconds = F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss")
+    moment = F.when(in_seconds, F.replace(text, F.lit("T"), F.lit(" "))).otherwise(respelled("timestamp"))
+    # Adding zero turns -0.0 into 0.0.
+    fraction = (text.try_cast("double") + 0.0).cast("string")
     return (
-        F.when(type_name.isin("string", "date"), text)
-        .when(type_name.isin("int", "bigint"), respelled("bigint"))
-        # Adding zero turns -0.0 into 0.0.
-        .when(type_name == "double", (text.try_cast("double") + 0.0).cast("string"))
-        .when(type_name == "timestamp", respelled("timestamp"))
+        F.when((type_name == "string") | (type_name == "date"), text)
+        .when(type_name == "double", fraction)
+        .when(type_name == "timestamp", moment)
         .when(type_name == "boolean", respelled("boolean"))
-        .otherwise(respelled("decimal"))
+        .otherwise(whole_number)
     )
 
 

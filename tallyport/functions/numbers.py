@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 FENCE_WIDTH = 1.5
 
+_MOMENTS = ("mean", "stddev", "skew", "kurtosis")
+
 
 def is_finite(number: Column) -> Column:
     """False for both infinities and for NaN, which Spark orders above infinity."""
@@ -24,8 +26,12 @@ def nan_to_null(number: Column) -> Column:
 
 
 def rounded(*names: str) -> dict[str, Column]:
-    """The named figures at one decimal, halves going away from zero, for ``withColumns``."""
-    return {name: F.round(name, 1) for name in names}
+    """The named figures at one decimal, halves going away from zero, for ``withColumns``.
+
+    The last bits of a moment depend on the order of its sum. They are dropped first, so that a mean of
+    exactly 60.75 is reported as 60.8 on every run.
+    """
+    return {name: F.expr(f"round(round({name}, 10), 1)" if name in _MOMENTS else f"round({name}, 1)") for name in names}
 
 
 def percentage(part: Column, whole: Column) -> Column:
@@ -45,9 +51,8 @@ def fences(q1: Column, q3: Column) -> dict[str, Column]:
 
 
 def is_outlier(number: Column, q1: Column, q3: Column) -> Column:
-    """Whether ``number`` is NaN or strictly outside the fences; null if any argument is null."""
-    bounds = fences(q1, q3)
+    """Whether ``number`` is NaN or strictly outside the fences. Never true if any argument is null."""
     # Equal quartiles are tested directly, since two infinite ones have no range to compute.
-    return F.when(q1 == q3, number != q1).otherwise(
-        ~number.between(bounds["lower_fence"], bounds["upper_fence"])
-    )
+    is_inside = F.when(q1 == q3, number == q1).otherwise(number.between(*fences(q1, q3).values()))
+    # NaN needs its own test: Parquet statistics leave it out, so a bare range filter would skip its rows.
+    return ~is_inside | (F.isnan(number) & q1.isNotNull())

@@ -11,9 +11,9 @@ from tallyport.operators.files import file_reports
 from tallyport.operators.report import summary_figures
 from tallyport.operators.summary import SUMMARY_FIGURES, SUMMARY_SCHEMA
 from tallyport.scaling.joins import Lookup
-from tallyport.session import cached, checkpoint
+from tallyport.session import checkpoint
 from tallyport.sinks.reports import save_reports
-from tallyport.sinks.tables import BatchLog, KeyedTable
+from tallyport.sinks.tables import BatchLog, KeyedTable, staged
 from tallyport.sources.uploads import Uploads
 
 _RUNS_FOLDER = "_runs"
@@ -33,7 +33,7 @@ def execute_runs(runs: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """
     runs = checkpoint(runs)
     wanted = Lookup(runs.select("file_id").distinct(), ["file_id"])
-    with cached(wanted.matching(lines)) as wanted_lines:
+    with staged(wanted.matching(lines)) as wanted_lines:
         reports = Lookup(file_reports(Uploads(wanted_lines)), ["file_id"])
     save_reports(reports.attach(runs), root, F.col("bucket_name"))
 

@@ -62,9 +62,14 @@ class CovarianceModel:
         whitening = self._whitening()
         if whitening is None:
             return _complete(rows, self.measures).withColumn("score", F.lit(None).cast("double"))
-        offsets = [value - mean for value, mean in zip(_values(self.measures), self.mean)]
-        axes = [sum(offset * weight for offset, weight in zip(offsets, row) if weight) for row in whitening.tolist()]
-        return _complete(rows, self.measures).withColumn("score", sum(axis * axis for axis in axes))
+        offsets = {f"_offset{i}": value - self.mean[i] for i, value in enumerate(_values(self.measures))}
+        axes = {
+            f"_axis{i}": F.expr(" + ".join(f"{offset} * {weight!r}D" for offset, weight in zip(offsets, weights)))
+            for i, weights in enumerate(whitening.tolist())
+        }
+        distance = F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))
+        scored = _complete(rows, self.measures).withColumns(offsets).withColumns(axes).withColumn("score", distance)
+        return scored.drop(*offsets, *axes)
 
     def _whitening(self) -> np.ndarray | None:
         """The matrix that turns offsets from the mean into independent values of variance one.
@@ -80,7 +85,7 @@ class CovarianceModel:
         correlation = covariance / np.outer(spread, spread)
         if np.linalg.eigvalsh(correlation).min() < _SINGULAR:
             return None
-        return np.tril(np.linalg.inv(np.linalg.cholesky(correlation))) / spread
+        return np.linalg.inv(np.linalg.cholesky(correlation)) / spread
 
 
 def _values(measures: Sequence[str]) -> list[Column]:

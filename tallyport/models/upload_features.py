@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.csv_text import lenient_field_count
+from tallyport.functions.csv_text import lenient_split
 from tallyport.functions.inference import is_spelled_as
 from tallyport.functions.numbers import finite_or_null
 from tallyport.functions.objects import feed_name
@@ -47,7 +47,7 @@ def upload_features(listing: DataFrame, uploads: Uploads) -> DataFrame:
 
 
 def _record_figures(uploads: Uploads) -> DataFrame:
-    is_ragged = lenient_field_count(F.col("line_text")) != F.col("width")
+    is_ragged = F.size(lenient_split(F.col("line_text"))) != F.col("width")
     distinct = (
         uploads.record_lines("width")
         .groupBy("file_id", F.xxhash64("line_text"))

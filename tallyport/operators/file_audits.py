@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.csv_text import lenient_field_count
+from tallyport.functions.csv_text import lenient_split
 from tallyport.functions.inference import is_spelled_as
 from tallyport.functions.text import comparison_key
 from tallyport.operators.frequencies import count_values, most_frequent
@@ -29,7 +29,7 @@ def ragged_records(uploads: Uploads) -> DataFrame:
             "file_id",
             "line_no",
             F.col("width").alias("expected_fields"),
-            lenient_field_count(F.col("line_text")).alias("found_fields"),
+            F.size(lenient_split(F.col("line_text"))).alias("found_fields"),
             "line_text",
         )
         .where("found_fields != expected_fields")

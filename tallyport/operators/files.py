@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.inference import canonical_text
 from tallyport.functions.numbers import rounded
 from tallyport.functions.text import comparison_key
 from tallyport.operators.frequencies import TEXT_FIGURES, count_values, describe_texts, ranked_values, top_values
@@ -15,22 +14,19 @@ from tallyport.operators.quartiles import DEFAULT_ACCURACY
 from tallyport.operators.report import SAMPLE_SIZE, assemble_reports
 from tallyport.operators.summary import SUMMARY_FIGURES, with_percentages
 from tallyport.scaling.ordered import first_rows
-from tallyport.sources.uploads import COLUMN_KEY, Uploads, record_fields
+from tallyport.sources.uploads import COLUMN_KEY, Uploads
 
 _NAMED_COLUMN = (*COLUMN_KEY, "column_name")
 
 
 def file_summaries(uploads: Uploads) -> DataFrame:
     """The six summary figures of each file. Records are compared as typed values, so 007 equals 7."""
-    typed = F.zip_with("fields", "data_types", canonical_text)
     # No field is empty or holds a line feed, so joining them loses nothing.
-    record = comparison_key(F.col("joined")).alias("record")
     distinct = (
-        uploads.records("data_types", of=uploads.schemas)
-        .select("file_id", F.array_join(typed, "\n", "").alias("joined"))
-        .select("file_id", record)
+        uploads.typed_records()
+        .select("file_id", F.array_join("fields", "\n", "").alias("record"))
         .groupBy("file_id")
-        .agg(F.count_distinct("record").alias("distinct_records"))
+        .agg(F.count_distinct(comparison_key(F.col("record"))).alias("distinct_records"))
     )
     totals = uploads.schemas.facts.join(distinct, "file_id", "left").selectExpr(
         "file_id",
@@ -77,13 +73,9 @@ def file_value_counts(uploads: Uploads) -> DataFrame:
 def file_reports(uploads: Uploads, accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """One row per file with all the sections of its report. The sample is its first records."""
     figures = measure_cells(uploads.numbers(), uploads.texts("text", "other"), COLUMN_KEY, accuracy, uploads.columns())
-    head = first_rows(uploads.record_lines(), ["file_id"], ["line_no"], SAMPLE_SIZE)
-    typed = F.zip_with(record_fields(), "data_types", canonical_text)
-    sample = (
-        uploads.schemas.attach(head, ["width", "data_types"])
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", typed.alias("fields"))))["fields"].alias("sample"))
-    )
+    head = uploads.typed_records(first_rows(uploads.record_lines(), ["file_id"], ["line_no"], SAMPLE_SIZE))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "fields")))
+    sample = head.groupBy("file_id").agg(in_order["fields"].alias("sample"))
     return assemble_reports(finish_profile(figures, ["file_id"]), file_summaries(uploads), sample, ["file_id"])
 
 

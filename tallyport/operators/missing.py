@@ -1,19 +1,15 @@
-"""Missing values: how many there are, which go together, which hide, and filling them."""
+"""Missing values: how many there are, which go together and which hide behind other values."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyport.functions.numbers import is_finite
 from tallyport.functions.text import is_blank, is_placeholder
-from tallyport.operators.frequencies import count_values, most_frequent
-from tallyport.operators.quartiles import five_numbers
 from tallyport.operators.summary import balanced_sum
-from tallyport.operators.table import FLOAT_TYPES, Table, TableColumn, quoted
+from tallyport.operators.table import FLOAT_TYPES, Table, TableColumn
 
 _FLAGS_PER_WORD = 63
 
@@ -67,27 +63,3 @@ def hidden_missing_values(rows: DataFrame) -> DataFrame:
     return table.per_column(table.of_type(T.StringType, *FLOAT_TYPES), figures, *counts).select(
         "column_name", *counts
     )
-
-
-def fill_missing_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Fill the nulls of the named flat columns, and count the filled cells of each row in ``filled_count``.
-
-    A numeric column gets its exact median, taken in double precision, and any other its most frequent
-    value. A column without a usable value keeps its nulls. The rows themselves are not shuffled.
-    """
-    table = Table(rows, names)
-    medians = five_numbers(table.numbers(), ["ordinal"], None).select("ordinal", "median")
-    counts = count_values(table.texts("text", "other").where("value is not null"), ["ordinal"])
-    modes = counts.groupBy("ordinal").agg(most_frequent()["value"].alias("mode"))
-    fills = {
-        row.ordinal: row["mode"] if row.median is None else row.median
-        for row in medians.unionByName(modes, allowMissingColumns=True).collect()
-    }
-
-    filled, gaps = {}, []
-    for column in table.columns:
-        if fills.get(column.ordinal) is not None:
-            original = quoted(column.name)
-            filled[column.name] = F.coalesce(original, F.lit(fills[column.ordinal]).cast(column.data_type))
-            gaps.append(original.isNull().cast("int"))
-    return rows.withColumns({**filled, "filled_count": sum(gaps, F.lit(0))})

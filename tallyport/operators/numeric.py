@@ -30,26 +30,26 @@ def describe_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None =
     half_range = finite_or_null(F.expr("max / 2 - min / 2"))
     scale = {
         "_origin": F.when(half_range.isNotNull(), F.col("median")).otherwise(0.0),
-        # A power of two, because dividing by one loses no digits.
-        "_unit": F.coalesce(F.pow(2.0, F.floor(F.log2(half_range))), F.lit(1.0)),
+        # A power of two, because multiplying by one loses no digits.
+        "_scale": F.coalesce(finite_or_null(F.pow(0.5, F.floor(F.log2(half_range)))), F.lit(1.0)),
     }
-    rows = Lookup(summary.withColumns(scale), by).attach(cells.select(*by, "value"))
-
-    value, origin, unit = F.col("value"), F.col("_origin"), F.col("_unit")
-    standard = value / unit - origin / unit
-    centred_mean = F.first(origin) + F.avg(standard) * F.first(unit)
-    needs_centring = F.first((F.abs(origin) > unit * _FAR_FROM_ZERO) | F.expr("min = max"))
-    outlier = F.when(is_outlier(value, F.col("q1"), F.col("q3")), value)
-    return rows.groupBy(*by).agg(
-        *carry([name for name in summary.columns if name not in by]),
-        F.when(needs_centring, centred_mean).otherwise(F.avg(value)).alias("mean"),
-        (F.stddev_samp(standard) * F.first(unit)).alias("stddev"),
-        F.skewness(standard).alias("skew"),
-        F.kurtosis(standard).alias("kurtosis"),
-        F.count(outlier).alias("num_outliers"),
-        F.min(outlier).alias("min_outlier"),
-        F.max(outlier).alias("max_outlier"),
+    outlier = F.when(is_outlier(F.col("value"), F.col("q1"), F.col("q3")), F.col("value"))
+    rows = (
+        Lookup(summary.withColumns(scale), by)
+        .attach(cells.select(*by, "value"))
+        .withColumns({"_scaled": F.expr("value * _scale - _origin * _scale"), "_outlier": outlier})
     )
+    needs_centring = f"first(abs(_origin) * _scale > {_FAR_FROM_ZERO} or min = max)"
+    figures = [
+        f"if({needs_centring}, first(_origin) + avg(_scaled) / first(_scale), avg(value)) as mean",
+        "stddev_samp(_scaled) / first(_scale) as stddev",
+        "skewness(_scaled) as skew",
+        "kurtosis(_scaled) as kurtosis",
+        "count(_outlier) as num_outliers",
+        "min(_outlier) as min_outlier",
+        "max(_outlier) as max_outlier",
+    ]
+    return rows.groupBy(*by).agg(*carry([name for name in summary.columns if name not in by]), *map(F.expr, figures))
 
 
 def numeric_stats(rows: DataFrame, accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:

@@ -38,7 +38,7 @@ def outlier_test(rows: DataFrame, name: str) -> Column:
 
 
 def outlier_rows(rows: DataFrame, name: str) -> DataFrame:
-    """The whole rows whose value in one column is an outlier. The fences reach the scan as a filter."""
+    """The whole rows whose value in one column is an outlier. No row is shuffled."""
     return rows.where(outlier_test(rows, name))
 
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.numbers import nan_to_null
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_running_sums
+from tallyport.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -22,8 +21,7 @@ DEFAULT_ACCURACY = 20_000
 # The task that finishes a group merges one sketch per input task, so their number is bounded.
 _MAX_SKETCH_TASKS = 8192
 
-_BRACKET_ACCURACY = 5_000
-_BRACKET_MARGIN = 2 / _BRACKET_ACCURACY
+_BRACKET_MARGIN = 2 / DEFAULT_ACCURACY
 
 
 def five_numbers(
@@ -50,48 +48,51 @@ def five_numbers(
         F.max(value).alias("max"),
         *also,
     ]
-    if accuracy is None:
-        shares = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
-        brackets = F.percentile_approx(usable, shares, _BRACKET_ACCURACY).alias("_brackets")
-        return _resolve_brackets(cells, Lookup(groups.agg(*figures, brackets), by))
-
-    sketch = F.percentile_approx(usable, list(QUARTILES.values()), accuracy)
-    return groups.agg(*figures, *(sketch[position].alias(name) for position, name in enumerate(QUARTILES)))
-
-
-def _resolve_brackets(cells: DataFrame, sketched: Lookup) -> DataFrame:
+    if accuracy is not None:
+        sketch = F.percentile_approx(usable, list(QUARTILES.values()), accuracy)
+        return groups.agg(*figures, *(sketch[position].alias(name) for position, name in enumerate(QUARTILES)))
+
+    shares = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 0, 1)]
+    names = [f"{name}{suffix}" for name in QUARTILES for suffix in ("_from", "", "_to")]
+    sketched = groups.agg(*figures, F.percentile_approx(usable, shares, DEFAULT_ACCURACY).alias("_sketch"))
+    kept = sketched.drop("_sketch").columns
+    estimates = checkpoint(sketched.selectExpr("*", *(f"_sketch[{i}] as {name}" for i, name in enumerate(names))))
+
+    # The sketch of a small group holds every value, and a bracket around a single value leaves no doubt.
+    is_wide = " or ".join(f"{name}_from < {name}_to" for name in QUARTILES)
+    in_doubt = F.expr(f"value_count >= {DEFAULT_ACCURACY // 2} and ({is_wide})")
+    largest_in_doubt = estimates.where(in_doubt).agg(F.max("value_count")).first()[0]
+    settled = estimates.where(~in_doubt).select(*kept, *QUARTILES)
+    if largest_in_doubt is None:
+        return settled
+    brackets = Lookup(estimates.where(in_doubt).drop("_sketch", *QUARTILES), by)
+    return settled.union(_resolve_brackets(cells, brackets, largest_in_doubt).select(settled.columns))
+
+
+def _resolve_brackets(cells: DataFrame, brackets: Lookup, largest_group: int) -> DataFrame:
     """Find the exact quartiles inside the narrow brackets that a sketch has put around them.
 
-    Values between the brackets are only counted, as one row per gap, so a second scan shuffles and
-    ranks a few thousandths of a large group where a sort would move all of it.
+    Values between the brackets are only counted, as one row per gap, so this second scan shuffles and
+    ranks less than a thousandth of a group where a sort would move all of it.
     """
-    by = sketched.keys
-    figures = [name for name in sketched.facts.columns if name not in (*by, "_brackets")]
-    value, brackets = F.col("value"), F.col("_brackets")
-    edges = [(brackets[2 * position], brackets[2 * position + 1]) for position in range(len(QUARTILES))]
-    in_bracket = reduce(operator.or_, (value.between(low, high) for low, high in edges))
-    gap = reduce(operator.add, ((value > high).cast("int") for _, high in edges))
-
+    by = brackets.keys
+    figures = carry([name for name in brackets.facts.columns if name not in by])
+    in_bracket = " or ".join(f"value between {name}_from and {name}_to" for name in QUARTILES)
+    gap = " + ".join(f"int(value > {name}_to)" for name in QUARTILES)
     runs = (
-        sketched.attach(cells.select(*by, nan_to_null(value).alias("value")))
-        .groupBy(*by, gap.alias("_gap"), F.when(in_bracket, value).alias("_candidate"))
-        .agg(F.count(value).alias("_n"), F.min(value).alias("_low"), F.max(value).alias("_high"), *carry(figures))
+        brackets.attach(cells.select(*by, nan_to_null(F.col("value")).alias("value")))
+        .groupBy(*by, F.expr(gap), F.expr(f"if({in_bracket}, value, null)"))
+        .agg(F.count("value").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high"), *figures)
     )
-    largest_group = sketched.facts.agg(F.max("value_count")).first()[0] or 0
-    bracket_rows = math.ceil(largest_group * 2 * (_BRACKET_MARGIN + 1 / _BRACKET_ACCURACY)) + 5
+    bracket_rows = math.ceil(largest_group * 2 * (_BRACKET_MARGIN + 1 / DEFAULT_ACCURACY)) + 5
     ranked = with_running_sums(runs, by, ["_low"], ["_n"], max_group_rows=len(QUARTILES) * bracket_rows)
 
-    single_value = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
-        F.raise_error("A quantile sketch missed its error bound.")
-    )
-
-    def quartile(share: float) -> Column:
-        position = F.ceil(F.col("value_count") * share)
-        return F.max(F.when(position.between(F.expr("_n_so_far - _n + 1"), F.col("_n_so_far")), single_value))
+    def quartile(name: str) -> Column:
+        holds_it = f"ceil(value_count * {QUARTILES[name]}) between _n_so_far - _n + 1 and _n_so_far"
+        value = "if(_low = _high, _low, raise_error('A quantile sketch missed its error bound.'))"
+        return F.expr(f"max(if({holds_it}, {value}, null)) as {name}")
 
-    return ranked.groupBy(*by).agg(
-        *carry(figures), *(quartile(share).alias(name) for name, share in QUARTILES.items())
-    )
+    return ranked.groupBy(*by).agg(*figures, *map(quartile, QUARTILES))
 
 
 def carry(names: Sequence[str]) -> list[Column]:

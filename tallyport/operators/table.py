@@ -46,7 +46,7 @@ class TableColumn:
 
     @property
     def is_nested(self) -> bool:
-        return isinstance(self.data_type, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
+        return isinstance(self.data_type, (T.ArrayType, T.MapType, T.StructType))
 
     @property
     def sql(self) -> str:
@@ -97,7 +97,10 @@ class Table:
         """One row per row and column: the grouping columns, ``ordinal`` and ``value``."""
         values = f"cast(array({', '.join(map(value, columns))}) as array<{value_type}>)"
         ordinals = f"cast(array({', '.join(str(column.ordinal) for column in columns)}) as array<int>)"
-        exploded = self.rows.select(*self.by, F.posexplode(F.expr(values)).alias("_position", "value"))
+        # Building the array in a step of its own keeps the generator compiled for very wide tables.
+        packed = self.rows.select(*self.by, F.expr(f"{values} as _values"))
+        explode = F.posexplode_outer if columns else F.posexplode
+        exploded = packed.select(*self.by, explode("_values").alias("_position", "value"))
         return exploded.select(*self.by, F.expr(f"{ordinals}[_position]").alias("ordinal"), "value")
 
     def numbers(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.text import email_identity, phone_identity
 from tallyport.jobs import cleaning
 from tallyport.jobs.loading import load_typed
-from tallyport.operators import duplicates, missing
+from tallyport.operators import duplicates, filling
 from tallyport.operators.table import for_each_table
 from tallyport.plans import sql
 from tallyport.plans.warehouse import CONTACT_SCHEMA, EXPORTS
@@ -71,7 +71,7 @@ def duplicate_account_groups(spark: SparkSession, warehouse: str) -> DataFrame:
 def fill_missing_values(spark: SparkSession, warehouse: str) -> DataFrame:
     """The accounts with gaps in age and balance filled by the median, and others by the commonest value."""
     filled = ["age", "balance", "country", "tier", "is_active"]
-    return missing.fill_missing_values(_accounts(spark, warehouse).select("account_id", *filled), filled)
+    return filling.fill_missing_values(_accounts(spark, warehouse).select("account_id", *filled), filled)
 
 
 _FILLS_SQL = {

@@ -92,7 +92,7 @@ def outliers_by_meter(spark: SparkSession, warehouse: str) -> DataFrame:
 
 OUTLIERS_BY_METER_SQL = f"""
 WITH energy AS (SELECT meter_id, energy_kwh AS value FROM meter_export WHERE isfinite(energy_kwh)),
-fences AS (SELECT meter_id, {sql.FENCES} FROM (SELECT meter_id, {_QUARTILES_SQL} FROM energy GROUP BY ALL))
+fences AS (SELECT meter_id, {_QUARTILES_SQL}, {sql.FENCES} FROM energy GROUP BY meter_id)
 SELECT meter_id, count(*) AS value_count, lower_fence, upper_fence,
        count(*) FILTER (WHERE {sql.IS_OUTLIER}) AS num_outliers,
        min(value) FILTER (WHERE {sql.IS_OUTLIER}) AS min_outlier,

@@ -10,7 +10,7 @@ SIX_FIGURES = (
     "row_count, column_count, total_duplicates, duplicate_percentage, total_missing_cells, missing_percentage"
 )
 FENCES = "q1 - 1.5::DOUBLE * (q3 - q1) AS lower_fence, q3 + 1.5::DOUBLE * (q3 - q1) AS upper_fence"
-IS_OUTLIER = "(isnan(value) OR value < lower_fence OR value > upper_fence)"
+IS_OUTLIER = "if(q1 = q3, value != q1, value NOT BETWEEN lower_fence AND upper_fence)"
 BY_FREQUENCY = "value_count DESC, value NULLS FIRST"
 
 
@@ -73,13 +73,13 @@ def measures_with(*carried: str) -> str:
 def moments(numbers: str, keys: str) -> str:
     """The rounded numeric statistics of each group of ``numbers``, by the textbook's two passes."""
     figures = {
-        "mean": "avg(value)",
-        "stddev": "sqrt(sum(gap ** 2) / nullif(count(value) - 1, 0))",
+        "mean": "round(avg(value), 10)",
+        "stddev": "round(sqrt(sum(gap ** 2) / nullif(count(value) - 1, 0)), 10)",
         "min": "min(value)",
         "max": "max(value)",
         "median": quantile(0.5),
-        "skew": "avg(gap ** 3) / nullif(avg(gap ** 2), 0) ** 1.5",
-        "kurtosis": "avg(gap ** 4) / nullif(avg(gap ** 2), 0) ** 2 - 3",
+        "skew": "round(avg(gap ** 3) / nullif(avg(gap ** 2), 0) ** 1.5, 10)",
+        "kurtosis": "round(avg(gap ** 4) / nullif(avg(gap ** 2), 0) ** 2 - 3, 10)",
     }
     return f"""(
         SELECT {keys}, count(*) - count(value) AS null_count,
@@ -115,7 +115,7 @@ def lenient_fields(line: str) -> str:
 
 
 IS_ENERGY_OUTLIER = f"""(
-    SELECT energy_kwh NOT BETWEEN lower_fence AND upper_fence
+    SELECT {IS_OUTLIER.replace("value", "energy_kwh")}
     FROM (SELECT {quantile(0.25)} AS q1, {quantile(0.75)} AS q3, {FENCES}
           FROM (SELECT every_row.energy_kwh AS value FROM meter_export every_row)))"""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tallyport.sources.tables import read_table
+from tallyport.sources.tables import read_spread, table_path
 from tallyport.sources.uploads import Uploads
 
 EXPORTS = ("account_export", "meter_export", "survey_export")
@@ -49,4 +49,4 @@ CONTACT_SCHEMA = {
 
 
 def read_uploads(spark: SparkSession, warehouse: str) -> Uploads:
-    return Uploads(read_table(spark, warehouse, "file_lines"))
+    return Uploads(read_spread(spark, table_path(warehouse, "file_lines")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,10 +56,15 @@ class Lookup:
         """The rows whose key has facts."""
         return self.attach(rows, columns=[])
 
+    def is_empty(self) -> bool:
+        return not any(self._bytes.values())
+
     @cached_property
     def _bytes(self) -> dict[str, int]:
-        sizes = [F.sum(_size(F.col(field.name), field.dataType)) for field in self.facts.schema]
-        return {name: size or 0 for name, size in zip(self.facts.columns, self.facts.select(sizes).first())}
+        names = [f"_{position}" for position in range(len(self.facts.columns))]
+        sizes = [f"sum({_size(name, field.dataType)})" for name, field in zip(names, self.facts.schema)]
+        totals = self.facts.toDF(*names).selectExpr(*sizes).first()
+        return {name: total or 0 for name, total in zip(self.facts.columns, totals)}
 
 
 def merge_by_key(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
@@ -84,15 +89,9 @@ def _with_salt_count(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) ->
     return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hash")
 
 
-def _size(value: Column, data_type: T.DataType) -> Column:
-    """The bytes that a value takes in a Spark row: a slot of eight, plus any content of varying length."""
-    slot = F.lit(8).cast("long")
+def _size(value: str, data_type: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row: a slot of eight, plus any content of varying length."""
     if isinstance(data_type, _FIXED_WIDTH):
-        return slot
-    if isinstance(data_type, T.ArrayType):
-        content = F.aggregate(value, slot, lambda total, item: total + _size(item, data_type.elementType))
-    elif isinstance(data_type, T.StructType):
-        content = sum((_size(value[field.name], field.dataType) for field in data_type), slot)
-    else:
-        content = F.octet_length(value.cast("string"))
-    return F.coalesce(slot + content, slot)
+        return "8"
+    slots = f"16L * size({value})" if isinstance(data_type, (T.ArrayType, T.MapType)) else "0L"
+    return f"8 + coalesce({slots} + octet_length(string({value})), 0)"

@@ -27,6 +27,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of ``spark`` that differs only in ``settings``, so that the caller's session is left alone."""
+    sibling = spark.newSession()
+    defaults = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a join side is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.scaling.joins import Lookup
-from tallyport.sources.folders import literal_path, matching_paths
+from tallyport.session import new_work_folder
+from tallyport.sources.folders import literal_path, locate, matching_paths
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -18,6 +20,17 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A private copy of ``rows`` in the shared folder, removed again at the end of the block."""
+    path = new_work_folder(rows.sparkSession, "staged")
+    file_system, location = locate(rows.sparkSession, path)
+    try:
+        yield replace_table(rows, path)
+    finally:
+        file_system.delete(location, True)
+
+
 class BatchLog:
     """A table with one folder per numbered batch.
 

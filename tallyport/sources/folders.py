@@ -14,31 +14,32 @@ def literal_path(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def full_path(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark's file listings spell it."""
-    return _locate(spark, path)[1].toString()
+    return locate(spark, path)[1].toString()
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The same place as a URI for Arrow's file systems, which have one scheme for all of Hadoop's S3 ones."""
-    return re.sub(r"\As3[an]:", "s3:", _locate(spark, path)[1].toUri().toASCIIString())
+    return re.sub(r"\As3[an]:", "s3:", locate(spark, path)[1].toUri().toASCIIString())
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path qualified in it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)

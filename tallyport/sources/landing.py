@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.session import session_with
 from tallyport.sources.folders import exists, full_path, literal_path
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -20,8 +21,14 @@ def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 50
     The columns are ``file_id``, ``path``, ``relative_path``, ``modified_at`` and ``content_length``.
     Empty files give no row, nor do hidden ones: those with a segment that starts with ``.`` or ``_``.
     """
+    # Spark's defaults suit few large files: they spend a task on looking up each file, and pack few per task.
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(2**20),
+    }
     listing = (
-        spark.readStream.format("binaryFile")
+        session_with(spark, settings)
+        .readStream.format("binaryFile")
         .schema(_LISTING_SCHEMA)
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv", ignoreMissingFiles=True)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -7,14 +7,15 @@ the lines of a large one stay spread over the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.csv_text import fit_to_width, is_blank_line, lenient_fields
+from tallyport.functions.csv_text import is_blank_line, lenient_fields, lenient_split, lenient_value
 from tallyport.functions.inference import (
-    NUMERIC_TYPES,
+    TYPES_OF_CLASS,
     canonical_text,
     class_of_type,
     fitting_types,
@@ -85,35 +86,49 @@ class Uploads:
         lines = (of or self.headers).attach(content, ["header_no", *facts])
         return lines.where("line_no > header_no").drop("header_no")
 
-    def records(self, *facts: str, of: Lookup | None = None) -> DataFrame:
-        """Like ``record_lines``, with one text value per header field in ``fields``."""
-        lines = self.record_lines("width", *facts, of=of)
-        return lines.select("file_id", "line_no", record_fields().alias("fields"), *facts)
+    def records(self) -> DataFrame:
+        """One row per record, with one text value per header field in ``fields``."""
+        fields = F.transform("fields", lenient_value).alias("fields")
+        return _with_fitted_fields(self.record_lines("width")).select("file_id", "line_no", fields)
+
+    def typed_records(self, lines: DataFrame | None = None) -> DataFrame:
+        """Like ``records`` with each value in its canonical spelling, for all ``record_lines`` or some."""
+        facts = ["width", "data_types"]
+        typed = self.record_lines(*facts, of=self.schemas) if lines is None else self.schemas.attach(lines, facts)
+        fields = F.zip_with(F.transform("fields", lenient_value), "data_types", canonical_text)
+        return _with_fitted_fields(typed).select("file_id", "line_no", fields.alias("fields"))
 
     def cells(self, *facts: str, of: Lookup | None = None) -> DataFrame:
-        """Like ``records``, with one row per field: its ``ordinal`` and its ``value`` as written."""
-        # The outer form spares the emptiness test, for which Spark would split each line a second time.
-        fields = F.posexplode_outer("fields").alias("ordinal", "value")
-        return self.records(*facts, of=of).select("file_id", "line_no", *facts, fields)
+        """Like ``record_lines``, with one row per header field: its ``ordinal`` and the record's ``value``."""
+        ordinals = F.expr("explode(sequence(0, width - 1)) as ordinal")
+        cells = _with_values(self.record_lines("width", *facts, of=of), ordinals)
+        return cells.select("file_id", "line_no", *facts, "ordinal", "value")
 
     def numbers(self) -> DataFrame:
         """The cells of the numeric columns, as doubles."""
-        cells = self._typed_cells().where(F.col("data_type").isin(*NUMERIC_TYPES))
-        return cells.select(*COLUMN_KEY, F.col("value").try_cast("double"))
+        return self._typed_cells(["numeric"]).selectExpr(*COLUMN_KEY, "try_cast(value as double) as value")
 
     def texts(self, *classes: str) -> DataFrame:
         """The cells of the columns of the given classes, each value in its canonical spelling."""
-        data_type = F.col("data_type")
-        cells = self._typed_cells().where(class_of_type(data_type).isin(*classes))
-        return cells.select(*COLUMN_KEY, canonical_text(F.col("value"), data_type).alias("value"))
+        value = canonical_text(F.col("value"), F.col("data_type"))
+        return self._typed_cells(classes).select(*COLUMN_KEY, value.alias("value"))
+
+    def _typed_cells(self, classes: Sequence[str]) -> DataFrame:
+        columns = F.posexplode_outer("data_types").alias("ordinal", "data_type")
+        cells = _with_values(self.record_lines("data_types", of=self.schemas), columns)
+        return cells.where(F.col("data_type").isin([name for kind in classes for name in TYPES_OF_CLASS[kind]]))
+
 
-    def _typed_cells(self) -> DataFrame:
-        return self.cells("data_types", of=self.schemas).withColumn("data_type", F.get("data_types", "ordinal"))
+def _with_fitted_fields(lines: DataFrame) -> DataFrame:
+    """Split each line into raw ``fields``, padded with nulls or cut to the ``width`` of its header."""
+    fitted = "if(size(fields) = width, fields, slice(fields || array_repeat(null, width), 1, width))"
+    return lines.withColumn("fields", lenient_split(F.col("line_text"))).withColumn("fields", F.expr(fitted))
 
 
-def record_fields() -> Column:
-    """The fields of ``line_text``, padded or cut to the ``width`` of its header."""
-    return fit_to_width(lenient_fields(F.col("line_text")), F.col("width"))
+def _with_values(lines: DataFrame, ordinals: Column) -> DataFrame:
+    """Split each line once, and look up its ``value`` for each ``ordinal`` that the generator yields."""
+    cells = lines.withColumn("fields", lenient_split(F.col("line_text"))).select("*", ordinals)
+    return cells.withColumn("value", lenient_value(F.get("fields", "ordinal")))
 
 
 def _with_column_names(files: DataFrame, header_fields: Column) -> DataFrame:

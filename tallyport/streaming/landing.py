@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.objects import REPORT_FOLDER, derived_run_id
 from tallyport.operators.files import file_reports
-from tallyport.session import cached, checkpoint
+from tallyport.session import checkpoint
 from tallyport.sinks.reports import save_reports, with_report_flag
-from tallyport.sinks.tables import BatchLog
+from tallyport.sinks.tables import BatchLog, staged
 from tallyport.sources.landing import fully_read, read_lines, stream_csv_files
 from tallyport.sources.reports import read_reports
 from tallyport.sources.uploads import Uploads
@@ -42,7 +42,7 @@ class FolderWatcher(StreamJob):
         paths = [row.path for row in pending.select("path").collect()]
         done = files.where("has_report").select("file_id")
         if paths:
-            with cached(read_lines(batch.sparkSession, paths)) as lines:
+            with staged(read_lines(batch.sparkSession, paths)) as lines:
                 readable = checkpoint(fully_read(pending, lines))
                 runs = pending.join(readable, "file_id")
                 save_reports(file_reports(Uploads(lines)).join(runs, "file_id"), self.output)

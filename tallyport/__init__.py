@@ -12,7 +12,7 @@ from tallyport.session import build_session
 from tallyport.sources.csv_file import read_csv
 from tallyport.sources.reports import read_reports
 from tallyport.sources.uploads import Uploads
-from tallyport.streaming.landing import watch_folder
+from tallyport.streaming.landing import sweep_folder, watch_folder
 
 __all__ = [
     "Uploads",
@@ -29,6 +29,7 @@ __all__ = [
     "read_csv",
     "read_reports",
     "sample_rows",
+    "sweep_folder",
     "table_report",
     "table_summary",
     "text_stats",

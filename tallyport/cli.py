@@ -13,7 +13,7 @@ from tallyport.jobs.reports import profile_csv_file
 from tallyport.plans import arrivals, cleaning, feeds, models, numbers, reports, streams, tables, uploads
 from tallyport.session import build_session
 from tallyport.sources.landing import stream_csv_files
-from tallyport.streaming.landing import FolderWatcher
+from tallyport.streaming.landing import FolderWatcher, sweep_folder
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
@@ -50,6 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("output")
     watch.add_argument("--every", help='keep watching at an interval such as "1 minute"')
 
+    sweep = command("sweep", _sweep)
+    sweep.add_argument("landing")
+    sweep.add_argument("output")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("warehouse")
@@ -66,12 +70,17 @@ def _profile(options: argparse.Namespace) -> None:
 
 
 def _watch(options: argparse.Namespace) -> None:
-    """Save a report for each CSV file under a folder that has none yet."""
+    """Save a report for each CSV file that appears under a folder."""
     spark = _session()
     watcher = FolderWatcher(spark, options.output)
     watcher.start(stream_csv_files(spark, options.landing), options.every).awaitTermination()
 
 
+def _sweep(options: argparse.Namespace) -> None:
+    """Save a report for each CSV file under a folder whose present version has none."""
+    sweep_folder(_session(), options.landing, options.output)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables and show its first rows."""
     query = QUERIES[options.name]

@@ -32,13 +32,13 @@ def value_format(text: Column) -> Column:
     return F.translate(F.regexp_replace(text, r"[\p{L}\p{M}]++", "a"), "012345678", "999999999")
 
 
-def comparison_key(text: Column) -> Column:
-    """A short stand-in that is equal exactly when the whole texts are, for cheap shuffles.
+def comparison_key(text: str) -> str:
+    """SQL for a short stand-in that is equal exactly when the whole texts are, for cheap shuffles.
 
     Texts shorter than a SHA-256 digest stand for themselves and all others are replaced by their
     digest, so a text is never mistaken for the digest of another.
     """
-    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+    return f"if(octet_length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))"
 
 
 def email_identity(email: Column) -> Column:

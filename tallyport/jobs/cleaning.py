@@ -24,8 +24,8 @@ def clean_and_quarantine(rows: DataFrame, checked: str, output: str) -> tuple[Da
         originals = distinct.drop("_copies")
         duplicates = _surplus_copies(distinct).withColumn("disposition", F.lit("duplicate"))
         return (
-            replace_table(originals.where("disposition is null").drop("disposition"), f"{output}/clean"),
-            replace_table(originals.where("disposition is not null").union(duplicates), f"{output}/quarantine"),
+            replace_table(originals.where("disposition is null").drop("disposition"), output, "clean"),
+            replace_table(originals.where("disposition is not null").union(duplicates), output, "quarantine"),
         )
 
 

@@ -38,8 +38,8 @@ def load_typed(lines: DataFrame, schema: Mapping[str, str], output: str) -> tupl
     rejected_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
     with cached(checked.select("line_no", rejected_text, "reason", "row")) as judged:
         return (
-            replace_table(judged.where("reason is null").select("row.*"), f"{output}/loaded"),
-            replace_table(judged.where("reason is not null").drop("row"), f"{output}/quarantine"),
+            replace_table(judged.where("reason is null").select("row.*"), output, "loaded"),
+            replace_table(judged.where("reason is not null").drop("row"), output, "quarantine"),
         )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.objects import REPORT_FOLDER
 from tallyport.operators.report import table_report
 from tallyport.operators.table import quoted
-from tallyport.sinks.reports import report_location, save_reports
+from tallyport.sinks.reports import report_location, save_reports, serialised
 from tallyport.sources.csv_file import read_csv
 
 _BUCKET = re.compile(r"(?:s3[an]?|gs|abfss?|wasbs?)://[^/]+")
@@ -30,7 +30,8 @@ def profile_csv_file(
 
 def profile_table(rows: DataFrame, source_path: str, run_id: str, root: str) -> str:
     """Save the report on any table as ``<root>/metrics/<run_id>.json``, and return that path."""
-    save_reports(table_report(rows).withColumns({"run_id": F.lit(run_id), "s3_path": F.lit(source_path)}), root)
+    report = serialised(table_report(rows))
+    save_reports(report.withColumns({"run_id": F.lit(run_id), "s3_path": F.lit(source_path)}), root)
     return posixpath.join(root, rows.sparkSession.range(1).select(report_location(F.lit(run_id))).first()[0])
 
 
@@ -45,6 +46,6 @@ def report_each_load(rows: DataFrame, date_name: str, source_path: str, root: st
     All loads are profiled in the same few scans, however many there are.
     """
     run_id = F.concat(F.lit("load-"), F.coalesce(quoted(date_name).cast("string"), F.lit("undated")))
-    reports = table_report(rows, [date_name]).withColumns({"run_id": run_id, "s3_path": F.lit(source_path)})
-    save_reports(reports, root)
+    reports = serialised(table_report(rows, [date_name]))
+    save_reports(reports.withColumns({"run_id": run_id, "s3_path": F.lit(source_path)}), root)
     return posixpath.join(root, REPORT_FOLDER)

@@ -12,11 +12,12 @@ from tallyport.operators.report import summary_figures
 from tallyport.operators.summary import SUMMARY_FIGURES, SUMMARY_SCHEMA
 from tallyport.scaling.joins import Lookup
 from tallyport.session import checkpoint
-from tallyport.sinks.reports import save_reports
-from tallyport.sinks.tables import BatchLog, KeyedTable, staged
-from tallyport.sources.uploads import Uploads
+from tallyport.sinks.reports import save_reports, serialised
+from tallyport.sinks.tables import BatchLog, KeyedTable
+from tallyport.sources.uploads import chosen_uploads
+
+RUNS_FOLDER = "_runs"
 
-_RUNS_FOLDER = "_runs"
 _REQUEST_SCHEMA = f"run_id string, status string, file_id bigint, report_path string, {SUMMARY_SCHEMA}"
 _SWEEP_SCHEMA = (
     "run_id string, requested_at timestamp_ntz, file_id bigint, s3_path string, reason string, status string, "
@@ -32,9 +33,8 @@ def execute_runs(runs: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     ``status``: ``not_found`` without a file, ``failed`` if the file has no lines, else ``profiled``.
     """
     runs = checkpoint(runs)
-    wanted = Lookup(runs.select("file_id").distinct(), ["file_id"])
-    with staged(wanted.matching(lines)) as wanted_lines:
-        reports = Lookup(file_reports(Uploads(wanted_lines)), ["file_id"])
+    with chosen_uploads(lines, Lookup(runs.select("file_id").distinct(), ["file_id"])) as uploads:
+        reports = Lookup(serialised(file_reports(uploads)), ["file_id"])
     save_reports(reports.attach(runs), root, F.col("bucket_name"))
 
     status = F.when(F.isnull("file_id"), "not_found").when(F.isnull("summary"), "failed").otherwise("profiled")
@@ -53,7 +53,7 @@ def profile_requested_runs(requests: DataFrame, listing: DataFrame, lines: DataF
     outcomes = execute_runs(runs, lines, root).withColumn(
         "report_path", F.when(F.col("status") == "profiled", report_path)
     )
-    log = KeyedTable(requests.sparkSession, f"{root}/{_RUNS_FOLDER}/requested", _REQUEST_SCHEMA, ["run_id"])
+    log = KeyedTable(requests.sparkSession, f"{root}/{RUNS_FOLDER}/requested", _REQUEST_SCHEMA, ["run_id"])
     log.append(outcomes)
     return outcomes.select("run_id", "status", "file_id", "report_path", *SUMMARY_FIGURES)
 
@@ -64,7 +64,7 @@ def catch_up(listing: DataFrame, requests: DataFrame, lines: DataFrame, root: st
     The sweep is recorded only after its reports are saved, and run ids follow from the files. So a sweep
     that was stopped is simply run again, and one that finished leaves nothing due, not even its failures.
     """
-    sweeps = BatchLog(listing.sparkSession, f"{root}/{_RUNS_FOLDER}/swept", _SWEEP_SCHEMA)
+    sweeps = BatchLog(listing.sparkSession, f"{root}/{RUNS_FOLDER}/swept", _SWEEP_SCHEMA)
     due = due_uploads(listing, requests).join(sweeps.read(), "file_id", "left_anti")
     runs = due.withColumns({"run_id": derived_run_id("s3_path", "file_id"), "requested_at": F.localtimestamp()})
     sweeps.append(execute_runs(runs, lines, root))

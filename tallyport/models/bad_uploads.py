@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyport.models.upload_features import FEATURES
 from tallyport.session import checkpoint
 
+_MODEL_NAME = "upload_classifier"
+
 # Later digits depend on the order in which the tasks' gradients were added.
 _SCORE_DECIMALS = 6
 
@@ -20,8 +22,8 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     return reviews.where("rejected is not null").groupBy("file_id").agg(latest["rejected"].alias("rejected"))
 
 
-def train_classifier(features: DataFrame, verdicts: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression of the verdicts on ``upload_features`` and save it.
+def train_classifier(features: DataFrame, verdicts: DataFrame, folder: str) -> None:
+    """Fit a logistic regression of the verdicts on ``upload_features`` and save it in ``folder``.
 
     Unless both verdicts occur there is nothing to learn, and the saved model scores every upload 0.5.
     """
@@ -30,12 +32,13 @@ def train_classifier(features: DataFrame, verdicts: DataFrame, model_path: str)
     if examples.select("label").distinct().count() < 2:
         undecided = features.sparkSession.range(2).withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
         examples = undecided.select(_vector(), F.col("id").cast("double").alias("label"))
-    LogisticRegression(regParam=0.02, tol=1e-4).fit(examples).write().overwrite().save(model_path)
+    LogisticRegression(regParam=0.02, tol=1e-4).fit(examples).write().overwrite().save(f"{folder}/{_MODEL_NAME}")
 
 
-def score_uploads(features: DataFrame, model_path: str) -> DataFrame:
+def score_uploads(features: DataFrame, folder: str) -> DataFrame:
     """Each file's ``score``: the saved model's probability that it would be rejected."""
-    scored = LogisticRegressionModel.load(model_path).transform(features.select("file_id", _vector()))
+    model = LogisticRegressionModel.load(f"{folder}/{_MODEL_NAME}")
+    scored = model.transform(features.select("file_id", _vector()))
     return scored.select("file_id", F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS).alias("score"))
 
 

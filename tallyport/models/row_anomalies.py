@@ -15,6 +15,7 @@ from tallyport.operators.table import quoted
 from tallyport.sinks.tables import replace_table
 from tallyport.sources.tables import read_parquet
 
+_MODEL_NAME = "covariance_model"
 _SCHEMA = "measures array<string>, row_count bigint, mean array<double>, covariance array<array<double>>"
 
 # An eigenvalue of the correlation matrix below this is rounding error around zero.
@@ -48,11 +49,11 @@ class CovarianceModel:
         return cls(list(measures), *fitted.first())
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> CovarianceModel:
-        return cls(**read_parquet(spark, path).first().asDict())
+    def load(cls, spark: SparkSession, folder: str) -> CovarianceModel:
+        return cls(**read_parquet(spark, f"{folder}/{_MODEL_NAME}").first().asDict())
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        replace_table(spark.createDataFrame(pa.Table.from_pylist([asdict(self)]), _SCHEMA), path)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        replace_table(spark.createDataFrame(pa.Table.from_pylist([asdict(self)]), _SCHEMA), folder, _MODEL_NAME)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows whose measures are all finite, with their squared Mahalanobis distance as ``score``.

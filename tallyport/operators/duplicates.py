@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.operators.frequencies import count_values
-from tallyport.operators.summary import distinct_row_keys
 from tallyport.operators.table import Table, TableColumn, quoted
 from tallyport.scaling.components import connected_components
 from tallyport.scaling.joins import Lookup
@@ -46,7 +45,8 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
 
     others = [name_if_differing(column) for column in table.columns if column != identifier]
     return (
-        distinct_row_keys(table)
+        table.rows.groupBy(*(F.expr(f"{column.as_key()} as {column.sql}") for column in table.columns))
+        .agg(F.count("*").alias("copies"))
         .groupBy(F.col(identifier.sql).alias(key))
         .agg(
             F.sum("copies").alias("row_count"),
@@ -60,8 +60,9 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
 def key_candidates(rows: DataFrame) -> DataFrame:
     """Test whether each column identifies a row once exact duplicates are removed."""
     table = Table(rows)
-    distinct = Table(distinct_row_keys(table).drop("copies"))
-    counts = count_values(distinct.cells(distinct.columns, TableColumn.as_text, "string"), ["ordinal"])
+    texts = [column.as_key() if column.column_class == "text" else column.as_text() for column in table.columns]
+    distinct = table.rows.selectExpr(f"array({', '.join(texts)}) as fields").distinct()
+    counts = count_values(distinct.selectExpr("posexplode_outer(fields) as (ordinal, value)"), ["ordinal"])
     figures = counts.groupBy("ordinal").agg(
         F.sum("value_count").alias("distinct_rows"),
         F.sum(F.expr("if(value is null, value_count, 0)")).alias("null_count"),

@@ -71,7 +71,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     suspects = Lookup(_repeated(checksums, ["line_count", "checksum"]).select("file_id"), ["file_id"])
 
     shortened = suspects.matching(lines).select(
-        "file_id", "line_no", comparison_key(F.col("line_text")).alias("line"), F.lit(1).alias("lines")
+        "file_id", "line_no", F.expr(comparison_key("line_text")).alias("line"), F.lit(1).alias("lines")
     )
     numbered = with_running_sums(shortened, ["file_id"], ["line_no"], ["lines"])
     pieces = [

@@ -26,7 +26,7 @@ def file_summaries(uploads: Uploads) -> DataFrame:
         uploads.typed_records()
         .select("file_id", F.array_join("fields", "\n", "").alias("record"))
         .groupBy("file_id")
-        .agg(F.count_distinct(comparison_key(F.col("record"))).alias("distinct_records"))
+        .agg(F.count_distinct(F.expr(comparison_key("record"))).alias("distinct_records"))
     )
     totals = uploads.schemas.facts.join(distinct, "file_id", "left").selectExpr(
         "file_id",

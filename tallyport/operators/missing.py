@@ -8,8 +8,7 @@ from pyspark.sql import types as T
 
 from tallyport.functions.numbers import is_finite
 from tallyport.functions.text import is_blank, is_placeholder
-from tallyport.operators.summary import balanced_sum
-from tallyport.operators.table import FLOAT_TYPES, Table, TableColumn
+from tallyport.operators.table import FLOAT_TYPES, Table, TableColumn, balanced_sum
 
 _FLAGS_PER_WORD = 63
 

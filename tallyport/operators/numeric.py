@@ -35,7 +35,7 @@ def describe_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None =
     }
     outlier = F.when(is_outlier(F.col("value"), F.col("q1"), F.col("q3")), F.col("value"))
     rows = (
-        Lookup(summary.withColumns(scale), by)
+        Lookup(summary.withColumns(scale), by, weight="row_count")
         .attach(cells.select(*by, "value"))
         .withColumns({"_scaled": F.expr("value * _scale - _origin * _scale"), "_outlier": outlier})
     )

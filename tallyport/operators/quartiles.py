@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyport.functions.numbers import nan_to_null
@@ -18,9 +18,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A sketch of this accuracy is off by at most one position in twenty thousand.
 DEFAULT_ACCURACY = 20_000
 
-# The task that finishes a group merges one sketch per input task, so their number is bounded.
 _MAX_SKETCH_TASKS = 8192
-
 _BRACKET_MARGIN = 2 / DEFAULT_ACCURACY
 
 
@@ -39,7 +37,7 @@ def five_numbers(
     """
     value = F.col("value")
     usable = nan_to_null(value)
-    groups = cells.coalesce(_MAX_SKETCH_TASKS).groupBy(*by)
+    groups = sketch_groups(cells, by)
     figures = [
         F.count("*").alias("row_count"),
         (F.count("*") - F.count(value)).alias("null_count"),
@@ -65,7 +63,7 @@ def five_numbers(
     settled = estimates.where(~in_doubt).select(*kept, *QUARTILES)
     if largest_in_doubt is None:
         return settled
-    brackets = Lookup(estimates.where(in_doubt).drop("_sketch", *QUARTILES), by)
+    brackets = Lookup(estimates.where(in_doubt).drop("_sketch", *QUARTILES), by, weight="row_count")
     return settled.union(_resolve_brackets(cells, brackets, largest_in_doubt).select(settled.columns))
 
 
@@ -95,6 +93,11 @@ def _resolve_brackets(cells: DataFrame, brackets: Lookup, largest_group: int) ->
     return ranked.groupBy(*by).agg(*figures, *map(quartile, QUARTILES))
 
 
+def sketch_groups(cells: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Group cells for a sketch. A group's last task merges one sketch per input task, so those are bounded."""
+    return cells.coalesce(_MAX_SKETCH_TASKS).groupBy(*by)
+
+
 def carry(names: Sequence[str]) -> list[Column]:
     """Aggregates that pass on columns whose value is the same throughout a group."""
     return [F.first(name).alias(name) for name in names]

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyport.functions.numbers import percentage
-from tallyport.functions.text import comparison_key
-from tallyport.operators.table import Table, TableColumn, for_each_table
+from tallyport.operators.table import Table, TableColumn, balanced_sum, for_each_table
 
 SUMMARY_FIGURES = (
     "row_count",
@@ -23,6 +23,8 @@ SUMMARY_SCHEMA = ", ".join(
     f"{name} {'double' if name.endswith('percentage') else 'bigint'}" for name in SUMMARY_FIGURES
 )
 
+_MAX_UNPACKED = 16
+
 
 def table_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``SUMMARY_FIGURES`` of a table, or of each of its groups, from one scan.
@@ -30,16 +32,16 @@ def table_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Three equal rows are two duplicates; null equals null and NaN equals NaN. Only null is missing.
     """
     table = Table(rows, by=by)
-    copies = F.col("copies")
-    missing = F.expr(balanced_sum([f"int({column.sql} is null)" for column in table.columns]))
+    copies = F.col("_copies")
     totals = (
-        distinct_row_keys(table)
+        table.rows.groupBy(*by, *_row_key(table))
+        .agg(F.count("*").alias("_copies"), F.sum(_missing_in_row(table)).alias("_missing"))
         .groupBy(*by)
         .agg(
             _total(copies).alias("row_count"),
             F.lit(len(table.columns)).cast("long").alias("column_count"),
-            _total(copies - 1).alias("total_duplicates"),
-            _total(copies * missing).alias("total_missing_cells"),
+            _total(F.greatest(copies - 1, F.lit(0))).alias("total_duplicates"),
+            _total(F.col("_missing")).alias("total_missing_cells"),
         )
     )
     return with_percentages(totals).select(*by, *SUMMARY_FIGURES)
@@ -58,26 +60,13 @@ def table_shape(rows: DataFrame) -> DataFrame:
 def missing_summary(rows: DataFrame) -> DataFrame:
     """Only ``total_missing_cells`` and ``missing_percentage``, for which no row has to be shuffled."""
     table = Table(rows)
-    missing = _total(F.expr(balanced_sum([f"int({column.sql} is null)" for column in table.columns])))
+    missing = _total(_missing_in_row(table))
     return table.rows.agg(
         missing.alias("total_missing_cells"),
         percentage(missing, F.count("*") * len(table.columns)).alias("missing_percentage"),
     )
 
 
-def distinct_row_keys(table: Table) -> DataFrame:
-    """One row per distinct row with its number of ``copies``, long texts shortened to comparison keys."""
-
-    def key(column: TableColumn) -> Column:
-        if column.column_class == "text":
-            return comparison_key(F.col(column.sql)).alias(column.sql)
-        return F.expr(f"{column.as_comparable()} as {column.sql}")
-
-    counted = table.rows.groupBy(*table.by, *map(key, table.columns)).agg(F.count("*").alias("copies"))
-    # A table without columns is aggregated as a whole, which yields a row even if it has none.
-    return counted if table.columns else counted.where("copies > 0")
-
-
 def with_percentages(totals: DataFrame, cell_count: Column | None = None) -> DataFrame:
     """Add the two percentages to rows that hold the four counts."""
     if cell_count is None:
@@ -90,12 +79,20 @@ def with_percentages(totals: DataFrame, cell_count: Column | None = None) -> Dat
     )
 
 
-def balanced_sum(terms: Sequence[str]) -> str:
-    """SQL for a sum whose expression tree stays shallow however many terms it has."""
-    if len(terms) <= 2:
-        return " + ".join(terms) or "0"
-    middle = len(terms) // 2
-    return f"({balanced_sum(terms[:middle])}) + ({balanced_sum(terms[middle:])})"
+def _row_key(table: Table) -> list[Column]:
+    """What identifies a row. Many columns of one type are packed into an array, to keep the code compact."""
+    by_type: dict[DataType, list[TableColumn]] = {}
+    for column in table.columns:
+        by_type.setdefault(column.data_type, []).append(column)
+    key = []
+    for columns in by_type.values():
+        parts = [column.as_key() for column in columns]
+        key += parts if len(parts) <= _MAX_UNPACKED else [f"array({', '.join(parts)})"]
+    return [F.expr(f"{part} as _part{position}") for position, part in enumerate(key)]
+
+
+def _missing_in_row(table: Table) -> Column:
+    return F.expr(balanced_sum([f"int({column.sql} is null)" for column in table.columns]))
 
 
 def _total(amount: Column) -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyport.functions.text import comparison_key
+
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -59,6 +61,10 @@ class TableColumn:
         """The value in a type that Spark can group by, which maps and variants are not."""
         return _comparable(self.sql, self.data_type)
 
+    def as_key(self) -> str:
+        """Like ``as_comparable``, but a long text is replaced by its ``comparison_key``."""
+        return comparison_key(self.sql) if self.column_class == "text" else self.as_comparable()
+
     def as_text(self) -> str:
         """Text that is equal exactly when the values are."""
         if self.is_nested:
@@ -143,6 +149,14 @@ def for_each_table(tables: Mapping[str, DataFrame], metric: Callable[[DataFrame]
     return reduce(DataFrame.unionByName, results)
 
 
+def balanced_sum(terms: Sequence[str]) -> str:
+    """SQL for a sum whose expression tree stays shallow however many terms it has."""
+    if len(terms) <= 2:
+        return " + ".join(terms) or "0"
+    middle = len(terms) // 2
+    return f"({balanced_sum(terms[:middle])}) + ({balanced_sum(terms[middle:])})"
+
+
 def _comparable(sql: str, data_type: T.DataType, depth: int = 0) -> str:
     if isinstance(data_type, FLOAT_TYPES):
         # Adding zero turns -0.0 into 0.0.

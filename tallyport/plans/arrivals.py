@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyport.jobs import runs
 from tallyport.operators import arrivals
 from tallyport.plans import sql
+from tallyport.plans.warehouse import read_lines
 from tallyport.session import new_work_folder
 from tallyport.sources.tables import read_table, read_tables, stream_parquet, table_path
 from tallyport.streaming.notifications import ArrivalDispatcher, ArrivalProfiler
@@ -92,8 +93,9 @@ FROM outcomes LEFT JOIN file_summaries USING (file_id) WHERE outcome = 'started'
 
 def profile_requested_runs(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Work off the requested runs, and save one report for each that finds its file."""
-    tables = read_tables(spark, warehouse, "run_requests", "landed_files", "file_lines")
-    return runs.profile_requested_runs(*tables.values(), output or new_work_folder(spark, "requested-reports"))
+    requests, listing = read_tables(spark, warehouse, "run_requests", "landed_files").values()
+    output = output or new_work_folder(spark, "requested-reports")
+    return runs.profile_requested_runs(requests, listing, read_lines(spark, warehouse), output)
 
 
 PROFILE_REQUESTED_RUNS_SQL = f"""
@@ -109,8 +111,9 @@ FROM requests LEFT JOIN file_summaries USING (file_id)"""
 
 def profile_catch_up(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Sweep the store for uploads that no run has covered, and save a report on each."""
-    tables = read_tables(spark, warehouse, "landed_files", "run_requests", "file_lines")
-    return runs.catch_up(*tables.values(), output or new_work_folder(spark, "swept-reports"))
+    requests, listing = read_tables(spark, warehouse, "run_requests", "landed_files").values()
+    output = output or new_work_folder(spark, "swept-reports")
+    return runs.catch_up(listing, requests, read_lines(spark, warehouse), output)
 
 
 PROFILE_CATCH_UP_SQL = f"""

@@ -21,7 +21,7 @@ def _listed_uploads(spark: SparkSession, warehouse: str) -> tuple[DataFrame, Upl
 def feed_quality_weekly(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Write the weekly quality of each feed as a table for dashboards, and return it."""
     weekly = feeds.weekly_feed_quality(*_listed_uploads(spark, warehouse))
-    return replace_table(weekly, output or new_work_folder(spark, "feed-quality"))
+    return replace_table(weekly, output or new_work_folder(spark, "feed-quality"), "feed_quality_weekly")
 
 
 FEED_QUALITY_WEEKLY_SQL = f"""

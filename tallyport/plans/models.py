@@ -18,18 +18,18 @@ def bad_upload_classifier(spark: SparkSession, warehouse: str, output: str | Non
 
     The verdicts on every fifth file are ``held_out`` of training, so that the model can be judged on them.
     """
-    model_path = output or new_work_folder(spark, "upload-classifier")
+    output = output or new_work_folder(spark, "upload-classifier")
     held_out = F.col("file_id") % 5 == 0
     listing = read_table(spark, warehouse, "landed_files")
     features = checkpoint(upload_features(listing, read_uploads(spark, warehouse)))
     verdicts = latest_verdicts(read_table(spark, warehouse, "file_reviews"))
-    train_classifier(features, verdicts.where(~held_out), model_path)
-    return score_uploads(features, model_path).select("file_id", held_out.alias("held_out"), "score")
+    train_classifier(features, verdicts.where(~held_out), output)
+    return score_uploads(features, output).select("file_id", held_out.alias("held_out"), "score")
 
 
 def row_anomaly_scores(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Score each complete reading for how odd its combination of measures is."""
-    model_path = output or new_work_folder(spark, "reading-covariance")
+    output = output or new_work_folder(spark, "reading-covariance")
     readings = read_table(spark, warehouse, "meter_export")
-    CovarianceModel.fit(readings, MEASURES).save(spark, model_path)
-    return CovarianceModel.load(spark, model_path).score(readings).select("reading_id", "load_date", "score")
+    CovarianceModel.fit(readings, MEASURES).save(spark, output)
+    return CovarianceModel.load(spark, output).score(readings).select("reading_id", "load_date", "score")

@@ -209,4 +209,5 @@ JOIN {sql.measures_with("load_date")} loaded ON loaded.load_date <= days.load_da
 def approx_quartile_rollup(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each load, and estimate the quartiles of every day, week and all time from those."""
     daily = sketches.daily_quantile_sketches(_readings(spark, warehouse), "load_date", MEASURES)
-    return sketches.roll_up_quartiles(replace_table(daily, output or new_work_folder(spark, "daily-sketches")))
+    stored = replace_table(daily, output or new_work_folder(spark, "quartiles"), "daily_sketches")
+    return sketches.roll_up_quartiles(stored)

@@ -48,5 +48,9 @@ CONTACT_SCHEMA = {
 }
 
 
+def read_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    return read_spread(spark, table_path(warehouse, "file_lines"))
+
+
 def read_uploads(spark: SparkSession, warehouse: str) -> Uploads:
-    return Uploads(read_spread(spark, table_path(warehouse, "file_lines")))
+    return Uploads(read_lines(spark, warehouse))

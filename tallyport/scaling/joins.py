@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,24 +24,34 @@ class Lookup:
     The facts are measured, and broadcast if they are small enough, in which case the large table is
     not shuffled at all. Otherwise the join is a shuffle in which each heavy key is salted over as many
     tasks as its rows need. Null keys match each other.
+
+    If the facts say how many rows each key has, naming that column as ``weight`` saves counting them.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, facts: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
         self.facts = checkpoint(facts)
         self.keys = list(keys)
+        self._weight = weight
+
+    def is_small(self, columns: Sequence[str]) -> bool:
+        """Whether the keys and the named facts measure small enough to be broadcast."""
+        return sum(self._bytes[name] for name in (*self.keys, *columns)) <= broadcast_bytes(self.facts.sparkSession)
 
     def attach(self, rows: DataFrame, columns: Sequence[str] | None = None, how: str = "inner") -> DataFrame:
         """Add the named facts, or all of them, to ``rows`` by an ``inner`` or ``left`` join."""
         if columns is None:
             columns = [name for name in self.facts.columns if name not in self.keys]
         aliases = {key: f"_key{position}" for position, key in enumerate(self.keys)}
-        facts = self.facts.select(*self.keys, *columns).withColumnsRenamed(aliases)
+        facts = self.facts.select(*self.keys, *columns).toDF(*aliases.values(), *columns)
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
 
-        if sum(self._bytes[name] for name in (*self.keys, *columns)) <= broadcast_bytes(rows.sparkSession):
+        if self.is_small(columns):
             return rows.join(F.broadcast(facts), same_key, how).drop(*aliases.values())
 
-        heavy = _heavy_keys(rows, self.keys)
+        if self._weight:
+            heavy = _heavy_keys(self.facts, self.keys, F.sum(self._weight))
+        else:
+            heavy = _heavy_keys(rows, self.keys, F.count("*"))
         # Salting by input partition also spreads identical rows, and is the same when a task is retried.
         rows = _with_salt_count(rows, heavy, self.keys).withColumn(
             "_salt", F.spark_partition_id() % F.col("_salts")
@@ -56,9 +66,6 @@ class Lookup:
         """The rows whose key has facts."""
         return self.attach(rows, columns=[])
 
-    def is_empty(self) -> bool:
-        return not any(self._bytes.values())
-
     @cached_property
     def _bytes(self) -> dict[str, int]:
         names = [f"_{position}" for position in range(len(self.facts.columns))]
@@ -77,9 +84,9 @@ def merge_by_key(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*figures)
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _heavy_keys(rows: DataFrame, keys: Sequence[str], row_count: Column) -> DataFrame:
     """The hashes of the keys with more rows than one task should get, and how many tasks each needs."""
-    salts = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
+    salts = F.ceil(row_count / rows_per_task(rows.sparkSession)).cast("int")
     counted = rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(salts.alias("_salts"))
     return checkpoint(counted.where("_salts > 1").orderBy(F.desc("_salts"), "_hash").limit(_SALTED_KEYS))
 

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.sources.folders import literal_path, locate
+
 BROADCAST_BYTES = "spark.tallyport.broadcastBytes"
 ROWS_PER_TASK = "spark.tallyport.rowsPerTask"
 
@@ -79,3 +81,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A Parquet copy of ``rows`` in a new folder of its own, which is removed at the end of the block."""
+    spark = rows.sparkSession
+    path = new_work_folder(spark, "staged")
+    file_system, own_folder = locate(spark, path)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(literal_path(path))
+    finally:
+        file_system.delete(own_folder, True)

@@ -20,9 +20,17 @@ from tallyport.functions.objects import path_segment, report_key
 from tallyport.operators.report import SECTIONS, job_info
 from tallyport.sources.folders import arrow_uri
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
+def serialised(reports: DataFrame) -> DataFrame:
+    """Put the sections of each report into one JSON object, ``sections``. Only ``summary`` stays beside it."""
+    text = F.to_json(F.struct(*SECTIONS), _KEEP_NULLS)
+    return reports.withColumn("sections", text).drop(*(name for name in SECTIONS if name != "summary"))
+
 
 def save_reports(reports: DataFrame, root: str, subfolder: Column | None = None) -> None:
-    """Save each row, with its ``run_id``, ``s3_path`` and sections, as ``metrics/<run_id>.json``.
+    """Save each ``serialised`` report, given its ``run_id`` and ``s3_path``, as ``metrics/<run_id>.json``.
 
     The files go under ``root``, or under each row's ``subfolder`` of it. A report is written under a
     hidden name and then moved into place, so nobody sees half of one and a retry simply replaces it.
@@ -42,11 +50,10 @@ def save_reports(reports: DataFrame, root: str, subfolder: Column | None = None)
                 file_system.move(draft, path)
             yield batch.select(["key"])
 
-    report = F.struct(*SECTIONS, job_info(F.col("run_id"), F.col("s3_path")).alias("job_info"))
-    files = reports.select(
-        report_location(F.col("run_id"), subfolder).alias("key"),
-        F.to_json(report, {"ignoreNullFields": "false"}).alias("body"),
-    )
+    # Runs of one file share its sections. Each adds its own last member to that object.
+    own = F.to_json(F.struct(job_info(F.col("run_id"), F.col("s3_path")).alias("job_info")), _KEEP_NULLS)
+    body = F.concat(F.expr("left(sections, length(sections) - 1)"), F.overlay(own, F.lit(","), 1))
+    files = reports.select(report_location(F.col("run_id"), subfolder).alias("key"), body.alias("body"))
     files.mapInArrow(store, "key string").write.format("noop").mode("append").save()
 
 

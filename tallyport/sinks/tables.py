@@ -3,34 +3,26 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.scaling.joins import Lookup
-from tallyport.session import new_work_folder
-from tallyport.sources.folders import literal_path, locate, matching_paths
+from tallyport.session import checkpoint
+from tallyport.sources.folders import literal_path, matching_paths
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of the table's last version, and return them as read from it."""
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``rows`` as the table ``name`` in ``folder``, in place of its last version, and read them back.
+
+    Nothing else in the folder is touched.
+    """
+    path = f"{folder}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """A private copy of ``rows`` in the shared folder, removed again at the end of the block."""
-    path = new_work_folder(rows.sparkSession, "staged")
-    file_system, location = locate(rows.sparkSession, path)
-    try:
-        yield replace_table(rows, path)
-    finally:
-        file_system.delete(location, True)
-
-
 class BatchLog:
     """A table with one folder per numbered batch.
 
@@ -65,6 +57,17 @@ class BatchLog:
         """The rows of the latest batch, for a small result that each batch publishes whole."""
         return self._read(self.batch_ids(before)[-1:]).drop("batch")
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """The rows whose keys no batch holds. The log is only scanned, however long it has grown."""
+        batch_ids = self.batch_ids(before)
+        if not batch_ids:
+            return rows
+        return checkpoint(rows.join(self._read_keys(batch_ids, rows, keys), list(keys), "left_anti"))
+
+    def _read_keys(self, batch_ids: Sequence[int], wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        rows = self._read(batch_ids)
+        return Lookup(wanted.select(*keys).distinct(), keys).matching(rows) if batch_ids else rows
+
     def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         folders = [f"{literal_path(self.path)}/batch={batch_id}" for batch_id in batch_ids]
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
@@ -100,11 +103,7 @@ class KeyedTable(BatchLog):
 
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows of the keys in ``wanted``. They are picked out before anything is merged."""
-        batch_ids = self._since_snapshot(before)
-        rows = self._read(batch_ids)
-        if not batch_ids:
-            return rows.drop("batch")
-        return self._newest(Lookup(wanted.select(self.keys).distinct(), self.keys).matching(rows))
+        return self._newest(self._read_keys(self._since_snapshot(before), wanted, self.keys))
 
     def _since_snapshot(self, before: int | None) -> list[int]:
         batch_ids = self.batch_ids(before)

@@ -7,7 +7,8 @@ the lines of a large one stay spread over the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from tallyport.functions.inference import (
     narrowest_type,
 )
 from tallyport.scaling.joins import Lookup
+from tallyport.session import checkpoint, staged
 
 COLUMN_KEY = ("file_id", "ordinal")
 
@@ -48,7 +50,7 @@ class Uploads:
         named = _with_column_names(found, fields).selectExpr(
             "file_id", "header.line_no as header_no", "size(column_names) as width", "column_names", "record_count"
         )
-        return Lookup(named, ["file_id"])
+        return per_file(named)
 
     @cached_property
     def schemas(self) -> Lookup:
@@ -57,16 +59,16 @@ class Uploads:
             F.bit_and(fitting_types(F.col("value"))).alias("types"), F.count("value").alias("value_count")
         )
         in_order = F.sort_array(F.collect_list(F.struct("ordinal", narrowest_type(F.col("types")).alias("name"))))
-        per_file = per_column.groupBy("file_id").agg(
+        inferred = per_column.groupBy("file_id").agg(
             in_order["name"].alias("data_types"), F.sum("value_count").alias("value_count")
         )
-        typed = self.headers.facts.join(per_file, "file_id", "left").withColumns(
+        typed = self.headers.facts.join(inferred, "file_id", "left").withColumns(
             {
                 "data_types": F.expr("coalesce(data_types, array_repeat('string', width))"),
                 "total_missing_cells": F.expr("record_count * width - coalesce(value_count, 0)"),
             }
         )
-        return Lookup(typed.drop("value_count"), ["file_id"])
+        return per_file(typed.drop("value_count"))
 
     def columns(self) -> DataFrame:
         """One row per file and column: ``ordinal``, ``column_name``, ``data_type`` and ``column_class``."""
@@ -80,7 +82,7 @@ class Uploads:
     def record_lines(self, *facts: str, of: Lookup | None = None) -> DataFrame:
         """The raw lines that are records, with the named facts about their file.
 
-        ``of`` may be any lookup derived from ``headers``, to bring in other facts or keep only some files.
+        ``of`` may be any ``per_file`` lookup, to bring in other facts or keep only some files.
         """
         content = self.lines.where(~is_blank_line(F.col("line_text")))
         lines = (of or self.headers).attach(content, ["header_no", *facts])
@@ -93,8 +95,7 @@ class Uploads:
 
     def typed_records(self, lines: DataFrame | None = None) -> DataFrame:
         """Like ``records`` with each value in its canonical spelling, for all ``record_lines`` or some."""
-        facts = ["width", "data_types"]
-        typed = self.record_lines(*facts, of=self.schemas) if lines is None else self.schemas.attach(lines, facts)
+        typed = self._typed_lines if lines is None else self.schemas.attach(lines, ["width", "data_types"])
         fields = F.zip_with(F.transform("fields", lenient_value), "data_types", canonical_text)
         return _with_fitted_fields(typed).select("file_id", "line_no", fields.alias("fields"))
 
@@ -113,12 +114,30 @@ class Uploads:
         value = canonical_text(F.col("value"), F.col("data_type"))
         return self._typed_cells(classes).select(*COLUMN_KEY, value.alias("value"))
 
+    @cached_property
+    def _typed_lines(self) -> DataFrame:
+        lines = self.record_lines("width", "data_types", of=self.schemas)
+        # With too many files to broadcast their types the join is a shuffle, which is not worth repeating.
+        return lines if self.schemas.is_small(["header_no", "width", "data_types"]) else checkpoint(lines)
+
     def _typed_cells(self, classes: Sequence[str]) -> DataFrame:
         columns = F.posexplode_outer("data_types").alias("ordinal", "data_type")
-        cells = _with_values(self.record_lines("data_types", of=self.schemas), columns)
+        cells = _with_values(self._typed_lines, columns)
         return cells.where(F.col("data_type").isin([name for kind in classes for name in TYPES_OF_CLASS[kind]]))
 
 
+@contextmanager
+def chosen_uploads(lines: DataFrame, files: Lookup) -> Iterator[Uploads]:
+    """Some files out of a far larger table of lines, which is then scanned only once, to pick them out."""
+    with staged(files.matching(lines)) as chosen:
+        yield Uploads(chosen)
+
+
+def per_file(facts: DataFrame) -> Lookup:
+    """A lookup from rows that extend or narrow those of ``Uploads.headers``."""
+    return Lookup(facts, ["file_id"], weight="record_count")
+
+
 def _with_fitted_fields(lines: DataFrame) -> DataFrame:
     """Split each line into raw ``fields``, padded with nulls or cut to the ``width`` of its header."""
     fitted = "if(size(fields) = width, fields, slice(fields || array_repeat(null, width), 1, width))"

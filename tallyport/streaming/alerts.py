@@ -31,7 +31,6 @@ class OutlierAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.keys, self.measure = [*by, "guarded_week"], measure
-        self.fences_path = f"{output}/fences"
         self.alerts = BatchLog(spark, f"{output}/alerts", f"{schema.toDDL()}, lower_fence double, upper_fence double")
 
     def prepare_fences(self, history: DataFrame) -> None:
@@ -39,13 +38,13 @@ class OutlierAlerts(StreamJob):
         weekly = history.withColumn("guarded_week", next_week(week_start(F.col("load_date"))))
         quartiles = five_numbers(finite_values(weekly, self.keys, self.measure), self.keys, None)
         table = quartiles.select(*self.keys, "q1", "q3").withColumns(fences(F.col("q1"), F.col("q3")))
-        replace_table(table, self.fences_path)
+        replace_table(table, self.output, "fences")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("guarded_week", week_start(F.col("load_date")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        guarded = Lookup(read_parquet(batch.sparkSession, self.fences_path), self.keys).attach(batch)
+        guarded = Lookup(read_parquet(batch.sparkSession, f"{self.output}/fences"), self.keys).attach(batch)
         is_alert = is_outlier(quoted(self.measure).cast("double"), F.col("q1"), F.col("q3"))
         self.alerts.write(guarded.where(is_alert), batch_id)
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.functions.objects import REPORT_FOLDER, derived_run_id
+from tallyport.jobs.runs import RUNS_FOLDER
 from tallyport.operators.files import file_reports
-from tallyport.session import checkpoint
-from tallyport.sinks.reports import save_reports, with_report_flag
-from tallyport.sinks.tables import BatchLog, staged
+from tallyport.session import checkpoint, staged
+from tallyport.sinks.reports import save_reports, serialised, with_report_flag
+from tallyport.sinks.tables import BatchLog
 from tallyport.sources.landing import fully_read, read_lines, stream_csv_files
 from tallyport.sources.reports import read_reports
 from tallyport.sources.uploads import Uploads
@@ -17,7 +20,7 @@ from tallyport.streaming.job import StreamJob
 
 
 class FolderWatcher(StreamJob):
-    """Save ``<output>/metrics/<run_id>.json`` for each file that ``stream_csv_files`` finds.
+    """Save ``<root>/metrics/<run_id>.json`` for each file that ``stream_csv_files`` finds.
 
     A run id follows from a file's path, time and size, so a file that already has its report is not read
     again, even if the checkpoint is gone. ``runs`` lists each file as ``profiled``, or as ``failed`` if it
@@ -25,10 +28,10 @@ class FolderWatcher(StreamJob):
     which then replaces the landing folder in the reports.
     """
 
-    def __init__(self, spark: SparkSession, output: str, path_prefix: str | None = None) -> None:
-        super().__init__(spark, output)
-        self.path_prefix = path_prefix
-        self.runs = BatchLog(spark, f"{output}/_runs/watched", "run_id string, s3_path string, status string")
+    def __init__(self, spark: SparkSession, root: str, path_prefix: str | None = None, name: str = "watched") -> None:
+        super().__init__(spark, f"{root}/{RUNS_FOLDER}/{name}")
+        self.root, self.path_prefix = root, path_prefix
+        self.runs = BatchLog(spark, self.output, "run_id string, s3_path string, status string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         shown = F.col("path") if self.path_prefix is None else F.concat(F.lit(self.path_prefix), "relative_path")
@@ -36,7 +39,7 @@ class FolderWatcher(StreamJob):
         return stream.withColumns({"s3_path": shown, "run_id": run_id})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = checkpoint(with_report_flag(batch, self.output))
+        files = checkpoint(with_report_flag(batch, self.root))
         pending = files.where("not has_report")
         # The stream bounds the number of files in a batch, and only their names are collected.
         paths = [row.path for row in pending.select("path").collect()]
@@ -45,15 +48,24 @@ class FolderWatcher(StreamJob):
             with staged(read_lines(batch.sparkSession, paths)) as lines:
                 readable = checkpoint(fully_read(pending, lines))
                 runs = pending.join(readable, "file_id")
-                save_reports(file_reports(Uploads(lines)).join(runs, "file_id"), self.output)
+                save_reports(serialised(file_reports(Uploads(lines))).join(runs, "file_id"), self.root)
             done = done.union(readable)
         outcomes = files.join(done.withColumn("status", F.lit("profiled")), "file_id", "left")
         self.runs.write(outcomes.fillna("failed", ["status"]), batch_id)
 
     def result(self) -> DataFrame:
-        return read_reports(self.spark, f"{self.output}/{REPORT_FOLDER}")
+        return read_reports(self.spark, f"{self.root}/{REPORT_FOLDER}")
 
 
 def watch_folder(spark: SparkSession, landing: str, output: str, path_prefix: str | None = None) -> DataFrame:
-    """Report on every CSV file under ``landing`` that has no report yet, and return all saved reports."""
+    """Report on every CSV file that has appeared under ``landing``, and return all saved reports."""
     return FolderWatcher(spark, output, path_prefix).drain(stream_csv_files(spark, landing))
+
+
+def sweep_folder(spark: SparkSession, landing: str, output: str, path_prefix: str | None = None) -> DataFrame:
+    """Like ``watch_folder``, but look at every file again, to catch overwrites and retry failures.
+
+    A stream never returns to a path it has seen, so this one starts from a checkpoint of its own.
+    """
+    sweeper = FolderWatcher(spark, output, path_prefix, name=f"sweep-{uuid.uuid4().hex}")
+    return sweeper.drain(stream_csv_files(spark, landing))

@@ -9,9 +9,10 @@ from tallyport.operators.arrivals import admitted, rejection, with_path
 from tallyport.operators.files import file_summaries
 from tallyport.operators.summary import SUMMARY_FIGURES, SUMMARY_SCHEMA
 from tallyport.scaling.joins import Lookup
+from tallyport.session import checkpoint
 from tallyport.sinks.tables import KeyedTable
-from tallyport.sources.tables import read_parquet
-from tallyport.sources.uploads import Uploads
+from tallyport.sources.tables import read_spread
+from tallyport.sources.uploads import chosen_uploads
 from tallyport.streaming.job import StreamJob
 
 
@@ -62,7 +63,8 @@ class CurrentProfiles(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         listed = Lookup(batch, ["file_id"])
-        summaries = file_summaries(Uploads(listed.matching(read_parquet(batch.sparkSession, self.lines_path))))
+        with chosen_uploads(read_spread(batch.sparkSession, self.lines_path), listed) as uploads:
+            summaries = checkpoint(file_summaries(uploads))
         arrived = listed.facts.join(summaries, "file_id").withColumn("versions", F.lit(1))
         stored = self.table.read_keys(listed.facts, batch_id)
 

@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.functions.objects import derived_run_id
-from tallyport.jobs.runs import execute_runs
+from tallyport.jobs.runs import RUNS_FOLDER, execute_runs
 from tallyport.operators.arrivals import announcements, validate_arrivals
 from tallyport.operators.summary import SUMMARY_SCHEMA
 from tallyport.session import checkpoint
 from tallyport.sinks.tables import BatchLog
-from tallyport.sources.tables import read_parquet
+from tallyport.sources.tables import read_parquet, read_spread
 from tallyport.streaming.job import StreamJob
 
+_ARRIVAL_SCHEMA = """
+    event_id bigint, record_no int, s3_path string, outcome string, status_code int, file_id bigint, run_id string
+"""
+_REQUEST_SCHEMA = "run_id string, s3_path string, requested_at timestamp_ntz"
+_RUN_SCHEMA = f"run_id string, file_id bigint, s3_path string, status string, {SUMMARY_SCHEMA}"
+
 
 class ArrivalDispatcher(StreamJob):
     """Validate each announced object, and request a profiling run for those that pass.
@@ -26,17 +32,12 @@ class ArrivalDispatcher(StreamJob):
     def __init__(self, spark: SparkSession, output: str, listing_path: str) -> None:
         super().__init__(spark, output)
         self.listing_path = listing_path
-        self.log = BatchLog(
-            spark,
-            f"{output}/arrivals",
-            "event_id bigint, record_no int, s3_path string, outcome string, status_code int, "
-            "file_id bigint, run_id string",
-        )
-        self.requests = BatchLog(spark, f"{output}/requests", "run_id string, s3_path string, requested_at timestamp_ntz")
+        self.log = BatchLog(spark, f"{output}/arrivals", _ARRIVAL_SCHEMA)
+        self.requests = BatchLog(spark, f"{output}/requests", _REQUEST_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = announcements(batch).join(self.log.read(batch_id), ["event_id", "record_no"], "left_anti")
-        validated = validate_arrivals(checkpoint(unseen), read_parquet(batch.sparkSession, self.listing_path))
+        unseen = self.log.unseen(checkpoint(announcements(batch)), ["event_id", "record_no"], batch_id)
+        validated = validate_arrivals(unseen, read_parquet(batch.sparkSession, self.listing_path))
         run_id = F.when(F.col("outcome") == "started", derived_run_id("s3_path", "event_id", "record_no"))
         arrivals = checkpoint(validated.withColumns({"run_id": run_id, "requested_at": F.col("sent_at")}))
         self.requests.write(arrivals.where("outcome = 'started'"), batch_id)
@@ -52,20 +53,15 @@ class ArrivalProfiler(StreamJob):
     def __init__(self, spark: SparkSession, output: str, listing_path: str, lines_path: str) -> None:
         super().__init__(spark, output)
         self.listing_path, self.lines_path = listing_path, lines_path
-        schema = f"run_id string, file_id bigint, s3_path string, status string, {SUMMARY_SCHEMA}"
-        self.runs = BatchLog(spark, f"{output}/_runs/announced", schema)
+        self.runs = BatchLog(spark, f"{output}/{RUNS_FOLDER}/announced", _RUN_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        validated = validate_arrivals(checkpoint(announcements(batch)), read_parquet(spark, self.listing_path))
-        runs = (
-            validated.where("outcome = 'started'")
-            .select("file_id", "bucket_name", "s3_path")
-            .distinct()
-            .join(self.runs.read(batch_id), "file_id", "left_anti")
-            .withColumn("run_id", derived_run_id("s3_path", "file_id"))
-        )
-        self.runs.write(execute_runs(runs, read_parquet(spark, self.lines_path), self.output), batch_id)
+        validated = validate_arrivals(announcements(batch), read_parquet(spark, self.listing_path))
+        started = checkpoint(validated.where("outcome = 'started'").select("file_id", "bucket_name", "s3_path"))
+        runs = self.runs.unseen(started.distinct(), ["file_id"], batch_id)
+        runs = runs.withColumn("run_id", derived_run_id("s3_path", "file_id"))
+        self.runs.write(execute_runs(runs, read_spread(spark, self.lines_path), self.output), batch_id)
 
     def result(self) -> DataFrame:
         return self.runs.read()

@@ -114,6 +114,9 @@ def test_text_functions(spark, function, cases):
 
 
 def test_a_text_is_not_mistaken_for_the_digest_of_another(spark):
-    (digest,) = apply(spark, text.comparison_key, ["x" * 100])
-    keys = apply(spark, text.comparison_key, ["x" * 100, digest, "x" * 99 + "y", "x", "", None])
+    def key(_):
+        return F.expr(text.comparison_key("x"))
+
+    (digest,) = apply(spark, key, ["x" * 100])
+    keys = apply(spark, key, ["x" * 100, digest, "x" * 99 + "y", "x", "", None])
     assert len(set(keys)) == 6

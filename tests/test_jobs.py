@@ -13,7 +13,8 @@ from tallyport.jobs.cleaning import clean_and_quarantine
 from tallyport.jobs.loading import load_typed
 from tallyport.jobs.running_profile import RunningProfile
 from tallyport.jobs.runs import catch_up, profile_requested_runs
-from tallyport.sinks.tables import BatchLog, KeyedTable, staged
+from tallyport.session import staged
+from tallyport.sinks.tables import BatchLog, KeyedTable
 from tests.awkward import START
 from tests.support import LINES, LISTING, REQUESTS, assert_same, frame, numbered, read_json, rows_of
 

@@ -15,7 +15,7 @@ from tallyport.sources.landing import stream_csv_files
 from tallyport.sources.tables import read_table, stream_parquet, table_path
 from tallyport.streaming.alerts import OutlierAlerts
 from tallyport.streaming.duplicates import DuplicateSummary
-from tallyport.streaming.landing import FolderWatcher, watch_folder
+from tallyport.streaming.landing import FolderWatcher, sweep_folder, watch_folder
 from tallyport.streaming.listing import ArrivalCounts, CurrentProfiles
 from tallyport.streaming.notifications import ArrivalDispatcher, ArrivalProfiler
 from tallyport.streaming.readings import DailyProfile, TopValues
@@ -139,6 +139,10 @@ def test_a_watched_folder_gets_one_report_per_new_csv_file(spark, tmp_path):
     os.utime(landing / "late.csv", (10**9, 10**9))
     watch_folder(spark, str(landing), str(landing), "/")
     assert_same(saved_shapes(landing), [*expected, ("/late.csv", 3, 1)])
+
+    land(landing, {"late.csv": "x,y,z\n"})
+    sweep_folder(spark, str(landing), str(landing), "/")
+    assert_same(saved_shapes(landing), [*expected, ("/late.csv", 3, 1), ("/late.csv", 0, 3)])
     assert all(path.stat().st_mtime_ns == moment for path, moment in written_at.items())
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FENCE_WIDTH = 1.5
-
-_MOMENTS = ("mean", "stddev", "skew", "kurtosis")
+MOMENTS = ("mean", "stddev", "skew", "kurtosis")
 
 
 def is_finite(number: Column) -> Column:
@@ -31,7 +30,7 @@ def rounded(*names: str) -> dict[str, Column]:
     The last bits of a moment depend on the order of its sum. They are dropped first, so that a mean of
     exactly 60.75 is reported as 60.8 on every run.
     """
-    return {name: F.expr(f"round(round({name}, 10), 1)" if name in _MOMENTS else f"round({name}, 1)") for name in names}
+    return {name: F.round(F.round(name, 10) if name in MOMENTS else name, 1) for name in names}
 
 
 def percentage(part: Column, whole: Column) -> Column:

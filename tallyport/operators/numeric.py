@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.numbers import finite_or_null, is_outlier, rounded
+from tallyport.functions.numbers import MOMENTS, finite_or_null, is_outlier, rounded
 from tallyport.operators.quartiles import DEFAULT_ACCURACY, QUARTILES, carry, five_numbers
 from tallyport.operators.table import Table
 from tallyport.scaling.joins import Lookup
@@ -15,41 +15,35 @@ from tallyport.scaling.joins import Lookup
 NUMERIC_FIGURES = ("mean", "stddev", "min", "max", "median", "skew", "kurtosis")
 OUTLIER_RANGE = ("min_outlier", "max_outlier")
 
-# A plain sum loses the spread of values that lie this many spreads away from zero.
-_FAR_FROM_ZERO = 1e6
+# A plain sum loses the spread of values that lie a million spreads away from zero.
+_NEEDS_CENTRING = "first(abs(_origin) * _scale > 1e6 or min = max)"
+_MOMENT_AGGREGATES = (
+    f"if({_NEEDS_CENTRING}, first(_origin) + avg(_scaled) / first(_scale), avg(value)) as mean",
+    "stddev_samp(_scaled) / first(_scale) as stddev",
+    "skewness(_scaled) as skew",
+    "kurtosis(_scaled) as kurtosis",
+)
 
 
 def describe_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """``five_numbers`` of each group, with its moments and outliers from one more scan. Nothing is rounded.
 
-    ``stddev`` is that of a sample, ``skew`` and (excess) ``kurtosis`` those of a population. They are
-    taken around the median and in units of the range, so values far from zero keep their accuracy, very
-    small or large ones neither underflow nor overflow, and a constant group has exactly no spread.
+    ``stddev`` is that of a sample, ``skew`` and (excess) ``kurtosis`` are those of a population.
     """
     summary = five_numbers(cells, by, accuracy)
-    half_range = finite_or_null(F.expr("max / 2 - min / 2"))
-    scale = {
-        "_origin": F.when(half_range.isNotNull(), F.col("median")).otherwise(0.0),
-        # A power of two, because multiplying by one loses no digits.
-        "_scale": F.coalesce(finite_or_null(F.pow(0.5, F.floor(F.log2(half_range)))), F.lit(1.0)),
-    }
     outlier = F.when(is_outlier(F.col("value"), F.col("q1"), F.col("q3")), F.col("value"))
-    rows = (
-        Lookup(summary.withColumns(scale), by, weight="row_count")
-        .attach(cells.select(*by, "value"))
-        .withColumns({"_scaled": F.expr("value * _scale - _origin * _scale"), "_outlier": outlier})
+    return (
+        _rescaled(cells, summary, by)
+        .withColumn("_outlier", outlier)
+        .groupBy(*by)
+        .agg(
+            *carry([name for name in summary.columns if name not in by]),
+            *map(F.expr, _MOMENT_AGGREGATES),
+            F.count("_outlier").alias("num_outliers"),
+            F.min("_outlier").alias("min_outlier"),
+            F.max("_outlier").alias("max_outlier"),
+        )
     )
-    needs_centring = f"first(abs(_origin) * _scale > {_FAR_FROM_ZERO} or min = max)"
-    figures = [
-        f"if({needs_centring}, first(_origin) + avg(_scaled) / first(_scale), avg(value)) as mean",
-        "stddev_samp(_scaled) / first(_scale) as stddev",
-        "skewness(_scaled) as skew",
-        "kurtosis(_scaled) as kurtosis",
-        "count(_outlier) as num_outliers",
-        "min(_outlier) as min_outlier",
-        "max(_outlier) as max_outlier",
-    ]
-    return rows.groupBy(*by).agg(*carry([name for name in summary.columns if name not in by]), *map(F.expr, figures))
 
 
 def numeric_stats(rows: DataFrame, accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
@@ -64,12 +58,20 @@ def numeric_stats(rows: DataFrame, accuracy: int | None = DEFAULT_ACCURACY) -> D
     )
 
 
+def numeric_moments(rows: DataFrame) -> DataFrame:
+    """Only the ``mean``, ``stddev``, ``skew`` and ``kurtosis`` of ``numeric_stats``, which need no sketch."""
+    table = Table(rows)
+    cells = table.numbers()
+    figures = _rescaled(cells, _ranges(cells), ["ordinal"]).groupBy("ordinal").agg(*map(F.expr, _MOMENT_AGGREGATES))
+    complete = table.per_column(table.of_class("numeric"), figures.withColumns(rounded(*MOMENTS)))
+    return complete.select("column_name", *MOMENTS)
+
+
 def numeric_ranges(rows: DataFrame) -> DataFrame:
     """Only the ``min`` and ``max`` of ``numeric_stats``, which need no sketch and a single scan."""
     table = Table(rows)
-    figures = table.numbers().groupBy("ordinal").agg(F.min("value").alias("min"), F.max("value").alias("max"))
-    complete = table.per_column(table.of_class("numeric"), figures.withColumns(rounded("min", "max")))
-    return complete.select("column_name", "min", "max")
+    figures = _ranges(table.numbers()).withColumns(rounded("min", "max"))
+    return table.per_column(table.of_class("numeric"), figures).select("column_name", "min", "max")
 
 
 def quartiles(rows: DataFrame, names: Sequence[str] | None = None, accuracy: int | None = None) -> DataFrame:
@@ -112,3 +114,28 @@ def finite_figures() -> list[Column]:
         F.min(finite).alias("min"),
         F.max(finite).alias("max"),
     ]
+
+
+def _ranges(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("ordinal").agg(
+        F.count("*").alias("row_count"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
+
+
+def _rescaled(cells: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Attach each group's summary, and express the value from the group's least in units of its range.
+
+    Moments of ``_scaled`` stay accurate for values far from zero, neither underflow nor overflow for very
+    small or large ones, and show exactly no spread for a constant group.
+    """
+    half_range = finite_or_null(F.expr("max / 2 - min / 2"))
+    # The factor is a power of two, because multiplying by one loses no digits.
+    factor = finite_or_null(F.pow(0.5, F.floor(F.log2(half_range))))
+    scales = summary.withColumns(
+        {
+            "_origin": F.when(half_range.isNotNull(), F.col("min")).otherwise(0.0),
+            "_scale": F.coalesce(factor, F.lit(1.0)),
+        }
+    )
+    rows = Lookup(scales, by, weight="row_count").attach(cells.select(*by, "value"))
+    return rows.withColumn("_scaled", F.expr("value * _scale - _origin * _scale"))

@@ -95,7 +95,12 @@ def _resolve_brackets(cells: DataFrame, brackets: Lookup, largest_group: int) ->
 
 def sketch_groups(cells: DataFrame, by: Sequence[str]) -> GroupedData:
     """Group cells for a sketch. A group's last task merges one sketch per input task, so those are bounded."""
-    return cells.coalesce(_MAX_SKETCH_TASKS).groupBy(*by)
+    cells = cells.coalesce(_MAX_SKETCH_TASKS)
+    if len(by) > 1:
+        # Spark sorts the rows once a task has many sketches. On a key of several columns that is slow,
+        # unless a radix sort on one hash has already brought each group together.
+        cells = cells.withColumn("_group", F.xxhash64(*by)).sortWithinPartitions("_group")
+    return cells.groupBy(*by)
 
 
 def carry(names: Sequence[str]) -> list[Column]:

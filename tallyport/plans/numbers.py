@@ -29,12 +29,12 @@ def numeric_stats(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def numeric_mean_stddev(spark: SparkSession, warehouse: str) -> DataFrame:
     """Only the mean and sample standard deviation of each numeric column."""
-    return numeric_stats(spark, warehouse).select("column_name", "mean", "stddev")
+    return numeric.numeric_moments(_readings(spark, warehouse)).select("column_name", "mean", "stddev")
 
 
 def numeric_skew_kurtosis(spark: SparkSession, warehouse: str) -> DataFrame:
     """Only the population skew and excess kurtosis of each numeric column."""
-    return numeric_stats(spark, warehouse).select("column_name", "skew", "kurtosis")
+    return numeric.numeric_moments(_readings(spark, warehouse)).select("column_name", "skew", "kurtosis")
 
 
 _MOMENTS_SQL = sql.moments(sql.numbers_of("meter_export"), "column_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -12,6 +13,7 @@ from tallyport.session import session_with
 from tallyport.sources.folders import exists, full_path, literal_path
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_SCHEME_AND_HOST = re.compile(r"\A\w+:(//[^/]*)?")
 _BYTE_ORDER_MARK_LENGTH = 3
 
 
@@ -53,6 +55,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     to its end does not fail the others; ``fully_read`` tells it apart by each line's ``byte_count``.
     """
     reader = spark.read.options(lineSep="\n", ignoreMissingFiles=True, ignoreCorruptFiles=True)
+    # Hadoop cannot resolve a path that needs escaping and also has a colon in one of its names.
+    paths = [path for path in paths if literal_path(path) == path or ":" not in _SCHEME_AND_HOST.sub("", path)]
     try:
         text = reader.text([literal_path(path) for path in paths])
     except AnalysisException as error:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.sources.folders import is_folder, literal_path
 
+_TASKS_PER_SPLIT = 8
+
 
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}.parquet"
@@ -29,8 +31,8 @@ def read_spread(spark: SparkSession, path: str) -> DataFrame:
     That only ever shuffles a table of a few megabytes per core. A larger one is read as it lies.
     """
     rows = read_parquet(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < 2 * splits <= cores else rows
 
 
 def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyport.plans import arrivals, streams
 from tallyport.plans.warehouse import MEASURES
 from tallyport.session import session_with
-from tallyport.sources.landing import stream_csv_files
+from tallyport.sources.landing import read_lines, stream_csv_files
 from tallyport.sources.tables import read_table, stream_parquet, table_path
 from tallyport.streaming.alerts import OutlierAlerts
 from tallyport.streaming.duplicates import DuplicateSummary
@@ -149,7 +149,7 @@ def test_a_watched_folder_gets_one_report_per_new_csv_file(spark, tmp_path):
 def test_unreadable_files_are_recorded_and_large_ones_are_split(spark, tmp_path, output):
     landing = tmp_path / "landing"
     large = "\n" * 3000 + "n\n" + "".join(f"{at}\n" for at in range(4000))
-    land(landing, {"large.csv": large, "damaged.csv": "x\n1\n"})
+    land(landing, {"large.csv": large, "damaged.csv": "x\n1\n", "at 10:00 [1].csv": "x\n1\n"})
     # A made-up checksum file, which makes every read of damaged.csv fail.
     (landing / ".damaged.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + b"\0\0\0\0")
 
@@ -157,4 +157,11 @@ def test_unreadable_files_are_recorded_and_large_ones_are_split(spark, tmp_path,
     watcher = FolderWatcher(session, output, "")
     report = watcher.drain(stream_csv_files(session, str(landing))).first()
     assert (report.summary.rows, report["sample"]) == (4000, [{"n": str(at)} for at in range(10)])
-    assert_same(watcher.runs.read().drop("run_id"), [("large.csv", "profiled"), ("damaged.csv", "failed")])
+    outcomes = {"large.csv": "profiled", "damaged.csv": "failed", "at 10:00 [1].csv": "failed"}
+    assert_same(watcher.runs.read().drop("run_id"), outcomes.items())
+
+
+def test_a_file_that_vanished_after_it_was_listed_gives_no_lines(spark, tmp_path):
+    land(tmp_path, {"here.csv": "x\n"})
+    here, gone = (str(tmp_path / name) for name in ("here.csv", "gone.csv"))
+    assert (read_lines(spark, [here, gone]).count(), read_lines(spark, [gone]).count()) == (1, 0)

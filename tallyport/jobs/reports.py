@@ -1,4 +1,4 @@
-"""Reports on a single CSV file, on a table, and on each load of a table."""
+"""Reports on one CSV file or a batch of them, on a table, and on each load of a table."""
 
 from __future__ import annotations
 
@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.functions.objects import REPORT_FOLDER
+from tallyport.operators.files import file_reports
 from tallyport.operators.report import table_report
 from tallyport.operators.table import quoted
-from tallyport.sinks.reports import report_location, save_reports, serialised
+from tallyport.session import checkpoint, staged
+from tallyport.sinks.reports import report_location, save_reports, serialised, with_report_flag
 from tallyport.sources.csv_file import read_csv
+from tallyport.sources.landing import fully_read, read_lines
+from tallyport.sources.uploads import Uploads
 
 _BUCKET = re.compile(r"(?:s3[an]?|gs|abfss?|wasbs?)://[^/]+")
 
@@ -49,3 +53,22 @@ def report_each_load(rows: DataFrame, date_name: str, source_path: str, root: st
     reports = serialised(table_report(rows, [date_name]))
     save_reports(reports.withColumns({"run_id": run_id, "s3_path": F.lit(source_path)}), root)
     return posixpath.join(root, REPORT_FOLDER)
+
+
+def profile_listed_files(files: DataFrame, root: str) -> DataFrame:
+    """Save a report for each real file of a batch that has none yet, each file under its own schema.
+
+    ``files`` is a batch of ``stream_csv_files`` with a ``run_id`` and an ``s3_path`` for each report. It is
+    returned with a ``status``: ``profiled``, or ``failed`` for a file that could not be read in full.
+    """
+    files = checkpoint(with_report_flag(files, root))
+    pending, done = files.where("not has_report"), files.where("has_report")
+    # The stream bounds the number of files in a batch, and only their names are collected.
+    paths = [row.path for row in pending.select("path").collect()]
+    if paths:
+        with staged(read_lines(files.sparkSession, paths)) as lines:
+            readable = checkpoint(fully_read(pending, lines))
+            save_reports(serialised(file_reports(Uploads(lines))).join(readable, "file_id"), root)
+        done = done.unionByName(readable)
+    profiled = done.select("file_id", F.lit("profiled").alias("status"))
+    return files.join(profiled, "file_id", "left").fillna("failed", ["status"])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.dates import next_week, week_start
 from tallyport.functions.numbers import is_finite
-from tallyport.operators.quartiles import carry
+from tallyport.operators.cells import carry, with_summary
+from tallyport.operators.numeric import column_ranges
 from tallyport.operators.table import TIME_TYPES, Table, quoted
 from tallyport.scaling.ordered import with_running_sums
 
@@ -18,14 +19,14 @@ def numeric_histograms(rows: DataFrame, bins: int = 20) -> DataFrame:
     """Count each numeric column's finite values in bins of equal width. Empty bins get no row."""
     table = Table(rows)
     cells = table.numbers().where(is_finite(F.col("value")))
-    per_column = cells.groupBy("ordinal").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    ranges = column_ranges(cells)
 
-    low, span, bin_no = F.col("low"), F.expr("high - low"), F.col("bin_no")
+    low, span, bin_no = F.col("min"), F.expr("max - min"), F.col("bin_no")
     position = F.coalesce(F.try_divide(F.col("value") - low, span), F.lit(0.0))
     counted = (
-        cells.join(F.broadcast(per_column), "ordinal")
+        with_summary(cells, ranges, ["ordinal"])
         .groupBy("ordinal", F.least(F.floor(position * bins), F.lit(bins - 1)).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("value_count"), *carry(["low", "high"]))
+        .agg(F.count("*").alias("value_count"), *carry(ranges, ["ordinal"]))
     )
     return table.named(counted).select(
         "column_name",

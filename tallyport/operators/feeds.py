@@ -13,6 +13,7 @@ from tallyport.functions.numbers import fences, is_outlier
 from tallyport.functions.objects import feed_name
 from tallyport.functions.text import comparison_key
 from tallyport.operators.arrivals import admitted
+from tallyport.operators.cells import with_summary
 from tallyport.operators.files import file_summaries
 from tallyport.operators.quartiles import five_numbers
 from tallyport.operators.summary import with_percentages
@@ -50,10 +51,9 @@ def feed_metric_outliers(listing: DataFrame, uploads: Uploads) -> DataFrame:
     files = checkpoint(feed_files(listing, file_summaries(uploads)))
     metrics = files.unpivot(["file_id", "feed"], list(WATCHED_METRICS), "metric", "value")
     series = ["feed", "metric"]
-    usual = Lookup(five_numbers(metrics, series, None).select(*series, "q1", "q3"), series)
     q1, q3 = F.col("q1"), F.col("q3")
     return (
-        usual.attach(metrics)
+        with_summary(metrics, five_numbers(metrics, series, None), series)
         .where(is_outlier(F.col("value"), q1, q3))
         .withColumns(fences(q1, q3))
         .selectExpr("file_id", "metric", "feed", "value as metric_value", "lower_fence", "upper_fence")

@@ -50,7 +50,7 @@ def type_blockers(uploads: Uploads) -> DataFrame:
     blocked = Lookup(counted.where("blocker_count > 0 and 2 * blocker_count < value_count"), COLUMN_KEY)
 
     blockers = count_values(blocked.matching(uploads.cells()).where(is_blocker), COLUMN_KEY)
-    commonest = blockers.groupBy(*COLUMN_KEY).agg(most_frequent()["value"].alias("top_blocker"))
+    commonest = blockers.groupBy(*COLUMN_KEY).agg(most_frequent().alias("top_blocker"))
     names = uploads.headers.facts.select("file_id", F.posexplode("column_names").alias("ordinal", "column_name"))
     return (
         blocked.facts.join(commonest, list(COLUMN_KEY))

@@ -27,7 +27,7 @@ def fill_missing_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     table = Table(rows, names)
     medians = dict(five_numbers(table.numbers(), ["ordinal"], None).select("ordinal", "median").collect())
     counts = count_values(table.texts("text", "other").where("value is not null"), ["ordinal"])
-    modes = dict(counts.groupBy("ordinal").agg(most_frequent()["value"]).collect())
+    modes = dict(counts.groupBy("ordinal").agg(most_frequent()).collect())
 
     filled, gaps = {}, []
     for column in table.columns:

@@ -29,20 +29,18 @@ def top_values(counts: DataFrame, by: Sequence[str], limit: int = TOP_VALUES) ->
 
 
 def most_frequent() -> Column:
-    """An aggregate over a frequency table: the ``value`` and ``value_count`` that would rank first."""
-    return F.min(F.struct(-F.col("value_count"), "value", "value_count"))
+    """An aggregate over a frequency table: the value that would rank first."""
+    return F.min(F.struct(-F.col("value_count"), "value"))["value"]
 
 
 def describe_texts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``null_count``, ``TEXT_FIGURES`` and ``most_occurred_count`` of each group of a frequency table."""
-    length, winner = F.length("value"), most_frequent()
+    """The ``null_count`` and ``TEXT_FIGURES`` of each group of a frequency table."""
     return counts.groupBy(*by).agg(
         F.sum(F.expr("if(value is null, value_count, 0)")).alias("null_count"),
         F.count("value").alias("distinct_count"),
-        F.min(length).alias("min_length"),
-        F.max(length).alias("max_length"),
-        winner["value"].alias("most_occurred"),
-        winner["value_count"].alias("most_occurred_count"),
+        F.min(F.length("value")).alias("min_length"),
+        F.max(F.length("value")).alias("max_length"),
+        most_frequent().alias("most_occurred"),
     )
 
 
@@ -53,9 +51,8 @@ def text_stats(rows: DataFrame) -> DataFrame:
     """
     table = Table(rows)
     figures = describe_texts(count_values(table.texts("text"), ["ordinal"]), ["ordinal"])
-    counts = ("null_count", "distinct_count", "most_occurred_count")
-    return table.per_column(table.of_class("text"), figures, *counts).select(
-        "column_name", "null_count", *TEXT_FIGURES, "most_occurred_count"
+    return table.per_column(table.of_class("text"), figures, "null_count", "distinct_count").select(
+        "column_name", "null_count", *TEXT_FIGURES
     )
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.numbers import MOMENTS, finite_or_null, is_outlier, rounded
-from tallyport.operators.quartiles import DEFAULT_ACCURACY, QUARTILES, carry, five_numbers
+from tallyport.operators.cells import carry, with_summary
+from tallyport.operators.quartiles import DEFAULT_ACCURACY, QUARTILES, five_numbers
 from tallyport.operators.table import Table
-from tallyport.scaling.joins import Lookup
 
 NUMERIC_FIGURES = ("mean", "stddev", "min", "max", "median", "skew", "kurtosis")
 OUTLIER_RANGE = ("min_outlier", "max_outlier")
@@ -37,7 +37,7 @@ def describe_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None =
         .withColumn("_outlier", outlier)
         .groupBy(*by)
         .agg(
-            *carry([name for name in summary.columns if name not in by]),
+            *carry(summary, by),
             *map(F.expr, _MOMENT_AGGREGATES),
             F.count("_outlier").alias("num_outliers"),
             F.min("_outlier").alias("min_outlier"),
@@ -62,7 +62,7 @@ def numeric_moments(rows: DataFrame) -> DataFrame:
     """Only the ``mean``, ``stddev``, ``skew`` and ``kurtosis`` of ``numeric_stats``, which need no sketch."""
     table = Table(rows)
     cells = table.numbers()
-    figures = _rescaled(cells, _ranges(cells), ["ordinal"]).groupBy("ordinal").agg(*map(F.expr, _MOMENT_AGGREGATES))
+    figures = _rescaled(cells, column_ranges(cells), ["ordinal"]).groupBy("ordinal").agg(*map(F.expr, _MOMENT_AGGREGATES))
     complete = table.per_column(table.of_class("numeric"), figures.withColumns(rounded(*MOMENTS)))
     return complete.select("column_name", *MOMENTS)
 
@@ -70,7 +70,7 @@ def numeric_moments(rows: DataFrame) -> DataFrame:
 def numeric_ranges(rows: DataFrame) -> DataFrame:
     """Only the ``min`` and ``max`` of ``numeric_stats``, which need no sketch and a single scan."""
     table = Table(rows)
-    figures = _ranges(table.numbers()).withColumns(rounded("min", "max"))
+    figures = column_ranges(table.numbers()).withColumns(rounded("min", "max"))
     return table.per_column(table.of_class("numeric"), figures).select("column_name", "min", "max")
 
 
@@ -116,7 +116,8 @@ def finite_figures() -> list[Column]:
     ]
 
 
-def _ranges(cells: DataFrame) -> DataFrame:
+def column_ranges(cells: DataFrame) -> DataFrame:
+    """The ``row_count``, ``min`` and ``max`` of each column's cells."""
     return cells.groupBy("ordinal").agg(
         F.count("*").alias("row_count"), F.min("value").alias("min"), F.max("value").alias("max")
     )
@@ -137,5 +138,5 @@ def _rescaled(cells: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFr
             "_scale": F.coalesce(factor, F.lit(1.0)),
         }
     )
-    rows = Lookup(scales, by, weight="row_count").attach(cells.select(*by, "value"))
+    rows = with_summary(cells.select(*by, "value"), scales, by)
     return rows.withColumn("_scaled", F.expr("value * _scale - _origin * _scale"))

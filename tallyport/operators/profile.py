@@ -56,15 +56,13 @@ def measure_cells(
 
 def finish_profile(figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each column exactly the figures of its class, also if it has no rows."""
-    column_class = F.col("column_class")
-    numeric = column_class == "numeric"
-    return figures.withColumns(
-        {
-            "null_count": F.coalesce("null_count", F.lit(0)),
-            **{name: F.when(column_class == "text", F.col(name)) for name in TEXT_FIGURES},
-            "distinct_count": F.when(column_class == "text", F.coalesce("distinct_count", F.lit(0))),
-            "num_outliers": F.when(numeric, F.coalesce("num_outliers", F.lit(0))),
-            "top_values": F.when(~numeric, F.coalesce("top.value", F.array())),
-            "top_counts": F.when(~numeric, F.coalesce("top.value_count", F.array())),
-        }
-    ).select(*by, "ordinal", "data_type", *PROFILE_COLUMNS)
+    by_class = {
+        "null_count": "coalesce(null_count, 0)",
+        **{name: f"if(column_class = 'text', {name}, null)" for name in TEXT_FIGURES},
+        "distinct_count": "if(column_class = 'text', coalesce(distinct_count, 0), null)",
+        "num_outliers": "if(column_class = 'numeric', coalesce(num_outliers, 0), null)",
+        "top_values": "if(column_class = 'numeric', null, coalesce(top.value, array()))",
+        "top_counts": "if(column_class = 'numeric', null, coalesce(top.value_count, array()))",
+    }
+    finished = (f"{by_class.get(name, name)} as {name}" for name in PROFILE_COLUMNS)
+    return figures.selectExpr(*by, "ordinal", "data_type", *finished)

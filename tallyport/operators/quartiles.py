@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.numbers import nan_to_null
-from tallyport.scaling.joins import Lookup
+from tallyport.operators.cells import carry, sketch_groups, with_summary
 from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint
 
@@ -18,7 +18,6 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A sketch of this accuracy is off by at most one position in twenty thousand.
 DEFAULT_ACCURACY = 20_000
 
-_MAX_SKETCH_TASKS = 8192
 _BRACKET_MARGIN = 2 / DEFAULT_ACCURACY
 
 
@@ -63,22 +62,21 @@ def five_numbers(
     settled = estimates.where(~in_doubt).select(*kept, *QUARTILES)
     if largest_in_doubt is None:
         return settled
-    brackets = Lookup(estimates.where(in_doubt).drop("_sketch", *QUARTILES), by, weight="row_count")
-    return settled.union(_resolve_brackets(cells, brackets, largest_in_doubt).select(settled.columns))
+    brackets = estimates.where(in_doubt).drop("_sketch", *QUARTILES)
+    return settled.union(_resolve_brackets(cells, by, brackets, largest_in_doubt).select(settled.columns))
 
 
-def _resolve_brackets(cells: DataFrame, brackets: Lookup, largest_group: int) -> DataFrame:
+def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame, largest_group: int) -> DataFrame:
     """Find the exact quartiles inside the narrow brackets that a sketch has put around them.
 
     Values between the brackets are only counted, as one row per gap, so this second scan shuffles and
     ranks less than a thousandth of a group where a sort would move all of it.
     """
-    by = brackets.keys
-    figures = carry([name for name in brackets.facts.columns if name not in by])
+    figures = carry(brackets, by)
     in_bracket = " or ".join(f"value between {name}_from and {name}_to" for name in QUARTILES)
     gap = " + ".join(f"int(value > {name}_to)" for name in QUARTILES)
     runs = (
-        brackets.attach(cells.select(*by, nan_to_null(F.col("value")).alias("value")))
+        with_summary(cells.select(*by, nan_to_null(F.col("value")).alias("value")), brackets, by)
         .groupBy(*by, F.expr(gap), F.expr(f"if({in_bracket}, value, null)"))
         .agg(F.count("value").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high"), *figures)
     )
@@ -91,18 +89,3 @@ def _resolve_brackets(cells: DataFrame, brackets: Lookup, largest_group: int) ->
         return F.expr(f"max(if({holds_it}, {value}, null)) as {name}")
 
     return ranked.groupBy(*by).agg(*figures, *map(quartile, QUARTILES))
-
-
-def sketch_groups(cells: DataFrame, by: Sequence[str]) -> GroupedData:
-    """Group cells for a sketch. A group's last task merges one sketch per input task, so those are bounded."""
-    cells = cells.coalesce(_MAX_SKETCH_TASKS)
-    if len(by) > 1:
-        # Spark sorts the rows once a task has many sketches. On a key of several columns that is slow,
-        # unless a radix sort on one hash has already brought each group together.
-        cells = cells.withColumn("_group", F.xxhash64(*by)).sortWithinPartitions("_group")
-    return cells.groupBy(*by)
-
-
-def carry(names: Sequence[str]) -> list[Column]:
-    """Aggregates that pass on columns whose value is the same throughout a group."""
-    return [F.first(name).alias(name) for name in names]

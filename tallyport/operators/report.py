@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,12 @@ _SUMMARY_FIELDS = {
     "missing_percentage": "summary.missing.missing_percentage",
 }
 
+# A JSON object cannot repeat a key, so of columns that share a name only the first can be one.
+_FIRST_OF_EACH_NAME = """if(
+    size(array_distinct(entries.column_name)) = size(entries),
+    entries,
+    filter(entries, (e, index) -> array_position(entries.column_name, e.column_name) = index + 1))"""
+
 
 def sample_rows(rows: DataFrame, by: Sequence[str] = (), size: int = SAMPLE_SIZE) -> DataFrame:
     """A preview: the first rows that come to hand, of the table or of each of its groups."""
@@ -53,33 +59,27 @@ def assemble_reports(profile: DataFrame, summary: DataFrame, sample: DataFrame,
     """Nest a column profile, a summary and a ``sample`` (rows as arrays of text) into ``SECTIONS``."""
     entry = F.struct("ordinal", "data_type", *PROFILE_COLUMNS)
     listed = profile.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    entries, keyed = F.col("entries"), F.col("keyed")
     parts = (
         merge_by_key(by, summary, listed, sample)
         .withColumns({name: F.coalesce(name, F.array()) for name in ("entries", "sample")})
-        .withColumn("keyed", _first_of_each_name(entries))
+        .withColumn("keyed", F.expr(_FIRST_OF_EACH_NAME))
     )
-
-    def section(wanted: Callable[[Column], Column], *figures: str) -> Column:
-        return F.transform(
-            F.filter(entries, wanted),
-            lambda e: F.struct(e["column_name"].alias("column"), *(e[name].alias(name) for name in figures)),
-        )
-
+    counted_value = f"map({_value_key('e.column_name')}, {_json_value('text')}, 'count', cast(n as variant))"
     sections = {
-        "numeric_stats": section(lambda e: e["column_class"] == "numeric", "null_count", *NUMERIC_FIGURES),
-        "text_stats": section(lambda e: e["column_class"] == "text", "null_count", *TEXT_FIGURES),
-        "summary": F.struct(
-            F.col("row_count").alias("rows"),
-            F.col("column_count").alias("columns"),
-            F.struct("total_duplicates", "duplicate_percentage").alias("duplicates"),
-            F.struct("total_missing_cells", "missing_percentage").alias("missing"),
+        "numeric_stats": _listing("e.column_class = 'numeric'", "null_count", *NUMERIC_FIGURES),
+        "text_stats": _listing("e.column_class = 'text'", "null_count", *TEXT_FIGURES),
+        "summary": """struct(
+            row_count as rows, column_count as columns,
+            struct(total_duplicates, duplicate_percentage) as duplicates,
+            struct(total_missing_cells, missing_percentage) as missing)""",
+        "sample": f"transform(sample, fields -> {_by_name('keyed', _json_value('fields[e.ordinal]'))})",
+        "outliers": _listing("e.num_outliers > 0", "num_outliers", *OUTLIER_RANGE),
+        "value_counts": _by_name(
+            "filter(keyed, e -> e.column_class != 'numeric')",
+            f"zip_with(e.top_values, e.top_counts, (text, n) -> {counted_value})",
         ),
-        "sample": F.transform("sample", lambda row: _by_name(keyed, lambda e: _json_value(row[e["ordinal"]], e))),
-        "outliers": section(lambda e: e["num_outliers"] > 0, "num_outliers", *OUTLIER_RANGE),
-        "value_counts": _by_name(F.filter(keyed, lambda e: e["column_class"] != "numeric"), _counted_values),
     }
-    return parts.select(*by, *(sections[name].alias(name) for name in SECTIONS))
+    return parts.selectExpr(*by, *(f"{sections[name]} as {name}" for name in SECTIONS))
 
 
 def job_info(run_id: Column, path: Column) -> Column:
@@ -99,66 +99,49 @@ def summary_figures() -> list[Column]:
 
 def report_columns(reports: DataFrame) -> DataFrame:
     """Flatten reports that were read back into one row per column, with the run and its summary."""
-    name = F.col("column_name")
-
-    def entry_in(section: str) -> Column:
-        return F.get(F.filter(section, lambda entry: entry["column"] == name), 0)
-
+    own_entry = {
+        section: F.expr(f"get(filter({section}, e -> e.column = column_name), 0)")
+        for section in ("numeric_stats", "text_stats", "outliers")
+    }
     names = F.concat("numeric_stats.column", F.map_keys("value_counts"))
     entries = reports.withColumn("column_name", F.explode(names)).withColumns(
-        {
-            "numeric": entry_in("numeric_stats"),
-            "text": entry_in("text_stats"),
-            "outlier": entry_in("outliers"),
-            "top": F.try_element_at("value_counts", name),
-        }
+        {**own_entry, "value_counts": F.try_element_at("value_counts", "column_name")}
     )
-    column_class = F.when(F.isnotnull("numeric"), "numeric").when(F.isnotnull("text"), "text").otherwise("other")
-    return entries.select(
-        name,
-        column_class.alias("column_class"),
-        F.coalesce("numeric.null_count", "text.null_count").alias("null_count"),
-        *(f"numeric.{figure}" for figure in NUMERIC_FIGURES),
-        *(f"text.{figure}" for figure in TEXT_FIGURES),
-        *(f"outlier.{figure}" for figure in ("num_outliers", *OUTLIER_RANGE)),
-        F.transform("top", lambda pair: pair[_value_key(name)]).alias("top_values"),
-        F.transform("top", lambda pair: pair["count"].cast("long")).alias("top_counts"),
+    flat = [
+        "column_name",
+        "nvl2(numeric_stats, 'numeric', nvl2(text_stats, 'text', 'other')) as column_class",
+        "coalesce(numeric_stats.null_count, text_stats.null_count) as null_count",
+        *(f"numeric_stats.{figure}" for figure in NUMERIC_FIGURES),
+        *(f"text_stats.{figure}" for figure in TEXT_FIGURES),
+        *(f"outliers.{figure}" for figure in ("num_outliers", *OUTLIER_RANGE)),
+        f"transform(value_counts, pair -> pair[{_value_key('column_name')}]) as top_values",
+        "transform(value_counts, pair -> bigint(pair['count'])) as top_counts",
         "job_info.run_id",
         "job_info.file_name",
-        *summary_figures(),
-    )
-
-
-def _first_of_each_name(entries: Column) -> Column:
-    """A JSON object cannot repeat a key, so of columns that share a name only the first can be one."""
-    names = entries["column_name"]
-    firsts = F.filter(entries, lambda entry, index: F.array_position(names, entry["column_name"]) == index + 1)
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(firsts)
+    ]
+    return entries.select(*map(F.expr, flat), *summary_figures())
 
 
-def _by_name(entries: Column, value: Callable[[Column], Column]) -> Column:
-    return F.map_from_arrays(entries["column_name"], F.transform(entries, value))
+def _listing(condition: str, *figures: str) -> str:
+    """SQL for a list with some figures of each profile entry ``e`` that meets a condition."""
+    members = ", ".join(f"e.{name} as {name}" for name in figures)
+    return f"transform(filter(entries, e -> {condition}), e -> struct(e.column_name as column, {members}))"
 
 
-def _counted_values(entry: Column) -> Column:
-    def pair(text: Column, count: Column) -> Column:
-        key = _value_key(entry["column_name"])
-        return F.create_map(key, _json_value(text, entry), F.lit("count"), count.cast("variant"))
+def _by_name(entries: str, value: str) -> str:
+    """SQL for an object with a value for each profile entry ``e``, under its column's name."""
+    return f"map_from_entries(transform({entries}, e -> struct(e.column_name, {value})))"
 
-    return F.zip_with(entry["top_values"], entry["top_counts"], pair)
 
-
-def _value_key(column_name: Column) -> Column:
+def _value_key(column_name: str) -> str:
     """A counted value is keyed by its column's name, unless that would hide the count itself."""
-    return F.when(column_name == "count", "value").otherwise(column_name)
+    return f"if({column_name} = 'count', 'value', {column_name})"
 
 
-def _json_value(text: Column, entry: Column) -> Column:
-    """A value as a JSON number or boolean where that loses nothing. Decimals and times stay text."""
-    data_type = entry["data_type"]
-    return (
-        F.when(data_type.isin("tinyint", "smallint", "int", "bigint"), text.try_cast("bigint").cast("variant"))
-        .when(data_type.isin("float", "double"), text.try_cast("double").cast("variant"))
-        .when(data_type == "boolean", text.try_cast("boolean").cast("variant"))
-        .otherwise(text.cast("variant"))
-    )
+def _json_value(text: str) -> str:
+    """A value of entry ``e`` as a JSON number or boolean where that loses nothing, and else as a string."""
+    return f"""case
+        when e.data_type in ('tinyint', 'smallint', 'int', 'bigint') then try_cast({text} as bigint)::variant
+        when e.data_type in ('float', 'double') then try_cast({text} as double)::variant
+        when e.data_type = 'boolean' then try_cast({text} as boolean)::variant
+        else {text}::variant end"""

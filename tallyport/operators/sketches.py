@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.dates import week_start
 from tallyport.functions.numbers import finite_or_null
-from tallyport.operators.quartiles import QUARTILES, sketch_groups
+from tallyport.operators.cells import sketch_groups
+from tallyport.operators.quartiles import QUARTILES
 from tallyport.operators.table import Table, TableColumn, quoted
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.

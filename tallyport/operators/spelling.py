@@ -17,7 +17,7 @@ def spelling_variants(rows: DataFrame) -> DataFrame:
     variants = counts.groupBy("ordinal", normal_form(F.col("value")).alias("normal_form")).agg(
         F.count("*").alias("spellings"),
         F.sum("value_count").alias("row_count"),
-        most_frequent()["value"].alias("usual_spelling"),
+        most_frequent().alias("usual_spelling"),
     )
     return table.named(variants.where("spellings > 1")).select(
         "column_name", "normal_form", "spellings", "row_count", "usual_spelling"

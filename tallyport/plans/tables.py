@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.operators import frequencies, missing, report, sketches, spelling, summary
+from tallyport.operators.long_text import long_text_stats
 from tallyport.operators.profile import PROFILE_COLUMNS, column_profile
 from tallyport.operators.table import for_each_table
 from tallyport.plans import sql
@@ -123,7 +124,7 @@ HIDDEN_MISSING_VALUES_SQL = sql.for_each_table(
 
 def text_stats(spark: SparkSession, warehouse: str) -> DataFrame:
     """Nulls, distinct values, lengths and the most frequent value of the accounts' text columns."""
-    return frequencies.text_stats(read_table(spark, warehouse, "account_export")).drop("most_occurred_count")
+    return frequencies.text_stats(read_table(spark, warehouse, "account_export"))
 
 
 TEXT_STATS_SQL = f"SELECT * EXCLUDE (most_occurred_count) FROM ({_text_stats_sql('account_export')})"
@@ -155,7 +156,7 @@ TEXT_MODE_SQL = f"SELECT column_name, most_occurred FROM ({TEXT_STATS_SQL})"
 
 def long_text_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     """Exact text statistics of the tables whose values are whole documents, pages or messages."""
-    return for_each_table(read_tables(spark, warehouse, *LONG_TEXT_TABLES), frequencies.text_stats)
+    return long_text_stats(read_tables(spark, warehouse, *LONG_TEXT_TABLES))
 
 
 LONG_TEXT_PROFILE_SQL = sql.for_each_table(LONG_TEXT_TABLES, _text_stats_sql)

@@ -80,7 +80,7 @@ def merge_by_key(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     This is a full outer join in which null keys match, done in one shuffle however many parts there are.
     """
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    figures = [F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name not in keys]
+    figures = [F.expr(f"first({name}) ignore nulls as {name}") for name in stacked.columns if name not in keys]
     return stacked.groupBy(*keys).agg(*figures)
 
 

@@ -52,6 +52,9 @@ def with_running_sums(
         return add_sums(rows, by)
 
     sliced = _sliced(rows, by, order)
+    if _is_one_slice(sliced):
+        return add_sums(sliced.drop("_slice"), by)
+
     slices = Window.partitionBy(*by).orderBy("_slice")
     carried, corrected = {}, {}
     for name in amounts:
@@ -67,10 +70,13 @@ def with_running_sums(
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Add ``previous``: the last non-null value of ``column`` among the group's earlier rows."""
     sliced = _sliced(rows, by, order)
-    place_if_set = F.when(F.isnotnull(column), F.struct(*order))
-    closing = sliced.groupBy(*by, "_slice").agg(F.max_by(column, place_if_set).alias(column))
     last_value = F.last(column, ignorenulls=True)
     within = last_value.over(_earlier(Window.partitionBy(*by, "_slice").orderBy(*order)))
+    if _is_one_slice(sliced):
+        return sliced.withColumn("previous", within).drop("_slice")
+
+    place_if_set = F.when(F.isnotnull(column), F.struct(*order))
+    closing = sliced.groupBy(*by, "_slice").agg(F.max_by(column, place_if_set).alias(column))
     inherited = last_value.over(_earlier(Window.partitionBy(*by).orderBy("_slice")))
     filled = _with_carried(sliced.withColumn("previous", within), closing, by, {"_inherited": inherited})
     return filled.withColumn("previous", F.coalesce("previous", "_inherited")).drop("_inherited")
@@ -81,6 +87,11 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
     return checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
 
 
+def _is_one_slice(sliced: DataFrame) -> bool:
+    """Whether Spark found the rows few enough for one partition, which leaves nothing to carry."""
+    return sliced.rdd.getNumPartitions() <= 1
+
+
 def _with_carried(
     sliced: DataFrame, per_slice: DataFrame, by: Sequence[str], carried: dict[str, Column]
 ) -> DataFrame:

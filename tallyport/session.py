@@ -18,7 +18,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression dominates planning time.
+    # A report needs more generated classes than Spark keeps by default, and a stream needs them every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

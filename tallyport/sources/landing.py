@@ -80,11 +80,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def fully_read(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``file_id`` of each listed file whose lines account for all of its bytes."""
+    """The listed files whose lines account for all of their bytes."""
     read = lines.groupBy("file_id").agg(F.sum("byte_count").alias("bytes_read"))
     # The last line may lack its line break, and the reader drops a byte order mark.
     surplus = F.col("bytes_read") - F.col("content_length")
-    return files.join(read, "file_id").where(surplus.between(-_BYTE_ORDER_MARK_LENGTH, 1)).select("file_id")
+    return files.join(read, "file_id").where(surplus.between(-_BYTE_ORDER_MARK_LENGTH, 1)).drop("bytes_read")
 
 
 def _file_id() -> Column:

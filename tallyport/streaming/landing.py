@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.functions.objects import REPORT_FOLDER, derived_run_id
+from tallyport.jobs.reports import profile_listed_files
 from tallyport.jobs.runs import RUNS_FOLDER
-from tallyport.operators.files import file_reports
-from tallyport.session import checkpoint, staged
-from tallyport.sinks.reports import save_reports, serialised, with_report_flag
 from tallyport.sinks.tables import BatchLog
-from tallyport.sources.landing import fully_read, read_lines, stream_csv_files
+from tallyport.sources.landing import stream_csv_files
 from tallyport.sources.reports import read_reports
-from tallyport.sources.uploads import Uploads
 from tallyport.streaming.job import StreamJob
 
 
@@ -39,19 +36,7 @@ class FolderWatcher(StreamJob):
         return stream.withColumns({"s3_path": shown, "run_id": run_id})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = checkpoint(with_report_flag(batch, self.root))
-        pending = files.where("not has_report")
-        # The stream bounds the number of files in a batch, and only their names are collected.
-        paths = [row.path for row in pending.select("path").collect()]
-        done = files.where("has_report").select("file_id")
-        if paths:
-            with staged(read_lines(batch.sparkSession, paths)) as lines:
-                readable = checkpoint(fully_read(pending, lines))
-                runs = pending.join(readable, "file_id")
-                save_reports(serialised(file_reports(Uploads(lines))).join(runs, "file_id"), self.root)
-            done = done.union(readable)
-        outcomes = files.join(done.withColumn("status", F.lit("profiled")), "file_id", "left")
-        self.runs.write(outcomes.fillna("failed", ["status"]), batch_id)
+        self.runs.write(profile_listed_files(batch, self.root), batch_id)
 
     def result(self) -> DataFrame:
         return read_reports(self.spark, f"{self.root}/{REPORT_FOLDER}")

@@ -30,7 +30,7 @@ def test_a_wide_table_takes_no_more_scans_than_a_narrow_one(spark, tmp_path):
         columns = [f"{kind}(id % {at + 2}) as {kind}{at}" for at in range(width) for kind in ("double", "string")]
         spark.range(20).selectExpr(*columns).write.parquet(str(tmp_path / str(width)))
         scans.append(final_plan(column_profile(spark.read.parquet(str(tmp_path / str(width))))).count("FileScan"))
-    assert scans == [2, 2]
+    assert scans == [3, 3]
 
 
 def test_top_values_are_limited_before_they_are_shuffled(spark):

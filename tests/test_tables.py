@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.text import email_identity, phone_identity
 from tallyport.operators import distributions, duplicates, frequencies, missing, numeric, outliers, sketches, spelling
 from tallyport.operators.filling import fill_missing_values
+from tallyport.operators.long_text import long_text_stats
 from tallyport.operators.profile import column_profile
 from tallyport.operators.report import sample_rows
 from tallyport.operators.summary import missing_summary, table_shape, table_summary
@@ -128,6 +129,25 @@ def test_profile_of_a_wide_table(spark):
             assert is_close(value, expected.get(figure)), (name, figure)
 
 
+def test_long_texts_compare_in_full(any_spark):
+    long_a, long_b, long_c = ("é" * 9000 + end for end in "abc")
+    columns = {
+        "tied": [long_c, long_b, long_c, long_b, long_a, None],
+        "unique": [long_c, long_b, long_a, "\U0001f600", "\uffee", long_a + " "],
+        "unique_with_null": [long_c, long_b, long_a, None, "", "a"],
+        "tied_with_null": [None, "", None, "", long_a, long_b],
+    }
+    tables = {
+        "full": frame(any_spark, zip(*columns.values()), ", ".join(f"`{name}` string" for name in columns)),
+        "empty": frame(any_spark, [], ONE_OF_EACH),
+    }
+    expected = [
+        ("full", name, *brute_force.text_figures(values).values(), brute_force.top_values(values)[0][1])
+        for name, values in columns.items()
+    ]
+    assert_same(long_text_stats(tables), [*expected, ("empty", "words", 0, 0, None, None, None, 0)])
+
+
 def test_missing_patterns_of_more_columns_than_one_mask_holds(spark):
     rows = spark.range(4).selectExpr(*(f"nullif(id, {at % 64 if at < 130 else 0}) as c{at}" for at in range(131)))
     expected = [("c0,c64,c128,c130", 4, 1), ("c1,c65,c129", 3, 1), ("c2,c66", 2, 1), ("c3,c67", 2, 1)]

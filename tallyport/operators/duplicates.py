@@ -17,6 +17,7 @@ from tallyport.session import checkpoint
 def count_copies(rows: DataFrame, count_name: str = "copies") -> DataFrame:
     """One unchanged row for each distinct whole row, with the number of times it occurs."""
     table = Table(rows)
+    # Grouping rewrites some values, such as -0.0, so those columns are also carried along as they were.
     keys, originals = [], []
     for column in table.columns:
         if column.as_comparable() == column.sql:
@@ -43,15 +44,16 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
         differs = f"min({value}) != max({value}) or count({value}) not in (0, count(*))"
         return F.when(F.expr(differs), column.name)
 
-    others = [name_if_differing(column) for column in table.columns if column != identifier]
+    others = [column for column in table.columns if column != identifier]
+    differing = F.array(*map(name_if_differing, others)).cast("array<string>")
     return (
-        table.rows.groupBy(*(F.expr(f"{column.as_key()} as {column.sql}") for column in table.columns))
+        table.rows.groupBy(identifier.sql, *(F.expr(f"{column.as_key()} as {column.sql}") for column in others))
         .agg(F.count("*").alias("copies"))
         .groupBy(F.col(identifier.sql).alias(key))
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("versions"),
-            F.array_compact(F.array(*others).cast("array<string>")).alias("differing_columns"),
+            F.array_compact(differing).alias("differing_columns"),
         )
         .where("versions > 1")
     )

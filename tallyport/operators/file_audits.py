@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyport.functions.csv_text import lenient_split
 from tallyport.functions.inference import is_spelled_as
 from tallyport.functions.text import comparison_key
-from tallyport.operators.frequencies import count_values, most_frequent
+from tallyport.operators.frequencies import most_frequent
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint
-from tallyport.sources.uploads import COLUMN_KEY, Uploads
+from tallyport.sources.uploads import COLUMN_KEY, Uploads, per_file
 
 # A SHA-256 digest is summed in pieces of this many hex digits, each of which fits a signed long.
 _PIECE_DIGITS = 15
@@ -39,23 +39,21 @@ def ragged_records(uploads: Uploads) -> DataFrame:
 def type_blockers(uploads: Uploads) -> DataFrame:
     """Columns that are mostly numbers but are read as text because of a few values, such as NA.
 
-    A first scan only counts. Values are shuffled in a second one, and only those of the columns found.
+    Type inference has already counted them. Only the files that have such a column are split again.
     """
-    is_blocker = ~is_spelled_as(F.col("value"), "double")
-    counted = uploads.cells().withColumn("is_blocker", is_blocker).groupBy(*COLUMN_KEY).agg(
-        F.count("value").alias("value_count"),
-        F.count_if("is_blocker").alias("blocker_count"),
-        F.min(F.when(F.col("is_blocker"), F.col("line_no"))).alias("first_line_no"),
+    candidates = uploads.columns().withColumn("blocker_count", F.expr("value_count - number_count"))
+    blocked = Lookup(candidates.where("blocker_count > 0 and blocker_count < number_count"), COLUMN_KEY)
+    affected = per_file(uploads.schemas.facts.join(blocked.facts, "file_id", "left_semi"))
+
+    blockers = (
+        blocked.matching(uploads.cells(of=affected).where(~is_spelled_as(F.col("value"), "double")))
+        .groupBy(*COLUMN_KEY, "value")
+        .agg(F.count("*").alias("value_count"), F.min("line_no").alias("line_no"))
+        .groupBy(*COLUMN_KEY)
+        .agg(most_frequent().alias("top_blocker"), F.min("line_no").alias("first_line_no"))
     )
-    blocked = Lookup(counted.where("blocker_count > 0 and 2 * blocker_count < value_count"), COLUMN_KEY)
-
-    blockers = count_values(blocked.matching(uploads.cells()).where(is_blocker), COLUMN_KEY)
-    commonest = blockers.groupBy(*COLUMN_KEY).agg(most_frequent().alias("top_blocker"))
-    names = uploads.headers.facts.select("file_id", F.posexplode("column_names").alias("ordinal", "column_name"))
-    return (
-        blocked.facts.join(commonest, list(COLUMN_KEY))
-        .join(names, list(COLUMN_KEY))
-        .select(*COLUMN_KEY, "column_name", "value_count", "blocker_count", "top_blocker", "first_line_no")
+    return blocked.facts.join(blockers, list(COLUMN_KEY)).select(
+        *COLUMN_KEY, "column_name", "value_count", "blocker_count", "top_blocker", "first_line_no"
     )
 
 

@@ -14,11 +14,17 @@ from tallyport.operators.quartiles import DEFAULT_ACCURACY
 from tallyport.operators.report import SAMPLE_SIZE, assemble_reports
 from tallyport.operators.summary import SUMMARY_FIGURES, with_percentages
 from tallyport.scaling.ordered import first_rows
+from tallyport.session import checkpoint, staged
 from tallyport.sources.uploads import COLUMN_KEY, Uploads
 
 _NAMED_COLUMN = (*COLUMN_KEY, "column_name")
 
 
+def file_schemas(uploads: Uploads) -> DataFrame:
+    """The name, inferred type and class of each file's columns."""
+    return uploads.columns().select(*_NAMED_COLUMN, "data_type", "column_class")
+
+
 def file_summaries(uploads: Uploads) -> DataFrame:
     """The six summary figures of each file. Records are compared as typed values, so 007 equals 7."""
     # No field is empty or holds a line feed, so joining them loses nothing.
@@ -33,20 +39,20 @@ def file_summaries(uploads: Uploads) -> DataFrame:
         "record_count as row_count",
         "bigint(width) as column_count",
         "record_count - coalesce(distinct_records, 0) as total_duplicates",
-        "total_missing_cells",
+        "aggregate(value_counts, 0L, (missing, n) -> missing + record_count - n) as total_missing_cells",
     )
     return with_percentages(totals).select("file_id", *SUMMARY_FIGURES)
 
 
 def file_numeric_stats(uploads: Uploads, accuracy: int | None = None) -> DataFrame:
     """The numeric statistics of each file's numeric columns at one decimal, with an exact median."""
-    figures = describe_numbers(uploads.numbers(), COLUMN_KEY, accuracy).withColumns(rounded(*NUMERIC_FIGURES))
+    figures = _describe_numbers(uploads, accuracy).withColumns(rounded(*NUMERIC_FIGURES))
     return _named(uploads, figures).select(*_NAMED_COLUMN, "null_count", *NUMERIC_FIGURES)
 
 
 def file_outlier_summary(uploads: Uploads, accuracy: int | None = None) -> DataFrame:
     """The outliers of each numeric column that has any, by the exact quartiles of its own file."""
-    figures = describe_numbers(uploads.numbers(), COLUMN_KEY, accuracy).where("num_outliers > 0")
+    figures = _describe_numbers(uploads, accuracy).where("num_outliers > 0")
     return _named(uploads, figures.withColumns(rounded(*OUTLIER_RANGE))).select(
         *_NAMED_COLUMN, "q1", "q3", "num_outliers", *OUTLIER_RANGE
     )
@@ -56,7 +62,7 @@ def file_text_stats(uploads: Uploads) -> DataFrame:
     """The text statistics of each file's text columns, including those without any record."""
     figures = describe_texts(count_values(uploads.texts("text"), COLUMN_KEY), COLUMN_KEY)
     return (
-        uploads.columns()
+        file_schemas(uploads)
         .where("column_class = 'text'")
         .join(figures, list(COLUMN_KEY), "left")
         .fillna(0, ["null_count", "distinct_count"])
@@ -72,18 +78,31 @@ def file_value_counts(uploads: Uploads) -> DataFrame:
 
 def file_reports(uploads: Uploads, accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """One row per file with all the sections of its report. The sample is its first records."""
-    figures = measure_cells(uploads.numbers(), uploads.texts("text", "other"), COLUMN_KEY, accuracy, uploads.columns())
-    head = uploads.typed_records(first_rows(uploads.record_lines(), ["file_id"], ["line_no"], SAMPLE_SIZE))
+    catalog = file_schemas(uploads)
+    figures = measure_cells(uploads.numbers(), uploads.texts("text", "other"), COLUMN_KEY, accuracy, catalog)
+    opening = first_rows(uploads.content_lines(), ["file_id"], ["line_no"], 1 + SAMPLE_SIZE)
+    head = uploads.typed_records(opening.where("rank > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "fields")))
     sample = head.groupBy("file_id").agg(in_order["fields"].alias("sample"))
     return assemble_reports(finish_profile(figures, ["file_id"]), file_summaries(uploads), sample, ["file_id"])
 
 
 def random_records(uploads: Uploads, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
-    """A uniform sample of each file's records that does not depend on the order of the input."""
-    draw = F.xxhash64(F.lit(seed), "file_id", "line_no")
-    return first_rows(uploads.record_lines(), ["file_id"], [draw, "line_no"], size).drop("rank")
+    """A uniform sample of each file's records that does not depend on the order of the input.
+
+    One line more than needed is drawn in case it is the header, so only the drawn lines are joined.
+    """
+    lines, draw = uploads.content_lines(), [F.xxhash64(F.lit(seed), "file_id", "line_no"), "line_no"]
+    headers = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
+    drawn = first_rows(lines, ["file_id"], draw, size + 1).join(headers, "file_id").where("line_no > header_no")
+    return first_rows(drawn, ["file_id"], draw, size).select(lines.columns)
+
+
+def _describe_numbers(uploads: Uploads, accuracy: int | None) -> DataFrame:
+    # Exact figures take up to three looks at the numbers, so the text is parsed just once for them all.
+    with staged(uploads.numbers()) as numbers:
+        return checkpoint(describe_numbers(numbers, COLUMN_KEY, accuracy))
 
 
 def _named(uploads: Uploads, figures: DataFrame) -> DataFrame:
-    return figures.join(uploads.columns(), list(COLUMN_KEY))
+    return figures.join(file_schemas(uploads), list(COLUMN_KEY))

@@ -62,7 +62,8 @@ def numeric_moments(rows: DataFrame) -> DataFrame:
     """Only the ``mean``, ``stddev``, ``skew`` and ``kurtosis`` of ``numeric_stats``, which need no sketch."""
     table = Table(rows)
     cells = table.numbers()
-    figures = _rescaled(cells, column_ranges(cells), ["ordinal"]).groupBy("ordinal").agg(*map(F.expr, _MOMENT_AGGREGATES))
+    rescaled = _rescaled(cells, column_ranges(cells), ["ordinal"])
+    figures = rescaled.groupBy("ordinal").agg(*map(F.expr, _MOMENT_AGGREGATES))
     complete = table.per_column(table.of_class("numeric"), figures.withColumns(rounded(*MOMENTS)))
     return complete.select("column_name", *MOMENTS)
 

@@ -50,7 +50,7 @@ def finite_values(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 
 def outliers_by_group(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Judge the finite values of a column against the exact fences of their own group."""
+    """Test the finite values of a column against the exact fences of their own group."""
     figures = describe_numbers(finite_values(rows, by, name), by, None)
     return figures.withColumns(fences(F.col("q1"), F.col("q3"))).select(
         *by, "value_count", "lower_fence", "upper_fence", "num_outliers", *OUTLIER_RANGE

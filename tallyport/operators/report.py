@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +50,7 @@ def sample_rows(rows: DataFrame, by: Sequence[str] = (), size: int = SAMPLE_SIZE
 
 def table_report(rows: DataFrame, by: Sequence[str] = (), accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """One row with the report's ``SECTIONS`` for a table, or one for each of its groups."""
-    preview = Table(sample_rows(rows, by), by=by)
-    fields = F.expr(f"cast(array({', '.join(c.as_text() for c in preview.columns)}) as array<string>)")
-    sample = preview.rows.groupBy(*by).agg(F.collect_list(fields).alias("sample"))
-    return assemble_reports(column_profile(rows, by, accuracy), table_summary(rows, by), sample, by)
+    return assemble_reports(column_profile(rows, by, accuracy), table_summary(rows, by), _text_sample(rows, by), by)
 
 
 def assemble_reports(profile: DataFrame, summary: DataFrame, sample: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -122,6 +120,16 @@ def report_columns(reports: DataFrame) -> DataFrame:
     return entries.select(*map(F.expr, flat), *summary_figures())
 
 
+def _text_sample(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    preview = Table(sample_rows(rows, by) if by else rows, by=by)
+    fields = F.expr(f"array({', '.join(column.as_text() for column in preview.columns)})").cast("array<string>")
+    if by:
+        return preview.rows.groupBy(*by).agg(F.collect_list(fields).alias("sample"))
+    # Taking the head opens only the first split, where a limit inside a larger plan would open them all.
+    head = [row[0] for row in preview.rows.select(fields).take(SAMPLE_SIZE)]
+    return rows.sparkSession.createDataFrame(pa.table({"sample": pa.array([head], pa.list_(pa.list_(pa.string())))}))
+
+
 def _listing(condition: str, *figures: str) -> str:
     """SQL for a list with some figures of each profile entry ``e`` that meets a condition."""
     members = ", ".join(f"e.{name} as {name}" for name in figures)

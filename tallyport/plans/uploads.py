@@ -52,7 +52,7 @@ FROM joined"""
 
 def csv_schema_inference(spark: SparkSession, warehouse: str) -> DataFrame:
     """The names, types and classes of every upload's columns, inferred from all of its records."""
-    return read_uploads(spark, warehouse).columns()
+    return files.file_schemas(read_uploads(spark, warehouse))
 
 
 CSV_SCHEMA_INFERENCE_SQL = f"WITH {sql.UPLOADS} FROM file_columns"

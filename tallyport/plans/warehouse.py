@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.sources.tables import read_spread, table_path
-from tallyport.sources.uploads import Uploads
+from tallyport.sources.tables import table_path
+from tallyport.sources.uploads import Uploads, read_line_table
 
 EXPORTS = ("account_export", "meter_export", "survey_export")
 NARROW_EXPORTS = ("account_export", "meter_export")
@@ -49,7 +49,7 @@ CONTACT_SCHEMA = {
 
 
 def read_lines(spark: SparkSession, warehouse: str) -> DataFrame:
-    return read_spread(spark, table_path(warehouse, "file_lines"))
+    return read_line_table(spark, table_path(warehouse, "file_lines"))
 
 
 def read_uploads(spark: SparkSession, warehouse: str) -> Uploads:

@@ -54,7 +54,7 @@ def save_reports(reports: DataFrame, root: str, subfolder: Column | None = None)
     own = F.to_json(F.struct(job_info(F.col("run_id"), F.col("s3_path")).alias("job_info")), _KEEP_NULLS)
     body = F.concat(F.expr("left(sections, length(sections) - 1)"), F.overlay(own, F.lit(","), 1))
     files = reports.select(report_location(F.col("run_id"), subfolder).alias("key"), body.alias("body"))
-    # Storing a file is slow for its size, so the reports are dealt out by their own volume.
+    # The runs may fit one partition, but storing a file for each is slow enough to be shared out.
     files.repartition("key").mapInArrow(store, "key string").write.format("noop").mode("append").save()
 
 

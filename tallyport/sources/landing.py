@@ -51,7 +51,7 @@ def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 50
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The given files as one table of lines, large files split over many tasks.
 
-    ``line_no`` orders the lines of a file but is not a number. A file that has vanished or cannot be read
+    ``line_no`` orders the lines of a file, with wide gaps. A file that has vanished or cannot be read
     to its end does not fail the others; ``fully_read`` tells it apart by each line's ``byte_count``.
     """
     reader = spark.read.options(lineSep="\n", ignoreMissingFiles=True, ignoreCorruptFiles=True)
@@ -64,19 +64,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             raise
         text = reader.text([literal_path(path) for path in paths if exists(spark, path)])
 
-    placed = text.select(
-        _file_id(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        "value",
-    )
     # A carriage return ends a line too. Before a line feed it leaves a blank line, which is skipped.
-    return placed.select("*", F.posexplode(F.split("value", "\r")).alias("part", "line_text")).select(
-        "file_id",
-        F.struct("split", "position", "part").alias("line_no"),
-        "line_text",
-        (F.octet_length("line_text") + 1).alias("byte_count"),
-    )
+    lines = text.select(_file_id(), "_metadata.file_block_start", F.explode(F.split("value", "\r")).alias("line_text"))
+    # Splits are ordered by their offset, and the lines of one split by the order in which they are read.
+    line_no = f"file_block_start * {2**63}BD + monotonically_increasing_id() as line_no"
+    return lines.selectExpr("file_id", line_no, "line_text", "octet_length(line_text) + 1 as byte_count")
 
 
 def fully_read(files: DataFrame, lines: DataFrame) -> DataFrame:

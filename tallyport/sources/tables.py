@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.sources.folders import is_folder, literal_path
 
-_TASKS_PER_SPLIT = 8
-
 
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}.parquet"
@@ -25,16 +23,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(literal_path(path))
 
 
-def read_spread(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table whose rows are costly to process, dealing them out if it has too few splits.
-
-    That only ever shuffles a table of a few megabytes per core. A larger one is read as it lies.
-    """
-    rows = read_parquet(spark, path)
-    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < 2 * splits <= cores else rows
-
-
 def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet file, or a folder that keeps receiving them, as a stream with the schema it has now."""
     reader = spark.readStream.schema(read_parquet(spark, path).schema).option("maxFilesPerTrigger", files_per_batch)

@@ -11,22 +11,21 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.functions.csv_text import is_blank_line, lenient_fields, lenient_split, lenient_value
-from tallyport.functions.inference import (
-    TYPES_OF_CLASS,
-    canonical_text,
-    class_of_type,
-    fitting_types,
-    narrowest_type,
-)
+from tallyport.functions.csv_text import is_blank_line, lenient_split, lenient_value
+from tallyport.functions.inference import TYPES_OF_CLASS, canonical_text, class_of_type
 from tallyport.scaling.joins import Lookup
 from tallyport.session import checkpoint, staged
+from tallyport.sources.layouts import find_headers, infer_schemas
+from tallyport.sources.tables import read_parquet
 
 COLUMN_KEY = ("file_id", "ordinal")
 
+_TASKS_PER_SPLIT = 8
+_RUN_LENGTH = 1024
+
 
 class Uploads:
     """The files in a table of lines, read in the lenient dialect.
@@ -41,51 +40,33 @@ class Uploads:
     @cached_property
     def headers(self) -> Lookup:
         """Per file: ``header_no``, ``width``, ``column_names`` and ``record_count``."""
-        has_content = ~is_blank_line(F.col("line_text"))
-        first = F.min(F.when(has_content, F.struct("line_no", "line_text")))
-        found = self.lines.groupBy("file_id").agg(
-            first.alias("header"), F.greatest(F.count_if(has_content) - 1, F.lit(0)).alias("record_count")
-        )
-        fields = F.coalesce(lenient_fields(F.col("header.line_text")), F.array())
-        named = _with_column_names(found, fields).selectExpr(
-            "file_id", "header.line_no as header_no", "size(column_names) as width", "column_names", "record_count"
-        )
-        return per_file(named)
+        return per_file(find_headers(self.lines))
 
     @cached_property
     def schemas(self) -> Lookup:
-        """Per file: the facts of ``headers``, the inferred ``data_types`` and ``total_missing_cells``."""
-        per_column = self.cells().groupBy(*COLUMN_KEY).agg(
-            F.bit_and(fitting_types(F.col("value"))).alias("types"), F.count("value").alias("value_count")
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("ordinal", narrowest_type(F.col("types")).alias("name"))))
-        inferred = per_column.groupBy("file_id").agg(
-            in_order["name"].alias("data_types"), F.sum("value_count").alias("value_count")
-        )
-        typed = self.headers.facts.join(inferred, "file_id", "left").withColumns(
-            {
-                "data_types": F.expr("coalesce(data_types, array_repeat('string', width))"),
-                "total_missing_cells": F.expr("record_count * width - coalesce(value_count, 0)"),
-            }
-        )
-        return per_file(typed.drop("value_count"))
+        """Per file: the facts of ``headers``, and the ``data_types`` and counts of ``infer_schemas``."""
+        return per_file(infer_schemas(self.lines))
 
     def columns(self) -> DataFrame:
-        """One row per file and column: ``ordinal``, ``column_name``, ``data_type`` and ``column_class``."""
-        pairs = F.posexplode(F.arrays_zip("column_names", "data_types")).alias("ordinal", "pair")
+        """One row per file and column, with its name, type, class, ``value_count`` and ``number_count``."""
+        facts = ("column_name", "data_type", "value_count", "number_count")
+        entries = F.posexplode(F.arrays_zip(*(f"{name}s" for name in facts))).alias("ordinal", "entry")
         return (
-            self.schemas.facts.select("file_id", pairs)
-            .selectExpr(*COLUMN_KEY, "pair.column_names as column_name", "pair.data_types as data_type")
+            self.schemas.facts.select("file_id", entries)
+            .selectExpr(*COLUMN_KEY, *(f"entry.{name}s as {name}" for name in facts))
             .withColumn("column_class", class_of_type(F.col("data_type")))
         )
 
+    def content_lines(self) -> DataFrame:
+        """The lines that are not blank: headers and records."""
+        return self.lines.where(~is_blank_line(F.col("line_text")))
+
     def record_lines(self, *facts: str, of: Lookup | None = None) -> DataFrame:
         """The raw lines that are records, with the named facts about their file.
 
         ``of`` may be any ``per_file`` lookup, to bring in other facts or keep only some files.
         """
-        content = self.lines.where(~is_blank_line(F.col("line_text")))
-        lines = (of or self.headers).attach(content, ["header_no", *facts])
+        lines = (of or self.headers).attach(self.content_lines(), ["header_no", *facts])
         return lines.where("line_no > header_no").drop("header_no")
 
     def records(self) -> DataFrame:
@@ -126,6 +107,18 @@ class Uploads:
         return cells.where(F.col("data_type").isin([name for kind in classes for name in TYPES_OF_CLASS[kind]]))
 
 
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of lines, dealt out in runs if it has too few splits to keep the cores busy parsing.
+
+    That only ever shuffles a table of a few megabytes per core. A larger one is read as it lies.
+    """
+    lines = read_parquet(spark, path)
+    splits, cores = lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if not 0 < 2 * splits <= cores:
+        return lines
+    return lines.repartition(min(cores, splits * _TASKS_PER_SPLIT), "file_id", F.expr(f"line_no div {_RUN_LENGTH}"))
+
+
 @contextmanager
 def chosen_uploads(lines: DataFrame, files: Lookup) -> Iterator[Uploads]:
     """Some files out of a far larger table of lines, which is then scanned only once, to pick them out."""
@@ -148,24 +141,3 @@ def _with_values(lines: DataFrame, ordinals: Column) -> DataFrame:
     """Split each line once, and look up its ``value`` for each ``ordinal`` that the generator yields."""
     cells = lines.withColumn("fields", lenient_split(F.col("line_text"))).select("*", ordinals)
     return cells.withColumn("value", lenient_value(F.get("fields", "ordinal")))
-
-
-def _with_column_names(files: DataFrame, header_fields: Column) -> DataFrame:
-    """Name the columns as Spark does: ``_c3`` for an empty name, and ``id0``, ``ID4`` for repeated ones."""
-    folded = F.sort_array(F.transform("_given", lambda name: F.lower(name)))
-    repeated = F.filter("_folded", lambda name, index: name == F.get("_folded", index + 1))
-
-    def final_name(name: Column, ordinal: Column) -> Column:
-        return (
-            F.when(name.isNull(), F.concat(F.lit("_c"), ordinal))
-            .when(F.array_contains("_repeated", F.lower(name)), F.concat(name, ordinal))
-            .otherwise(name)
-        )
-
-    return (
-        files.withColumn("_given", header_fields)
-        .withColumn("_folded", folded)
-        # Exploding a single element keeps the optimizer from moving the filter into the loop below.
-        .withColumn("_repeated", F.explode(F.array(repeated)))
-        .withColumn("column_names", F.transform("_given", final_name))
-    )

@@ -11,8 +11,7 @@ from tallyport.operators.summary import SUMMARY_FIGURES, SUMMARY_SCHEMA
 from tallyport.scaling.joins import Lookup
 from tallyport.session import checkpoint
 from tallyport.sinks.tables import KeyedTable
-from tallyport.sources.tables import read_spread
-from tallyport.sources.uploads import chosen_uploads
+from tallyport.sources.uploads import chosen_uploads, read_line_table
 from tallyport.streaming.job import StreamJob
 
 
@@ -63,7 +62,7 @@ class CurrentProfiles(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         listed = Lookup(batch, ["file_id"])
-        with chosen_uploads(read_spread(batch.sparkSession, self.lines_path), listed) as uploads:
+        with chosen_uploads(read_line_table(batch.sparkSession, self.lines_path), listed) as uploads:
             summaries = checkpoint(file_summaries(uploads))
         arrived = listed.facts.join(summaries, "file_id").withColumn("versions", F.lit(1))
         stored = self.table.read_keys(listed.facts, batch_id)

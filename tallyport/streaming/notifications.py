@@ -11,7 +11,8 @@ from tallyport.operators.arrivals import announcements, validate_arrivals
 from tallyport.operators.summary import SUMMARY_SCHEMA
 from tallyport.session import checkpoint
 from tallyport.sinks.tables import BatchLog
-from tallyport.sources.tables import read_parquet, read_spread
+from tallyport.sources.tables import read_parquet
+from tallyport.sources.uploads import read_line_table
 from tallyport.streaming.job import StreamJob
 
 _ARRIVAL_SCHEMA = """
@@ -61,7 +62,7 @@ class ArrivalProfiler(StreamJob):
         started = checkpoint(validated.where("outcome = 'started'").select("file_id", "bucket_name", "s3_path"))
         runs = self.runs.unseen(started.distinct(), ["file_id"], batch_id)
         runs = runs.withColumn("run_id", derived_run_id("s3_path", "file_id"))
-        self.runs.write(execute_runs(runs, read_spread(spark, self.lines_path), self.output), batch_id)
+        self.runs.write(execute_runs(runs, read_line_table(spark, self.lines_path), self.output), batch_id)
 
     def result(self) -> DataFrame:
         return self.runs.read()

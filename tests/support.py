@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -89,6 +90,13 @@ def is_close(left: object, right: object) -> bool:
     return left == right
 
 
+def assert_rank_within(ordered: Sequence[float], value: float, share: float, error: float) -> None:
+    """Check that ``value`` occurs in ``ordered``, near enough to the position of a quantile."""
+    target, slack = math.ceil(share * len(ordered)), error * len(ordered) + 1
+    first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+    assert first <= last and first - slack <= target <= last + slack
+
+
 def assert_matches_sql(result: DataFrame, statement: str, warehouse: Path) -> None:
     with duckdb.connect() as connection:
         for table in warehouse.glob("*.parquet"):

@@ -35,7 +35,8 @@ def reports_under(folder):
 
 
 def test_requested_runs_read_the_version_of_their_time_and_survive_failures(spark, store, tmp_path):
-    asked = {"old": ("a.csv", 1), "retry": ("a.csv", 1), "new": ("a.csv", 2), "early": ("a.csv", -1), "bad": ("c.csv", 1)}
+    asked = {"old": ("a.csv", 1), "retry": ("a.csv", 1), "new": ("a.csv", 2)}
+    asked |= {"early": ("a.csv", -1), "bad": ("c.csv", 1)}
     requests = frame(spark, [(run, f"s3://main/{key}", START + h * HOUR) for run, (key, h) in asked.items()], REQUESTS)
     for _ in range(2):
         outcomes = profile_requested_runs(requests, *store, str(tmp_path))
@@ -122,7 +123,8 @@ def test_a_batch_that_was_cut_short_is_not_read(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log [1]"), "id long")
     assert log.read().count() == 0
     log.append(spark.range(2))
-    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{log.path}/batch=1")
+    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{log.path}/batch=1")
     assert (log.batch_ids(), log.read().count()) == ([0], 2)
     log.append(spark.range(3))
     assert (log.batch_ids(), log.read().count(), log.read_last().count()) == ([0, 1], 5, 3)

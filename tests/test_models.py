@@ -59,7 +59,8 @@ def test_the_scores_of_the_readings_add_up(spark, awkward_warehouse):
 
 def test_the_last_decided_verdict_counts(spark):
     later = START.replace(year=2026)
-    verdicts = [(9, 1, START, True), (2, 1, later, True), (3, 1, later, False), (4, 1, later, None), (5, 2, later, None)]
+    verdicts = [(9, 1, START, True), (2, 1, later, True), (3, 1, later, False)]
+    verdicts += [(4, 1, later, None), (5, 2, later, None)]
     rows = frame(spark, verdicts, "review_id long, file_id long, reviewed_at timestamp_ntz, rejected boolean")
     assert_same(latest_verdicts(rows), [(1, False)])
 

@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 import random
-from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
@@ -15,7 +14,7 @@ from tallyport.operators.outliers import iqr_fences, outlier_rows, outlier_summa
 from tallyport.operators.quartiles import DEFAULT_ACCURACY, QUARTILES, five_numbers
 from tallyport.operators.trimming import trim_outliers
 from tests import brute_force
-from tests.support import assert_same, column, frame, keyed, write_parquet
+from tests.support import assert_rank_within, assert_same, column, frame, keyed, write_parquet
 
 ROWS = 60
 HARD_COLUMNS = {
@@ -40,12 +39,6 @@ def hard_table(spark, partitions=7):
     return frame(spark, zip(*PADDED.values()), ", ".join(f"{name} double" for name in PADDED)).repartition(partitions)
 
 
-def assert_rank_within(ordered, value, share, error):
-    target, slack = math.ceil(share * len(ordered)), error * len(ordered) + 1
-    first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
-    assert first <= last and first - slack <= target <= last + slack
-
-
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_statistics_of_hard_columns(spark, partitions):
     expected = [(name, *brute_force.numeric_figures(values).values()) for name, values in PADDED.items()]

@@ -192,10 +192,18 @@ def test_accounts_are_grouped_through_any_chain_of_shared_identifiers(any_spark)
     assert max(map(len, groups.values())) > 5
 
     rows = frame(any_spark, accounts, awkward.ACCOUNTS)
-    found = duplicates.linked_groups(rows, "account_id", [email_identity(F.col("email")), phone_identity(F.col("phone"))])
+    shared = [email_identity(F.col("email")), phone_identity(F.col("phone"))]
+    found = duplicates.linked_groups(rows, "account_id", shared)
     assert_same(found, [(account, min(group), len(group)) for account, group in groups.items()])
 
 
+def test_a_conflicting_key_is_returned_whole(spark):
+    key = "k" * 200
+    versions = [(key, "x" * 99 + end, 0.0) for end in "aab"] + [("other", None, 1.0)] * 2
+    rows = frame(spark, versions, "id string, a string, b double")
+    assert_same(duplicates.key_conflicts(rows, "id"), [(key, 3, 2, ["a"])])
+
+
 def test_an_unknown_column_is_named_in_the_error(spark):
     with pytest.raises(ValueError, match="No column 'age'"):
         fill_missing_values(spark.range(1), ["age"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 FENCE_WIDTH = 1.5
 MOMENTS = ("mean", "stddev", "skew", "kurtosis")
 
+_Number = TypeVar("_Number", Column, float)
+
 
 def is_finite(number: Column) -> Column:
     """False for both infinities and for NaN, which Spark orders above infinity."""
@@ -43,7 +46,7 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.format_number(share * 100, 1).cast("double")
 
 
-def fences(q1: Column, q3: Column) -> dict[str, Column]:
+def fences(q1: _Number, q3: _Number) -> dict[str, _Number]:
     """``lower_fence`` and ``upper_fence``, one and a half interquartile ranges out."""
     reach = FENCE_WIDTH * (q3 - q1)
     return {"lower_fence": q1 - reach, "upper_fence": q3 + reach}

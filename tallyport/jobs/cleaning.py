@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.names import quoted
 from tallyport.operators.duplicates import count_copies
 from tallyport.operators.outliers import outlier_test
-from tallyport.operators.table import quoted
 from tallyport.session import cached, rows_per_task
 from tallyport.sinks.tables import replace_table
 

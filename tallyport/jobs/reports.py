@@ -8,10 +8,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.functions.names import quoted
 from tallyport.functions.objects import REPORT_FOLDER
 from tallyport.operators.files import file_reports
 from tallyport.operators.report import table_report
-from tallyport.operators.table import quoted
 from tallyport.session import checkpoint, staged
 from tallyport.sinks.reports import report_location, save_reports, serialised, with_report_flag
 from tallyport.sources.csv_file import read_csv

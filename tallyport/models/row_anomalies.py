@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.functions.names import quoted
 from tallyport.functions.numbers import is_finite
-from tallyport.operators.table import quoted
 from tallyport.sinks.tables import replace_table
 from tallyport.sources.tables import read_parquet
 

@@ -22,12 +22,15 @@ def sketch_groups(cells: DataFrame, by: Sequence[str]) -> GroupedData:
     return cells.groupBy(*by)
 
 
-def with_summary(cells: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach to each cell its group's row of ``summary``, which includes the group's ``row_count``."""
+def with_summary(cells: DataFrame, summary: DataFrame, by: Sequence[str], is_complete: bool = True) -> DataFrame:
+    """Attach to each cell its group's row of ``summary``, which includes the group's ``row_count``.
+
+    A summary that leaves groups out must say so. The cells of those groups are dropped.
+    """
     if list(by) == ["ordinal"]:
         # One row per column of one table: the schema bounds the size, so there is nothing to measure.
         return cells.join(F.broadcast(summary), "ordinal")
-    return Lookup(summary, by, weight="row_count").attach(cells)
+    return Lookup(summary, by, weight="row_count" if is_complete else None).attach(cells)
 
 
 def carry(summary: DataFrame, by: Sequence[str]) -> list[Column]:

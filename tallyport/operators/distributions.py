@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions.dates import next_week, week_start
+from tallyport.functions.names import quoted
 from tallyport.functions.numbers import is_finite
 from tallyport.operators.cells import carry, with_summary
 from tallyport.operators.numeric import column_ranges
-from tallyport.operators.table import TIME_TYPES, Table, quoted
+from tallyport.operators.table import TIME_TYPES, Table
 from tallyport.scaling.ordered import with_running_sums
 
 

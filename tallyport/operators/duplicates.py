@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.names import quoted
 from tallyport.operators.frequencies import count_values
-from tallyport.operators.table import Table, TableColumn, quoted
+from tallyport.operators.table import Table, TableColumn
 from tallyport.scaling.components import connected_components
 from tallyport.scaling.joins import Lookup
 from tallyport.session import checkpoint

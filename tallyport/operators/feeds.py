@@ -20,7 +20,7 @@ from tallyport.operators.summary import with_percentages
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_previous
 from tallyport.session import checkpoint
-from tallyport.sources.uploads import Uploads, per_file
+from tallyport.sources.uploads import Uploads
 
 UPLOAD_ORDER = ("modified_at", "file_id")
 WATCHED_METRICS = ("row_count", "duplicate_percentage", "missing_percentage")
@@ -88,7 +88,7 @@ def schema_drift(listing: DataFrame, uploads: Uploads) -> DataFrame:
 
 def feed_column_profile(listing: DataFrame, uploads: Uploads) -> DataFrame:
     """Pool each feed's columns by name across its files, and find the type that would hold them all."""
-    files = per_file(feed_files(listing, uploads.headers.facts))
+    files = uploads.headers.with_facts(feed_files(listing, uploads.headers.facts))
     column, value = ["feed", "column_name"], F.col("value")
     counts = (
         uploads.cells("feed", "column_names", of=files)
@@ -118,7 +118,7 @@ def resent_records(listing: DataFrame, uploads: Uploads) -> DataFrame:
     Each distinct record is credited to the first file that holds it, and whatever else a file holds was
     resent. That is a plain aggregate, so a record found in every file is no burden to any one task.
     """
-    files = per_file(feed_files(listing, uploads.headers.facts.drop("column_names")))
+    files = uploads.headers.with_facts(feed_files(listing, uploads.headers.facts.drop("column_names")))
     copies = _count_records(uploads.record_lines("feed", "modified_at", of=files), ["feed", *UPLOAD_ORDER])
     firsts = copies.groupBy("feed", "record").agg(F.min(F.struct(*UPLOAD_ORDER, "copies")).alias("first"))
     fresh = firsts.groupBy("first.file_id").agg(F.sum("first.copies").alias("fresh_count"))

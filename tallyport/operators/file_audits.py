@@ -14,7 +14,7 @@ from tallyport.operators.frequencies import most_frequent
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint
-from tallyport.sources.uploads import COLUMN_KEY, Uploads, per_file
+from tallyport.sources.uploads import COLUMN_KEY, Uploads
 
 # A SHA-256 digest is summed in pieces of this many hex digits, each of which fits a signed long.
 _PIECE_DIGITS = 15
@@ -43,7 +43,7 @@ def type_blockers(uploads: Uploads) -> DataFrame:
     """
     candidates = uploads.columns().withColumn("blocker_count", F.expr("value_count - number_count"))
     blocked = Lookup(candidates.where("blocker_count > 0 and blocker_count < number_count"), COLUMN_KEY)
-    affected = per_file(uploads.schemas.facts.join(blocked.facts, "file_id", "left_semi"))
+    affected = uploads.schemas.with_facts(uploads.schemas.facts.join(blocked.facts, "file_id", "left_semi"))
 
     blockers = (
         blocked.matching(uploads.cells(of=affected).where(~is_spelled_as(F.col("value"), "double")))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyport.functions.names import quoted
 from tallyport.operators.frequencies import count_values, most_frequent
 from tallyport.operators.quartiles import five_numbers
-from tallyport.operators.table import Table, TableColumn, quoted
+from tallyport.operators.table import Table, TableColumn
 from tallyport.scaling.ordered import with_running_sums
 
 # A double tells apart all numbers of up to this many digits.

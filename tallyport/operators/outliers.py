@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.names import quoted
 from tallyport.functions.numbers import fences, is_finite, is_outlier, rounded
 from tallyport.operators.numeric import OUTLIER_RANGE, describe_numbers
 from tallyport.operators.quartiles import DEFAULT_ACCURACY, five_numbers
-from tallyport.operators.table import Table, quoted
+from tallyport.operators.table import Table
 
 
 def iqr_fences(rows: DataFrame, accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:

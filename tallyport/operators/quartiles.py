@@ -75,8 +75,9 @@ def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame,
     figures = carry(brackets, by)
     in_bracket = " or ".join(f"value between {name}_from and {name}_to" for name in QUARTILES)
     gap = " + ".join(f"int(value > {name}_to)" for name in QUARTILES)
+    usable = cells.select(*by, nan_to_null(F.col("value")).alias("value"))
     runs = (
-        with_summary(cells.select(*by, nan_to_null(F.col("value")).alias("value")), brackets, by)
+        with_summary(usable, brackets, by, is_complete=False)
         .groupBy(*by, F.expr(gap), F.expr(f"if({in_bracket}, value, null)"))
         .agg(F.count("value").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high"), *figures)
     )

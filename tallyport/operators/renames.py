@@ -12,7 +12,7 @@ from tallyport.scaling.components import connected_components
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_previous
 from tallyport.session import checkpoint
-from tallyport.sources.uploads import COLUMN_KEY, Uploads, per_file
+from tallyport.sources.uploads import COLUMN_KEY, Uploads
 
 _CANDIDATE = ("change_id", "is_new", "ordinal", "column_name")
 
@@ -78,7 +78,7 @@ def _similarities(changes: DataFrame, uploads: Uploads) -> DataFrame:
     candidates = Lookup(roles.agg(F.collect_list(F.struct(*_CANDIDATE)).alias("roles")), COLUMN_KEY)
 
     traits = _traits(F.col("value"))
-    involved = per_file(uploads.headers.facts.join(candidates.facts, "file_id", "left_semi"))
+    involved = uploads.headers.with_facts(uploads.headers.facts.join(candidates.facts, "file_id", "left_semi"))
     histograms = checkpoint(
         candidates.matching(uploads.cells(of=involved).where("value is not null"))
         .select(*COLUMN_KEY, F.posexplode(F.array(*traits)).alias("kind", "trait"))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.dates import week_start
+from tallyport.functions.names import quoted
 from tallyport.functions.numbers import finite_or_null
 from tallyport.operators.cells import sketch_groups
 from tallyport.operators.quartiles import QUARTILES
-from tallyport.operators.table import Table, TableColumn, quoted
+from tallyport.operators.table import Table, TableColumn
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyport.functions.names import identifier
 from tallyport.functions.text import comparison_key
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -138,11 +139,6 @@ class Table:
         return complete.fillna(0, list(counts))
 
 
-def quoted(name: str) -> Column:
-    """The column of that exact name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def for_each_table(tables: Mapping[str, DataFrame], metric: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a metric to tables of differing schemas in one plan, naming each in ``table_name``."""
     results = [metric(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
@@ -171,7 +167,7 @@ def _comparable(sql: str, data_type: T.DataType, depth: int = 0) -> str:
         element = _comparable(item, data_type.elementType, depth + 1)
         return sql if element == item else f"transform({sql}, {item} -> {element})"
     if isinstance(data_type, T.StructType):
-        names = ["`" + field.name.replace("`", "``") + "`" for field in data_type]
+        names = [identifier(field.name) for field in data_type]
         fields = (f"{_comparable(f'{sql}.{n}', f.dataType, depth)} as {n}" for n, f in zip(names, data_type))
         return f"if({sql} is null, null, struct({', '.join(fields)}))"
     return sql

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.numbers import FENCE_WIDTH, is_finite
+from tallyport.functions.numbers import fences, is_finite
 from tallyport.operators.table import Table
 from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint
 
+_OUTCOME = pa.schema(
+    [("ordinal", pa.int32()), ("trims", pa.int32())]
+    + [(name, pa.float64()) for name in ("low", "high", "lower_fence", "upper_fence")]
+)
+
 
 @dataclass
-class _Range:
-    """What is left of one column: its values from ``low`` to ``high``, at sorted positions after ``below``."""
+class _Remainder:
+    """What is left of one column: ``kept`` values from ``low`` to ``high``, with ``below`` smaller ones gone."""
 
     ordinal: int
     kept: int
@@ -34,8 +38,7 @@ class _Range:
         return self.below + math.ceil(share * self.kept)
 
     def apply_fences(self, q1: float, q3: float) -> None:
-        reach = FENCE_WIDTH * (q3 - q1)
-        self.lower_fence, self.upper_fence = q1 - reach, q3 + reach
+        self.lower_fence, self.upper_fence = fences(q1, q3).values()
         # Fences can widen again, but a value that was removed stays removed.
         self.low, self.high = max(self.low, self.lower_fence), min(self.high, self.upper_fence)
 
@@ -43,32 +46,28 @@ class _Range:
 def trim_outliers(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Trim the finite values of each measure by its exact fences until no more fall outside.
 
-    Trimming only ever cuts the ends off a sorted column. So the distinct values are ranked once, and
-    each pass just looks up two positions and two values in that ranking, without shuffling it again.
+    Trimming only ever cuts the ends off a sorted column. So the distinct values are ranked once, and each
+    pass just looks up positions in that ranking, without a shuffle. It collects two rows per measure.
     """
     table = Table(rows, measures)
-    value = F.col("value")
-    counts = table.numbers().where(is_finite(value)).groupBy("ordinal", "value").agg(F.count("*").alias("n"))
+    counts = table.numbers().where(is_finite(F.col("value"))).groupBy("ordinal", "value").agg(F.count("*").alias("n"))
     ranked = checkpoint(
         with_running_sums(counts, ["ordinal"], ["value"], ["n"]).selectExpr(
             "ordinal", "value", "n_so_far - n as before", "n_so_far as through", "n_total as total"
         )
     )
 
-    ranges = [_Range(row.ordinal, row.total) for row in ranked.where("through = total").collect()]
-    unstable = ranges
+    remainders = [_Remainder(row.ordinal, row.total) for row in ranked.where("through = total").collect()]
+    unstable = remainders
     while unstable:
         _move_fences(ranked, unstable)
         unstable = _cut_ends(ranked, unstable)
 
-    stable = rows.sparkSession.createDataFrame(
-        [(r.ordinal, r.trims, r.low, r.high, r.lower_fence, r.upper_fence) for r in ranges],
-        "ordinal int, rounds int, low double, high double, lower_fence double, upper_fence double",
-    )
+    outcomes = rows.sparkSession.createDataFrame(pa.Table.from_pylist([*map(asdict, remainders)], _OUTCOME))
     kept = F.sum(F.expr("if(value between low and high, through - before, 0)"))
     figures = (
-        ranked.join(F.broadcast(stable), "ordinal")
-        .groupBy("ordinal", "rounds", "lower_fence", "upper_fence")
+        ranked.join(F.broadcast(outcomes), "ordinal")
+        .groupBy("ordinal", F.col("trims").alias("rounds"), "lower_fence", "upper_fence")
         .agg(kept.alias("kept_count"), (F.max("total") - kept).alias("removed_count"))
     )
     return table.named(figures).select(
@@ -76,27 +75,28 @@ def trim_outliers(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def _move_fences(ranked: DataFrame, ranges: Sequence[_Range]) -> None:
-    wanted = [(r.ordinal, r.position(share)) for r in ranges for share in (0.25, 0.75)]
-    found = ranked.where(
-        " or ".join(f"(ordinal = {ordinal} and before < {at} and through >= {at})" for ordinal, at in wanted)
-    ).collect()
-    for remaining in ranges:
-        values = [row.value for row in found if row.ordinal == remaining.ordinal]
-        remaining.apply_fences(min(values), max(values))
+def _move_fences(ranked: DataFrame, remainders: Sequence[_Remainder]) -> None:
+    holds_a_quartile = " or ".join(
+        f"ordinal = {remainder.ordinal} and {remainder.position(share)} between before + 1 and through"
+        for remainder in remainders
+        for share in (0.25, 0.75)
+    )
+    found = ranked.where(holds_a_quartile).collect()
+    for remainder in remainders:
+        quartiles = [row.value for row in found if row.ordinal == remainder.ordinal]
+        remainder.apply_fences(min(quartiles), max(quartiles))
 
 
-def _cut_ends(ranked: DataFrame, ranges: Sequence[_Range]) -> list[_Range]:
-    """Recount each range within its new bounds, and return those that lost values."""
-    inside = _any((F.col("ordinal") == r.ordinal) & F.col("value").between(r.low, r.high) for r in ranges)
-    spans = ranked.where(inside).groupBy("ordinal").agg(F.min("before"), F.max("through")).collect()
+def _cut_ends(ranked: DataFrame, remainders: Sequence[_Remainder]) -> list[_Remainder]:
+    """Recount each remainder within its new bounds, and return those that lost values."""
+    is_kept = " or ".join(
+        f"ordinal = {remainder.ordinal} and value between double('{remainder.low}') and double('{remainder.high}')"
+        for remainder in remainders
+    )
+    spans = ranked.where(is_kept).groupBy("ordinal").agg(F.min("before"), F.max("through")).collect()
     span_of = {ordinal: (before, through - before) for ordinal, before, through in spans}
-    shrunk = [remaining for remaining in ranges if span_of[remaining.ordinal][1] < remaining.kept]
-    for remaining in shrunk:
-        remaining.below, remaining.kept = span_of[remaining.ordinal]
-        remaining.trims += 1
+    shrunk = [remainder for remainder in remainders if span_of[remainder.ordinal][1] < remainder.kept]
+    for remainder in shrunk:
+        remainder.below, remainder.kept = span_of[remainder.ordinal]
+        remainder.trims += 1
     return shrunk
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyport.functions.names import quoted
 from tallyport.session import broadcast_bytes, checkpoint, rows_per_task
 
 # Only this many keys are salted, which bounds the list that is broadcast to find them. Any other key
@@ -25,13 +26,20 @@ class Lookup:
     not shuffled at all. Otherwise the join is a shuffle in which each heavy key is salted over as many
     tasks as its rows need. Null keys match each other.
 
-    If the facts say how many rows each key has, naming that column as ``weight`` saves counting them.
+    Heavy keys are found by counting the large table. If the facts cover all of its keys and say how many
+    rows each has, naming that column as ``weight`` saves the count.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
         self.facts = checkpoint(facts)
         self.keys = list(keys)
-        self._weight = weight
+        self._weights = self.facts.select(*keys, F.col(weight).alias("_weight")) if weight else None
+
+    def with_facts(self, facts: DataFrame) -> Lookup:
+        """A lookup of other facts, perhaps on fewer keys, that is meant for the same large table."""
+        other = Lookup(facts, self.keys)
+        other._weights = self._weights
+        return other
 
     def is_small(self, columns: Sequence[str]) -> bool:
         """Whether the keys and the named facts measure small enough to be broadcast."""
@@ -48,14 +56,12 @@ class Lookup:
         if self.is_small(columns):
             return rows.join(F.broadcast(facts), same_key, how).drop(*aliases.values())
 
-        if self._weight:
-            heavy = _heavy_keys(self.facts, self.keys, F.sum(self._weight))
-        else:
-            heavy = _heavy_keys(rows, self.keys, F.count("*"))
-        # Salting by input partition also spreads identical rows, and is the same when a task is retried.
-        rows = _with_salt_count(rows, heavy, self.keys).withColumn(
-            "_salt", F.spark_partition_id() % F.col("_salts")
-        )
+        weights = rows.withColumn("_weight", F.lit(1)) if self._weights is None else self._weights
+        heavy = _heavy_keys(weights, self.keys)
+        # The input partition spreads even identical rows. Unlike a random salt, it is the same on a retry.
+        flat = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, (T.StringType, *_FIXED_WIDTH))]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *flat), F.col("_salts"))
+        rows = _with_salt_count(rows, heavy, self.keys).withColumn("_salt", salt)
         facts = _with_salt_count(facts, heavy, list(aliases.values())).withColumn(
             "_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
@@ -84,10 +90,10 @@ def merge_by_key(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*figures)
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str], row_count: Column) -> DataFrame:
+def _heavy_keys(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys with more rows than one task should get, and how many tasks each needs."""
-    salts = F.ceil(row_count / rows_per_task(rows.sparkSession)).cast("int")
-    counted = rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(salts.alias("_salts"))
+    salts = F.ceil(F.sum("_weight") / rows_per_task(weights.sparkSession)).cast("int")
+    counted = weights.groupBy(F.xxhash64(*keys).alias("_hash")).agg(salts.alias("_salts"))
     return checkpoint(counted.where("_salts > 1").orderBy(F.desc("_salts"), "_hash").limit(_SALTED_KEYS))
 
 

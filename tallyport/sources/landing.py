@@ -65,10 +65,14 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         text = reader.text([literal_path(path) for path in paths if exists(spark, path)])
 
     # A carriage return ends a line too. Before a line feed it leaves a blank line, which is skipped.
-    lines = text.select(_file_id(), "_metadata.file_block_start", F.explode(F.split("value", "\r")).alias("line_text"))
-    # Splits are ordered by their offset, and the lines of one split by the order in which they are read.
-    line_no = f"file_block_start * {2**63}BD + monotonically_increasing_id() as line_no"
-    return lines.selectExpr("file_id", line_no, "line_text", "octet_length(line_text) + 1 as byte_count")
+    parts = F.posexplode(F.split("value", "\r")).alias("part", "line_text")
+    return text.select(_file_id(), "_metadata.file_block_start", "value", parts).selectExpr(
+        "file_id",
+        # Splits are ordered by their offset, and the lines of one split by the order in which they are read.
+        f"file_block_start * {2**63}BD + monotonically_increasing_id() as line_no",
+        "line_text",
+        "if(part = 0, octet_length(value) + 1, 0) as byte_count",
+    )
 
 
 def fully_read(files: DataFrame, lines: DataFrame) -> DataFrame:

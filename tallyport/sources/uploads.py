@@ -40,22 +40,24 @@ class Uploads:
     @cached_property
     def headers(self) -> Lookup:
         """Per file: ``header_no``, ``width``, ``column_names`` and ``record_count``."""
-        return per_file(find_headers(self.lines))
+        return Lookup(find_headers(self.lines), ["file_id"], weight="record_count")
 
     @cached_property
     def schemas(self) -> Lookup:
         """Per file: the facts of ``headers``, and the ``data_types`` and counts of ``infer_schemas``."""
-        return per_file(infer_schemas(self.lines))
+        return Lookup(infer_schemas(self.lines), ["file_id"], weight="record_count")
 
     def columns(self) -> DataFrame:
         """One row per file and column, with its name, type, class, ``value_count`` and ``number_count``."""
-        facts = ("column_name", "data_type", "value_count", "number_count")
-        entries = F.posexplode(F.arrays_zip(*(f"{name}s" for name in facts))).alias("ordinal", "entry")
-        return (
-            self.schemas.facts.select("file_id", entries)
-            .selectExpr(*COLUMN_KEY, *(f"entry.{name}s as {name}" for name in facts))
-            .withColumn("column_class", class_of_type(F.col("data_type")))
+        names = F.posexplode("column_names").alias("ordinal", "column_name")
+        columns = self.schemas.facts.select("*", names).selectExpr(
+            *COLUMN_KEY,
+            "column_name",
+            "data_types[ordinal] as data_type",
+            "value_counts[ordinal] as value_count",
+            "number_counts[ordinal] as number_count",
         )
+        return columns.withColumn("column_class", class_of_type(F.col("data_type")))
 
     def content_lines(self) -> DataFrame:
         """The lines that are not blank: headers and records."""
@@ -64,7 +66,7 @@ class Uploads:
     def record_lines(self, *facts: str, of: Lookup | None = None) -> DataFrame:
         """The raw lines that are records, with the named facts about their file.
 
-        ``of`` may be any ``per_file`` lookup, to bring in other facts or keep only some files.
+        ``of`` may be made by ``headers.with_facts``, to bring in other facts or keep only some files.
         """
         lines = (of or self.headers).attach(self.content_lines(), ["header_no", *facts])
         return lines.where("line_no > header_no").drop("header_no")
@@ -126,11 +128,6 @@ def chosen_uploads(lines: DataFrame, files: Lookup) -> Iterator[Uploads]:
         yield Uploads(chosen)
 
 
-def per_file(facts: DataFrame) -> Lookup:
-    """A lookup from rows that extend or narrow those of ``Uploads.headers``."""
-    return Lookup(facts, ["file_id"], weight="record_count")
-
-
 def _with_fitted_fields(lines: DataFrame) -> DataFrame:
     """Split each line into raw ``fields``, padded with nulls or cut to the ``width`` of its header."""
     fitted = "if(size(fields) = width, fields, slice(fields || array_repeat(null, width), 1, width))"

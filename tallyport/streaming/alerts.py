@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyport.functions.dates import next_week, week_start
+from tallyport.functions.names import quoted
 from tallyport.functions.numbers import fences, is_outlier
 from tallyport.operators.outliers import finite_values
 from tallyport.operators.quartiles import five_numbers
-from tallyport.operators.table import quoted
 from tallyport.scaling.joins import Lookup
 from tallyport.sinks.tables import BatchLog, replace_table
 from tallyport.sources.tables import read_parquet

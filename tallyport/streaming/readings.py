@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.functions.names import quoted
 from tallyport.operators.frequencies import TOP_VALUES, count_values, ranked_values, top_values
 from tallyport.operators.numeric import finite_figures
-from tallyport.operators.table import Table, TableColumn, quoted
+from tallyport.operators.table import Table, TableColumn
 from tallyport.sinks.tables import BatchLog, KeyedTable
 from tallyport.streaming.job import StreamJob
 

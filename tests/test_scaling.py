@@ -46,6 +46,12 @@ def test_a_salted_lookup_spreads_even_identical_rows(cramped):
     assert largest_share(facts.attach(skewed(cramped).select("key"))) < 0.35
 
 
+def test_a_heavy_key_is_spread_even_if_it_has_no_facts(cramped):
+    rows = skewed(cramped)
+    sizes = Lookup(rows.groupBy("key").count(), ["key"], weight="count")
+    assert largest_share(sizes.with_facts(sizes.facts.where("key > 0")).attach(rows, how="left")) < 0.35
+
+
 def test_running_sums_match_a_window_without_gathering_a_group(any_spark):
     rows, group = skewed(any_spark), Window.partitionBy("key")
     plain = rows.select("*", F.sum("amount").over(group.orderBy("id")), F.sum("amount").over(group))

@@ -161,6 +161,14 @@ def test_unreadable_files_are_recorded_and_large_ones_are_split(spark, tmp_path,
     assert_same(watcher.runs.read().drop("run_id"), outcomes.items())
 
 
+def test_text_in_another_encoding_is_still_profiled(spark, tmp_path, output):
+    (tmp_path / "landing").mkdir()
+    # Made-up bytes that are not valid UTF-8.
+    (tmp_path / "landing" / "latin.csv").write_bytes("café,n\nZoë,1\n\0\xff,2\n".encode("latin-1"))
+    report = watch_folder(spark, str(tmp_path / "landing"), output).first()
+    assert report["sample"] == [{"caf\ufffd": "Zo\ufffd", "n": "1"}, {"caf\ufffd": "\0\ufffd", "n": "2"}]
+
+
 def test_a_file_that_vanished_after_it_was_listed_gives_no_lines(spark, tmp_path):
     land(tmp_path, {"here.csv": "x\n"})
     here, gone = (str(tmp_path / name) for name in ("here.csv", "gone.csv"))

@@ -94,8 +94,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:27}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()))
 
 
 def _session() -> SparkSession:

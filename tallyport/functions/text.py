@@ -22,9 +22,18 @@ def is_placeholder(text: Column) -> Column:
     return text.rlike(rf"(?i)\A{_PADDING}(?:{'|'.join(PLACEHOLDERS)}){_PADDING}\z")
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode lower case, whatever the locale.
+
+    Spark's own ``lower`` follows the JVM's locale, and its first call stalls a JVM for several seconds.
+    """
+    lowered = F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), text)
+    return F.when(text.isNotNull(), lowered)
+
+
 def normal_form(text: Column) -> Column:
     """Lower case, without outer spaces and with inner runs of spaces reduced to one."""
-    return F.lower(F.regexp_replace(F.trim(text), " {2,}", " "))
+    return lower_case(F.regexp_replace(F.trim(text), " {2,}", " "))
 
 
 def value_format(text: Column) -> Column:
@@ -43,7 +52,7 @@ def comparison_key(text: str) -> str:
 
 def email_identity(email: Column) -> Column:
     """An email address as it is compared: trimmed and in lower case. Null if it has no @."""
-    return F.when(email.contains("@"), F.lower(F.trim(email)))
+    return F.when(email.contains("@"), lower_case(F.trim(email)))
 
 
 def phone_identity(phone: Column) -> Column:

@@ -20,6 +20,7 @@ from tallyport.operators.summary import with_percentages
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_previous
 from tallyport.session import checkpoint
+from tallyport.sources.layouts import find_headers
 from tallyport.sources.uploads import Uploads
 
 UPLOAD_ORDER = ("modified_at", "file_id")
@@ -132,18 +133,17 @@ def overwrite_diff(listing: DataFrame, lines: DataFrame) -> DataFrame:
     name = ["bucket_name", "object_key"]
     versions = admitted(listing).select(*name, *UPLOAD_ORDER)
     overwritten = Lookup(versions.groupBy(*name).count().where("count > 1"), name)
-    versions = Lookup(overwritten.matching(versions), ["file_id"])
-    uploads = Uploads(versions.matching(lines))
+    rewritten = Lookup(overwritten.matching(versions), ["file_id"])
+    headers = checkpoint(find_headers(rewritten.matching(lines)).select("file_id", "header_no", "record_count"))
 
-    sized = versions.facts.join(uploads.headers.facts, "file_id").select(
-        *name, *UPLOAD_ORDER, F.struct("file_id", "record_count").alias("current")
-    )
+    sized = rewritten.facts.join(headers, "file_id").withColumn("current", F.struct("file_id", "record_count"))
     pairs = checkpoint(with_previous(sized, name, UPLOAD_ORDER, "current").where("previous is not null"))
-    successors = Lookup(pairs.selectExpr("previous.file_id", "file_id as successor"), ["file_id"])
+    successors = pairs.selectExpr("previous.file_id", "file_id as successor")
+    files = Lookup(headers.join(successors, "file_id", "left"), ["file_id"])
 
     # A record takes part in its own version's comparison, and in that of the version that replaced it.
     roles = F.posexplode(F.array("file_id", "successor")).alias("is_old", "file_id")
-    entries = successors.attach(uploads.record_lines(), how="left").select("line_text", roles).dropna()
+    entries = Uploads(lines).record_lines("successor", of=files).select("line_text", roles).dropna()
     kept = (
         _count_records(entries, ["file_id"], F.sum("is_old").alias("old_copies"))
         .groupBy("file_id")

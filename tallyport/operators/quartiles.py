@@ -18,7 +18,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A sketch of this accuracy is off by at most one position in twenty thousand.
 DEFAULT_ACCURACY = 20_000
 
-_BRACKET_MARGIN = 2 / DEFAULT_ACCURACY
+# How far a bracket reaches to each side: the sketch's error, with room for rounding to whole positions.
+_BRACKET_MARGIN = 4 / DEFAULT_ACCURACY
 
 
 def five_numbers(
@@ -70,7 +71,7 @@ def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame,
     """Find the exact quartiles inside the narrow brackets that a sketch has put around them.
 
     Values between the brackets are only counted, as one row per gap, so this second scan shuffles and
-    ranks less than a thousandth of a group where a sort would move all of it.
+    ranks about a thousandth of a group where a sort would move all of it.
     """
     figures = carry(brackets, by)
     in_bracket = " or ".join(f"value between {name}_from and {name}_to" for name in QUARTILES)

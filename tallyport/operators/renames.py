@@ -14,8 +14,6 @@ from tallyport.scaling.ordered import with_previous
 from tallyport.session import checkpoint
 from tallyport.sources.uploads import COLUMN_KEY, Uploads
 
-_CANDIDATE = ("change_id", "is_new", "ordinal", "column_name")
-
 
 def renamed_columns(listing: DataFrame, uploads: Uploads, min_similarity: float = 0.5) -> DataFrame:
     """One row per rename from an upload of a feed to the next one that has records.
@@ -32,7 +30,8 @@ def renamed_columns(listing: DataFrame, uploads: Uploads, min_similarity: float
             (F.size(_only_in("current", "previous")) > 0) & (F.size(_only_in("previous", "current")) > 0)
         )
     )
-    matches = _mutual_best(_similarities(changes, uploads).where(F.col("similarity") >= min_similarity))
+    pairs = _similarities(_trait_shares(_unmatched_columns(changes), uploads))
+    matches = _mutual_best(pairs.where(F.col("similarity") >= min_similarity))
     renames = checkpoint(
         changes.join(matches, F.col("file_id") == F.col("change_id")).selectExpr(
             "feed", *UPLOAD_ORDER, "previous.file_id as previous_file_id", "old_name", "new_name", "similarity"
@@ -57,38 +56,44 @@ def _traits(value: Column) -> list[Column]:
     return [rough_shape, exact_format, size, value]
 
 
-def _similarities(changes: DataFrame, uploads: Uploads) -> DataFrame:
-    """The overlap of the trait histograms of each vanished and appeared column, averaged over the traits.
-
-    Columns meet only through a trait that both show within one change of header, so the join's fan-out
-    is bounded by the width of a header, not by the amount of data.
-    """
+def _unmatched_columns(changes: DataFrame) -> Lookup:
+    """The columns that vanish or appear in a change. A short-lived name has ``roles`` in two changes."""
 
     def side(upload: str, other: str) -> DataFrame:
-        return changes.select(
+        columns = changes.select(
             F.col("file_id").alias("change_id"),
             F.lit(upload == "current").alias("is_new"),
             F.col(f"{upload}.file_id").alias("file_id"),
             _only_in(upload, other).alias("unmatched"),
             F.posexplode(f"{upload}.column_names").alias("ordinal", "column_name"),
-        ).where("array_contains(unmatched, column_name)").drop("unmatched")
+        )
+        return columns.where("array_contains(unmatched, column_name)")
+
+    roles = F.collect_list(F.struct("change_id", "is_new", "ordinal", "column_name")).alias("roles")
+    both_sides = side("current", "previous").union(side("previous", "current"))
+    return Lookup(both_sides.groupBy(*COLUMN_KEY).agg(roles), COLUMN_KEY)
 
-    # A short-lived name appears in one change and vanishes in the next, so a column has up to two roles.
-    roles = side("current", "previous").union(side("previous", "current")).groupBy(*COLUMN_KEY)
-    candidates = Lookup(roles.agg(F.collect_list(F.struct(*_CANDIDATE)).alias("roles")), COLUMN_KEY)
 
-    traits = _traits(F.col("value"))
-    involved = uploads.headers.with_facts(uploads.headers.facts.join(candidates.facts, "file_id", "left_semi"))
+def _trait_shares(columns: Lookup, uploads: Uploads) -> DataFrame:
+    """For each role of the columns, a histogram of traits whose ``share`` adds up to 1 over all kinds."""
+    files = uploads.headers.with_facts(uploads.headers.facts.join(columns.facts, "file_id", "left_semi"))
     histograms = checkpoint(
-        candidates.matching(uploads.cells(of=involved).where("value is not null"))
-        .select(*COLUMN_KEY, F.posexplode(F.array(*traits)).alias("kind", "trait"))
+        columns.matching(uploads.cells(of=files).where("value is not null"))
+        .select(*COLUMN_KEY, F.posexplode(F.array(*_traits(F.col("value")))).alias("kind", "trait"))
         .groupBy(*COLUMN_KEY, "kind", F.expr(comparison_key("trait")).alias("trait"))
         .agg(F.count("*").alias("n"))
     )
-    totals = histograms.groupBy(*COLUMN_KEY).agg(F.sum("n").alias("total")).join(candidates.facts, list(COLUMN_KEY))
-    shares = Lookup(totals, COLUMN_KEY).attach(histograms).select(
-        F.inline("roles"), "kind", "trait", F.expr("n / total as share")
-    )
+    totals = histograms.groupBy(*COLUMN_KEY).agg(F.sum("n").alias("total")).join(columns.facts, list(COLUMN_KEY))
+    shares = Lookup(totals, COLUMN_KEY).attach(histograms)
+    return shares.select(F.inline("roles"), "kind", "trait", F.expr("n / total as share"))
+
+
+def _similarities(shares: DataFrame) -> DataFrame:
+    """The overlap between the histograms of a vanished and an appeared column.
+
+    Columns meet only through a trait that both show within one change of header, so the join's fan-out
+    is bounded by the width of a header, not by the amount of data.
+    """
 
     def as_side(prefix: str) -> DataFrame:
         return shares.where(F.col("is_new") == (prefix == "new")).selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.csv_text import is_blank_line, lenient_fields, lenient_split, lenient_value
 from tallyport.functions.inference import fitting_types, includes_type, narrowest_type
+from tallyport.functions.text import lower_case
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _tally_values(lines: DataFrame) -> DataFrame:
 
 def _with_column_names(files: DataFrame, header_fields: Column) -> DataFrame:
     """Name the columns as Spark does: ``_c3`` for an empty name, and ``id0``, ``ID4`` for repeated ones."""
-    folded = F.sort_array(F.transform("_given", lambda name: F.lower(name)))
+    folded = F.sort_array(F.transform("_given", lower_case))
     repeated = F.filter("_folded", lambda name, index: name == F.get("_folded", index + 1))
 
     def final_name(name: Column, ordinal: Column) -> Column:

@@ -66,7 +66,7 @@ class Uploads:
     def record_lines(self, *facts: str, of: Lookup | None = None) -> DataFrame:
         """The raw lines that are records, with the named facts about their file.
 
-        ``of`` may be made by ``headers.with_facts``, to bring in other facts or keep only some files.
+        ``of`` may be any lookup of files with their ``header_no``, to bring in other facts or keep only some files.
         """
         lines = (of or self.headers).attach(self.content_lines(), ["header_no", *facts])
         return lines.where("line_no > header_no").drop("header_no")

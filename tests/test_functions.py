@@ -94,9 +94,11 @@ def test_statistics_round_halves_away_from_zero(spark):
     assert rows_of(figures.withColumns(rounded("min", "mean"))) == [(2.5, 2.5), (-2.5, -2.5), (6.3, 6.3), (60.7, 60.8)]
 
 
+# The addresses and phone numbers are made up for the test.
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
+        (text.lower_case, {"ΟΔΟΣ İI": "οδος i\u0307i", None: None}),
         (text.normal_form, {"  New   YORK ": "new york", "É\tx": "é\tx", " ": ""}),
         (text.value_format, {"Ab-12": "a-99", "e\u0301t ٣": "a ٣", "東京3": "a9"}),
         (text.is_blank, {"": True, " \t\r\n": True, "\u00a0": False}),

@@ -17,6 +17,7 @@ from tallyport.session import session_with
 from tests import awkward, brute_force
 from tests.support import LINES, frame, is_close, keyed, numbered, read_json, rows_of
 
+# A customer list that is made up for the test.
 MIXED = """id,amount,name,city,active,signup
 1,10.0,Ann,Oslo,true,2024-01-01
 2,12.5,Bo,Oslo,false,2024-01-01

@@ -14,11 +14,14 @@ _FLAGS_PER_WORD = 63
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
-    """One row per column with its ``ordinal``, ``column_class`` and ``null_count``."""
+    """One row per column with its ``ordinal``, ``column_class`` and ``null_count``.
+
+    These are plain counts, which a source with aggregate pushdown answers from its metadata alone.
+    """
     table = Table(rows)
-    flags = table.cells(table.columns, lambda column: f"int({column.sql} is null)", "int")
-    figures = flags.groupBy("ordinal").agg(F.sum("value").alias("null_count"))
-    return table.per_column(table.columns, figures, "null_count").select(
+    nulls = ", ".join(f"count(*) - count({column.sql})" for column in table.columns)
+    counted = table.rows.selectExpr(f"cast(array({nulls}) as array<bigint>) as nulls")
+    return table.named(counted.selectExpr("posexplode_outer(nulls) as (ordinal, null_count)")).select(
         "column_name", "ordinal", "column_class", "null_count"
     )
 

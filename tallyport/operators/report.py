@@ -31,6 +31,8 @@ _SUMMARY_FIELDS = {
     "missing_percentage": "summary.missing.missing_percentage",
 }
 
+_MAX_KEY_LENGTH = 10_000
+
 # A JSON object cannot repeat a key, so of columns that share a name only the first can be one.
 _FIRST_OF_EACH_NAME = """if(
     size(array_distinct(entries.column_name)) = size(entries),
@@ -62,7 +64,8 @@ def assemble_reports(profile: DataFrame, summary: DataFrame, sample: DataFrame,
         .withColumns({name: F.coalesce(name, F.array()) for name in ("entries", "sample")})
         .withColumn("keyed", F.expr(_FIRST_OF_EACH_NAME))
     )
-    counted_value = f"map({_value_key('e.column_name')}, {_json_value('text')}, 'count', cast(n as variant))"
+    value_key = _value_key(_member("e.column_name"))
+    counted_value = f"map({value_key}, {_json_value('text')}, 'count', cast(n as variant))"
     sections = {
         "numeric_stats": _listing("e.column_class = 'numeric'", "null_count", *NUMERIC_FIGURES),
         "text_stats": _listing("e.column_class = 'text'", "null_count", *TEXT_FIGURES),
@@ -98,21 +101,21 @@ def summary_figures() -> list[Column]:
 def report_columns(reports: DataFrame) -> DataFrame:
     """Flatten reports that were read back into one row per column, with the run and its summary."""
     own_entry = {
-        section: F.expr(f"get(filter({section}, e -> e.column = column_name), 0)")
+        section: F.expr(f"get(filter({section}, e -> {_member('e.column')} = member), 0)")
         for section in ("numeric_stats", "text_stats", "outliers")
     }
-    names = F.concat("numeric_stats.column", F.map_keys("value_counts"))
-    entries = reports.withColumn("column_name", F.explode(names)).withColumns(
+    members = F.expr(f"transform(numeric_stats, e -> {_member('e.column')}) || map_keys(value_counts)")
+    entries = reports.withColumn("member", F.explode(members)).withColumns(
         {**own_entry, "value_counts": F.try_element_at("value_counts", "column_name")}
     )
     flat = [
-        "column_name",
+        "coalesce(numeric_stats.column, text_stats.column, member) as column_name",
         "nvl2(numeric_stats, 'numeric', nvl2(text_stats, 'text', 'other')) as column_class",
         "coalesce(numeric_stats.null_count, text_stats.null_count) as null_count",
         *(f"numeric_stats.{figure}" for figure in NUMERIC_FIGURES),
         *(f"text_stats.{figure}" for figure in TEXT_FIGURES),
         *(f"outliers.{figure}" for figure in ("num_outliers", *OUTLIER_RANGE)),
-        f"transform(value_counts, pair -> pair[{_value_key('column_name')}]) as top_values",
+        f"transform(value_counts, pair -> pair[{_value_key('member')}]) as top_values",
         "transform(value_counts, pair -> bigint(pair['count'])) as top_counts",
         "job_info.run_id",
         "job_info.file_name",
@@ -138,12 +141,17 @@ def _listing(condition: str, *figures: str) -> str:
 
 def _by_name(entries: str, value: str) -> str:
     """SQL for an object with a value for each profile entry ``e``, under its column's name."""
-    return f"map_from_entries(transform({entries}, e -> struct(e.column_name, {value})))"
+    return f"map_from_entries(transform({entries}, e -> struct({_member('e.column_name')}, {value})))"
+
+
+def _member(column_name: str) -> str:
+    """A column's key in an object: its name, or a digest of one too long for Spark to read back as a key."""
+    return f"if(length({column_name}) > {_MAX_KEY_LENGTH}, sha2({column_name}, 256), {column_name})"
 
 
-def _value_key(column_name: str) -> str:
-    """A counted value is keyed by its column's name, unless that would hide the count itself."""
-    return f"if({column_name} = 'count', 'value', {column_name})"
+def _value_key(member: str) -> str:
+    """A counted value is keyed like its column, unless that would hide the count itself."""
+    return f"if({member} = 'count', 'value', {member})"
 
 
 def _json_value(text: str) -> str:

@@ -16,6 +16,12 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content
 _SCHEME_AND_HOST = re.compile(r"\A\w+:(//[^/]*)?")
 _BYTE_ORDER_MARK_LENGTH = 3
 
+# Spark's defaults suit few large files: they spend a task on looking up each file, and pack few per task.
+_MANY_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": str(2**20),
+}
+
 
 def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 5000) -> DataFrame:
     """A stream with one row per new ``.csv`` file under ``folder``. No content is read.
@@ -23,13 +29,8 @@ def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 50
     The columns are ``file_id``, ``path``, ``relative_path``, ``modified_at`` and ``content_length``.
     Empty files give no row, nor do hidden ones: those with a segment that starts with ``.`` or ``_``.
     """
-    # Spark's defaults suit few large files: they spend a task on looking up each file, and pack few per task.
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": str(2**20),
-    }
     listing = (
-        session_with(spark, settings)
+        session_with(spark, _MANY_FILES)
         .readStream.format("binaryFile")
         .schema(_LISTING_SCHEMA)
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv", ignoreMissingFiles=True)

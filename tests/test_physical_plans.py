@@ -6,12 +6,13 @@ import pytest
 
 from tallyport.operators.arrivals import admitted
 from tallyport.operators.frequencies import value_counts
+from tallyport.operators.missing import null_counts
 from tallyport.operators.profile import column_profile
 from tallyport.plans import numbers, tables, uploads
 from tallyport.session import session_with
 from tallyport.sources.tables import read_table
 from tallyport.sources.uploads import Uploads
-from tests.support import plan_of
+from tests.support import assert_same, plan_of, rows_of
 
 
 @pytest.fixture
@@ -52,6 +53,14 @@ def test_admission_is_pushed_into_the_scan(verbose, awkward_warehouse):
     assert "StringEndsWith(object_key,.csv)" in plan and "Not(EqualTo(content_length,0))" in plan
 
 
+def test_null_counts_can_come_from_parquet_footers(spark, awkward_warehouse):
+    settings = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+    pushing = session_with(spark, settings)
+    pushed, scanned = (null_counts(read_table(s, str(awkward_warehouse), "account_export")) for s in (pushing, spark))
+    assert "PushedAggregation: [COUNT(*)" in plan_of(pushed)
+    assert_same(pushed, rows_of(scanned))
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

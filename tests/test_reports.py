@@ -140,6 +140,14 @@ def test_saving_loses_nothing(spark, tmp_path):
     assert is_close([entry["max"] for entry in saved.numeric_stats[1:]], [math.nan, -math.inf, None])
 
 
+def test_a_report_with_a_very_long_column_name_reads_back(spark, tmp_path):
+    # A file without a header turns its first values into names, however long they are.
+    name = "n" * 60_000
+    saved = profile_csv_file(spark, stored(tmp_path, f"{name}\nx\n"), "long")
+    flat = report_columns(read_reports(spark, saved)).select("run_id", "column_name", "column_class", "top_values")
+    assert rows_of(flat) == [("long", name, "text", ["x"])]
+
+
 def test_no_reports_yet(spark, tmp_path):
     assert read_reports(spark, str(tmp_path / "metrics")).count() == 0
 

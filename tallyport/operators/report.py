@@ -106,7 +106,7 @@ def report_columns(reports: DataFrame) -> DataFrame:
     }
     members = F.expr(f"transform(numeric_stats, e -> {_member('e.column')}) || map_keys(value_counts)")
     entries = reports.withColumn("member", F.explode(members)).withColumns(
-        {**own_entry, "value_counts": F.try_element_at("value_counts", "column_name")}
+        {**own_entry, "value_counts": F.try_element_at("value_counts", "member")}
     )
     flat = [
         "coalesce(numeric_stats.column, text_stats.column, member) as column_name",

@@ -7,13 +7,15 @@ and only then are the records numbered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions.csv_text import has_odd_quotes, is_blank_line, is_standard_record, standard_fields
 from tallyport.scaling.joins import Lookup
+from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint, rows_per_task
 
+_BLOCK_KEY = ("file_id", "block")
 _RECORD_KEY = ("file_id", "record_no")
 
 
@@ -47,61 +49,61 @@ def standard_records(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["line_text"], "\n").alias("record"))
     )
 
-    records = whole.unionByName(joined).unionByName(verdicts.facts.where("not well_formed"), True)
+    malformed = verdicts.facts.where("not well_formed")
+    records = whole.unionByName(joined).unionByName(malformed, allowMissingColumns=True)
     fields = F.when(F.col("well_formed"), standard_fields(F.col("record")))
     return records.select(*_RECORD_KEY, "line_no", "well_formed", fields.alias("fields"))
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
     """The lines that belong to a record, with its number and whether they open or end inside quotes."""
+    # Line numbers do not repeat within a file, so they bound both a block's size and the number of blocks.
+    block_size = rows_per_task(lines.sparkSession)
+    first, last = (line_no or 0 for line_no in lines.agg(F.min("line_no"), F.max("line_no")).first())
+
     text = F.col("line_text")
-    block = ("file_id", "block")
-    in_block = Window.partitionBy(*block).orderBy("line_no")
-    # Line numbers do not repeat within a file, which bounds the size of a block.
+    so_far = Window.partitionBy(*_BLOCK_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     marked = lines.withColumns(
         {
-            "block": F.expr(f"line_no div {rows_per_task(lines.sparkSession)}"),
+            "block": F.expr(f"line_no div {block_size}"),
             "flips": has_odd_quotes(text).cast("int"),
             "has_content": ~is_blank_line(text),
         }
-    ).withColumn("flips_in_block", _sum_before("flips", in_block))
-
-    def starts_record(parity_at_block: Column | int) -> Column:
-        return F.col("has_content") & ((F.col("flips_in_block") + parity_at_block) % 2 == 0)
-
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    chained = (
-        marked.groupBy(*block)
-        .agg(
-            F.sum("flips").alias("flips"),
-            F.count_if(starts_record(0)).alias("records_if_even"),
-            F.count_if(starts_record(1)).alias("records_if_odd"),
-        )
-        .withColumn("parity", _sum_before("flips", in_file) % 2)
-        .withColumn("records", F.expr("if(parity = 0, records_if_even, records_if_odd)"))
-        .select(*block, "parity", _sum_before("records", in_file).alias("records_before"))
-    )
+    ).withColumn("flips_before", F.sum("flips").over(so_far) - F.col("flips"))
 
-    started = F.count_if(starts_record(F.col("parity"))).over(_so_far(in_block))
+    started = F.count_if(_starts_record(F.col("parity"))).over(so_far)
     return (
-        marked.join(chained, list(block))
+        marked.join(_chain_blocks(marked, (last - first) // block_size + 2), list(_BLOCK_KEY))
         .select(
             "file_id",
             (F.col("records_before") + started - 1).alias("record_no"),
             "line_no",
             "line_text",
             "has_content",
-            F.expr("(parity + flips_in_block) % 2 = 1 as opens_inside"),
-            F.expr("(parity + flips_in_block + flips) % 2 = 1 as ends_inside"),
+            F.expr("(parity + flips_before) % 2 = 1 as opens_inside"),
+            F.expr("(parity + flips_before + flips) % 2 = 1 as ends_inside"),
         )
         .where("has_content or opens_inside")
         .drop("has_content")
     )
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _chain_blocks(marked: DataFrame, max_blocks: int) -> DataFrame:
+    """For each block, the ``parity`` of all the quotes before it and the number of ``records_before`` it."""
+    blocks = marked.groupBy(*_BLOCK_KEY).agg(
+        F.sum("flips").alias("flips"),
+        F.count_if(_starts_record(0)).alias("records_if_even"),
+        F.count_if(_starts_record(1)).alias("records_if_odd"),
+    )
+    decided = (
+        with_running_sums(blocks, ["file_id"], ["block"], ["flips"], max_blocks)
+        .withColumn("parity", F.expr("(flips_so_far - flips) % 2"))
+        .withColumn("records", F.expr("if(parity = 0, records_if_even, records_if_odd)"))
+    )
+    return with_running_sums(decided, ["file_id"], ["block"], ["records"], max_blocks).selectExpr(
+        *_BLOCK_KEY, "parity", "records_so_far - records as records_before"
+    )
 
 
-def _sum_before(name: str, window: WindowSpec) -> Column:
-    return F.sum(name).over(_so_far(window)) - F.col(name)
+def _starts_record(parity_at_block: Column | int) -> Column:
+    return F.col("has_content") & ((F.col("flips_before") + parity_at_block) % 2 == 0)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 PLACEHOLDERS = ("na", "n/a", "null", "none", "unknown", "-")
 
 _PADDING = r"[ \t\r\n]*+"
-_DIGEST_LENGTH = 64
 _MIN_PHONE_DIGITS = 7
 
 
@@ -41,15 +40,6 @@ def value_format(text: Column) -> Column:
     return F.translate(F.regexp_replace(text, r"[\p{L}\p{M}]++", "a"), "012345678", "999999999")
 
 
-def comparison_key(text: str) -> str:
-    """SQL for a short stand-in that is equal exactly when the whole texts are, for cheap shuffles.
-
-    Texts shorter than a SHA-256 digest stand for themselves and all others are replaced by their
-    digest, so a text is never mistaken for the digest of another.
-    """
-    return f"if(octet_length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))"
-
-
 def email_identity(email: Column) -> Column:
     """An email address as it is compared: trimmed and in lower case. Null if it has no @."""
     return F.when(email.contains("@"), lower_case(F.trim(email)))

@@ -12,6 +12,11 @@ from tallyport.scaling.joins import Lookup
 _MAX_SKETCH_TASKS = 8192
 
 
+def is_per_column(by: Sequence[str]) -> bool:
+    """Whether the groups are the columns of one table, so that its schema bounds their number."""
+    return list(by) == ["ordinal"]
+
+
 def sketch_groups(cells: DataFrame, by: Sequence[str]) -> GroupedData:
     """Group cells for a sketch. A group's last task merges one sketch per input task, so those are bounded."""
     cells = cells.coalesce(_MAX_SKETCH_TASKS)
@@ -27,8 +32,7 @@ def with_summary(cells: DataFrame, summary: DataFrame, by: Sequence[str], is_com
 
     A summary that leaves groups out must say so. The cells of those groups are dropped.
     """
-    if list(by) == ["ordinal"]:
-        # One row per column of one table: the schema bounds the size, so there is nothing to measure.
+    if is_per_column(by):
         return cells.join(F.broadcast(summary), "ordinal")
     return Lookup(summary, by, weight="row_count" if is_complete else None).attach(cells)
 

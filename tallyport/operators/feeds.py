@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.dates import week_start
+from tallyport.functions.fingerprints import FINGERPRINT, fingerprint
 from tallyport.functions.inference import fitting_types, narrowest_type
 from tallyport.functions.numbers import fences, is_outlier
 from tallyport.functions.objects import feed_name
-from tallyport.functions.text import comparison_key
 from tallyport.operators.arrivals import admitted
 from tallyport.operators.cells import with_summary
 from tallyport.operators.files import file_summaries
@@ -121,7 +121,7 @@ def resent_records(listing: DataFrame, uploads: Uploads) -> DataFrame:
     """
     files = uploads.headers.with_facts(feed_files(listing, uploads.headers.facts.drop("column_names")))
     copies = _count_records(uploads.record_lines("feed", "modified_at", of=files), ["feed", *UPLOAD_ORDER])
-    firsts = copies.groupBy("feed", "record").agg(F.min(F.struct(*UPLOAD_ORDER, "copies")).alias("first"))
+    firsts = copies.groupBy("feed", *FINGERPRINT).agg(F.min(F.struct(*UPLOAD_ORDER, "copies")).alias("first"))
     fresh = firsts.groupBy("first.file_id").agg(F.sum("first.copies").alias("fresh_count"))
     return files.facts.join(fresh, "file_id", "left").selectExpr(
         "file_id", "feed", "record_count", "record_count - coalesce(fresh_count, 0) as resent_count"
@@ -163,5 +163,4 @@ def overwrite_diff(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _count_records(lines: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
-    record = F.expr(comparison_key("line_text")).alias("record")
-    return lines.groupBy(*by, record).agg(F.count("*").alias("copies"), *also)
+    return lines.groupBy(*by, *fingerprint("line_text")).agg(F.count("*").alias("copies"), *also)

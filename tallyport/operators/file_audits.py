@@ -8,18 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.csv_text import lenient_split
+from tallyport.functions.fingerprints import FINGERPRINT, fingerprint
 from tallyport.functions.inference import is_spelled_as
-from tallyport.functions.text import comparison_key
 from tallyport.operators.frequencies import most_frequent
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint
 from tallyport.sources.uploads import COLUMN_KEY, Uploads
 
-# A SHA-256 digest is summed in pieces of this many hex digits, each of which fits a signed long.
-_PIECE_DIGITS = 15
-_PIECES = 4
-
 
 def ragged_records(uploads: Uploads) -> DataFrame:
     """The records that have more or fewer fields than their header, with their raw text."""
@@ -61,7 +57,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     """Files whose lines are the same, in the same order: ``group_id``, ``copies`` and ``line_count``.
 
     A checksum that ignores order needs no shuffle of lines and rules out nearly all files. The others get
-    a 240-bit digest that is a sum over their numbered lines, so no file is ever gathered in one place.
+    a fingerprint combined from those of their numbered lines, so no file is ever gathered in one place.
     """
     checksums = lines.groupBy("file_id").agg(
         F.count("*").alias("line_count"), F.sum(F.xxhash64("line_text").cast("decimal(28,0)")).alias("checksum")
@@ -69,19 +65,15 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     suspects = Lookup(_repeated(checksums, ["line_count", "checksum"]).select("file_id"), ["file_id"])
 
     shortened = suspects.matching(lines).select(
-        "file_id", "line_no", F.expr(comparison_key("line_text")).alias("line"), F.lit(1).alias("lines")
+        "file_id", "line_no", *fingerprint("line_text"), F.lit(1).alias("lines")
     )
-    numbered = with_running_sums(shortened, ["file_id"], ["line_no"], ["lines"])
-    pieces = [
-        F.sum(F.conv(F.substring("hash", 1 + index * _PIECE_DIGITS, _PIECE_DIGITS), 16, 10).cast("decimal(28,0)"))
-        for index in range(_PIECES)
-    ]
     digests = (
-        numbered.withColumn("hash", F.sha2(F.concat_ws(":", "lines_so_far", "line"), 256))
+        with_running_sums(shortened, ["file_id"], ["line_no"], ["lines"])
+        .select("file_id", *fingerprint("lines_so_far", *FINGERPRINT))
         .groupBy("file_id")
-        .agg(F.count("*").alias("line_count"), F.concat_ws(":", *pieces).alias("digest"))
+        .agg(F.count("*").alias("line_count"), *(F.bit_xor(name).alias(name) for name in FINGERPRINT))
     )
-    return _repeated(digests, ["line_count", "digest"]).select("file_id", "group_id", "copies", "line_count")
+    return _repeated(digests, ["line_count", *FINGERPRINT]).select("file_id", "group_id", "copies", "line_count")
 
 
 def _repeated(files: DataFrame, signature: Sequence[str]) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.fingerprints import FINGERPRINT, fingerprint
 from tallyport.functions.numbers import rounded
-from tallyport.functions.text import comparison_key
 from tallyport.operators.frequencies import TEXT_FIGURES, count_values, describe_texts, ranked_values, top_values
 from tallyport.operators.numeric import NUMERIC_FIGURES, OUTLIER_RANGE, describe_numbers
 from tallyport.operators.profile import finish_profile, measure_cells
@@ -31,8 +31,9 @@ def file_summaries(uploads: Uploads) -> DataFrame:
     distinct = (
         uploads.typed_records()
         .select("file_id", F.array_join("fields", "\n", "").alias("record"))
+        .select("file_id", *fingerprint("record"))
         .groupBy("file_id")
-        .agg(F.count_distinct(F.expr(comparison_key("record"))).alias("distinct_records"))
+        .agg(F.count_distinct(*FINGERPRINT).alias("distinct_records"))
     )
     totals = uploads.schemas.facts.join(distinct, "file_id", "left").selectExpr(
         "file_id",

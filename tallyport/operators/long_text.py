@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.text import comparison_key
+from tallyport.functions.fingerprints import comparison_key
 from tallyport.operators.frequencies import TEXT_FIGURES
 from tallyport.operators.table import Table, for_each_table
 from tallyport.scaling.joins import Lookup, merge_by_key

@@ -8,9 +8,7 @@ from pyspark.sql import types as T
 
 from tallyport.functions.numbers import is_finite
 from tallyport.functions.text import is_blank, is_placeholder
-from tallyport.operators.table import FLOAT_TYPES, Table, TableColumn, balanced_sum
-
-_FLAGS_PER_WORD = 63
+from tallyport.operators.table import FLAGS_PER_MASK, FLOAT_TYPES, Table, TableColumn, count_flags
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -32,15 +30,16 @@ def missing_patterns(rows: DataFrame) -> DataFrame:
     Rows are grouped by bit masks, and the names are spelled out once per pattern.
     """
     table = Table(rows)
-    places = {column: divmod(column.ordinal, _FLAGS_PER_WORD) for column in table.columns}
-    words: dict[int, list[str]] = {}
-    for column, (word, bit) in places.items():
-        words.setdefault(word, []).append(f"if({column.sql} is null, {1 << bit}L, 0L)")
-    masks = [F.expr(f"{balanced_sum(bits)} as mask{word}") for word, bits in words.items()]
-    names = [F.when(F.expr(f"getbit(mask{word}, {bit}) = 1"), c.name) for c, (word, bit) in places.items()]
-    return table.rows.groupBy(*masks).agg(F.count("*").alias("row_count")).select(
-        F.concat_ws(",", *names).alias("missing_columns"),
-        F.expr(balanced_sum([f"bit_count(mask{word})" for word in words])).alias("missing_count"),
+    masks = table.null_masks()
+
+    def name_if_null(column: TableColumn) -> Column:
+        mask, bit = divmod(column.ordinal, FLAGS_PER_MASK)
+        return F.when(F.expr(f"getbit({list(masks)[mask]}, {bit}) = 1"), column.name)
+
+    patterns = table.rows.withColumns(masks).groupBy(*masks).agg(F.count("*").alias("row_count"))
+    return patterns.select(
+        F.concat_ws(",", *map(name_if_null, table.columns)).alias("missing_columns"),
+        count_flags(masks).alias("missing_count"),
         "row_count",
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.numbers import MOMENTS, finite_or_null, is_outlier, rounded
+from tallyport.functions.numbers import finite_or_null, is_outlier, rounded
 from tallyport.operators.cells import carry, with_summary
 from tallyport.operators.quartiles import DEFAULT_ACCURACY, QUARTILES, five_numbers
 from tallyport.operators.table import Table
@@ -15,14 +15,15 @@ from tallyport.operators.table import Table
 NUMERIC_FIGURES = ("mean", "stddev", "min", "max", "median", "skew", "kurtosis")
 OUTLIER_RANGE = ("min_outlier", "max_outlier")
 
-# A plain sum loses the spread of values that lie a million spreads away from zero.
-_NEEDS_CENTRING = "first(abs(_origin) * _scale > 1e6 or min = max)"
-_MOMENT_AGGREGATES = (
-    f"if({_NEEDS_CENTRING}, first(_origin) + avg(_scaled) / first(_scale), avg(value)) as mean",
-    "stddev_samp(_scaled) / first(_scale) as stddev",
-    "skewness(_scaled) as skew",
-    "kurtosis(_scaled) as kurtosis",
-)
+# The moments from the mean powers, _p1 to _p4, of a group's offsets from its origin.
+_VARIANCE = "(_p2 - _p1 * _p1)"
+_MOMENTS_SQL = {
+    # A plain mean loses the spread of values that lie a million spreads away from zero.
+    "mean": "if(abs(_origin) * _scale > 1e6 or min = max, _origin + _p1 / _scale, _plain_mean)",
+    "stddev": f"sqrt({_VARIANCE} * try_divide(_n, _n - 1)) / _scale",
+    "skew": f"try_divide(_p3 - 3 * _p1 * _p2 + 2 * pow(_p1, 3), pow({_VARIANCE}, 1.5))",
+    "kurtosis": f"try_divide(_p4 - 4 * _p1 * _p3 + 6 * _p1 * _p1 * _p2 - 3 * pow(_p1, 4), pow({_VARIANCE}, 2)) - 3",
+}
 
 
 def describe_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
@@ -31,18 +32,27 @@ def describe_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None =
     ``stddev`` is that of a sample, ``skew`` and (excess) ``kurtosis`` are those of a population.
     """
     summary = five_numbers(cells, by, accuracy)
-    outlier = F.when(is_outlier(F.col("value"), F.col("q1"), F.col("q3")), F.col("value"))
+    scaled = _with_origin_and_scale(summary)
+    value = F.col("value")
+    per_cell = {
+        "_offset": F.expr("value * _scale - _origin * _scale"),
+        "_outlier": F.when(is_outlier(value, F.col("q1"), F.col("q3")), value),
+    }
+    totals = [
+        *(f"sum({' * '.join(['_offset'] * power)}) / nullif(count(value), 0) as _p{power}" for power in (1, 2, 3, 4)),
+        "avg(value) as _plain_mean",
+        "count(value) as _n",
+        "count(_outlier) as num_outliers",
+        "min(_outlier) as min_outlier",
+        "max(_outlier) as max_outlier",
+    ]
+    moments = [f"{sql} as {name}" for name, sql in _MOMENTS_SQL.items()]
     return (
-        _rescaled(cells, summary, by)
-        .withColumn("_outlier", outlier)
+        with_summary(cells.select(*by, "value"), scaled, by)
+        .withColumns(per_cell)
         .groupBy(*by)
-        .agg(
-            *carry(summary, by),
-            *map(F.expr, _MOMENT_AGGREGATES),
-            F.count("_outlier").alias("num_outliers"),
-            F.min("_outlier").alias("min_outlier"),
-            F.max("_outlier").alias("max_outlier"),
-        )
+        .agg(*carry(scaled, by), *map(F.expr, totals))
+        .selectExpr(*summary.columns, *moments, "num_outliers", *OUTLIER_RANGE)
     )
 
 
@@ -58,16 +68,6 @@ def numeric_stats(rows: DataFrame, accuracy: int | None = DEFAULT_ACCURACY) -> D
     )
 
 
-def numeric_moments(rows: DataFrame) -> DataFrame:
-    """Only the ``mean``, ``stddev``, ``skew`` and ``kurtosis`` of ``numeric_stats``, which need no sketch."""
-    table = Table(rows)
-    cells = table.numbers()
-    rescaled = _rescaled(cells, column_ranges(cells), ["ordinal"])
-    figures = rescaled.groupBy("ordinal").agg(*map(F.expr, _MOMENT_AGGREGATES))
-    complete = table.per_column(table.of_class("numeric"), figures.withColumns(rounded(*MOMENTS)))
-    return complete.select("column_name", *MOMENTS)
-
-
 def numeric_ranges(rows: DataFrame) -> DataFrame:
     """Only the ``min`` and ``max`` of ``numeric_stats``, which need no sketch and a single scan."""
     table = Table(rows)
@@ -124,20 +124,14 @@ def column_ranges(cells: DataFrame) -> DataFrame:
     )
 
 
-def _rescaled(cells: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach each group's summary, and express the value from the group's least in units of its range.
+def _with_origin_and_scale(summary: DataFrame) -> DataFrame:
+    """Choose for each group the point from which its values are measured, and the factor to apply.
 
-    Moments of ``_scaled`` stay accurate for values far from zero, neither underflow nor overflow for very
-    small or large ones, and show exactly no spread for a constant group.
+    The median lies within one standard deviation of the mean, so powers of offsets from it lose no digits
+    to cancellation, however far from zero the values are. In units of the range they neither underflow
+    nor overflow. The factor is a power of two, because multiplying by one is exact.
     """
     half_range = finite_or_null(F.expr("max / 2 - min / 2"))
-    # The factor is a power of two, because multiplying by one loses no digits.
     factor = finite_or_null(F.pow(0.5, F.floor(F.log2(half_range))))
-    scales = summary.withColumns(
-        {
-            "_origin": F.when(half_range.isNotNull(), F.col("min")).otherwise(0.0),
-            "_scale": F.coalesce(factor, F.lit(1.0)),
-        }
-    )
-    rows = with_summary(cells.select(*by, "value"), scales, by)
-    return rows.withColumn("_scaled", F.expr("value * _scale - _origin * _scale"))
+    origin = F.when(half_range.isNotNull(), F.col("median")).otherwise(0.0)
+    return summary.withColumns({"_origin": origin, "_scale": F.coalesce(factor, F.lit(1.0))})

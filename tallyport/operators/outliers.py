@@ -33,8 +33,8 @@ def outlier_summary(rows: DataFrame, accuracy: int | None = DEFAULT_ACCURACY) ->
 def outlier_test(rows: DataFrame, name: str) -> Column:
     """A condition that holds for the outliers of one column of ``rows``, by its exact quartiles."""
     number = quoted(name).cast("double")
-    cells = rows.select(F.lit(name).alias("column_name"), number.alias("value"))
-    q1, q3 = five_numbers(cells, ["column_name"], None).select("q1", "q3").first() or (None, None)
+    quartiles = five_numbers(Table(rows.select(number)).numbers(), ["ordinal"], None)
+    q1, q3 = next(iter(quartiles.select("q1", "q3").collect()), (None, None))
     return is_outlier(number, F.lit(q1).cast("double"), F.lit(q3).cast("double"))
 
 

@@ -48,8 +48,8 @@ def measure_cells(
     return merge_by_key(
         keys,
         numeric.select(*keys, "null_count", *NUMERIC_FIGURES, "num_outliers", *OUTLIER_RANGE),
-        describe_texts(counts, keys).select(*keys, "null_count", *TEXT_FIGURES),
-        top,
+        describe_texts(counts, keys).drop("most_occurred"),
+        top.withColumn("most_occurred", F.expr("top[0].value")),
         *more,
     )
 

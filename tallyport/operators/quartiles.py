@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.numbers import nan_to_null
-from tallyport.operators.cells import carry, sketch_groups, with_summary
+from tallyport.operators.cells import carry, is_per_column, sketch_groups, with_summary
 from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint
 
@@ -18,6 +18,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A sketch of this accuracy is off by at most one position in twenty thousand.
 DEFAULT_ACCURACY = 20_000
 
+# The sizes of KLL sketch in use: Spark's default, and its largest, which has the default accuracy.
+_KLL_SIZES = (200, 65_535)
+
 # How far a bracket reaches to each side: the sketch's error, with room for rounding to whole positions.
 _BRACKET_MARGIN = 4 / DEFAULT_ACCURACY
 
@@ -47,12 +50,12 @@ def five_numbers(
         *also,
     ]
     if accuracy is not None:
-        sketch = F.percentile_approx(usable, list(QUARTILES.values()), accuracy)
+        sketch = _estimates(usable, by, list(QUARTILES.values()), accuracy)
         return groups.agg(*figures, *(sketch[position].alias(name) for position, name in enumerate(QUARTILES)))
 
     shares = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 0, 1)]
     names = [f"{name}{suffix}" for name in QUARTILES for suffix in ("_from", "", "_to")]
-    sketched = groups.agg(*figures, F.percentile_approx(usable, shares, DEFAULT_ACCURACY).alias("_sketch"))
+    sketched = groups.agg(*figures, _estimates(usable, by, shares, DEFAULT_ACCURACY).alias("_sketch"))
     kept = sketched.drop("_sketch").columns
     estimates = checkpoint(sketched.selectExpr("*", *(f"_sketch[{i}] as {name}" for i, name in enumerate(names))))
 
@@ -67,6 +70,19 @@ def five_numbers(
     return settled.union(_resolve_brackets(cells, by, brackets, largest_in_doubt).select(settled.columns))
 
 
+def _estimates(value: Column, by: Sequence[str], shares: list[float], accuracy: int) -> Column:
+    """An aggregate that gives the value near each of ``shares``, from the sketch that suits the groups.
+
+    KLL takes in values three times as fast as ``percentile_approx``. But it reserves its full size for even
+    the smallest group, so it is used only where the groups are known to be few.
+    """
+    if not is_per_column(by) or accuracy > DEFAULT_ACCURACY:
+        return F.percentile_approx(value, shares, accuracy)
+    smallest, largest = _KLL_SIZES
+    sketch = F.kll_sketch_agg_double(value, max(smallest, largest * accuracy // DEFAULT_ACCURACY))
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(shares)))
+
+
 def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame, largest_group: int) -> DataFrame:
     """Find the exact quartiles inside the narrow brackets that a sketch has put around them.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyport.functions.fingerprints import comparison_key
 from tallyport.functions.inference import is_spelled_as
-from tallyport.functions.text import comparison_key, value_format
+from tallyport.functions.text import value_format
 from tallyport.operators.feeds import UPLOAD_ORDER, feed_files
 from tallyport.scaling.components import connected_components
 from tallyport.scaling.joins import Lookup

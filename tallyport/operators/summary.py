@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
+from tallyport.functions.fingerprints import FINGERPRINT
 from tallyport.functions.numbers import percentage
-from tallyport.operators.table import Table, TableColumn, balanced_sum, for_each_table
+from tallyport.operators.table import Table, count_flags, for_each_table
 
 SUMMARY_FIGURES = (
     "row_count",
@@ -23,19 +23,19 @@ SUMMARY_SCHEMA = ", ".join(
     f"{name} {'double' if name.endswith('percentage') else 'bigint'}" for name in SUMMARY_FIGURES
 )
 
-_MAX_UNPACKED = 16
-
 
 def table_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``SUMMARY_FIGURES`` of a table, or of each of its groups, from one scan.
 
     Three equal rows are two duplicates; null equals null and NaN equals NaN. Only null is missing.
+    Rows are shuffled as their fingerprints, so a wide row costs no more there than a narrow one.
     """
     table = Table(rows, by=by)
     copies = F.col("_copies")
     totals = (
-        table.rows.groupBy(*by, *_row_key(table))
-        .agg(F.count("*").alias("_copies"), F.sum(_missing_in_row(table)).alias("_missing"))
+        table.fingerprints()
+        .groupBy(*by, *FINGERPRINT)
+        .agg(F.count("*").alias("_copies"), F.sum("missing_count").alias("_missing"))
         .groupBy(*by)
         .agg(
             _total(copies).alias("row_count"),
@@ -60,8 +60,9 @@ def table_shape(rows: DataFrame) -> DataFrame:
 def missing_summary(rows: DataFrame) -> DataFrame:
     """Only ``total_missing_cells`` and ``missing_percentage``, for which no row has to be shuffled."""
     table = Table(rows)
-    missing = _total(_missing_in_row(table))
-    return table.rows.agg(
+    masks = table.null_masks()
+    missing = _total(count_flags(masks))
+    return table.rows.withColumns(masks).agg(
         missing.alias("total_missing_cells"),
         percentage(missing, F.count("*") * len(table.columns)).alias("missing_percentage"),
     )
@@ -79,21 +80,5 @@ def with_percentages(totals: DataFrame, cell_count: Column | None = None) -> Dat
     )
 
 
-def _row_key(table: Table) -> list[Column]:
-    """What identifies a row. Many columns of one type are packed into an array, to keep the code compact."""
-    by_type: dict[DataType, list[TableColumn]] = {}
-    for column in table.columns:
-        by_type.setdefault(column.data_type, []).append(column)
-    key = []
-    for columns in by_type.values():
-        parts = [column.as_key() for column in columns]
-        key += parts if len(parts) <= _MAX_UNPACKED else [f"array({', '.join(parts)})"]
-    return [F.expr(f"{part} as _part{position}") for position, part in enumerate(key)]
-
-
-def _missing_in_row(table: Table) -> Column:
-    return F.expr(balanced_sum([f"int({column.sql} is null)" for column in table.columns]))
-
-
 def _total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -7,21 +7,24 @@ generated code grows with the number of metrics times the width of the table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyport.functions.fingerprints import comparison_key, fingerprint
 from tallyport.functions.names import identifier
-from tallyport.functions.text import comparison_key
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
+FLAGS_PER_MASK = 63
+
 _LOSSLESS_JSON = (
     "map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', "
     "'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
@@ -79,11 +82,11 @@ class Table:
     """The columns of ``rows`` that are to be profiled, and any columns ``by`` which they are grouped."""
 
     def __init__(self, rows: DataFrame, names: Iterable[str] | None = None, by: Sequence[str] = ()) -> None:
-        every = [TableColumn(position, f.name, f.dataType) for position, f in enumerate(rows.schema)]
-        self._by_name = {column.name: column for column in reversed(every)}
-        self.columns = every if names is None else [self.column(name) for name in names]
+        self._every = [TableColumn(position, f.name, f.dataType) for position, f in enumerate(rows.schema)]
+        self._by_name = {column.name: column for column in reversed(self._every)}
+        self.columns = self._every if names is None else [self.column(name) for name in names]
         self.by = list(by)
-        self.rows = rows.toDF(*(column.sql for column in every))
+        self.rows = rows.toDF(*(column.sql for column in self._every))
         if by:
             self.rows = self.rows.withColumns({name: F.col(self.column(name).sql) for name in by})
 
@@ -118,20 +121,33 @@ class Table:
         """The cells of the columns of the given classes, as text."""
         return self.cells(self.of_class(*classes), TableColumn.as_text, "string")
 
+    def null_masks(self) -> dict[str, Column]:
+        """Which of a row's columns are null, as one bit each in as many longs as that takes."""
+        flags: dict[str, list[str]] = {}
+        for position, column in enumerate(self.columns):
+            mask, bit = divmod(position, FLAGS_PER_MASK)
+            flags.setdefault(f"_mask{mask}", []).append(f"shiftleft(bigint({column.sql} is null), {bit})")
+        return {name: F.expr(_balanced("|", bits)) for name, bits in flags.items()} or {"_mask0": F.lit(0)}
+
+    def fingerprints(self) -> DataFrame:
+        """One row per row: the grouping columns, its ``FINGERPRINT`` and its ``missing_count``."""
+        masks = self.null_masks()
+        values = [column.as_text() if column.is_nested else column.as_comparable() for column in self.columns]
+        return self.rows.withColumns(masks).select(
+            *self.by, *fingerprint(*masks, *values), count_flags(masks).alias("missing_count")
+        )
+
     def catalog(self, columns: Sequence[TableColumn] | None = None) -> DataFrame:
         """One row per column: ``ordinal``, ``column_name``, ``data_type`` and ``column_class``."""
         columns = self.columns if columns is None else columns
-        described = {
-            "ordinal": pa.array([column.ordinal for column in columns], pa.int32()),
-            "column_name": pa.array([column.name for column in columns], pa.string()),
-            "data_type": pa.array([column.data_type.simpleString() for column in columns], pa.string()),
-            "column_class": pa.array([column.column_class for column in columns], pa.string()),
-        }
-        return self.rows.sparkSession.createDataFrame(pa.table(described))
+        described = {name: pa.array(texts, pa.string()) for name, texts in _descriptions(columns).items()}
+        ordinals = pa.array([column.ordinal for column in columns], pa.int32())
+        return self.rows.sparkSession.createDataFrame(pa.table({"ordinal": ordinals, **described}))
 
     def named(self, figures: DataFrame) -> DataFrame:
-        """Add the catalog, whose size is the table's width, to rows that have an ``ordinal``."""
-        return figures.join(F.broadcast(self.catalog()), "ordinal")
+        """Add the catalog's columns to rows that have an ``ordinal``. They are constants, so nothing is joined."""
+        described = F.from_json(F.lit(json.dumps(_descriptions(self._every))), "map<string, array<string>>")
+        return figures.withColumns({name: described[name][F.col("ordinal")] for name in _descriptions([])})
 
     def per_column(self, columns: Sequence[TableColumn], figures: DataFrame, *counts: str) -> DataFrame:
         """Like ``named`` for one row per column, but columns of an empty table get zero ``counts``."""
@@ -145,12 +161,24 @@ def for_each_table(tables: Mapping[str, DataFrame], metric: Callable[[DataFrame]
     return reduce(DataFrame.unionByName, results)
 
 
-def balanced_sum(terms: Sequence[str]) -> str:
-    """SQL for a sum whose expression tree stays shallow however many terms it has."""
+def count_flags(masks: Iterable[str]) -> Column:
+    return F.expr(_balanced("+", [f"bit_count({mask})" for mask in masks]))
+
+
+def _balanced(operator: str, terms: Sequence[str]) -> str:
+    """SQL that joins terms by an associative operator, in a tree that stays shallow however many they are."""
     if len(terms) <= 2:
-        return " + ".join(terms) or "0"
+        return f" {operator} ".join(terms)
     middle = len(terms) // 2
-    return f"({balanced_sum(terms[:middle])}) + ({balanced_sum(terms[middle:])})"
+    return f"({_balanced(operator, terms[:middle])}) {operator} ({_balanced(operator, terms[middle:])})"
+
+
+def _descriptions(columns: Sequence[TableColumn]) -> dict[str, list[str]]:
+    return {
+        "column_name": [column.name for column in columns],
+        "data_type": [column.data_type.simpleString() for column in columns],
+        "column_class": [column.column_class for column in columns],
+    }
 
 
 def _comparable(sql: str, data_type: T.DataType, depth: int = 0) -> str:

@@ -13,90 +13,98 @@ from pyspark.sql import functions as F
 from tallyport.functions.numbers import fences, is_finite
 from tallyport.operators.table import Table
 from tallyport.scaling.ordered import with_running_sums
-from tallyport.session import checkpoint
+from tallyport.session import staged
 
-_OUTCOME = pa.schema(
-    [("ordinal", pa.int32()), ("trims", pa.int32())]
-    + [(name, pa.float64()) for name in ("low", "high", "lower_fence", "upper_fence")]
-)
+_FIGURES = {
+    "rounds": pa.int32(),
+    "kept_count": pa.int64(),
+    "removed_count": pa.int64(),
+    "lower_fence": pa.float64(),
+    "upper_fence": pa.float64(),
+}
 
 
 @dataclass
 class _Remainder:
-    """What is left of one column: ``kept`` values from ``low`` to ``high``, with ``below`` smaller ones gone."""
+    """What is left of one column: its values from ``low`` to ``high``, with ``below`` smaller ones gone."""
 
     ordinal: int
-    kept: int
+    kept_count: int
+    removed_count: int = 0
     below: int = 0
     low: float = -math.inf
     high: float = math.inf
     lower_fence: float = -math.inf
     upper_fence: float = math.inf
-    trims: int = 0
+    rounds: int = 0
 
-    def position(self, share: float) -> int:
-        return self.below + math.ceil(share * self.kept)
+    def holds_a_quartile(self) -> str:
+        positions = [self.below + math.ceil(share * self.kept_count) for share in (0.25, 0.75)]
+        return self._either(*(f"before < {position} and through >= {position}" for position in positions))
 
-    def apply_fences(self, q1: float, q3: float) -> None:
-        self.lower_fence, self.upper_fence = fences(q1, q3).values()
+    def is_newly_outside(self) -> str:
+        return self._either(
+            f"value >= double('{self.low}') and value < double('{self.lower_fence}')",
+            f"value <= double('{self.high}') and value > double('{self.upper_fence}')",
+        )
+
+    def remove(self, too_low: int, too_high: int) -> None:
+        self.rounds += 1
+        self.below += too_low
+        self.kept_count -= too_low + too_high
+        self.removed_count += too_low + too_high
         # Fences can widen again, but a value that was removed stays removed.
         self.low, self.high = max(self.low, self.lower_fence), min(self.high, self.upper_fence)
 
+    def _either(self, first: str, second: str) -> str:
+        return f"ordinal = {self.ordinal} and ({first} or {second})"
+
 
 def trim_outliers(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Trim the finite values of each measure by its exact fences until no more fall outside.
 
-    Trimming only ever cuts the ends off a sorted column. So the distinct values are ranked once, and each
-    pass just looks up positions in that ranking, without a shuffle. It collects two rows per measure.
+    Trimming only ever cuts the ends off a sorted column. So the distinct values are ranked once into sorted
+    Parquet files, whose statistics let each pass read just the pages at the quartiles and at the ends that
+    it cuts. A pass collects four rows per measure.
     """
     table = Table(rows, measures)
-    counts = table.numbers().where(is_finite(F.col("value"))).groupBy("ordinal", "value").agg(F.count("*").alias("n"))
-    ranked = checkpoint(
-        with_running_sums(counts, ["ordinal"], ["value"], ["n"]).selectExpr(
-            "ordinal", "value", "n_so_far - n as before", "n_so_far as through", "n_total as total"
-        )
-    )
+    with staged(_ranking(table)) as ranked:
+        remainders = [_Remainder(row.ordinal, row.through) for row in ranked.where("is_last").collect()]
+        unstable = remainders
+        while unstable:
+            _move_fences(ranked, unstable)
+            unstable = _cut_ends(ranked, unstable)
 
-    remainders = [_Remainder(row.ordinal, row.total) for row in ranked.where("through = total").collect()]
-    unstable = remainders
-    while unstable:
-        _move_fences(ranked, unstable)
-        unstable = _cut_ends(ranked, unstable)
-
-    outcomes = rows.sparkSession.createDataFrame(pa.Table.from_pylist([*map(asdict, remainders)], _OUTCOME))
-    kept = F.sum(F.expr("if(value between low and high, through - before, 0)"))
-    figures = (
-        ranked.join(F.broadcast(outcomes), "ordinal")
-        .groupBy("ordinal", F.col("trims").alias("rounds"), "lower_fence", "upper_fence")
-        .agg(kept.alias("kept_count"), (F.max("total") - kept).alias("removed_count"))
-    )
-    return table.named(figures).select(
-        "column_name", "rounds", "kept_count", "removed_count", "lower_fence", "upper_fence"
+    outcomes = pa.Table.from_pylist([*map(asdict, remainders)], pa.schema({"ordinal": pa.int32(), **_FIGURES}))
+    return table.named(rows.sparkSession.createDataFrame(outcomes)).select("column_name", *_FIGURES)
+
+
+def _ranking(table: Table) -> DataFrame:
+    """Each distinct finite value, with the number of its column's values ``before`` it and ``through`` it."""
+    counts = table.numbers().where(is_finite(F.col("value"))).groupBy("ordinal", "value").agg(F.count("*").alias("n"))
+    return with_running_sums(counts, ["ordinal"], ["value"], ["n"]).selectExpr(
+        "ordinal", "value", "n_so_far - n as before", "n_so_far as through", "n_so_far = n_total as is_last"
     )
 
 
 def _move_fences(ranked: DataFrame, remainders: Sequence[_Remainder]) -> None:
-    holds_a_quartile = " or ".join(
-        f"ordinal = {remainder.ordinal} and {remainder.position(share)} between before + 1 and through"
-        for remainder in remainders
-        for share in (0.25, 0.75)
-    )
-    found = ranked.where(holds_a_quartile).collect()
+    found = ranked.where(" or ".join(remainder.holds_a_quartile() for remainder in remainders)).collect()
     for remainder in remainders:
         quartiles = [row.value for row in found if row.ordinal == remainder.ordinal]
-        remainder.apply_fences(min(quartiles), max(quartiles))
+        remainder.lower_fence, remainder.upper_fence = fences(min(quartiles), max(quartiles)).values()
 
 
 def _cut_ends(ranked: DataFrame, remainders: Sequence[_Remainder]) -> list[_Remainder]:
-    """Recount each remainder within its new bounds, and return those that lost values."""
-    is_kept = " or ".join(
-        f"ordinal = {remainder.ordinal} and value between double('{remainder.low}') and double('{remainder.high}')"
-        for remainder in remainders
+    """Remove from each remainder what its new fences leave out, and return those that lost values."""
+    by_ordinal = {remainder.ordinal: remainder for remainder in remainders}
+    is_low = " or ".join(f"ordinal = {r.ordinal} and value < double('{r.lower_fence}')" for r in remainders)
+    losses = (
+        ranked.where(" or ".join(remainder.is_newly_outside() for remainder in remainders))
+        .selectExpr("ordinal", "through - before as n", f"{is_low} as is_low")
+        .groupBy("ordinal")
+        .agg(F.expr("sum(if(is_low, n, 0))"), F.expr("sum(if(is_low, 0, n))"))
+        .collect()
     )
-    spans = ranked.where(is_kept).groupBy("ordinal").agg(F.min("before"), F.max("through")).collect()
-    span_of = {ordinal: (before, through - before) for ordinal, before, through in spans}
-    shrunk = [remainder for remainder in remainders if span_of[remainder.ordinal][1] < remainder.kept]
-    for remainder in shrunk:
-        remainder.below, remainder.kept = span_of[remainder.ordinal]
-        remainder.trims += 1
-    return shrunk
+    for ordinal, too_low, too_high in losses:
+        by_ordinal[ordinal].remove(too_low, too_high)
+    return [by_ordinal[row.ordinal] for row in losses]

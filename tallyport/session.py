@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A report needs more generated classes than Spark keeps by default, and a stream needs them every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Isolation gives each stream a class loader of its own, for which all generated code is compiled again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -66,19 +66,19 @@ def _tally_values(lines: DataFrame) -> DataFrame:
 
 def _with_column_names(files: DataFrame, header_fields: Column) -> DataFrame:
     """Name the columns as Spark does: ``_c3`` for an empty name, and ``id0``, ``ID4`` for repeated ones."""
-    folded = F.sort_array(F.transform("_given", lower_case))
-    repeated = F.filter("_folded", lambda name, index: name == F.get("_folded", index + 1))
+    repeated = F.filter("_sorted", lambda name, index: name == F.get("_sorted", index + 1))
 
     def final_name(name: Column, ordinal: Column) -> Column:
         return (
             F.when(name.isNull(), F.concat(F.lit("_c"), ordinal))
-            .when(F.array_contains("_repeated", F.lower(name)), F.concat(name, ordinal))
+            .when(F.array_contains("_repeated", F.get("_folded", ordinal)), F.concat(name, ordinal))
             .otherwise(name)
         )
 
     return (
         files.withColumn("_given", header_fields)
-        .withColumn("_folded", folded)
+        .withColumn("_folded", F.transform("_given", lower_case))
+        .withColumn("_sorted", F.sort_array("_folded"))
         # Exploding a single element keeps the optimizer from moving the filter into the loop below.
         .withColumn("_repeated", F.explode(F.array(repeated)))
         .withColumn("column_names", F.transform("_given", final_name))

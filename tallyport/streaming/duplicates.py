@@ -5,41 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.functions.fingerprints import FINGERPRINT
 from tallyport.operators.table import Table
 from tallyport.session import checkpoint
 from tallyport.sinks.tables import BatchLog, KeyedTable
 from tallyport.streaming.job import StreamJob
 
 _TALLIES = ("row_count", "originals", "first_day_rows")
+_DAY_KEY = (*FINGERPRINT, "load_date")
+_TALLY_SCHEMA = "load_date date, " + ", ".join(f"{name} bigint" for name in _TALLIES)
+_SEEN_SCHEMA = "load_date date, " + ", ".join(f"{name} bigint" for name in (*FINGERPRINT, "copies"))
 
 
 class DuplicateSummary(StreamJob):
     """Per ``load_date``: its rows, its duplicates, and those whose original came with an earlier load.
 
-    Rows are copies if they agree in all but their load date. For each set of copies ``seen`` remembers a
-    SHA-256 digest, the earliest day and the number of copies on that day. A batch takes back what the
-    sets it touches had contributed and adds what they contribute now, so the counts stay exact even when
-    an original arrives after its copies.
+    Rows are copies if they agree in all but their load date. For each set of copies ``seen`` remembers its
+    fingerprint, the earliest day and the number of copies on that day. A batch takes back what the sets it
+    touches had contributed and adds what they contribute now, so the counts stay exact even when an
+    original arrives after its copies.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.seen = KeyedTable(spark, f"{output}/seen", "digest binary, load_date date, copies bigint", ["digest"])
-        self.tallies = BatchLog(
-            spark, f"{output}/tallies", "load_date date, row_count bigint, originals bigint, first_day_rows bigint"
-        )
+        self.seen = KeyedTable(spark, f"{output}/seen", _SEEN_SCHEMA, FINGERPRINT)
+        self.tallies = BatchLog(spark, f"{output}/tallies", _TALLY_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        table = Table(stream, [name for name in stream.columns if name != "load_date"], ["load_date"])
-        content = f"to_json(array({', '.join(column.as_text() for column in table.columns)}))"
-        return table.rows.selectExpr(f"unhex(sha2({content}, 256)) as digest", "load_date")
+        compared = [name for name in stream.columns if name != "load_date"]
+        return Table(stream, compared, ["load_date"]).fingerprints().select(*_DAY_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(batch.groupBy("digest", "load_date").agg(F.count("*").alias("copies")))
+        arrived = checkpoint(batch.groupBy(*_DAY_KEY).agg(F.count("*").alias("copies")))
         before = checkpoint(self.seen.read_keys(arrived, batch_id))
-        per_day = arrived.unionByName(before).groupBy("digest", "load_date").agg(F.sum("copies").alias("copies"))
+        # A set of copies is down to about one row per day by now, so one shuffle can serve both groupings.
+        known = arrived.unionByName(before).repartition(*FINGERPRINT)
+        per_day = known.groupBy(*_DAY_KEY).agg(F.sum("copies").alias("copies"))
         after = checkpoint(
-            per_day.groupBy("digest").agg(
+            per_day.groupBy(*FINGERPRINT).agg(
                 F.min("load_date").alias("load_date"), F.min_by("copies", "load_date").alias("copies")
             )
         )

@@ -1,4 +1,7 @@
-"""Quality figures kept current while the rows of a table stream in."""
+"""Quality figures kept current while the rows of a table stream in.
+
+State is keyed by column name, so it stays valid when the source gains a column.
+"""
 
 from __future__ import annotations
 
@@ -32,7 +35,7 @@ class DailyProfile(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn("read_date", quoted(self.time_name).cast("date"))
         table = Table(dated, self.measures, ["read_date"])
-        return _by_name(table, table.numbers()).groupBy("read_date", "column_name").agg(*finite_figures())
+        return table.named(table.numbers()).groupBy("read_date", "column_name").agg(*finite_figures())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(batch, batch_id)
@@ -59,7 +62,7 @@ class TopValues(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         table = Table(stream, self.names)
         cells = table.cells(table.columns, TableColumn.as_text, "string")
-        return count_values(_by_name(table, cells), ["column_name"])
+        return count_values(table.named(cells), ["column_name"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         leaders = self.published.read_last(batch_id).selectExpr("column_name", "value_text as value", "value_count")
@@ -69,9 +72,3 @@ class TopValues(StreamJob):
 
     def result(self) -> DataFrame:
         return self.published.read_last()
-
-
-def _by_name(table: Table, cells: DataFrame) -> DataFrame:
-    """Key cells by column name, so that stored state stays valid when the source gains a column."""
-    names = F.create_map(*(F.lit(part) for column in table.columns for part in (column.ordinal, column.name)))
-    return cells.withColumn("column_name", names[F.col("ordinal")])

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyport.functions import csv_text, inference, objects, text
+from tallyport.functions import csv_text, fingerprints, inference, objects, text
 from tallyport.functions.numbers import percentage, rounded
 from tests import awkward, brute_force
 from tests.support import column, frame, rows_of
@@ -117,7 +117,7 @@ def test_text_functions(spark, function, cases):
 
 def test_a_text_is_not_mistaken_for_the_digest_of_another(spark):
     def key(_):
-        return F.expr(text.comparison_key("x"))
+        return F.expr(fingerprints.comparison_key("x"))
 
     (digest,) = apply(spark, key, ["x" * 100])
     keys = apply(spark, key, ["x" * 100, digest, "x" * 99 + "y", "x", "", None])

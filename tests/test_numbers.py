@@ -50,6 +50,12 @@ def test_a_mean_far_from_zero_keeps_its_last_digits(spark):
     assert (stats.mean, stats.stddev, stats.skew, stats.kurtosis) == (1e15 + 2, 1.4, 0.0, -1.3)
 
 
+def test_moments_stay_exact_beside_one_distant_value(spark):
+    values = [1e15 + at % 7 for at in range(20_000)] + [1e15 - 1e6]
+    found = numeric_stats(column(spark, values, "double").repartition(3))
+    assert_same(found, [("x", *brute_force.numeric_figures(values).values())])
+
+
 def test_outliers_of_hard_columns(spark):
     expected = [
         (name, brute_force.quantile(values, 0.25), brute_force.quantile(values, 0.75), *found.values())
@@ -91,6 +97,12 @@ def test_exact_quartiles_on_both_sides_of_the_size_at_which_a_sketch_forgets(any
     }
 
 
+@pytest.mark.parametrize("size", [9_999, 10_000, 65_537, 700_001])
+def test_exact_quartiles_of_a_whole_column(spark, size):
+    rows = spark.range(size, numPartitions=5).selectExpr(f"double(id * 7919 % {size}) as x")
+    assert_same(quartiles(rows), [("x", size, *(math.ceil(share * size) - 1 for share in QUARTILES.values()))])
+
+
 @pytest.mark.parametrize(("accuracy", "error"), [(20, 0.05), (DEFAULT_ACCURACY, 0.0001)])
 def test_estimated_quartiles_keep_their_rank_error(spark, accuracy, error):
     rows = spark.range(200_000, numPartitions=13).selectExpr("double(id * 7919 % 200000) as x")

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tallyport.functions.fingerprints import FINGERPRINT
 from tallyport.operators.arrivals import admitted
 from tallyport.operators.frequencies import value_counts
 from tallyport.operators.missing import null_counts
 from tallyport.operators.profile import column_profile
+from tallyport.operators.summary import table_summary
 from tallyport.plans import numbers, tables, uploads
 from tallyport.session import session_with
 from tallyport.sources.tables import read_table
@@ -39,6 +41,11 @@ def test_top_values_are_limited_before_they_are_shuffled(spark):
     assert re.search(r"Exchange hashpartitioning\(ordinal#\d+, 8\).*\n.*WindowGroupLimit.*5, Partial", plan)
 
 
+def test_duplicates_are_counted_without_shuffling_values(spark):
+    plan = final_plan(table_summary(spark.range(100).selectExpr("id", "repeat(id, 50)")))
+    assert re.findall(r"hashpartitioning\((\w+)#\d+L, (\w+)#\d+L, 8\)", plan) == [FINGERPRINT]
+
+
 def test_splitting_uploads_shuffles_no_line(spark, awkward_warehouse):
     plan = final_plan(Uploads(read_table(spark, str(awkward_warehouse), "file_lines")).records())
     assert "BroadcastHashJoin" in plan and "partitioning" not in plan.lower().replace("unknownpartitioning", "")

@@ -107,6 +107,18 @@ def test_a_nested_value_is_one_cell(spark, values, copies):
     assert (summary.total_duplicates, summary.total_missing_cells) == (copies, 1)
 
 
+def test_rows_differ_by_where_their_values_and_nulls_lie(spark):
+    rows = [("ab", "c", [1], [2, 3]), ("a", "bc", [1], [2, 3]), ("ab", "c", [1, 2], [3])]
+    rows += [("x", None, None, []), (None, "x", None, []), (None, "x", [], None), ("", "x", [], None)]
+    table = frame(spark, rows + rows[-1:], "a string, b string, c array<int>, d array<int>")
+    assert table_summary(table).first().total_duplicates == 1
+
+
+def test_summary_of_more_columns_than_one_mask_holds(spark):
+    one_value_each = spark.range(2 * 130).selectExpr(*(f"if(id % 130 = {at}, 7, null)" for at in range(130)))
+    assert_same(table_summary(one_value_each), [(260, 130, 130, 50.0, 260 * 129, 99.2)])
+
+
 def test_profile_of_a_wide_table(spark):
     chance = random.Random(6)
     pools = {"double": awkward.NUMBERS, "string": awkward.TEXTS, "boolean": [None, True, False]}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _LENIENT_FIELD = r'(?s),((?:"(?:[^"\\]++|\\.?|"")*+)?[^,]*+)'
 _LENIENT_QUOTED = r'(?s)\A"((?:[^"\\]++|\\.?)*+)"?\z'
+_QUOTED_STRETCH = r'(?s)"(?:[^"\\]++|\\.?)*+"?'
 _STANDARD_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
@@ -20,8 +21,17 @@ def is_blank_line(line: Column) -> Column:
     return F.ltrim(line) == ""
 
 
+def occurrences(text: Column, ascii_character: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, ascii_character))
+
+
 def has_odd_quotes(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return occurrences(line, F.lit('"')) % 2 == 1
+
+
+def outside_quotes(line: Column) -> Column:
+    """The line without its quoted stretches, so that whatever delimiter it uses can be counted."""
+    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_STRETCH, "")).otherwise(line)
 
 
 def lenient_split(line: Column) -> Column:

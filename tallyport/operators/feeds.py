@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from tallyport.functions.dates import week_start
 from tallyport.functions.fingerprints import FINGERPRINT, fingerprint
 from tallyport.functions.inference import fitting_types, narrowest_type
-from tallyport.functions.numbers import fences, is_outlier
 from tallyport.functions.objects import feed_name
 from tallyport.operators.arrivals import admitted
-from tallyport.operators.cells import with_summary
 from tallyport.operators.files import file_summaries
-from tallyport.operators.quartiles import five_numbers
 from tallyport.operators.summary import with_percentages
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_previous
@@ -24,13 +21,17 @@ from tallyport.sources.layouts import find_headers
 from tallyport.sources.uploads import Uploads
 
 UPLOAD_ORDER = ("modified_at", "file_id")
-WATCHED_METRICS = ("row_count", "duplicate_percentage", "missing_percentage")
+
+
+def deliveries(listing: DataFrame) -> DataFrame:
+    """The ``file_id``, ``feed`` and ``modified_at`` of each admitted upload."""
+    feed = feed_name(F.col("bucket_name"), F.col("object_key"))
+    return admitted(listing).select("file_id", feed.alias("feed"), "modified_at")
 
 
 def feed_files(listing: DataFrame, per_file: DataFrame) -> DataFrame:
     """The rows of ``per_file`` for admitted uploads, with their ``feed`` and ``modified_at``."""
-    feed = feed_name(F.col("bucket_name"), F.col("object_key"))
-    return admitted(listing).select("file_id", feed.alias("feed"), "modified_at").join(per_file, "file_id")
+    return deliveries(listing).join(per_file, "file_id")
 
 
 def weekly_feed_quality(listing: DataFrame, uploads: Uploads) -> DataFrame:
@@ -47,20 +48,6 @@ def weekly_feed_quality(listing: DataFrame, uploads: Uploads) -> DataFrame:
     return with_percentages(totals, F.col("cell_count")).drop("cell_count")
 
 
-def feed_metric_outliers(listing: DataFrame, uploads: Uploads) -> DataFrame:
-    """Uploads whose size, duplicate share or missing share is an outlier among the files of their feed."""
-    files = checkpoint(feed_files(listing, file_summaries(uploads)))
-    metrics = files.unpivot(["file_id", "feed"], list(WATCHED_METRICS), "metric", "value")
-    series = ["feed", "metric"]
-    q1, q3 = F.col("q1"), F.col("q3")
-    return (
-        with_summary(metrics, five_numbers(metrics, series, None), series)
-        .where(is_outlier(F.col("value"), q1, q3))
-        .withColumns(fences(q1, q3))
-        .selectExpr("file_id", "metric", "feed", "value as metric_value", "lower_fence", "upper_fence")
-    )
-
-
 def schema_drift(listing: DataFrame, uploads: Uploads) -> DataFrame:
     """Columns that are ``added``, ``dropped`` or ``retyped`` from one upload of a feed to the next."""
     files = feed_files(listing, uploads.schemas.facts).select(

@@ -1,21 +1,66 @@
-"""Faults that lenient reading hides: ragged records, stray words among numbers and repeated files."""
+"""Faults that lenient reading hides: misread layouts, ragged records, stray words and repeated files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyport.functions.csv_text import lenient_split
+from tallyport.functions.csv_text import lenient_split, occurrences, outside_quotes
 from tallyport.functions.fingerprints import FINGERPRINT, fingerprint
-from tallyport.functions.inference import is_spelled_as
+from tallyport.functions.inference import class_of_type, fitting_types, is_spelled_as, narrowest_type
 from tallyport.operators.frequencies import most_frequent
 from tallyport.scaling.joins import Lookup
-from tallyport.scaling.ordered import with_running_sums
+from tallyport.scaling.ordered import first_rows, with_running_sums
 from tallyport.session import checkpoint
 from tallyport.sources.uploads import COLUMN_KEY, Uploads
 
+# The delimiters that exports commonly use, the likeliest first.
+DELIMITERS = (",", ";", "\t", "|")
+
+
+def foreign_delimiters(uploads: Uploads) -> DataFrame:
+    """Files that are not separated by commas, and whose reports therefore describe the wrong columns.
+
+    A delimiter is plausible if it cuts most of a file's lines into the same ``field_count``. Of the plausible
+    ones, that with the most fields wins. Only a tally per delimiter and field count is shuffled.
+    """
+    candidates = F.posexplode(F.lit(list(DELIMITERS))).alias("preference", "delimiter")
+    field_count = occurrences(F.col("bare_text"), F.col("delimiter")) + 1
+    plausible = (
+        uploads.content_lines()
+        .select("file_id", outside_quotes(F.col("line_text")).alias("bare_text"))
+        .select("*", candidates)
+        .groupBy("file_id", "preference", "delimiter", field_count.alias("field_count"))
+        .agg(F.count("*").alias("agreeing_lines"))
+        .withColumn("tallied", F.sum("agreeing_lines").over(Window.partitionBy("file_id")))
+        .withColumn("line_count", F.expr(f"tallied div {len(DELIMITERS)}"))
+        .where("field_count > 1 and 2 * agreeing_lines > line_count")
+    )
+    best = first_rows(plausible, ["file_id"], [F.desc("field_count"), "preference"], 1)
+    return best.where("delimiter != ','").select("file_id", "delimiter", "field_count", "agreeing_lines", "line_count")
+
+
+def headerless_files(uploads: Uploads) -> DataFrame:
+    """Files whose first line looks like a record, so that reading it as a header loses it and names nothing.
+
+    The sign is that most of the ``typed_columns``, those that are not text, have ``value_like_names``: a
+    number above numbers, a date above dates. A real header of years above amounts looks the same.
+    """
+    class_of_name = class_of_type(narrowest_type(F.col("name_types")))
+    return (
+        uploads.columns()
+        .withColumn("name_types", fitting_types(F.col("column_name")))
+        .where("column_class != 'text'")
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("typed_columns"),
+            F.count_if(class_of_name == F.col("column_class")).alias("value_like_names"),
+        )
+        .where("2 * value_like_names > typed_columns")
+    )
+
 
 def ragged_records(uploads: Uploads) -> DataFrame:
     """The records that have more or fewer fields than their header, with their raw text."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.operators import feeds
+from tallyport.operators import feed_outliers, feeds
 from tallyport.operators.renames import renamed_columns
 from tallyport.plans import sql
 from tallyport.plans.warehouse import read_uploads
@@ -36,7 +36,7 @@ FROM feed_files JOIN file_summaries s USING (file_id) GROUP BY feed, week_start"
 
 def feed_metric_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
     """Uploads whose size, duplicate share or missing share is an outlier within their feed."""
-    return feeds.feed_metric_outliers(*_listed_uploads(spark, warehouse))
+    return feed_outliers.metric_outliers(*_listed_uploads(spark, warehouse))
 
 
 FEED_METRIC_OUTLIERS_SQL = f"""
@@ -44,12 +44,42 @@ WITH {sql.LISTING}, {sql.UPLOADS},
 metrics AS (
     FROM (SELECT file_id, feed, row_count::DOUBLE AS row_count, duplicate_percentage, missing_percentage
           FROM feed_files JOIN file_summaries USING (file_id))
-    UNPIVOT (value FOR metric IN (row_count, duplicate_percentage, missing_percentage))),
-fences AS (
-    SELECT feed, metric, {sql.quantile(0.25)} AS q1, {sql.quantile(0.75)} AS q3, {sql.FENCES}
-    FROM metrics GROUP BY feed, metric)
+    UNPIVOT (value FOR metric IN (row_count, duplicate_percentage, missing_percentage)))
 SELECT file_id, metric, feed, value AS metric_value, lower_fence, upper_fence
-FROM metrics JOIN fences USING (feed, metric) WHERE {sql.IS_OUTLIER}"""
+FROM {sql.outliers_of("metrics", "feed, metric")}"""
+
+
+def feed_unit_shifts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Numeric columns that are far larger or smaller than usual for their feed, as after a change of unit."""
+    return feed_outliers.unit_shifts(*_listed_uploads(spark, warehouse))
+
+
+FEED_UNIT_SHIFTS_SQL = f"""
+WITH {sql.LISTING}, {sql.UPLOADS},
+sizes AS (
+    SELECT file_id, ordinal, column_name, feed, avg(log10(abs(number))) AS value
+    FROM (SELECT *, TRY_CAST(value AS DOUBLE) AS number FROM typed_cells WHERE column_class = 'numeric')
+    JOIN feed_files USING (file_id) WHERE isfinite(number) AND number != 0 GROUP BY ALL HAVING count(*) >= 5)
+SELECT file_id, ordinal, column_name, feed, 10 ** value AS typical_size, 10 ** median AS usual_size,
+       10 ** (value - median) AS factor
+FROM {sql.outliers_of("sizes", "feed, column_name")} WHERE abs(value - median) >= log10(8)"""
+
+
+def feed_delivery_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Unusually long pauses between the uploads of a feed, in which a delivery was probably missed."""
+    return feed_outliers.delivery_gaps(read_table(spark, warehouse, "landed_files"))
+
+
+FEED_DELIVERY_GAPS_SQL = f"""
+WITH {sql.LISTING},
+pauses AS (
+    SELECT file_id, feed, lag(file_id) OVER in_order AS previous_file_id,
+           lag(modified_at) OVER in_order AS quiet_since,
+           ((epoch_us(modified_at) - epoch_us(quiet_since)) // 1000000)::DOUBLE AS value
+    FROM listing WHERE rejection IS NULL WINDOW in_order AS (PARTITION BY feed ORDER BY modified_at, file_id))
+SELECT file_id, feed, previous_file_id, quiet_since, value::BIGINT AS gap_seconds,
+       median::BIGINT AS usual_gap_seconds
+FROM {sql.outliers_of("pauses", "feed")} WHERE value > 1.5 * median"""
 
 
 def feed_schema_drift(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -28,6 +28,15 @@ def quantile(share: float) -> str:
     return f"(list(value ORDER BY value) {usable})[ceil({share} * count(*) {usable})::BIGINT]"
 
 
+def outliers_of(points: str, keys: str) -> str:
+    """The points whose ``value`` is an outlier of their group, with the group's quartiles and fences."""
+    return f"""(
+        FROM {points}
+        JOIN (SELECT {keys}, {quantile(0.25)} AS q1, {quantile(0.5)} AS median, {quantile(0.75)} AS q3, {FENCES}
+              FROM {points} GROUP BY {keys}) USING ({keys})
+        WHERE {IS_OUTLIER})"""
+
+
 def week_start(moment: str) -> str:
     return f"date_trunc('week', {moment})::DATE"
 

@@ -120,6 +120,39 @@ def random_sample_per_file(spark: SparkSession, warehouse: str) -> DataFrame:
     return files.random_records(read_uploads(spark, warehouse))
 
 
+def delimiter_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Uploads that are separated by semicolons, tabs or bars, and so are profiled as the wrong columns."""
+    return file_audits.foreign_delimiters(read_uploads(spark, warehouse))
+
+
+DELIMITER_AUDIT_SQL = r"""
+WITH tallies AS (
+    SELECT file_id, delimiter, preference, line_count, count(*) AS agreeing_lines,
+           len(string_split(regexp_replace(line_text, '(?s)"(?:[^"\\]|\\.?)*"?', '', 'g'), delimiter))::INT
+               AS field_count
+    FROM (SELECT *, count(*) OVER (PARTITION BY file_id) AS line_count, unnest(range(4)) AS preference,
+                 unnest([',', ';', chr(9), '|']) AS delimiter
+          FROM file_lines WHERE trim(line_text, ' ') != '')
+    GROUP BY ALL)
+SELECT file_id, delimiter, field_count, agreeing_lines, line_count
+FROM tallies WHERE field_count > 1 AND 2 * agreeing_lines > line_count
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY field_count DESC, preference) = 1 AND delimiter != ','"""
+
+
+def header_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Uploads that seem to lack a header, so that their first record is taken for the column names."""
+    return file_audits.headerless_files(read_uploads(spark, warehouse))
+
+
+HEADER_AUDIT_SQL = f"""
+WITH {sql.UPLOADS}
+SELECT file_id, count(*) AS typed_columns,
+       count(*) FILTER (WHERE if(column_class = 'numeric', {sql.fits("column_name", "double")},
+                                 {sql.fits("column_name", "timestamp")} OR {sql.fits("column_name", "boolean")}))
+           AS value_like_names
+FROM file_columns WHERE column_class != 'text' GROUP BY file_id HAVING 2 * value_like_names > typed_columns"""
+
+
 def ragged_record_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """The records that lenient reading silently pads or cuts, with their file and line."""
     return file_audits.ragged_records(read_uploads(spark, warehouse))

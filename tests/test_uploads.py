@@ -1,12 +1,14 @@
 """Reading and comparing many uploads: records across lines, repeated files, samples and renames."""
 
 import csv
+import datetime as dt
 import io
 import math
 import random
 from collections import Counter
 
-from tallyport.operators.file_audits import duplicate_files
+from tallyport.operators.feed_outliers import delivery_gaps, unit_shifts
+from tallyport.operators.file_audits import duplicate_files, foreign_delimiters, headerless_files
 from tallyport.operators.files import file_reports, random_records
 from tallyport.operators.renames import renamed_columns
 from tallyport.sources.multiline import standard_records
@@ -49,6 +51,48 @@ def test_files_are_equal_by_their_lines_in_order_not_by_line_numbers(any_spark):
     assert_same(duplicate_files(frame(any_spark, rows, LINES)), expected)
 
 
+def test_a_delimiter_must_cut_most_lines_alike_outside_quotes(spark):
+    files = {
+        1: "item;price;note\n\nnail;1,50;\nbolt;2,25;x\nshort;1,00",
+        2: 'a\tb\n"x\ty,z"\t2',
+        3: 'tags,n\n"a;b;c",1\n"d;e;f",2\n"g;\\"h;i",3',
+        4: "note\nplain\na|b|c|d\nplain",
+        5: "a,b;c\n1,2;3",
+        6: " ",
+    }
+    assert_same(foreign_delimiters(Uploads(lines_of(spark, files))), [(1, ";", 3, 3, 4), (2, "\t", 2, 2, 2)])
+
+
+def test_a_first_line_that_fits_its_columns_is_no_header(spark):
+    body = "2,Lima,2025-01-02,false,0.5\n3,Rome,2025-01-03,true,"
+    first_lines = {1: "1,Oslo,2025-01-01,TRUE,", 2: "id,city,day,active,share", 3: "id,city,day,active,2024"}
+    files = {key: f"{line}\n{body}" for key, line in first_lines.items()} | {4: "Oslo\nLima", 5: "1,2"}
+    assert_same(headerless_files(Uploads(lines_of(spark, files))), [(1, 4, 3)])
+
+
+def test_a_change_of_unit_stands_out_but_one_wild_value_does_not(any_spark):
+    def upload(prices):
+        return "\n".join(["price,pieces", *(f"{price},3" for price in prices), "0,3", "NaN,3", ",3"])
+
+    prices = [0.5, -2, 2, 8, 1, 4] * 3
+    files = dict.fromkeys(range(7), upload(prices))
+    files |= {7: upload([100 * price for price in prices]), 8: upload([*prices, 1e9]), 9: upload([1e6])}
+    files[10] = files[7]
+    listing = [(key, "b", f"{'cents' if key == 10 else 'euros'}/{key}.csv", 1, START) for key in files]
+    found = unit_shifts(frame(any_spark, listing, LISTING), Uploads(lines_of(any_spark, files)))
+    assert_same(found, [(7, 0, "price", "b/euros/", 200.0, 2.0, 100.0)])
+
+
+def test_an_empty_upload_leaves_a_gap_but_a_slight_delay_does_not(any_spark):
+    def at(day, minutes=0):
+        return START + dt.timedelta(days=day, minutes=minutes)
+
+    listing = [(day, "b", f"daily/{day}.csv", int(day != 9), at(day, 5 * (day == 3))) for day in range(20)]
+    listing += [(100 + day, "b", f"weekly/{day}.csv", 1, at(day)) for day in range(0, 50, 7)]
+    listing += [(200, "b", "once.csv", 1, START)]
+    assert_same(delivery_gaps(frame(any_spark, listing, LISTING)), [(10, "b/daily/", 8, at(8), 172_800, 86_400)])
+
+
 def test_random_records_are_uniform_repeatable_and_never_the_header(spark):
     rows = [(key, at, "same" if at else "header") for key in range(300) for at in range(41)]
     rows += [(300, 0, "header"), (300, 1, " "), (300, 2, "only"), (301, 0, "header")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.scaling.joins import Lookup
@@ -17,14 +17,18 @@ def is_per_column(by: Sequence[str]) -> bool:
     return list(by) == ["ordinal"]
 
 
-def sketch_groups(cells: DataFrame, by: Sequence[str]) -> GroupedData:
-    """Group cells for a sketch. A group's last task merges one sketch per input task, so those are bounded."""
+def sketch_groups(cells: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate groups of cells where one of the aggregates is a sketch.
+
+    A group's last task merges one sketch per input task, so the number of those is bounded.
+    """
     cells = cells.coalesce(_MAX_SKETCH_TASKS)
-    if len(by) > 1:
-        # Spark sorts the rows once a task has many sketches. On a key of several columns that is slow,
-        # unless a radix sort on one hash has already brought each group together.
-        cells = cells.withColumn("_group", F.xxhash64(*by)).sortWithinPartitions("_group")
-    return cells.groupBy(*by)
+    if len(by) == 1:
+        return cells.groupBy(*by).agg(*aggregates)
+    # Spark sorts the rows once a task has many sketches. On a key of several columns that is slow, unless
+    # the key starts with a hash by which a radix sort has already put them in order.
+    presorted = cells.withColumn("_group", F.xxhash64(*by)).sortWithinPartitions("_group")
+    return presorted.groupBy("_group", *by).agg(*aggregates).drop("_group")
 
 
 def with_summary(cells: DataFrame, summary: DataFrame, by: Sequence[str], is_complete: bool = True) -> DataFrame:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.fingerprints import FINGERPRINT, comparison_key
 from tallyport.functions.names import quoted
-from tallyport.operators.frequencies import count_values
 from tallyport.operators.table import Table, TableColumn
 from tallyport.scaling.components import connected_components
-from tallyport.scaling.joins import Lookup
+from tallyport.scaling.joins import Lookup, merge_by_key
 from tallyport.session import checkpoint
 
 
@@ -36,9 +36,18 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
 
 
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that come with different rows, and the columns in which those disagree."""
+    """The values of ``key`` that come with different rows, and the columns in which those disagree.
+
+    Versions are counted by fingerprint. Only the rows of keys with several are then compared column by column.
+    """
     table = Table(rows.where(quoted(key).isNotNull()))
     identifier = table.column(key)
+    counted = (
+        Table(table.rows, by=[identifier.sql])
+        .fingerprints()
+        .groupBy(identifier.sql)
+        .agg(F.count("*").alias("row_count"), F.count_distinct(*FINGERPRINT).alias("versions"))
+    )
 
     def name_if_differing(column: TableColumn) -> Column:
         value = column.sql
@@ -46,33 +55,35 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
         return F.when(F.expr(differs), column.name)
 
     others = [column for column in table.columns if column != identifier]
+    compared = table.rows.selectExpr(identifier.sql, *(f"{column.as_key()} as {column.sql}" for column in others))
     differing = F.array(*map(name_if_differing, others)).cast("array<string>")
     return (
-        table.rows.groupBy(identifier.sql, *(F.expr(f"{column.as_key()} as {column.sql}") for column in others))
-        .agg(F.count("*").alias("copies"))
-        .groupBy(F.col(identifier.sql).alias(key))
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.array_compact(differing).alias("differing_columns"),
-        )
-        .where("versions > 1")
+        Lookup(counted.where("versions > 1"), [identifier.sql])
+        .attach(compared)
+        .groupBy(F.col(identifier.sql).alias(key), "row_count", "versions")
+        .agg(F.array_compact(differing).alias("differing_columns"))
     )
 
 
 def key_candidates(rows: DataFrame) -> DataFrame:
-    """Test whether each column identifies a row once exact duplicates are removed."""
+    """Test whether each column identifies a row once exact duplicates are removed.
+
+    Removing duplicates changes no column's set of values. So the values are counted where they lie, and
+    only fingerprints and null masks are shuffled to count the distinct rows and the nulls among them.
+    """
     table = Table(rows)
-    texts = [column.as_key() if column.column_class == "text" else column.as_text() for column in table.columns]
-    distinct = table.rows.selectExpr(f"array({', '.join(texts)}) as fields").distinct()
-    counts = count_values(distinct.selectExpr("posexplode_outer(fields) as (ordinal, value)"), ["ordinal"])
-    figures = counts.groupBy("ordinal").agg(
-        F.sum("value_count").alias("distinct_rows"),
-        F.sum(F.expr("if(value is null, value_count, 0)")).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+    row_figures = (
+        table.fingerprints()
+        .distinct()
+        .withColumn("ordinal", F.expr(f"explode(sequence(0, {len(table.columns) - 1}))"))
+        .groupBy("ordinal")
+        .agg(F.count("*").alias("distinct_rows"), F.sum(table.null_flag("ordinal")).alias("null_count"))
     )
+    cells = table.cells(table.columns, TableColumn.as_text, "string").where("value is not null")
+    value_figures = cells.groupBy("ordinal").agg(F.expr(f"count(distinct {comparison_key('value')}) as distinct_count"))
+
     totals = ("distinct_rows", "null_count", "distinct_count")
-    return table.per_column(table.columns, figures, *totals).selectExpr(
+    return table.per_column(table.columns, merge_by_key(["ordinal"], row_figures, value_figures), *totals).selectExpr(
         "column_name", *totals, "distinct_rows > 0 and distinct_rows = distinct_count as is_key"
     )
 

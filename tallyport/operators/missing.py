@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallyport.functions.numbers import is_finite
 from tallyport.functions.text import is_blank, is_placeholder
-from tallyport.operators.table import FLAGS_PER_MASK, FLOAT_TYPES, Table, TableColumn, count_flags
+from tallyport.operators.table import FLOAT_TYPES, Table, TableColumn
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -30,17 +30,10 @@ def missing_patterns(rows: DataFrame) -> DataFrame:
     Rows are grouped by bit masks, and the names are spelled out once per pattern.
     """
     table = Table(rows)
-    masks = table.null_masks()
-
-    def name_if_null(column: TableColumn) -> Column:
-        mask, bit = divmod(column.ordinal, FLAGS_PER_MASK)
-        return F.when(F.expr(f"getbit({list(masks)[mask]}, {bit}) = 1"), column.name)
-
-    patterns = table.rows.withColumns(masks).groupBy(*masks).agg(F.count("*").alias("row_count"))
+    names = [F.when(table.null_flag(str(column.ordinal)) == 1, column.name) for column in table.columns]
+    patterns = table.rows.withColumns(table.null_masks).groupBy(*table.null_masks).agg(F.count("*").alias("row_count"))
     return patterns.select(
-        F.concat_ws(",", *map(name_if_null, table.columns)).alias("missing_columns"),
-        count_flags(masks).alias("missing_count"),
-        "row_count",
+        F.concat_ws(",", *names).alias("missing_columns"), table.null_total().alias("missing_count"), "row_count"
     )
 
 

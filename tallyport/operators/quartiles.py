@@ -15,14 +15,17 @@ from tallyport.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A sketch of this accuracy is off by at most one position in twenty thousand.
+# A sketch of this accuracy is off by about one position in twenty thousand at worst.
 DEFAULT_ACCURACY = 20_000
 
-# The sizes of KLL sketch in use: Spark's default, and its largest, which has the default accuracy.
-_KLL_SIZES = (200, 65_535)
+# Exact quartiles need only a coarse sketch, which holds every value of a group of up to BRACKET_SKETCH_SIZE.
+BRACKET_SKETCH_SIZE = 8_191
+_BRACKET_ACCURACY = 2_500
+# How far a bracket reaches to each side: four times the sketch's error.
+_BRACKET_MARGIN = 4 / _BRACKET_ACCURACY
 
-# How far a bracket reaches to each side: the sketch's error, with room for rounding to whole positions.
-_BRACKET_MARGIN = 4 / DEFAULT_ACCURACY
+# The size of KLL sketch that reaches each accuracy with 99% confidence. The last is Spark's largest.
+_KLL_SIZES = {_BRACKET_ACCURACY: BRACKET_SKETCH_SIZE, DEFAULT_ACCURACY: 65_535}
 
 
 def five_numbers(
@@ -40,7 +43,6 @@ def five_numbers(
     """
     value = F.col("value")
     usable = nan_to_null(value)
-    groups = sketch_groups(cells, by)
     figures = [
         F.count("*").alias("row_count"),
         (F.count("*") - F.count(value)).alias("null_count"),
@@ -51,17 +53,17 @@ def five_numbers(
     ]
     if accuracy is not None:
         sketch = _estimates(usable, by, list(QUARTILES.values()), accuracy)
-        return groups.agg(*figures, *(sketch[position].alias(name) for position, name in enumerate(QUARTILES)))
+        return sketch_groups(cells, by, *figures, *(sketch[i].alias(name) for i, name in enumerate(QUARTILES)))
 
     shares = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 0, 1)]
     names = [f"{name}{suffix}" for name in QUARTILES for suffix in ("_from", "", "_to")]
-    sketched = groups.agg(*figures, _estimates(usable, by, shares, DEFAULT_ACCURACY).alias("_sketch"))
+    sketched = sketch_groups(cells, by, *figures, _estimates(usable, by, shares, _BRACKET_ACCURACY).alias("_sketch"))
     kept = sketched.drop("_sketch").columns
     estimates = checkpoint(sketched.selectExpr("*", *(f"_sketch[{i}] as {name}" for i, name in enumerate(names))))
 
     # The sketch of a small group holds every value, and a bracket around a single value leaves no doubt.
     is_wide = " or ".join(f"{name}_from < {name}_to" for name in QUARTILES)
-    in_doubt = F.expr(f"value_count >= {DEFAULT_ACCURACY // 2} and ({is_wide})")
+    in_doubt = F.expr(f"value_count > {BRACKET_SKETCH_SIZE} and ({is_wide})")
     largest_in_doubt = estimates.where(in_doubt).agg(F.max("value_count")).first()[0]
     settled = estimates.where(~in_doubt).select(*kept, *QUARTILES)
     if largest_in_doubt is None:
@@ -73,13 +75,12 @@ def five_numbers(
 def _estimates(value: Column, by: Sequence[str], shares: list[float], accuracy: int) -> Column:
     """An aggregate that gives the value near each of ``shares``, from the sketch that suits the groups.
 
-    KLL takes in values three times as fast as ``percentile_approx``. But it reserves its full size for even
-    the smallest group, so it is used only where the groups are known to be few.
+    KLL takes in values faster than ``percentile_approx``, but reserves its full size for even the smallest
+    group. So a large one is used only where the groups are known to be few.
     """
-    if not is_per_column(by) or accuracy > DEFAULT_ACCURACY:
+    if accuracy > (DEFAULT_ACCURACY if is_per_column(by) else _BRACKET_ACCURACY):
         return F.percentile_approx(value, shares, accuracy)
-    smallest, largest = _KLL_SIZES
-    sketch = F.kll_sketch_agg_double(value, max(smallest, largest * accuracy // DEFAULT_ACCURACY))
+    sketch = F.kll_sketch_agg_double(value, min(size for reach, size in _KLL_SIZES.items() if reach >= accuracy))
     return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(shares)))
 
 
@@ -87,7 +88,7 @@ def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame,
     """Find the exact quartiles inside the narrow brackets that a sketch has put around them.
 
     Values between the brackets are only counted, as one row per gap, so this second scan shuffles and
-    ranks about a thousandth of a group where a sort would move all of it.
+    ranks about a hundredth of a group where a sort would move all of it.
     """
     figures = carry(brackets, by)
     in_bracket = " or ".join(f"value between {name}_from and {name}_to" for name in QUARTILES)
@@ -98,7 +99,7 @@ def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame,
         .groupBy(*by, F.expr(gap), F.expr(f"if({in_bracket}, value, null)"))
         .agg(F.count("value").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high"), *figures)
     )
-    bracket_rows = math.ceil(largest_group * 2 * (_BRACKET_MARGIN + 1 / DEFAULT_ACCURACY)) + 5
+    bracket_rows = math.ceil(largest_group * 2 * (_BRACKET_MARGIN + 1 / _BRACKET_ACCURACY)) + 5
     ranked = with_running_sums(runs, by, ["_low"], ["_n"], max_group_rows=len(QUARTILES) * bracket_rows)
 
     def quartile(name: str) -> Column:

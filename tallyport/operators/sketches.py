@@ -29,11 +29,9 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
         value = column.as_text() if column.is_nested else column.as_comparable()
         return f"if({column.sql} is null, null, xxhash64({value}))"
 
-    sketch = F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS)).alias("distinct_estimate")
     hashes = table.cells(table.columns, hashed, "bigint").where("value is not null")
-    figures = sketch_groups(hashes, ["ordinal"]).agg(
-        F.count("*").alias("value_count"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")
-    )
+    figures = sketch_groups(hashes, ["ordinal"], F.count("*").alias("value_count"), estimate)
     return table.per_column(table.columns, figures, "value_count", "distinct_estimate").selectExpr(
         "column_name", "value_count", "least(distinct_estimate, value_count) as distinct_estimate"
     )
@@ -47,10 +45,8 @@ def approx_frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """
     table = Table(rows)
     listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    sketched = sketch_groups(table.texts("text"), ["ordinal"]).agg(
-        F.count("*").alias("row_count"),
-        F.expr(f"approx_top_k(value, {listed}, {tracked}) filter (where value is not null) as top"),
-    )
+    top = F.expr(f"approx_top_k(value, {listed}, {tracked}) filter (where value is not null) as top")
+    sketched = sketch_groups(table.texts("text"), ["ordinal"], F.count("*").alias("row_count"), top)
     frequent = sketched.select("ordinal", "row_count", F.inline("top").alias("value_text", "count_estimate"))
     return table.named(frequent.where(F.col("count_estimate") >= F.col("row_count") * (0.75 * share))).select(
         "column_name", "value_text", "count_estimate"
@@ -61,9 +57,8 @@ def daily_quantile_sketches(rows: DataFrame, date_name: str, measures: Sequence[
     """One small mergeable ``sketch`` of the finite values per ``day`` and measure."""
     table = Table(rows.withColumn("_day", quoted(date_name).cast("date")), measures, ["_day"])
     value = finite_or_null(F.col("value"))
-    sketched = sketch_groups(table.numbers(), ["_day", "ordinal"]).agg(
-        F.count(value).alias("value_count"), F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch")
-    )
+    sketch = F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch")
+    sketched = sketch_groups(table.numbers(), ["_day", "ordinal"], F.count(value).alias("value_count"), sketch)
     return table.named(sketched).selectExpr("_day as day", "column_name", "value_count", "sketch")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.fingerprints import FINGERPRINT
 from tallyport.functions.numbers import percentage
-from tallyport.operators.table import Table, count_flags, for_each_table
+from tallyport.operators.table import Table, for_each_table
 
 SUMMARY_FIGURES = (
     "row_count",
@@ -35,7 +35,7 @@ def table_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     totals = (
         table.fingerprints()
         .groupBy(*by, *FINGERPRINT)
-        .agg(F.count("*").alias("_copies"), F.sum("missing_count").alias("_missing"))
+        .agg(F.count("*").alias("_copies"), F.sum(table.null_total()).alias("_missing"))
         .groupBy(*by)
         .agg(
             _total(copies).alias("row_count"),
@@ -60,9 +60,8 @@ def table_shape(rows: DataFrame) -> DataFrame:
 def missing_summary(rows: DataFrame) -> DataFrame:
     """Only ``total_missing_cells`` and ``missing_percentage``, for which no row has to be shuffled."""
     table = Table(rows)
-    masks = table.null_masks()
-    missing = _total(count_flags(masks))
-    return table.rows.withColumns(masks).agg(
+    missing = _total(table.null_total())
+    return table.rows.withColumns(table.null_masks).agg(
         missing.alias("total_missing_cells"),
         percentage(missing, F.count("*") * len(table.columns)).alias("missing_percentage"),
     )

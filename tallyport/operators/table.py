@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from tallyport.functions.names import identifier
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
-FLAGS_PER_MASK = 63
+_FLAGS_PER_MASK = 63
 
 _LOSSLESS_JSON = (
     "map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', "
@@ -121,21 +121,29 @@ class Table:
         """The cells of the columns of the given classes, as text."""
         return self.cells(self.of_class(*classes), TableColumn.as_text, "string")
 
+    @cached_property
     def null_masks(self) -> dict[str, Column]:
         """Which of a row's columns are null, as one bit each in as many longs as that takes."""
         flags: dict[str, list[str]] = {}
         for position, column in enumerate(self.columns):
-            mask, bit = divmod(position, FLAGS_PER_MASK)
+            mask, bit = divmod(position, _FLAGS_PER_MASK)
             flags.setdefault(f"_mask{mask}", []).append(f"shiftleft(bigint({column.sql} is null), {bit})")
         return {name: F.expr(_balanced("|", bits)) for name, bits in flags.items()} or {"_mask0": F.lit(0)}
 
+    def null_flag(self, position: str) -> Column:
+        """From a row's ``null_masks``: 1 if the column at a position, given as SQL, is null and else 0."""
+        mask = f"array({', '.join(self.null_masks)})[int({position} div {_FLAGS_PER_MASK})]"
+        return F.expr(f"getbit({mask}, {position} % {_FLAGS_PER_MASK})")
+
+    def null_total(self) -> Column:
+        """From a row's ``null_masks``: how many of its columns are null."""
+        return F.expr(_balanced("+", [f"bit_count({mask})" for mask in self.null_masks]))
+
     def fingerprints(self) -> DataFrame:
-        """One row per row: the grouping columns, its ``FINGERPRINT`` and its ``missing_count``."""
-        masks = self.null_masks()
+        """One row per row: the grouping columns, its ``FINGERPRINT`` and its ``null_masks``."""
+        masks = self.null_masks
         values = [column.as_text() if column.is_nested else column.as_comparable() for column in self.columns]
-        return self.rows.withColumns(masks).select(
-            *self.by, *fingerprint(*masks, *values), count_flags(masks).alias("missing_count")
-        )
+        return self.rows.withColumns(masks).select(*self.by, *fingerprint(*masks, *values), *masks)
 
     def catalog(self, columns: Sequence[TableColumn] | None = None) -> DataFrame:
         """One row per column: ``ordinal``, ``column_name``, ``data_type`` and ``column_class``."""
@@ -161,10 +169,6 @@ def for_each_table(tables: Mapping[str, DataFrame], metric: Callable[[DataFrame]
     return reduce(DataFrame.unionByName, results)
 
 
-def count_flags(masks: Iterable[str]) -> Column:
-    return F.expr(_balanced("+", [f"bit_count({mask})" for mask in masks]))
-
-
 def _balanced(operator: str, terms: Sequence[str]) -> str:
     """SQL that joins terms by an associative operator, in a tree that stays shallow however many they are."""
     if len(terms) <= 2:

@@ -11,7 +11,7 @@ from tallyport.operators import sketches
 from tallyport.operators.distributions import numeric_histograms
 from tallyport.operators.numeric import numeric_stats, quartiles
 from tallyport.operators.outliers import iqr_fences, outlier_rows, outlier_summary
-from tallyport.operators.quartiles import DEFAULT_ACCURACY, QUARTILES, five_numbers
+from tallyport.operators.quartiles import BRACKET_SKETCH_SIZE, DEFAULT_ACCURACY, QUARTILES, five_numbers
 from tallyport.operators.trimming import trim_outliers
 from tests import brute_force
 from tests.support import assert_rank_within, assert_same, column, frame, keyed, write_parquet
@@ -86,7 +86,8 @@ def test_nan_rows_are_found_although_parquet_statistics_omit_them(spark, tmp_pat
 
 def test_exact_quartiles_on_both_sides_of_the_size_at_which_a_sketch_forgets(any_spark):
     chance, limit = random.Random(1), DEFAULT_ACCURACY // 2
-    groups = {size: [chance.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 5, limit - 1, limit)}
+    sizes = (1, 2, 5, BRACKET_SKETCH_SIZE, BRACKET_SKETCH_SIZE + 1, limit - 1, limit)
+    groups = {size: [chance.lognormvariate(0, 2) for _ in range(size)] for size in sizes}
     groups[None] = [chance.gauss(0, 1) for _ in range(150_001)] + [math.nan, math.inf, None]
     groups[-1] = [0.0] * 30_000 + [1.0] * 30_000
     groups[-2] = [float(at) for at in range(80_000)]
@@ -97,7 +98,7 @@ def test_exact_quartiles_on_both_sides_of_the_size_at_which_a_sketch_forgets(any
     }
 
 
-@pytest.mark.parametrize("size", [9_999, 10_000, 65_537, 700_001])
+@pytest.mark.parametrize("size", [BRACKET_SKETCH_SIZE, BRACKET_SKETCH_SIZE + 1, 9_999, 10_000, 65_537, 700_001])
 def test_exact_quartiles_of_a_whole_column(spark, size):
     rows = spark.range(size, numPartitions=5).selectExpr(f"double(id * 7919 % {size}) as x")
     assert_same(quartiles(rows), [("x", size, *(math.ceil(share * size) - 1 for share in QUARTILES.values()))])

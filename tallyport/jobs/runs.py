@@ -33,7 +33,7 @@ def execute_runs(runs: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     ``status``: ``not_found`` without a file, ``failed`` if the file has no lines, else ``profiled``.
     """
     runs = checkpoint(runs)
-    with chosen_uploads(lines, Lookup(runs.select("file_id").distinct(), ["file_id"])) as uploads:
+    with chosen_uploads(lines, runs) as uploads:
         reports = Lookup(serialised(file_reports(uploads)), ["file_id"])
     save_reports(reports.attach(runs), root, F.col("bucket_name"))
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.fingerprints import FINGERPRINT
 from tallyport.functions.numbers import percentage
 from tallyport.operators.table import Table, for_each_table
+from tallyport.scaling.joins import merge_by_key
 
 SUMMARY_FIGURES = (
     "row_count",
@@ -30,26 +32,16 @@ def table_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Three equal rows are two duplicates; null equals null and NaN equals NaN. Only null is missing.
     Rows are shuffled as their fingerprints, so a wide row costs no more there than a narrow one.
     """
-    table = Table(rows, by=by)
-    copies = F.col("_copies")
-    totals = (
-        table.fingerprints()
-        .groupBy(*by, *FINGERPRINT)
-        .agg(F.count("*").alias("_copies"), F.sum(table.null_total()).alias("_missing"))
-        .groupBy(*by)
-        .agg(
-            _total(copies).alias("row_count"),
-            F.lit(len(table.columns)).cast("long").alias("column_count"),
-            _total(F.greatest(copies - 1, F.lit(0))).alias("total_duplicates"),
-            _total(F.col("_missing")).alias("total_missing_cells"),
-        )
-    )
+    totals = _count_rows(_row_facts(rows, by), by).withColumn("column_count", F.lit(len(rows.columns)).cast("long"))
     return with_percentages(totals).select(*by, *SUMMARY_FIGURES)
 
 
 def catalog_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The summary of each of several tables, whatever their schemas, in one run."""
-    return for_each_table(tables, table_summary)
+    """The summary of each of several tables. Fingerprints have one schema, so all tables share one shuffle."""
+    totals = _count_rows(for_each_table(tables, _row_facts), ["table_name"])
+    widths = {"table_name": list(tables), "column_count": [len(rows.columns) for rows in tables.values()]}
+    complete = merge_by_key(["table_name"], totals, totals.sparkSession.createDataFrame(pa.table(widths)))
+    return with_percentages(complete.fillna(0)).select("table_name", *SUMMARY_FIGURES)
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
@@ -79,5 +71,23 @@ def with_percentages(totals: DataFrame, cell_count: Column | None = None) -> Dat
     )
 
 
+def _row_facts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    table = Table(rows, by=by)
+    return table.fingerprints().select(*by, *FINGERPRINT, table.null_total().alias("_missing"))
+
+
+def _count_rows(facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return (
+        facts.groupBy(*by, *FINGERPRINT)
+        .agg(F.count("*").alias("_copies"), F.sum("_missing").alias("_missing"))
+        .groupBy(*by)
+        .agg(
+            _total(F.col("_copies")).alias("row_count"),
+            _total(F.col("_copies") - 1).alias("total_duplicates"),
+            _total(F.col("_missing")).alias("total_missing_cells"),
+        )
+    )
+
+
 def _total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -53,11 +53,10 @@ def key_candidates(spark: SparkSession, warehouse: str) -> DataFrame:
 KEY_CANDIDATES_SQL = sql.for_each_table(
     EXPORTS,
     lambda table: f"""
-    SELECT column_name, count(*) AS distinct_rows, count(*) - count(value) AS null_count,
-           count(DISTINCT value) AS distinct_count, count(*) = count(DISTINCT value) AS is_key
-    FROM (SELECT column_name, if(column_type = 'DOUBLE' AND value = '-0.0', '0.0', value) AS value
-          FROM {sql.cells_of(f"(SELECT DISTINCT * FROM {table})")}
-          JOIN {sql.columns_of(table)} USING (column_name))
+    SELECT column_name, count(is_cell) AS distinct_rows, distinct_rows - count(value) AS null_count,
+           count(DISTINCT if(column_type = 'DOUBLE' AND value = '-0.0', '0.0', value)) AS distinct_count,
+           distinct_rows > 0 AND distinct_rows = distinct_count AS is_key
+    FROM {sql.columns_with_cells(f"(SELECT DISTINCT * FROM {table})")}
     GROUP BY column_name""",
 )
 

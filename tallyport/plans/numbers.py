@@ -158,12 +158,11 @@ def time_column_stats(spark: SparkSession, warehouse: str) -> DataFrame:
 TIME_COLUMN_STATS_SQL = sql.for_each_table(
     NARROW_EXPORTS,
     lambda table: f"""
-    SELECT column_name, count(*) - count(moment) AS null_count, min(moment) AS earliest, max(moment) AS latest,
+    SELECT column_name, count(is_cell) - count(moment) AS null_count, min(moment) AS earliest, max(moment) AS latest,
            count(DISTINCT moment::DATE) AS distinct_days, greatest(max(step) - 1, 0) AS longest_gap_days
     FROM (SELECT *, moment::DATE - lag(moment::DATE) OVER (PARTITION BY column_name ORDER BY moment) AS step
-          FROM (SELECT column_name, TRY_CAST(value AS TIMESTAMP) AS moment
-                FROM {sql.cells_of(table)} JOIN {sql.columns_of(table)} USING (column_name)
-                WHERE column_type IN ('DATE', 'TIMESTAMP')))
+          FROM (SELECT column_name, is_cell, TRY_CAST(value AS TIMESTAMP) AS moment
+                FROM {sql.columns_with_cells(table)} WHERE column_type IN ('DATE', 'TIMESTAMP')))
     GROUP BY column_name""",
 )
 

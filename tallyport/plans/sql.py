@@ -65,10 +65,17 @@ def frequencies_of(table: str) -> str:
     return f"(SELECT column_name, value, count(*) AS value_count FROM {cells_of(table)} GROUP BY ALL)"
 
 
+def columns_with_cells(table: str) -> str:
+    """Each column beside each of its cells. Without rows it still comes once, with a null ``is_cell``."""
+    return f"""(
+        FROM {columns_of(table)}
+        LEFT JOIN (SELECT *, true AS is_cell FROM {cells_of(table)}) USING (column_name))"""
+
+
 def numbers_of(table: str) -> str:
     return f"""(
         SELECT column_name, TRY_CAST(value AS DOUBLE) AS value
-        FROM {cells_of(table)} JOIN {columns_of(table)} USING (column_name) WHERE column_class = 'numeric')"""
+        FROM {columns_with_cells(table)} WHERE column_class = 'numeric')"""
 
 
 def measures_with(*carried: str) -> str:

@@ -116,9 +116,7 @@ HIDDEN_MISSING_VALUES_SQL = sql.for_each_table(
                             IN ('na', 'n/a', 'null', 'none', 'unknown', '-')) AS placeholder_count,
            count(*) FILTER (WHERE column_type = 'DOUBLE' AND NOT isfinite(TRY_CAST(value AS DOUBLE)))
                AS non_finite_count
-    FROM {sql.columns_of(table)}
-    LEFT JOIN (SELECT *, true AS is_cell FROM {sql.cells_of(table)}) USING (column_name)
-    WHERE column_type IN ('VARCHAR', 'DOUBLE') GROUP BY column_name""",
+    FROM {sql.columns_with_cells(table)} WHERE column_type IN ('VARCHAR', 'DOUBLE') GROUP BY column_name""",
 )
 
 

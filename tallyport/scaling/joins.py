@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyport.functions.names import quoted
+from tallyport.functions.names import identifier, quoted
 from tallyport.session import broadcast_bytes, checkpoint, rows_per_task
 
 # Only this many keys are salted, which bounds the list that is broadcast to find them. Any other key
 # is joined unsalted and holds at most one ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
 
+_MAX_LISTED_IDS = 10_000
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -80,6 +82,23 @@ class Lookup:
         return {name: total or 0 for name, total in zip(self.facts.columns, totals)}
 
 
+def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose keys occur in ``wanted``. Null keys match each other.
+
+    A few whole-number ids are written out as a filter, by which the scan skips the partitions and row groups
+    that hold none of them. Any other keys are joined, for which the whole table is read.
+    """
+    distinct = wanted.select(*keys).distinct()
+    key, *other_keys = distinct.schema
+    if not other_keys and isinstance(key.dataType, T.IntegralType):
+        ids = [row[0] for row in distinct.take(_MAX_LISTED_IDS + 1)]
+        if len(ids) <= _MAX_LISTED_IDS:
+            listed = ", ".join(str(number) for number in ids if number is not None)
+            is_listed = F.expr(f"{identifier(key.name)} in ({listed})" if listed else "false")
+            return table.where(is_listed | quoted(key.name).isNull() if None in ids else is_listed)
+    return Lookup(distinct, keys).matching(table)
+
+
 def merge_by_key(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Put side by side several results that each have at most one row per key.
 

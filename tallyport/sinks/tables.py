@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.scaling.joins import Lookup
+from tallyport.scaling.joins import rows_with_keys
 from tallyport.session import checkpoint
 from tallyport.sources.folders import literal_path, matching_paths
 
@@ -58,7 +58,7 @@ class BatchLog:
         return self._read(self.batch_ids(before)[-1:]).drop("batch")
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows whose keys no batch holds. The log is only scanned, however long it has grown."""
+        """The rows whose keys no batch holds. The log is narrowed to their keys before it is joined."""
         batch_ids = self.batch_ids(before)
         if not batch_ids:
             return rows
@@ -66,7 +66,7 @@ class BatchLog:
 
     def _read_keys(self, batch_ids: Sequence[int], wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows = self._read(batch_ids)
-        return Lookup(wanted.select(*keys).distinct(), keys).matching(rows) if batch_ids else rows
+        return rows_with_keys(rows, wanted, keys) if batch_ids else rows
 
     def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         folders = [f"{literal_path(self.path)}/batch={batch_id}" for batch_id in batch_ids]

@@ -16,10 +16,11 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content
 _SCHEME_AND_HOST = re.compile(r"\A\w+:(//[^/]*)?")
 _BYTE_ORDER_MARK_LENGTH = 3
 
-# Spark's defaults suit few large files: they spend a task on looking up each file, and pack few per task.
+# Spark's defaults suit few large files: they spend a task on looking up each file, and share files out
+# by their number, while the cost of profiling follows their size.
 _MANY_FILES = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.sql.files.openCostInBytes": str(2**20),
+    "spark.sql.files.openCostInBytes": str(2**14),
 }
 
 

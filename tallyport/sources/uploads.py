@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.csv_text import is_blank_line, lenient_split, lenient_value
 from tallyport.functions.inference import TYPES_OF_CLASS, canonical_text, class_of_type
-from tallyport.scaling.joins import Lookup
+from tallyport.scaling.joins import Lookup, rows_with_keys
 from tallyport.session import checkpoint, staged
 from tallyport.sources.layouts import find_headers, infer_schemas
 from tallyport.sources.tables import read_parquet
@@ -122,9 +122,9 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 @contextmanager
-def chosen_uploads(lines: DataFrame, files: Lookup) -> Iterator[Uploads]:
-    """Some files out of a far larger table of lines, which is then scanned only once, to pick them out."""
-    with staged(files.matching(lines)) as chosen:
+def chosen_uploads(lines: DataFrame, files: DataFrame) -> Iterator[Uploads]:
+    """Some ``files`` out of a far larger table of lines. They are copied out, so that it is searched only once."""
+    with staged(rows_with_keys(lines, files, ["file_id"])) as chosen:
         yield Uploads(chosen)
 
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tallyport.operators.arrivals import admitted, rejection, with_path
 from tallyport.operators.files import file_summaries
 from tallyport.operators.summary import SUMMARY_FIGURES, SUMMARY_SCHEMA
-from tallyport.scaling.joins import Lookup
-from tallyport.session import checkpoint
 from tallyport.sinks.tables import KeyedTable
 from tallyport.sources.uploads import chosen_uploads, read_line_table
 from tallyport.streaming.job import StreamJob
@@ -61,17 +59,16 @@ class CurrentProfiles(StreamJob):
         return with_path(admitted(stream)).select("s3_path", "file_id", "modified_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        listed = Lookup(batch, ["file_id"])
-        with chosen_uploads(read_line_table(batch.sparkSession, self.lines_path), listed) as uploads:
-            summaries = checkpoint(file_summaries(uploads))
-        arrived = listed.facts.join(summaries, "file_id").withColumn("versions", F.lit(1))
-        stored = self.table.read_keys(listed.facts, batch_id)
-
-        latest = F.max(F.struct("modified_at", "file_id", *SUMMARY_FIGURES))
-        merged = arrived.unionByName(stored).groupBy("s3_path").agg(
-            latest.alias("latest"), F.sum("versions").alias("versions")
-        )
-        self.table.write(merged.select("s3_path", "versions", "latest.*"), batch_id)
+        with chosen_uploads(read_line_table(batch.sparkSession, self.lines_path), batch) as uploads:
+            arrived = batch.join(file_summaries(uploads), "file_id").withColumn("versions", F.lit(1))
+            stored = self.table.read_keys(batch, batch_id)
+            self.table.write(_latest_per_path(arrived.unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+def _latest_per_path(profiles: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("modified_at", "file_id", *SUMMARY_FIGURES)).alias("latest")
+    merged = profiles.groupBy("s3_path").agg(latest, F.sum("versions").alias("versions"))
+    return merged.select("s3_path", "versions", "latest.*")

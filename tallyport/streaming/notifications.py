@@ -37,7 +37,7 @@ class ArrivalDispatcher(StreamJob):
         self.requests = BatchLog(spark, f"{output}/requests", _REQUEST_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self.log.unseen(checkpoint(announcements(batch)), ["event_id", "record_no"], batch_id)
+        unseen = self.log.unseen(checkpoint(announcements(batch)), ["event_id"], batch_id)
         validated = validate_arrivals(unseen, read_parquet(batch.sparkSession, self.listing_path))
         run_id = F.when(F.col("outcome") == "started", derived_run_id("s3_path", "event_id", "record_no"))
         arrivals = checkpoint(validated.withColumns({"run_id": run_id, "requested_at": F.col("sent_at")}))

@@ -11,6 +11,7 @@ from tallyport.operators.missing import null_counts
 from tallyport.operators.profile import column_profile
 from tallyport.operators.summary import table_summary
 from tallyport.plans import numbers, tables, uploads
+from tallyport.scaling.joins import rows_with_keys
 from tallyport.session import session_with
 from tallyport.sources.tables import read_table
 from tallyport.sources.uploads import Uploads
@@ -60,6 +61,12 @@ def test_admission_is_pushed_into_the_scan(verbose, awkward_warehouse):
     assert "StringEndsWith(object_key,.csv)" in plan and "Not(EqualTo(content_length,0))" in plan
 
 
+def test_a_few_chosen_files_are_pushed_into_the_scan_of_lines(verbose, awkward_warehouse):
+    lines = read_table(verbose, str(awkward_warehouse), "file_lines")
+    plan = plan_of(rows_with_keys(lines, verbose.range(20).toDF("file_id"), ["file_id"]))
+    assert "PushedFilters: [In(file_id, [" in plan and "Join" not in plan
+
+
 def test_null_counts_can_come_from_parquet_footers(spark, awkward_warehouse):
     settings = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
     pushing = session_with(spark, settings)

@@ -3,6 +3,7 @@
 import inspect
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyport.cli import QUERIES
@@ -20,6 +21,19 @@ OTHER_TABLES = {"catalog_summary", "long_text_profile"}
 STREAMED = {name for name in STATEMENTS if name.startswith("stream_")} | {"current_profiles", "profile_on_arrival"}
 
 
+@pytest.fixture(scope="module")
+def empty_warehouse(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in (data_dir / "sf0.001").glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return folder
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_tables_without_rows(spark, empty_warehouse, name):
+    assert_matches_sql(QUERIES[name](spark, str(empty_warehouse)), STATEMENTS[name], empty_warehouse)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_warehouse(spark, data_dir, name):
     result = QUERIES[name](spark, str(data_dir / "sf0.01"))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyport.scaling.components import connected_components
-from tallyport.scaling.joins import Lookup, merge_by_key
+from tallyport.scaling.joins import Lookup, merge_by_key, rows_with_keys
 from tallyport.scaling.ordered import with_previous, with_running_sums
 from tallyport.session import BROADCAST_BYTES, session_with
 from tests import brute_force
@@ -52,6 +52,15 @@ def test_a_heavy_key_is_spread_even_if_it_has_no_facts(cramped):
     assert largest_share(sizes.with_facts(sizes.facts.where("key > 0")).attach(rows, how="left")) < 0.35
 
 
+@pytest.mark.parametrize(
+    "wanted", [[], [None], [3, 3, None, -(2**63)], [None, *range(3, 30_000, 2)]], ids=["none", "null", "few", "many"]
+)
+def test_rows_are_picked_by_any_number_of_keys(spark, wanted):
+    rows = skewed(spark)
+    picked = rows_with_keys(rows, frame(spark, zip(wanted), "key long"), ["key"])
+    assert_same(picked, [row for row in rows_of(rows) if row[1] in wanted])
+
+
 def test_running_sums_match_a_window_without_gathering_a_group(any_spark):
     rows, group = skewed(any_spark), Window.partitionBy("key")
     plain = rows.select("*", F.sum("amount").over(group.orderBy("id")), F.sum("amount").over(group))

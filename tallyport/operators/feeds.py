@@ -14,7 +14,7 @@ from tallyport.functions.objects import feed_name
 from tallyport.operators.arrivals import admitted
 from tallyport.operators.files import file_summaries
 from tallyport.operators.summary import with_percentages
-from tallyport.scaling.joins import Lookup
+from tallyport.scaling.joins import Lookup, rows_with_keys
 from tallyport.scaling.ordered import with_previous
 from tallyport.session import checkpoint
 from tallyport.sources.layouts import find_headers
@@ -120,10 +120,11 @@ def overwrite_diff(listing: DataFrame, lines: DataFrame) -> DataFrame:
     name = ["bucket_name", "object_key"]
     versions = admitted(listing).select(*name, *UPLOAD_ORDER)
     overwritten = Lookup(versions.groupBy(*name).count().where("count > 1"), name)
-    rewritten = Lookup(overwritten.matching(versions), ["file_id"])
-    headers = checkpoint(find_headers(rewritten.matching(lines)).select("file_id", "header_no", "record_count"))
+    rewritten = checkpoint(overwritten.matching(versions))
+    rewritten_lines = rows_with_keys(lines, rewritten, ["file_id"])
+    headers = checkpoint(find_headers(rewritten_lines).select("file_id", "header_no", "record_count"))
 
-    sized = rewritten.facts.join(headers, "file_id").withColumn("current", F.struct("file_id", "record_count"))
+    sized = rewritten.join(headers, "file_id").withColumn("current", F.struct("file_id", "record_count"))
     pairs = checkpoint(with_previous(sized, name, UPLOAD_ORDER, "current").where("previous is not null"))
     successors = pairs.selectExpr("previous.file_id", "file_id as successor")
     files = Lookup(headers.join(successors, "file_id", "left"), ["file_id"])

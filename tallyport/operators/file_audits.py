@@ -11,7 +11,7 @@ from tallyport.functions.csv_text import lenient_split, occurrences, outside_quo
 from tallyport.functions.fingerprints import FINGERPRINT, fingerprint
 from tallyport.functions.inference import class_of_type, fitting_types, is_spelled_as, narrowest_type
 from tallyport.operators.frequencies import most_frequent
-from tallyport.scaling.joins import Lookup
+from tallyport.scaling.joins import Lookup, rows_with_keys
 from tallyport.scaling.ordered import first_rows, with_running_sums
 from tallyport.session import checkpoint
 from tallyport.sources.uploads import COLUMN_KEY, Uploads
@@ -107,9 +107,9 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     checksums = lines.groupBy("file_id").agg(
         F.count("*").alias("line_count"), F.sum(F.xxhash64("line_text").cast("decimal(28,0)")).alias("checksum")
     )
-    suspects = Lookup(_repeated(checksums, ["line_count", "checksum"]).select("file_id"), ["file_id"])
+    suspects = _repeated(checksums, ["line_count", "checksum"])
 
-    shortened = suspects.matching(lines).select(
+    shortened = rows_with_keys(lines, suspects, ["file_id"]).select(
         "file_id", "line_no", *fingerprint("line_text"), F.lit(1).alias("lines")
     )
     digests = (

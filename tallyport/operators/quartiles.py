@@ -15,7 +15,7 @@ from tallyport.session import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A sketch of this accuracy is off by about one position in twenty thousand at worst.
+# A sketch of this accuracy is good to about one position in twenty thousand.
 DEFAULT_ACCURACY = 20_000
 
 # Exact quartiles need only a coarse sketch, which holds every value of a group of up to BRACKET_SKETCH_SIZE.

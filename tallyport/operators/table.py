@@ -154,8 +154,9 @@ class Table:
 
     def named(self, figures: DataFrame) -> DataFrame:
         """Add the catalog's columns to rows that have an ``ordinal``. They are constants, so nothing is joined."""
-        described = F.from_json(F.lit(json.dumps(_descriptions(self._every))), "map<string, array<string>>")
-        return figures.withColumns({name: described[name][F.col("ordinal")] for name in _descriptions([])})
+        described = _descriptions(self._every)
+        constant = F.from_json(F.lit(json.dumps(described)), "map<string, array<string>>")
+        return figures.withColumns({name: constant[name][F.col("ordinal")] for name in described})
 
     def per_column(self, columns: Sequence[TableColumn], figures: DataFrame, *counts: str) -> DataFrame:
         """Like ``named`` for one row per column, but columns of an empty table get zero ``counts``."""

@@ -1,5 +1,9 @@
 """Data-quality profiling for landed CSV files and tables, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tallyport.jobs.reports import profile_csv_file, profile_table
 from tallyport.operators.frequencies import text_stats, value_counts
 from tallyport.operators.missing import null_counts
@@ -14,6 +18,9 @@ from tallyport.sources.reports import read_reports
 from tallyport.sources.uploads import Uploads
 from tallyport.streaming.landing import sweep_folder, watch_folder
 
+# Tasks carry the helpers they call, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Uploads",
     "build_session",

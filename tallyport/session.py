@@ -88,13 +88,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """A Parquet copy of ``rows`` in a new folder of its own, which is removed at the end of the block."""
-    spark = rows.sparkSession
-    path = new_work_folder(spark, "staged")
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder of its own in the shared folder, which is removed at the end of the block."""
+    path = new_work_folder(spark, label)
     file_system, own_folder = locate(spark, path)
     try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(literal_path(path))
+        yield path
     finally:
         file_system.delete(own_folder, True)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A Parquet copy of ``rows`` that lasts for the length of a block."""
+    with scratch_folder(rows.sparkSession, "staged") as path:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

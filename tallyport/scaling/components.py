@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.scaling.joins import Lookup
-from tallyport.session import checkpoint, rows_per_task
+from tallyport.session import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,21 +15,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, which is an arbitrary node of the same component. A node that
     is linked only to itself gets no row.
 
-    In each step every node joins the neighbour with the least hash. That shrinks the graph by a
-    constant factor whatever its shape, so a chain of any length takes a logarithmic number of steps,
-    and no node's neighbours are ever gathered. Once the edges left fit one task, that task finishes.
+    In each step every node joins the least of itself and its neighbours, until no edge is left. The first
+    step orders nodes by value, which settles cliques and stars around their least node at once. Later steps
+    order them by a fresh hash. That shrinks the graph by a constant factor whatever its shape, so a chain
+    of any length takes a logarithmic number of steps, and no node's neighbours are ever gathered.
     """
     edges = _distinct_links(edges)
     steps: list[Lookup] = []
-    while edges.count() > rows_per_task(edges.sparkSession):
-        leaders = Lookup(_choose_leaders(edges, seed=len(steps)), ["node"])
+    while edges.count():
+        leaders = Lookup(_choose_leaders(edges, step=len(steps)), ["node"])
         for end in ("source", "target"):
             edges = leaders.attach(edges.withColumnRenamed(end, "node"))
             edges = edges.drop("node").withColumnRenamed("leader", end)
         edges = _distinct_links(edges)
         steps.append(leaders)
 
-    labels = _label_remainder(edges)
+    labels = (steps.pop().facts if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
         above = Lookup(labels.withColumnRenamed("node", "leader"), ["leader"])
         labels = above.attach(leaders.facts, how="left").select(
@@ -49,26 +46,8 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return checkpoint(links.distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    bids = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader"))
-        for end in ("source", "target")
-    ]
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["leader"].alias("leader"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        links = [batch.to_numpy() for batch in batches]
-        if not links:
-            return
-        nodes, ends = np.unique(np.concatenate(links).ravel(), return_inverse=True)
-        root = np.arange(len(nodes))
-        while ((left := root[ends[0::2]]) != (right := root[ends[1::2]])).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    draw = {end: F.xxhash64(F.lit(step), end) if step else F.col(end) for end in ("source", "target", "leader")}
+    lesser = F.when(draw["source"] <= draw["target"], F.col("source")).otherwise(F.col("target"))
+    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lesser.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", draw["leader"]).alias("leader"))

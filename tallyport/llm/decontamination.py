@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyport.functions.names import quoted
-from tallyport.llm.batches import MIX, HashSet, eight_bytes_at, over_texts, spread
+from tallyport.llm.batches import MIX, HashSet, eight_bytes_at, over_texts
 from tallyport.llm.frames import packed, unpacked, utf8_bytes
 from tallyport.llm.spans import covered, merged, replaced
 from tallyport.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
@@ -136,16 +136,15 @@ def _window_hashes(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.nd
 
 def _index_windows(items: pa.Table, window: int) -> _Windows:
     words = split_words(items["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC)
-    widths = np.minimum(words.counts, window)
-    owners, starts = spread(words.first[:-1], np.where(widths > 0, words.counts - widths + 1, 0))
-    widths = widths[owners]
+    owners, starts, ends = words.windows(window)
+    widths = ends - starts
     lengths = set(np.unique(widths).tolist())
 
     hashes = np.zeros(len(starts), np.uint64)
     for length, of_length in _window_hashes(words, lengths):
         hashes[widths == length] = of_length[starts[widths == length]]
     order = np.argsort(hashes)
-    places = (words.offsets[starts], words.offsets[starts + widths] - 1, owners)
+    places = (words.offsets[starts], words.offsets[ends] - 1, owners)
     in_order = (column[order].astype(np.int32) for column in places)
     return _Windows(*HashSet.of(hashes[order]), *in_order, words.joined, items["item"].to_pylist(), lengths)
 

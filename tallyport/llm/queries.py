@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 from tallyport.llm.decontamination import find_contamination
 from tallyport.llm.embeddings import near_duplicate_vectors
 from tallyport.llm.frames import utf8_bytes
+from tallyport.llm.packing import PackedCorpus
 from tallyport.llm.personal_data import BASE_RECOGNISERS, find_personal_data
 from tallyport.llm.pieces import PieceTokenizer
+from tallyport.llm.repeats import remove_repeats
 from tallyport.llm.segments import vocabulary_path
 from tallyport.llm.sharding import assign_shards
 from tallyport.llm.simhash import near_duplicate_groups
+from tallyport.llm.spans import covered
+from tallyport.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tallyport.llm.warc import WebArchive
 from tallyport.session import new_work_folder
 from tallyport.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def document_shards(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -53,6 +58,13 @@ def embedding_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, warehouse, "embeddings"), min_cosine=0.98)
 
 
+def packed_sequences(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Write the documents as packed sequences of 2,048 token ids, and say where each segment of each one lies."""
+    corpus = PackedCorpus(spark, output or new_work_folder(spark, "packed"))
+    corpus.write(_documents(spark, warehouse), vocabulary_path(BYTE_PAIR_RANKS), sequence_length=2048)
+    return corpus.segments()
+
+
 def personal_data_spans(spark: SparkSession, warehouse: str) -> DataFrame:
     """Count and list the personal data in each document, as ``kind:start:end`` in code points."""
 
@@ -71,12 +83,30 @@ def personal_data_spans(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Score every document with the ``toxicity_model``, and mark those that were held out of its training."""
+    scored = score_toxicity(_documents(spark, warehouse), toxicity_model(spark, warehouse))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def simhash_groups(spark: SparkSession, warehouse: str) -> DataFrame:
     """Group the documents whose fingerprints of three-word shingles are linked by two or fewer differing bits."""
     groups = near_duplicate_groups(_documents(spark, warehouse), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def repeated_passages(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Cut from each document the bytes of every 100-byte string that also starts earlier, and digest the rest."""
+    return remove_repeats(_documents(spark, warehouse), window=100).select(
+        "doc_id",
+        F.length(utf8_bytes(F.col("text"))).cast("long").alias("n_bytes"),
+        covered(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, warehouse: str) -> DataFrame:
     """Measure how much of each document lies in 13-word windows of the benchmark, and of how many items."""
     found = find_contamination(_documents(spark, warehouse), read_table(spark, warehouse, "benchmark"), window=13)
@@ -90,6 +120,11 @@ def benchmark_contamination(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, warehouse: str) -> ToxicityModel:
+    """Learn from two thirds of the labels. The rest are held out by a hash of their id, to measure the model on."""
+    return fit_toxicity(_documents(spark, warehouse), read_table(spark, warehouse, "labels").where(~_is_held_out()))
+
+
 def token_digests() -> list[Column]:
     """The number of ``token_ids``, and the SHA-256 of their decimal list and of the ``decoded`` text."""
     return [
@@ -101,3 +136,7 @@ def token_digests() -> list[Column]:
 
 def _documents(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "documents").select("doc_id", "text")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

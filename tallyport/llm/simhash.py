@@ -43,11 +43,9 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     def compute(texts: pa.Array) -> pa.Array:
         words = split_words(texts, WHITE_SPACE)
-        widths = np.minimum(words.counts, shingle_words)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        owners, starts = spread(words.first[:-1], counts)
-        shingles = words.phrases(starts, starts + widths[owners])
-        return pa.array(_majority(np.fromiter(map(xxh64_intdigest, shingles, repeat(42)), "<u8"), counts))
+        owners, starts, ends = words.windows(shingle_words)
+        hashes = np.fromiter(map(xxh64_intdigest, words.phrases(starts, ends), repeat(42)), "<u8")
+        return pa.array(_majority(hashes, np.bincount(owners, minlength=len(texts))))
 
     return over_texts(compute, "long", text)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyport.llm.batches import SPACE, bounds_of, flat_bytes
+from tallyport.llm.batches import SPACE, bounds_of, flat_bytes, spread
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -30,6 +30,12 @@ class Words(NamedTuple):
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``(text, first word, end word)`` of each run of ``length`` words, or of all words of a shorter text."""
+        widths = np.minimum(self.counts, length)
+        owners, starts = spread(self.first[:-1], np.where(widths > 0, self.counts - widths + 1, 0))
+        return owners, starts, starts + widths[owners]
+
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The words of each range, joined by single spaces."""
         joined = self.joined

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+FINGERPRINT = "_fingerprint"
 
 _DIGEST_LENGTH = 64
+_FINGERPRINT_BYTES = 24
 
 
-def fingerprint(*values: str) -> list[Column]:
-    """The ``FINGERPRINT`` columns: 128 bits of hash over the whole of some SQL values.
+def fingerprint(text: Column | str) -> Column:
+    """The ``FINGERPRINT`` column: 192 bits of the SHA-256 of a text.
 
-    Among a trillion different rows, the chance that any two share one by accident is about 1e-15.
-    Spark's hash skips nulls, so values that can be null must come with something that says which are.
+    Uploads are outside input, so it must be infeasible to construct two texts that share one.
     """
-    content = ", ".join(values)
-    return [F.expr(f"xxhash64({seed}, {content}) as {name}") for seed, name in enumerate(FINGERPRINT)]
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, _FINGERPRINT_BYTES).alias(FINGERPRINT)
 
 
 def comparison_key(text: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,9 @@ def identifier(name: str) -> str:
 
 def quoted(name: str) -> Column:
     return F.col(identifier(name))
+
+
+def require_unused(added: Iterable[str], given: Iterable[str]) -> None:
+    """Refuse to put columns beside ``given`` ones of the same name, which Spark could not tell apart."""
+    if clashes := {name.lower() for name in added} & {name.lower() for name in given}:
+        raise ValueError(f"The result needs the column names {sorted(clashes)}, which the input already uses.")

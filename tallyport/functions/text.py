@@ -22,12 +22,8 @@ def is_placeholder(text: Column) -> Column:
 
 
 def lower_case(text: Column) -> Column:
-    """Unicode lower case, whatever the locale.
-
-    Spark's own ``lower`` follows the JVM's locale, and its first call stalls a JVM for several seconds.
-    """
-    lowered = F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("toRootLowerCase"), text)
-    return F.when(text.isNotNull(), lowered)
+    """Unicode lower case. The collation keeps it from following the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def normal_form(text: Column) -> Column:

@@ -5,27 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.names import quoted
+from tallyport.functions.names import require_unused
 from tallyport.operators.duplicates import count_copies
 from tallyport.operators.outliers import outlier_test
+from tallyport.operators.table import Table
 from tallyport.session import cached, rows_per_task
 from tallyport.sinks.tables import replace_table
 
 
-def clean_and_quarantine(rows: DataFrame, checked: str, output: str) -> tuple[DataFrame, DataFrame]:
+def clean_and_quarantine(
+    rows: DataFrame, checked: str, output: str, disposition_name: str = "disposition"
+) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into ``<output>/clean`` and ``<output>/quarantine``; return both.
 
-    A quarantined row has the first ``disposition`` that applies: ``duplicate`` for every copy of a whole
+    A quarantined row has the first disposition that applies: ``duplicate`` for every copy of a whole
     row but one, ``missing`` if the ``checked`` column is null, and ``outlier`` if it lies outside the
-    exact fences of the table before cleaning.
+    exact fences of the table before cleaning. No input column may be named ``disposition_name``.
     """
-    fault = F.when(quoted(checked).isNull(), "missing").when(outlier_test(rows, checked), "outlier")
-    with cached(count_copies(rows, "_copies").withColumn("disposition", fault)) as distinct:
+    require_unused([disposition_name], rows.columns)
+    table = Table(rows)
+    value = table.column(checked).sql
+    fault = F.when(F.isnull(value), "missing").when(outlier_test(table.rows, value), "outlier")
+    with cached(count_copies(table.rows, "_copies").withColumn("fault", fault)) as distinct:
         originals = distinct.drop("_copies")
-        duplicates = _surplus_copies(distinct).withColumn("disposition", F.lit("duplicate"))
+        duplicates = _surplus_copies(distinct).withColumn("fault", F.lit("duplicate"))
+        clean, faulty = originals.where("fault is null").drop("fault"), originals.where("fault is not null")
         return (
-            replace_table(originals.where("disposition is null").drop("disposition"), output, "clean"),
-            replace_table(originals.where("disposition is not null").union(duplicates), output, "quarantine"),
+            replace_table(clean.toDF(*rows.columns), output, "clean"),
+            replace_table(faulty.union(duplicates).toDF(*rows.columns, disposition_name), output, "quarantine"),
         )
 
 

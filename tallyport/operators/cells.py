@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.operators.table import WIDTH
 from tallyport.scaling.joins import Lookup
 
-_MAX_SKETCH_TASKS = 8192
+# The sketches of this many input tasks are merged first, and those results after them.
+_MERGE_FAN_IN = 1024
+
+# Spark sorts all of a task's rows once it holds sketches under 128 keys, so several columns share a key.
+# Beyond a few each, the sketches would take more memory than the sort.
+_KEYS_WITHOUT_SORT = 120
+_MAX_COLUMNS_PER_KEY = 4
 
 
 def is_per_column(by: Sequence[str]) -> bool:
@@ -18,11 +26,7 @@ def is_per_column(by: Sequence[str]) -> bool:
 
 
 def sketch_groups(cells: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate groups of cells where one of the aggregates is a sketch.
-
-    A group's last task merges one sketch per input task, so the number of those is bounded.
-    """
-    cells = cells.coalesce(_MAX_SKETCH_TASKS)
+    """Aggregate groups of cells where one of the aggregates is a sketch."""
     if len(by) == 1:
         return cells.groupBy(*by).agg(*aggregates)
     # Spark sorts the rows once a task has many sketches. On a key of several columns that is slow, unless
@@ -31,6 +35,31 @@ def sketch_groups(cells: DataFrame, by: Sequence[str], *aggregates: Column) -> D
     return presorted.groupBy("_group", *by).agg(*aggregates).drop("_group")
 
 
+def merge_sketches(cells: DataFrame, by: Sequence[str], figures: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Like ``sketch_groups`` in two levels, so that no task merges one sketch for every input task.
+
+    Each figure is the SQL of one aggregate of cells, and of one that merges its results, which ``{}`` stands for.
+    """
+    blocks = cells.withColumn("_block", F.expr(f"spark_partition_id() div {_MERGE_FAN_IN}"))
+    if not is_per_column(by):
+        first_level = (F.expr(f"{sql} as {name}") for name, (sql, _) in figures.items())
+        second_level = (F.expr(f"{merge.format(name)} as {name}") for name, (_, merge) in figures.items())
+        return sketch_groups(blocks, [*by, "_block"], *first_level).groupBy(*by).agg(*second_level)
+
+    width = cells.schema["ordinal"].metadata.get(WIDTH) or 1
+    share = min(math.ceil(width / _KEYS_WITHOUT_SORT), _MAX_COLUMNS_PER_KEY)
+    first_level, columns = [], []
+    for slot in range(share):
+        only = f" filter (where ordinal % {share} = {slot})" if share > 1 else ""
+        first_level += [F.expr(f"{sql}{only} as {name}{slot}") for name, (sql, _) in figures.items()]
+        merged = ", ".join(f"{merge.format(name + str(slot))} as {name}" for name, (_, merge) in figures.items())
+        columns.append(F.expr(f"struct(int(_key * {share} + {slot}) as ordinal, sum(_n{slot}) as _n, {merged})"))
+        first_level.append(F.expr(f"count(*){only} as _n{slot}"))
+    keyed = blocks.groupBy(F.expr(f"ordinal div {share} as _key"), "_block").agg(*first_level)
+    listed = keyed.groupBy("_key").agg(F.array(*columns).alias("_columns"))
+    return listed.select(F.inline_outer("_columns")).where("_n > 0").drop("_n")
+
+
 def with_summary(cells: DataFrame, summary: DataFrame, by: Sequence[str], is_complete: bool = True) -> DataFrame:
     """Attach to each cell its group's row of ``summary``, which includes the group's ``row_count``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.fingerprints import FINGERPRINT, comparison_key
-from tallyport.functions.names import quoted
+from tallyport.functions.names import quoted, require_unused
 from tallyport.operators.table import Table, TableColumn
 from tallyport.scaling.components import connected_components
 from tallyport.scaling.joins import Lookup, merge_by_key
@@ -17,6 +17,7 @@ from tallyport.session import checkpoint
 
 def count_copies(rows: DataFrame, count_name: str = "copies") -> DataFrame:
     """One unchanged row for each distinct whole row, with the number of times it occurs."""
+    require_unused([count_name], rows.columns)
     table = Table(rows)
     # Grouping rewrites some values, such as -0.0, so those columns are also carried along as they were.
     keys, originals = [], []
@@ -30,9 +31,9 @@ def count_copies(rows: DataFrame, count_name: str = "copies") -> DataFrame:
     return counted.select(*(column.sql for column in table.columns), "copies").toDF(*rows.columns, count_name)
 
 
-def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """Each whole row that occurs more than once, with its number of ``copies``."""
-    return count_copies(rows).where("copies > 1")
+def duplicate_rows(rows: DataFrame, count_name: str = "copies") -> DataFrame:
+    """Each whole row that occurs more than once, with its number of copies under a name that no column has."""
+    return count_copies(rows, count_name).where(quoted(count_name) > 1)
 
 
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
@@ -46,7 +47,7 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
         Table(table.rows, by=[identifier.sql])
         .fingerprints()
         .groupBy(identifier.sql)
-        .agg(F.count("*").alias("row_count"), F.count_distinct(*FINGERPRINT).alias("versions"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct(FINGERPRINT).alias("versions"))
     )
 
     def name_if_differing(column: TableColumn) -> Column:

@@ -17,7 +17,7 @@ from tallyport.operators.summary import with_percentages
 from tallyport.scaling.joins import Lookup, rows_with_keys
 from tallyport.scaling.ordered import with_previous
 from tallyport.session import checkpoint
-from tallyport.sources.layouts import find_headers
+from tallyport.sources.layouts import count_records
 from tallyport.sources.uploads import Uploads
 
 UPLOAD_ORDER = ("modified_at", "file_id")
@@ -107,8 +107,8 @@ def resent_records(listing: DataFrame, uploads: Uploads) -> DataFrame:
     resent. That is a plain aggregate, so a record found in every file is no burden to any one task.
     """
     files = uploads.headers.with_facts(feed_files(listing, uploads.headers.facts.drop("column_names")))
-    copies = _count_records(uploads.record_lines("feed", "modified_at", of=files), ["feed", *UPLOAD_ORDER])
-    firsts = copies.groupBy("feed", *FINGERPRINT).agg(F.min(F.struct(*UPLOAD_ORDER, "copies")).alias("first"))
+    copies = _count_copies(uploads.record_lines("feed", "modified_at", of=files), ["feed", *UPLOAD_ORDER])
+    firsts = copies.groupBy("feed", FINGERPRINT).agg(F.min(F.struct(*UPLOAD_ORDER, "copies")).alias("first"))
     fresh = firsts.groupBy("first.file_id").agg(F.sum("first.copies").alias("fresh_count"))
     return files.facts.join(fresh, "file_id", "left").selectExpr(
         "file_id", "feed", "record_count", "record_count - coalesce(fresh_count, 0) as resent_count"
@@ -122,7 +122,7 @@ def overwrite_diff(listing: DataFrame, lines: DataFrame) -> DataFrame:
     overwritten = Lookup(versions.groupBy(*name).count().where("count > 1"), name)
     rewritten = checkpoint(overwritten.matching(versions))
     rewritten_lines = rows_with_keys(lines, rewritten, ["file_id"])
-    headers = checkpoint(find_headers(rewritten_lines).select("file_id", "header_no", "record_count"))
+    headers = checkpoint(count_records(rewritten_lines))
 
     sized = rewritten.join(headers, "file_id").withColumn("current", F.struct("file_id", "record_count"))
     pairs = checkpoint(with_previous(sized, name, UPLOAD_ORDER, "current").where("previous is not null"))
@@ -133,7 +133,7 @@ def overwrite_diff(listing: DataFrame, lines: DataFrame) -> DataFrame:
     roles = F.posexplode(F.array("file_id", "successor")).alias("is_old", "file_id")
     entries = Uploads(lines).record_lines("successor", of=files).select("line_text", roles).dropna()
     kept = (
-        _count_records(entries, ["file_id"], F.sum("is_old").alias("old_copies"))
+        _count_copies(entries, ["file_id"], F.sum("is_old").alias("old_copies"))
         .groupBy("file_id")
         .agg(F.sum(F.expr("least(old_copies, copies - old_copies)")).alias("kept_count"))
     )
@@ -150,5 +150,5 @@ def overwrite_diff(listing: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _count_records(lines: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
-    return lines.groupBy(*by, *fingerprint("line_text")).agg(F.count("*").alias("copies"), *also)
+def _count_copies(lines: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    return lines.groupBy(*by, fingerprint("line_text")).agg(F.count("*").alias("copies"), *also)

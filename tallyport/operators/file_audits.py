@@ -19,6 +19,8 @@ from tallyport.sources.uploads import COLUMN_KEY, Uploads
 # The delimiters that exports commonly use, the likeliest first.
 DELIMITERS = (",", ";", "\t", "|")
 
+_LINES_PER_BLOCK = 2**16
+
 
 def foreign_delimiters(uploads: Uploads) -> DataFrame:
     """Files that are not separated by commas, and whose reports therefore describe the wrong columns.
@@ -102,7 +104,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     """Files whose lines are the same, in the same order: ``group_id``, ``copies`` and ``line_count``.
 
     A checksum that ignores order needs no shuffle of lines and rules out nearly all files. The others get
-    a fingerprint combined from those of their numbered lines, so no file is ever gathered in one place.
+    a fingerprint of those of their blocks of lines, so no file is ever gathered in one place.
     """
     checksums = lines.groupBy("file_id").agg(
         F.count("*").alias("line_count"), F.sum(F.xxhash64("line_text").cast("decimal(28,0)")).alias("checksum")
@@ -110,15 +112,14 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     suspects = _repeated(checksums, ["line_count", "checksum"])
 
     shortened = rows_with_keys(lines, suspects, ["file_id"]).select(
-        "file_id", "line_no", *fingerprint("line_text"), F.lit(1).alias("lines")
-    )
-    digests = (
-        with_running_sums(shortened, ["file_id"], ["line_no"], ["lines"])
-        .select("file_id", *fingerprint("lines_so_far", *FINGERPRINT))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("line_count"), *(F.bit_xor(name).alias(name) for name in FINGERPRINT))
+        "file_id", "line_no", fingerprint("line_text"), F.lit(1).alias("lines")
     )
-    return _repeated(digests, ["line_count", *FINGERPRINT]).select("file_id", "group_id", "copies", "line_count")
+    numbered = with_running_sums(shortened, ["file_id"], ["line_no"], ["lines"])
+    in_order = F.sort_array(F.collect_list(F.struct("lines_so_far", F.hex(FINGERPRINT).alias("text"))))
+    combined = [fingerprint(F.array_join(in_order["text"], "")), F.max("lines_so_far").alias("lines_so_far")]
+    blocks = numbered.groupBy("file_id", F.expr(f"lines_so_far div {_LINES_PER_BLOCK}")).agg(*combined)
+    digests = blocks.groupBy("file_id").agg(*combined).withColumnRenamed("lines_so_far", "line_count")
+    return _repeated(digests, ["line_count", FINGERPRINT]).select("file_id", "group_id", "copies", "line_count")
 
 
 def _repeated(files: DataFrame, signature: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyport.operators.profile import finish_profile, measure_cells
 from tallyport.operators.quartiles import DEFAULT_ACCURACY
 from tallyport.operators.report import SAMPLE_SIZE, assemble_reports
 from tallyport.operators.summary import SUMMARY_FIGURES, with_percentages
+from tallyport.operators.whole_numbers import WHOLE, with_all_digits
 from tallyport.scaling.ordered import first_rows
 from tallyport.session import checkpoint, staged
 from tallyport.sources.uploads import COLUMN_KEY, Uploads
@@ -31,9 +32,9 @@ def file_summaries(uploads: Uploads) -> DataFrame:
     distinct = (
         uploads.typed_records()
         .select("file_id", F.array_join("fields", "\n", "").alias("record"))
-        .select("file_id", *fingerprint("record"))
+        .select("file_id", fingerprint("record"))
         .groupBy("file_id")
-        .agg(F.count_distinct(*FINGERPRINT).alias("distinct_records"))
+        .agg(F.count_distinct(FINGERPRINT).alias("distinct_records"))
     )
     totals = uploads.schemas.facts.join(distinct, "file_id", "left").selectExpr(
         "file_id",
@@ -85,7 +86,8 @@ def file_reports(uploads: Uploads, accuracy: int | None = DEFAULT_ACCURACY) -> D
     head = uploads.typed_records(opening.where("rank > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "fields")))
     sample = head.groupBy("file_id").agg(in_order["fields"].alias("sample"))
-    return assemble_reports(finish_profile(figures, ["file_id"]), file_summaries(uploads), sample, ["file_id"])
+    profile = with_all_digits(finish_profile(figures, ["file_id"]), uploads.numbers(WHOLE), COLUMN_KEY)
+    return assemble_reports(profile, file_summaries(uploads), sample, ["file_id"])
 
 
 def random_records(uploads: Uploads, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyport.functions.numbers import finite_or_null, is_outlier, rounded
 from tallyport.operators.cells import carry, with_summary
 from tallyport.operators.quartiles import DEFAULT_ACCURACY, QUARTILES, five_numbers
-from tallyport.operators.table import Table
+from tallyport.operators.table import GroupedTable, Table
+from tallyport.scaling.joins import merge_by_key
 
 NUMERIC_FIGURES = ("mean", "stddev", "min", "max", "median", "skew", "kurtosis")
 OUTLIER_RANGE = ("min_outlier", "max_outlier")
@@ -68,6 +69,24 @@ def numeric_stats(rows: DataFrame, accuracy: int | None = DEFAULT_ACCURACY) -> D
     )
 
 
+def mean_and_stddev(rows: DataFrame) -> DataFrame:
+    """Only the ``mean`` and ``stddev`` of ``numeric_stats``, which need no sketch and a single scan.
+
+    Values that all round to one single-precision number are measured from it, so that a small spread far from
+    zero keeps its digits.
+    """
+    table = Table(rows)
+    cells = table.numbers().withColumn("coarse", F.expr("double(float(value))"))
+    is_narrow = "max(coarse) - min(coarse) = 0"
+    figures = cells.groupBy("ordinal").agg(
+        F.expr(f"if({is_narrow}, min(coarse) + avg(value - coarse), avg(value)) as mean"),
+        F.expr(f"if({is_narrow}, stddev_samp(value - coarse), stddev_samp(value)) as stddev"),
+    )
+    return table.per_column(table.of_class("numeric"), figures.withColumns(rounded("mean", "stddev"))).select(
+        "column_name", "mean", "stddev"
+    )
+
+
 def numeric_ranges(rows: DataFrame) -> DataFrame:
     """Only the ``min`` and ``max`` of ``numeric_stats``, which need no sketch and a single scan."""
     table = Table(rows)
@@ -90,16 +109,13 @@ def profile_by_group(rows: DataFrame, by: Sequence[str], measures: Sequence[str]
     Nulls and non-finite values are counted. The other figures cover the finite values and are unrounded,
     and the median is exact.
     """
-    table = Table(rows, measures, by)
-    cells = table.numbers().withColumns({"_raw": F.col("value"), "value": finite_or_null(F.col("value"))})
-    also = [
-        (F.count("_raw") - F.count("value")).alias("non_finite_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-    ]
-    figures = five_numbers(cells, [*by, "ordinal"], None, also)
-    return table.named(figures.withColumn("null_count", F.expr("null_count - non_finite_count"))).select(
-        *by, "column_name", "row_count", "null_count", "non_finite_count", "mean", "stddev", "min", "max", "median"
+    table = GroupedTable(rows, by, measures)
+    cells, keys = table.numbers(), [*table.by, "ordinal"]
+    medians = five_numbers(cells.withColumn("value", finite_or_null(F.col("value"))), keys, None)
+    figures = merge_by_key(keys, cells.groupBy(*keys).agg(*finite_figures()), medians.select(*keys, "median"))
+    counts = ("row_count", "null_count", "row_count - null_count - value_count as non_finite_count")
+    return table.with_group_names(
+        table.named(figures).selectExpr(*table.by, "column_name", *counts, "mean", "stddev", "min", "max", "median")
     )
 
 

@@ -11,7 +11,7 @@ from tallyport.functions.names import quoted
 from tallyport.functions.numbers import fences, is_finite, is_outlier, rounded
 from tallyport.operators.numeric import OUTLIER_RANGE, describe_numbers
 from tallyport.operators.quartiles import DEFAULT_ACCURACY, five_numbers
-from tallyport.operators.table import Table
+from tallyport.operators.table import GroupedTable, Table
 
 
 def iqr_fences(rows: DataFrame, accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
@@ -52,7 +52,9 @@ def finite_values(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 def outliers_by_group(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Test the finite values of a column against the exact fences of their own group."""
-    figures = describe_numbers(finite_values(rows, by, name), by, None)
-    return figures.withColumns(fences(F.col("q1"), F.col("q3"))).select(
-        *by, "value_count", "lower_fence", "upper_fence", "num_outliers", *OUTLIER_RANGE
+    table = GroupedTable(rows, by)
+    figures = describe_numbers(finite_values(table.rows, table.by, table.column(name).sql), table.by, None)
+    fenced = figures.withColumns(fences(F.col("q1"), F.col("q3")))
+    return table.with_group_names(
+        fenced.select(*table.by, "value_count", "lower_fence", "upper_fence", "num_outliers", *OUTLIER_RANGE)
     )

@@ -11,7 +11,7 @@ from tallyport.functions.numbers import rounded
 from tallyport.operators.frequencies import TEXT_FIGURES, count_values, describe_texts, top_values
 from tallyport.operators.numeric import NUMERIC_FIGURES, OUTLIER_RANGE, describe_numbers
 from tallyport.operators.quartiles import DEFAULT_ACCURACY
-from tallyport.operators.table import Table
+from tallyport.operators.table import GroupedTable, Table
 from tallyport.scaling.joins import merge_by_key
 
 PROFILE_COLUMNS = (
@@ -32,9 +32,14 @@ def column_profile(rows: DataFrame, by: Sequence[str] = (), accuracy: int | None
 
     However wide the table is, its numeric columns are scanned twice and all others once.
     """
-    table = Table(rows, by=by)
-    figures = measure_cells(table.numbers(), table.texts("text", "other"), [*by, "ordinal"], accuracy)
-    return finish_profile(table.named(figures) if by else table.per_column(table.columns, figures), by)
+    table = GroupedTable(rows, by)
+    return table.with_group_names(profile_columns(table, accuracy))
+
+
+def profile_columns(table: Table, accuracy: int | None) -> DataFrame:
+    """``column_profile`` under the table's own grouping columns."""
+    figures = measure_cells(table.numbers(), table.texts("text", "other"), [*table.by, "ordinal"], accuracy)
+    return finish_profile(table.named(figures) if table.by else table.per_column(table.columns, figures), table.by)
 
 
 def measure_cells(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.numbers import nan_to_null
-from tallyport.operators.cells import carry, is_per_column, sketch_groups, with_summary
+from tallyport.operators.cells import carry, is_per_column, merge_sketches, sketch_groups, with_summary
 from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint
 
@@ -27,65 +27,70 @@ _BRACKET_MARGIN = 4 / _BRACKET_ACCURACY
 # The size of KLL sketch that reaches each accuracy with 99% confidence. The last is Spark's largest.
 _KLL_SIZES = {_BRACKET_ACCURACY: BRACKET_SKETCH_SIZE, DEFAULT_ACCURACY: 65_535}
 
+_USABLE = "nanvl(value, null)"
+_TOTALS = {
+    "row_count": ("count(*)", "sum({})"),
+    "null_count": ("count_if(value is null)", "sum({})"),
+    "value_count": (f"count({_USABLE})", "sum({})"),
+    "min": ("min(value)", "min({})"),
+    "max": ("max(value)", "max({})"),
+}
 
-def five_numbers(
-    cells: DataFrame,
-    by: Sequence[str],
-    accuracy: int | None = DEFAULT_ACCURACY,
-    also: Sequence[Column] = (),
-) -> DataFrame:
+
+def five_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """Summarise the doubles in ``value`` for each group.
 
-    Returns ``row_count``, ``null_count``, ``value_count``, ``min``, ``max``, ``q1``, ``median``, ``q3``
-    and the aggregates in ``also``. ``value_count`` and the quartiles leave out NaN. A quartile is never
-    interpolated: it is the value at sorted position ceil(p * n), give or take ``n / accuracy``
-    positions, or exactly if ``accuracy`` is None.
+    Returns ``row_count``, ``null_count``, ``value_count``, ``min``, ``max``, ``q1``, ``median`` and ``q3``.
+    ``value_count`` and the quartiles leave out NaN. A quartile is never interpolated: it is the value at
+    sorted position ceil(p * n), give or take ``n / accuracy`` positions, or exactly if ``accuracy`` is None.
+    """
+    if accuracy is None:
+        return _exact(cells, by, _BRACKET_MARGIN)
+    return _estimated(cells, by, QUARTILES, accuracy)
+
+
+def _estimated(cells: DataFrame, by: Sequence[str], shares: Mapping[str, float], accuracy: int) -> DataFrame:
+    """The ``_TOTALS`` and the value near each of the named ``shares``, from the sketch that suits the groups.
+
+    KLL takes in values faster than ``percentile_approx``, but reserves its full size for even the smallest
+    group. So a large one is used only where the groups are known to be few.
     """
-    value = F.col("value")
-    usable = nan_to_null(value)
-    figures = [
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(value)).alias("null_count"),
-        F.count(usable).alias("value_count"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        *also,
-    ]
-    if accuracy is not None:
-        sketch = _estimates(usable, by, list(QUARTILES.values()), accuracy)
-        return sketch_groups(cells, by, *figures, *(sketch[i].alias(name) for i, name in enumerate(QUARTILES)))
-
-    shares = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 0, 1)]
-    names = [f"{name}{suffix}" for name in QUARTILES for suffix in ("_from", "", "_to")]
-    sketched = sketch_groups(cells, by, *figures, _estimates(usable, by, shares, _BRACKET_ACCURACY).alias("_sketch"))
-    kept = sketched.drop("_sketch").columns
-    estimates = checkpoint(sketched.selectExpr("*", *(f"_sketch[{i}] as {name}" for i, name in enumerate(names))))
+    listed = f"array({', '.join(f'{share}D' for share in shares.values())})"
+    if accuracy > (DEFAULT_ACCURACY if is_per_column(by) else _BRACKET_ACCURACY):
+        totals = (F.expr(f"{sql} as {name}") for name, (sql, _) in _TOTALS.items())
+        found = sketch_groups(cells, by, *totals, F.expr(f"percentile_approx({_USABLE}, {listed}, {accuracy}) as _at"))
+    else:
+        size = min(size for reach, size in _KLL_SIZES.items() if reach >= accuracy)
+        sketch = (f"kll_sketch_agg_double({_USABLE}, {size})", f"kll_merge_agg_double({{}}, {size})")
+        found = merge_sketches(cells, by, {**_TOTALS, "_sketch": sketch}).withColumn(
+            "_at", F.expr(f"if(value_count > 0, kll_sketch_get_quantile_double(_sketch, {listed}), null)")
+        )
+    return found.selectExpr(*by, *_TOTALS, *(f"_at[{place}] as {name}" for place, name in enumerate(shares)))
+
+
+def _exact(cells: DataFrame, by: Sequence[str], margin: float) -> DataFrame:
+    sides = {"_from": -margin, "": 0, "_to": margin}
+    shares = {name + end: min(max(p + side, 0), 1) for name, p in QUARTILES.items() for end, side in sides.items()}
+    estimates = checkpoint(_estimated(cells, by, shares, _BRACKET_ACCURACY))
 
     # The sketch of a small group holds every value, and a bracket around a single value leaves no doubt.
     is_wide = " or ".join(f"{name}_from < {name}_to" for name in QUARTILES)
     in_doubt = F.expr(f"value_count > {BRACKET_SKETCH_SIZE} and ({is_wide})")
     largest_in_doubt = estimates.where(in_doubt).agg(F.max("value_count")).first()[0]
-    settled = estimates.where(~in_doubt).select(*kept, *QUARTILES)
+    settled = estimates.where(~in_doubt).select(*by, *_TOTALS, *QUARTILES)
     if largest_in_doubt is None:
         return settled
-    brackets = estimates.where(in_doubt).drop("_sketch", *QUARTILES)
-    return settled.union(_resolve_brackets(cells, by, brackets, largest_in_doubt).select(settled.columns))
-
 
-def _estimates(value: Column, by: Sequence[str], shares: list[float], accuracy: int) -> Column:
-    """An aggregate that gives the value near each of ``shares``, from the sketch that suits the groups.
-
-    KLL takes in values faster than ``percentile_approx``, but reserves its full size for even the smallest
-    group. So a large one is used only where the groups are known to be few.
-    """
-    if accuracy > (DEFAULT_ACCURACY if is_per_column(by) else _BRACKET_ACCURACY):
-        return F.percentile_approx(value, shares, accuracy)
-    sketch = F.kll_sketch_agg_double(value, min(size for reach, size in _KLL_SIZES.items() if reach >= accuracy))
-    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(shares)))
+    bracket_rows = math.ceil(largest_in_doubt * 2 * (margin + 1 / _BRACKET_ACCURACY)) + 5
+    resolved = checkpoint(_resolve_brackets(cells, by, estimates.where(in_doubt).drop(*QUARTILES), bracket_rows))
+    if not resolved.where(" or ".join(f"{name} is null" for name in QUARTILES)).isEmpty():
+        # The sketch is random, so a bracket can miss, however rarely.
+        return _exact(cells, by, 4 * margin)
+    return settled.union(resolved.select(settled.columns))
 
 
-def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame, largest_group: int) -> DataFrame:
-    """Find the exact quartiles inside the narrow brackets that a sketch has put around them.
+def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame, bracket_rows: int) -> DataFrame:
+    """Find the exact quartiles inside the narrow brackets that a sketch has put around them; null if one missed.
 
     Values between the brackets are only counted, as one row per gap, so this second scan shuffles and
     ranks about a hundredth of a group where a sort would move all of it.
@@ -99,12 +104,10 @@ def _resolve_brackets(cells: DataFrame, by: Sequence[str], brackets: DataFrame,
         .groupBy(*by, F.expr(gap), F.expr(f"if({in_bracket}, value, null)"))
         .agg(F.count("value").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high"), *figures)
     )
-    bracket_rows = math.ceil(largest_group * 2 * (_BRACKET_MARGIN + 1 / _BRACKET_ACCURACY)) + 5
     ranked = with_running_sums(runs, by, ["_low"], ["_n"], max_group_rows=len(QUARTILES) * bracket_rows)
 
     def quartile(name: str) -> Column:
         holds_it = f"ceil(value_count * {QUARTILES[name]}) between _n_so_far - _n + 1 and _n_so_far"
-        value = "if(_low = _high, _low, raise_error('A quantile sketch missed its error bound.'))"
-        return F.expr(f"max(if({holds_it}, {value}, null)) as {name}")
+        return F.expr(f"max(if({holds_it} and _low = _high, _low, null)) as {name}")
 
     return ranked.groupBy(*by).agg(*figures, *map(quartile, QUARTILES))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from tallyport.functions.objects import file_name
 from tallyport.operators.frequencies import TEXT_FIGURES
 from tallyport.operators.numeric import NUMERIC_FIGURES, OUTLIER_RANGE
-from tallyport.operators.profile import PROFILE_COLUMNS, column_profile
+from tallyport.operators.profile import PROFILE_COLUMNS, profile_columns
 from tallyport.operators.quartiles import DEFAULT_ACCURACY
-from tallyport.operators.summary import table_summary
-from tallyport.operators.table import Table
-from tallyport.scaling.joins import merge_by_key
+from tallyport.operators.summary import summarise
+from tallyport.operators.table import GroupedTable, Table
+from tallyport.operators.whole_numbers import LONG_TYPES, VALUE_FIGURES, WHOLE, WHOLE_TYPES, with_all_digits
+from tallyport.scaling.joins import Lookup, merge_by_key
 from tallyport.scaling.ordered import first_rows
 
 SAMPLE_SIZE = 10
@@ -31,7 +33,7 @@ _SUMMARY_FIELDS = {
     "missing_percentage": "summary.missing.missing_percentage",
 }
 
-_MAX_KEY_LENGTH = 10_000
+_ROWS_OF_TEXT = pa.list_(pa.list_(pa.string()))
 
 # A JSON object cannot repeat a key, so of columns that share a name only the first can be one.
 _FIRST_OF_EACH_NAME = """if(
@@ -41,30 +43,49 @@ _FIRST_OF_EACH_NAME = """if(
 
 
 def sample_rows(rows: DataFrame, by: Sequence[str] = (), size: int = SAMPLE_SIZE) -> DataFrame:
-    """A preview: the first rows that come to hand, of the table or of each of its groups."""
+    """A preview: the first rows that come to hand, or some rows of each group."""
     if not by:
         return rows.limit(size)
-    table = Table(rows, by=by)
-    keys = [table.column(name).sql for name in by]
-    numbered = table.rows.drop(*by).withColumn("arrival", F.monotonically_increasing_id())
-    return first_rows(numbered, keys, ["arrival"], size).drop("arrival", "rank").toDF(*rows.columns)
+    table = GroupedTable(rows, by)
+    groups = Lookup(table.rows.groupBy(*table.by).agg(F.count("*").alias("row_count")), table.by, weight="row_count")
+    return _sample_groups(table, groups, size).toDF(*rows.columns)
 
 
 def table_report(rows: DataFrame, by: Sequence[str] = (), accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """One row with the report's ``SECTIONS`` for a table, or one for each of its groups."""
-    return assemble_reports(column_profile(rows, by, accuracy), table_summary(rows, by), _text_sample(rows, by), by)
+    table = GroupedTable(rows, by)
+    profile, summary = profile_columns(table, accuracy), summarise(table)
+    if long_columns := [column for column in table.columns if re.match(LONG_TYPES, column.data_type.simpleString())]:
+        cells = table.cells(long_columns, lambda column: f"cast({column.sql} as {WHOLE})", WHOLE)
+        profile = with_all_digits(profile, cells, [*table.by, "ordinal"])
+
+    fields = F.expr(f"array({', '.join(column.as_text() for column in table.columns)})").cast("array<string>")
+    if by:
+        groups = Lookup(summary, table.by, weight="row_count")
+        sampled = _sample_groups(table, groups, SAMPLE_SIZE)
+        summary, sample = groups.facts, sampled.groupBy(*table.by).agg(F.collect_list(fields).alias("sample"))
+    else:
+        # Taking the head opens only the first split, where a limit inside a larger plan would open them all.
+        head = [row[0] for row in table.rows.select(fields).take(SAMPLE_SIZE)]
+        sample = rows.sparkSession.createDataFrame(pa.table({"sample": pa.array([head], _ROWS_OF_TEXT)}))
+    return table.with_group_names(assemble_reports(profile, summary, sample, table.by))
 
 
 def assemble_reports(profile: DataFrame, summary: DataFrame, sample: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Nest a column profile, a summary and a ``sample`` (rows as arrays of text) into ``SECTIONS``."""
-    entry = F.struct("ordinal", "data_type", *PROFILE_COLUMNS)
-    listed = profile.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    """Nest a column profile, a summary and a ``sample`` (rows as arrays of text) into ``SECTIONS``.
+
+    The ``VALUE_FIGURES`` become variants: whole numbers for a column of whole numbers, and else doubles.
+    """
+    digits = F.col("digits") if "digits" in profile.columns else F.lit(None).cast(f"map<string, {WHOLE}>")
+    entry = F.struct("ordinal", "data_type", *PROFILE_COLUMNS, digits.alias("digits"))
+    in_order = F.array_sort(F.collect_list(entry), lambda left, right: left["ordinal"] - right["ordinal"])
+    listed = profile.groupBy(*by).agg(in_order.alias("entries"))
     parts = (
         merge_by_key(by, summary, listed, sample)
         .withColumns({name: F.coalesce(name, F.array()) for name in ("entries", "sample")})
         .withColumn("keyed", F.expr(_FIRST_OF_EACH_NAME))
     )
-    value_key = _value_key(_member("e.column_name"))
+    value_key = _value_key("e.column_name")
     counted_value = f"map({value_key}, {_json_value('text')}, 'count', cast(n as variant))"
     sections = {
         "numeric_stats": _listing("e.column_class = 'numeric'", "null_count", *NUMERIC_FIGURES),
@@ -101,15 +122,15 @@ def summary_figures() -> list[Column]:
 def report_columns(reports: DataFrame) -> DataFrame:
     """Flatten reports that were read back into one row per column, with the run and its summary."""
     own_entry = {
-        section: F.expr(f"get(filter({section}, e -> {_member('e.column')} = member), 0)")
+        section: F.expr(f"get(filter({section}, e -> e.column = member), 0)")
         for section in ("numeric_stats", "text_stats", "outliers")
     }
-    members = F.expr(f"transform(numeric_stats, e -> {_member('e.column')}) || map_keys(value_counts)")
+    members = F.expr("numeric_stats.column || map_keys(value_counts)")
     entries = reports.withColumn("member", F.explode(members)).withColumns(
         {**own_entry, "value_counts": F.try_element_at("value_counts", "member")}
     )
     flat = [
-        "coalesce(numeric_stats.column, text_stats.column, member) as column_name",
+        "member as column_name",
         "nvl2(numeric_stats, 'numeric', nvl2(text_stats, 'text', 'other')) as column_class",
         "coalesce(numeric_stats.null_count, text_stats.null_count) as null_count",
         *(f"numeric_stats.{figure}" for figure in NUMERIC_FIGURES),
@@ -123,30 +144,27 @@ def report_columns(reports: DataFrame) -> DataFrame:
     return entries.select(*map(F.expr, flat), *summary_figures())
 
 
-def _text_sample(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    preview = Table(sample_rows(rows, by) if by else rows, by=by)
-    fields = F.expr(f"array({', '.join(column.as_text() for column in preview.columns)})").cast("array<string>")
-    if by:
-        return preview.rows.groupBy(*by).agg(F.collect_list(fields).alias("sample"))
-    # Taking the head opens only the first split, where a limit inside a larger plan would open them all.
-    head = [row[0] for row in preview.rows.select(fields).take(SAMPLE_SIZE)]
-    return rows.sparkSession.createDataFrame(pa.table({"sample": pa.array([head], pa.list_(pa.list_(pa.string())))}))
+def _sample_groups(table: Table, groups: Lookup, size: int) -> DataFrame:
+    """``size`` rows of each group. About ten times as many are drawn by lot first, and only those are ranked."""
+    lots = table.rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    drawn = groups.attach(lots, ["row_count"]).where(f"pmod(lot, row_count) < {10 * max(size, SAMPLE_SIZE)}")
+    return first_rows(drawn, table.by, ["lot"], size).select(table.rows.columns)
 
 
 def _listing(condition: str, *figures: str) -> str:
     """SQL for a list with some figures of each profile entry ``e`` that meets a condition."""
-    members = ", ".join(f"e.{name} as {name}" for name in figures)
+
+    def in_own_type(name: str) -> str:
+        whole = f"coalesce(e.digits['{name}'], try_cast(e.{name} as bigint))"
+        return f"if(e.data_type rlike r'{WHOLE_TYPES}', {whole}::variant, e.{name}::variant)"
+
+    members = ", ".join(f"{in_own_type(name) if name in VALUE_FIGURES else f'e.{name}'} as {name}" for name in figures)
     return f"transform(filter(entries, e -> {condition}), e -> struct(e.column_name as column, {members}))"
 
 
 def _by_name(entries: str, value: str) -> str:
     """SQL for an object with a value for each profile entry ``e``, under its column's name."""
-    return f"map_from_entries(transform({entries}, e -> struct({_member('e.column_name')}, {value})))"
-
-
-def _member(column_name: str) -> str:
-    """A column's key in an object: its name, or a digest of one too long for Spark to read back as a key."""
-    return f"if(length({column_name}) > {_MAX_KEY_LENGTH}, sha2({column_name}, 256), {column_name})"
+    return f"map_from_entries(transform({entries}, e -> struct(e.column_name, {value})))"
 
 
 def _value_key(member: str) -> str:

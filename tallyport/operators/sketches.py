@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.dates import week_start
 from tallyport.functions.names import quoted
 from tallyport.functions.numbers import finite_or_null
-from tallyport.operators.cells import sketch_groups
+from tallyport.operators.cells import merge_sketches
 from tallyport.operators.quartiles import QUARTILES
 from tallyport.operators.table import Table, TableColumn
 
@@ -20,6 +20,8 @@ _DISTINCT_SKETCH_BITS = 14
 # A KLL sketch of this size takes about 10 kB and is off by less than 1% in rank.
 _QUANTILE_SKETCH_SIZE = 400
 
+_COUNT = ("count(*)", "sum({})")
+
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Each column's exact number of values, and an estimate of how many of them are distinct."""
@@ -29,9 +31,9 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
         value = column.as_text() if column.is_nested else column.as_comparable()
         return f"if({column.sql} is null, null, xxhash64({value}))"
 
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _DISTINCT_SKETCH_BITS)).alias("distinct_estimate")
+    sketch = (f"hll_sketch_agg(value, {_DISTINCT_SKETCH_BITS})", "hll_sketch_estimate(hll_union_agg({}))")
     hashes = table.cells(table.columns, hashed, "bigint").where("value is not null")
-    figures = sketch_groups(hashes, ["ordinal"], F.count("*").alias("value_count"), estimate)
+    figures = merge_sketches(hashes, ["ordinal"], {"value_count": _COUNT, "distinct_estimate": sketch})
     return table.per_column(table.columns, figures, "value_count", "distinct_estimate").selectExpr(
         "column_name", "value_count", "least(distinct_estimate, value_count) as distinct_estimate"
     )
@@ -45,9 +47,10 @@ def approx_frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """
     table = Table(rows)
     listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    top = F.expr(f"approx_top_k(value, {listed}, {tracked}) filter (where value is not null) as top")
-    sketched = sketch_groups(table.texts("text"), ["ordinal"], F.count("*").alias("row_count"), top)
-    frequent = sketched.select("ordinal", "row_count", F.inline("top").alias("value_text", "count_estimate"))
+    sketch = (f"approx_top_k_accumulate(value, {tracked})", f"approx_top_k_combine({{}}, {tracked})")
+    sketched = merge_sketches(table.texts("text"), ["ordinal"], {"row_count": _COUNT, "sketch": sketch})
+    top = F.expr(f"inline(approx_top_k_estimate(sketch, {listed}))").alias("value_text", "count_estimate")
+    frequent = sketched.select("ordinal", "row_count", top).where("value_text is not null")
     return table.named(frequent.where(F.col("count_estimate") >= F.col("row_count") * (0.75 * share))).select(
         "column_name", "value_text", "count_estimate"
     )
@@ -56,9 +59,12 @@ def approx_frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
 def daily_quantile_sketches(rows: DataFrame, date_name: str, measures: Sequence[str]) -> DataFrame:
     """One small mergeable ``sketch`` of the finite values per ``day`` and measure."""
     table = Table(rows.withColumn("_day", quoted(date_name).cast("date")), measures, ["_day"])
-    value = finite_or_null(F.col("value"))
-    sketch = F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch")
-    sketched = sketch_groups(table.numbers(), ["_day", "ordinal"], F.count(value).alias("value_count"), sketch)
+    finite, size = table.numbers().withColumn("value", finite_or_null(F.col("value"))), _QUANTILE_SKETCH_SIZE
+    figures = {
+        "value_count": ("count(value)", "sum({})"),
+        "sketch": (f"kll_sketch_agg_double(value, {size})", f"kll_merge_agg_double({{}}, {size})"),
+    }
+    sketched = merge_sketches(finite, ["_day", "ordinal"], figures)
     return table.named(sketched).selectExpr("_day as day", "column_name", "value_count", "sketch")
 
 

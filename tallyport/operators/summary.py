@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.fingerprints import FINGERPRINT
 from tallyport.functions.numbers import percentage
-from tallyport.operators.table import Table, for_each_table
+from tallyport.operators.table import GroupedTable, Table, for_each_table
 from tallyport.scaling.joins import merge_by_key
 
 SUMMARY_FIGURES = (
@@ -32,13 +32,19 @@ def table_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Three equal rows are two duplicates; null equals null and NaN equals NaN. Only null is missing.
     Rows are shuffled as their fingerprints, so a wide row costs no more there than a narrow one.
     """
-    totals = _count_rows(_row_facts(rows, by), by).withColumn("column_count", F.lit(len(rows.columns)).cast("long"))
-    return with_percentages(totals).select(*by, *SUMMARY_FIGURES)
+    table = GroupedTable(rows, by)
+    return table.with_group_names(summarise(table))
+
+
+def summarise(table: Table) -> DataFrame:
+    """``table_summary`` under the table's own grouping columns."""
+    totals = _count_rows(_row_facts(table), table.by).withColumn("column_count", F.lit(len(table.columns)).cast("long"))
+    return with_percentages(totals).select(*table.by, *SUMMARY_FIGURES)
 
 
 def catalog_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The summary of each of several tables. Fingerprints have one schema, so all tables share one shuffle."""
-    totals = _count_rows(for_each_table(tables, _row_facts), ["table_name"])
+    totals = _count_rows(for_each_table(tables, lambda rows: _row_facts(Table(rows))), ["table_name"])
     widths = {"table_name": list(tables), "column_count": [len(rows.columns) for rows in tables.values()]}
     complete = merge_by_key(["table_name"], totals, totals.sparkSession.createDataFrame(pa.table(widths)))
     return with_percentages(complete.fillna(0)).select("table_name", *SUMMARY_FIGURES)
@@ -71,14 +77,13 @@ def with_percentages(totals: DataFrame, cell_count: Column | None = None) -> Dat
     )
 
 
-def _row_facts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    table = Table(rows, by=by)
-    return table.fingerprints().select(*by, *FINGERPRINT, table.null_total().alias("_missing"))
+def _row_facts(table: Table) -> DataFrame:
+    return table.fingerprints().select(*table.by, FINGERPRINT, table.null_total().alias("_missing"))
 
 
 def _count_rows(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
-        facts.groupBy(*by, *FINGERPRINT)
+        facts.groupBy(*by, FINGERPRINT)
         .agg(F.count("*").alias("_copies"), F.sum("_missing").alias("_missing"))
         .groupBy(*by)
         .agg(

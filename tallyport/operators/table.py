@@ -11,6 +11,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyport.functions.fingerprints import comparison_key, fingerprint
-from tallyport.functions.names import identifier
+from tallyport.functions.names import identifier, require_unused
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
+# The metadata of the ``ordinal`` of cells holds their table's number of columns under this key.
+WIDTH = "width"
+
 _FLAGS_PER_MASK = 63
 
 _LOSSLESS_JSON = (
@@ -77,6 +81,15 @@ class TableColumn:
             return f"hex({self.sql})"
         return f"cast({self.as_comparable()} as string)"
 
+    def as_field(self) -> str:
+        """Like ``as_text``, but cheaper to make and unambiguous in a list separated by commas."""
+        if isinstance(self.data_type, (*FLOAT_TYPES, *TIME_TYPES)):
+            # These are slow to print. XXH64 maps a single value of up to eight bytes one to one onto a long.
+            return f"if({self.sql} is null, null, string(xxhash64({self.as_comparable()})))"
+        if isinstance(self.data_type, (T.NumericType, T.BooleanType, T.BinaryType)) or self.is_nested:
+            return self.as_text()
+        return f"concat(octet_length({self.as_text()}), ':', {self.as_text()})"
+
 
 class Table:
     """The columns of ``rows`` that are to be profiled, and any columns ``by`` which they are grouped."""
@@ -111,7 +124,8 @@ class Table:
         packed = self.rows.select(*self.by, F.expr(f"{values} as _values"))
         explode = F.posexplode_outer if columns else F.posexplode
         exploded = packed.select(*self.by, explode("_values").alias("_position", "value"))
-        return exploded.select(*self.by, F.expr(f"{ordinals}[_position]").alias("ordinal"), "value")
+        ordinal = F.expr(f"{ordinals}[_position]").alias("ordinal", metadata={WIDTH: len(self._every)})
+        return exploded.select(*self.by, ordinal, "value")
 
     def numbers(self) -> DataFrame:
         """The cells of the numeric columns, as doubles."""
@@ -142,8 +156,9 @@ class Table:
     def fingerprints(self) -> DataFrame:
         """One row per row: the grouping columns, its ``FINGERPRINT`` and its ``null_masks``."""
         masks = self.null_masks
-        values = [column.as_text() if column.is_nested else column.as_comparable() for column in self.columns]
-        return self.rows.withColumns(masks).select(*self.by, *fingerprint(*masks, *values), *masks)
+        # Joining skips the nulls, and the masks say which those were.
+        content = F.expr(f"concat_ws(',', {', '.join([*masks, *map(TableColumn.as_field, self.columns)])})")
+        return self.rows.withColumns(masks).select(*self.by, fingerprint(content), *masks)
 
     def catalog(self, columns: Sequence[TableColumn] | None = None) -> DataFrame:
         """One row per column: ``ordinal``, ``column_name``, ``data_type`` and ``column_class``."""
@@ -152,6 +167,12 @@ class Table:
         ordinals = pa.array([column.ordinal for column in columns], pa.int32())
         return self.rows.sparkSession.createDataFrame(pa.table({"ordinal": ordinals, **described}))
 
+    def pairs(self, columns: Sequence[TableColumn]) -> DataFrame:
+        """One row per two of ``columns``, in their order: ``column_a``, ``column_b`` and its number, ``pair``."""
+        listed = [(number, a.name, b.name) for number, (a, b) in enumerate(combinations(columns, 2))]
+        fields = pa.struct({"pair": pa.int64(), "column_a": pa.string(), "column_b": pa.string()})
+        return self.rows.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(listed, fields)))
+
     def named(self, figures: DataFrame) -> DataFrame:
         """Add the catalog's columns to rows that have an ``ordinal``. They are constants, so nothing is joined."""
         described = _descriptions(self._every)
@@ -164,6 +185,20 @@ class Table:
         return complete.fillna(0, list(counts))
 
 
+class GroupedTable(Table):
+    """A table whose grouping columns may have any names. ``by`` holds their positional ones."""
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], names: Iterable[str] | None = None) -> None:
+        super().__init__(rows, names)
+        self._group_names = {self.column(name).sql: name for name in by}
+        self.by = list(self._group_names)
+
+    def with_group_names(self, result: DataFrame) -> DataFrame:
+        """Give the grouping columns of a finished result their own names back."""
+        require_unused([name for name in result.columns if name not in self.by], self._group_names.values())
+        return result.toDF(*(self._group_names.get(name, name) for name in result.columns))
+
+
 def for_each_table(tables: Mapping[str, DataFrame], metric: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a metric to tables of differing schemas in one plan, naming each in ``table_name``."""
     results = [metric(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]

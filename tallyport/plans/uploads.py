@@ -9,6 +9,7 @@ from tallyport.plans import sql
 from tallyport.plans.warehouse import read_uploads
 from tallyport.sources.multiline import standard_records
 from tallyport.sources.tables import read_table
+from tallyport.sources.uploads import Uploads
 
 _COLUMN_SQL = "file_id, ordinal, column_name"
 _NUMBERS_SQL = f"""(
@@ -20,7 +21,7 @@ _FREQUENCIES_SQL = f"""(
 
 def csv_scan(spark: SparkSession, warehouse: str) -> DataFrame:
     """The records of every upload, each with one field per field of its own header."""
-    return read_uploads(spark, warehouse).records()
+    return Uploads(read_table(spark, warehouse, "file_lines")).records()
 
 
 CSV_SCAN_SQL = f"""

@@ -1,28 +1,47 @@
-"""Finding the header and the column types of every file in a table of lines. No line is shuffled."""
+"""Finding the header and the column types of every file in a table of lines, without sorting or shuffling them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyport.functions.csv_text import is_blank_line, lenient_fields, lenient_split, lenient_value
+from tallyport.functions.csv_text import is_blank_line, lenient_split, lenient_value
 from tallyport.functions.inference import fitting_types, includes_type, narrowest_type
 from tallyport.functions.text import lower_case
+from tallyport.session import checkpoint
 
+# Header lines are sought by their number modulo this, which bounds the list that is broadcast to find them.
+_HEADER_PLACES = 2**16
 
-def find_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``header_no``, ``width``, ``column_names`` and ``record_count``."""
-    has_content = ~is_blank_line(F.col("line_text"))
-    found = lines.groupBy("file_id").agg(
-        F.min(F.when(has_content, F.struct("line_no", "line_text"))).alias("header"),
-        F.greatest(F.count_if(has_content) - 1, F.lit(0)).alias("record_count"),
-    )
-    fields = F.coalesce(lenient_fields(F.col("header.line_text")), F.array())
-    return _with_column_names(found, fields).selectExpr(
-        "file_id", "header.line_no as header_no", "size(column_names) as width", "column_names", "record_count"
+
+def has_content(lines: DataFrame) -> Column:
+    """Whether a line is not blank. Here and below, ``lines`` have their ``line_text`` or come from ``split_lines``."""
+    return F.isnotnull("fields") if "fields" in lines.columns else ~is_blank_line(F.col("line_text"))
+
+
+def raw_fields(lines: DataFrame) -> Column:
+    """The fields of a line as they were written."""
+    return F.col("fields") if "fields" in lines.columns else lenient_split(F.col("line_text"))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Each line's ``file_id``, ``line_no`` and raw ``fields``, which are null if it is blank."""
+    return lines.select("file_id", "line_no", F.when(has_content(lines), raw_fields(lines)).alias("fields"))
+
+
+def count_records(lines: DataFrame) -> DataFrame:
+    """One row per file: ``header_no`` and ``record_count``."""
+    return lines.groupBy("file_id").agg(
+        F.min(F.when(has_content(lines), F.col("line_no"))).alias("header_no"),
+        F.greatest(F.count_if(has_content(lines)) - 1, F.lit(0)).alias("record_count"),
     )
 
 
+def find_headers(lines: DataFrame) -> DataFrame:
+    """``count_records`` with the ``width`` and ``column_names`` of each header."""
+    return _with_headers(count_records(lines), lines)
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """``find_headers`` with three more arrays that have one element per column.
 
@@ -37,13 +56,16 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     }
     per_file = (
         _tally_values(lines)
-        .groupBy("file_id", "ordinal")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("ordinal", *figures))).alias("columns"))
+        .groupBy("file_id", "header_no", "ordinal")
+        .agg(F.sum("lines").alias("lines"), *(figure.alias(name) for name, figure in figures.items()))
+        .groupBy("file_id", "header_no")
+        .agg(
+            F.greatest(F.max("lines") - 1, F.lit(0)).alias("record_count"),
+            F.sort_array(F.collect_list(F.when(F.isnotnull("ordinal"), F.struct("ordinal", *figures)))).alias("found"),
+        )
     )
-    within_header = {name: F.expr(f"coalesce(slice(columns.{name}, 1, width), array())") for name in figures}
-    return find_headers(lines).join(per_file, "file_id", "left").withColumns(within_header).drop("columns")
+    within_header = {name: F.expr(f"slice(found.{name}, 1, width)") for name in figures}
+    return _with_headers(per_file, lines).withColumns(within_header).drop("found")
 
 
 def _tally_values(lines: DataFrame) -> DataFrame:
@@ -52,19 +74,32 @@ def _tally_values(lines: DataFrame) -> DataFrame:
     All lines are tallied alike and the header's share is taken off afterwards, so that no line has to be
     joined to its header. That leaves a few rows per field position, however long the file is.
     """
-    line = F.col("line_text")
     tallies = (
-        lines.where(~is_blank_line(line))
-        .select("file_id", "line_no", F.posexplode_outer(lenient_split(line)).alias("ordinal", "field"))
+        split_lines(lines)
+        .select("file_id", "line_no", F.posexplode_outer("fields").alias("ordinal", "field"))
         .withColumn("value", lenient_value(F.col("field")))
         .groupBy("file_id", "ordinal", fitting_types(F.col("value")).alias("types"))
-        .agg(F.count("value").alias("n"), F.min("line_no").alias("first_line_no"))
+        .agg(F.count("value").alias("n"), F.count("ordinal").alias("lines"), F.min("line_no").alias("first_line_no"))
     )
-    holds_header = F.col("first_line_no") == F.min("first_line_no").over(Window.partitionBy("file_id"))
-    return tallies.withColumn("n", F.greatest(F.col("n") - holds_header.cast("int"), F.lit(0)))
+    header_no = F.min(F.expr("if(lines > 0, first_line_no, null)")).over(Window.partitionBy("file_id"))
+    without_header = F.expr("greatest(n - int(first_line_no = header_no), 0)")
+    return tallies.withColumn("header_no", header_no).withColumn("n", without_header)
+
+
+def _with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``width`` and ``column_names`` from each file's line ``header_no``.
+
+    Headers have only a few different numbers, so nearly all lines are ruled out before the join.
+    """
+    files = checkpoint(files)
+    places = files.select(F.pmod("header_no", F.lit(_HEADER_PLACES)).alias("place")).distinct()
+    likely = lines.join(F.broadcast(places), F.pmod("line_no", F.lit(_HEADER_PLACES)) == F.col("place"), "left_semi")
+    found = files.join(likely.withColumnRenamed("line_no", "header_no"), ["file_id", "header_no"], "left")
+    named = with_column_names(found, F.coalesce(F.transform(raw_fields(lines), lenient_value), F.array()))
+    return named.select(*files.columns, F.size("column_names").alias("width"), "column_names")
 
 
-def _with_column_names(files: DataFrame, header_fields: Column) -> DataFrame:
+def with_column_names(files: DataFrame, header_fields: Column) -> DataFrame:
     """Name the columns as Spark does: ``_c3`` for an empty name, and ``id0``, ``ID4`` for repeated ones."""
     repeated = F.filter("_sorted", lambda name, index: name == F.get("_sorted", index + 1))
 

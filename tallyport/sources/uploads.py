@@ -8,17 +8,17 @@ the lines of a large one stay spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.functions.csv_text import is_blank_line, lenient_split, lenient_value
+from tallyport.functions.csv_text import lenient_value
 from tallyport.functions.inference import TYPES_OF_CLASS, canonical_text, class_of_type
 from tallyport.scaling.joins import Lookup, rows_with_keys
 from tallyport.session import checkpoint, staged
-from tallyport.sources.layouts import find_headers, infer_schemas
+from tallyport.sources.layouts import find_headers, has_content, infer_schemas, raw_fields, split_lines
 from tallyport.sources.tables import read_parquet
 
 COLUMN_KEY = ("file_id", "ordinal")
@@ -31,11 +31,12 @@ class Uploads:
     """The files in a table of lines, read in the lenient dialect.
 
     Blank lines are skipped, the first other line is the header and every later one is a record. Headers
-    and types are worked out on first use and then shared by everything derived from this object.
+    and types are worked out on first use and then shared by everything derived from this object. Lines that
+    come from ``split_lines`` serve every method, but give ``fields`` wherever others give ``line_text``.
     """
 
     def __init__(self, lines: DataFrame) -> None:
-        self.lines = lines.select("file_id", "line_no", "line_text")
+        self.lines = lines.select("file_id", "line_no", "line_text" if "line_text" in lines.columns else "fields")
 
     @cached_property
     def headers(self) -> Lookup:
@@ -44,8 +45,13 @@ class Uploads:
 
     @cached_property
     def schemas(self) -> Lookup:
-        """Per file: the facts of ``headers``, and the ``data_types`` and counts of ``infer_schemas``."""
-        return Lookup(infer_schemas(self.lines), ["file_id"], weight="record_count")
+        """Per file: the facts of ``infer_schemas``, and the ordinals of each class, as ``numeric_at`` and so on."""
+
+        def ordinals(types: Sequence[str]) -> Column:
+            return F.array_compact(F.transform("data_types", lambda name, ordinal: F.when(name.isin(*types), ordinal)))
+
+        by_class = {f"{kind}_at": ordinals(types) for kind, types in TYPES_OF_CLASS.items()}
+        return Lookup(infer_schemas(self.lines).withColumns(by_class), ["file_id"], weight="record_count")
 
     def columns(self) -> DataFrame:
         """One row per file and column, with its name, type, class, ``value_count`` and ``number_count``."""
@@ -61,7 +67,7 @@ class Uploads:
 
     def content_lines(self) -> DataFrame:
         """The lines that are not blank: headers and records."""
-        return self.lines.where(~is_blank_line(F.col("line_text")))
+        return self.lines.where(has_content(self.lines))
 
     def record_lines(self, *facts: str, of: Lookup | None = None) -> DataFrame:
         """The raw lines that are records, with the named facts about their file.
@@ -88,9 +94,9 @@ class Uploads:
         cells = _with_values(self.record_lines("width", *facts, of=of), ordinals)
         return cells.select("file_id", "line_no", *facts, "ordinal", "value")
 
-    def numbers(self) -> DataFrame:
-        """The cells of the numeric columns, as doubles."""
-        return self._typed_cells(["numeric"]).selectExpr(*COLUMN_KEY, "try_cast(value as double) as value")
+    def numbers(self, data_type: str = "double") -> DataFrame:
+        """The cells of the numeric columns."""
+        return self._typed_cells(["numeric"]).selectExpr(*COLUMN_KEY, f"try_cast(value as {data_type}) as value")
 
     def texts(self, *classes: str) -> DataFrame:
         """The cells of the columns of the given classes, each value in its canonical spelling."""
@@ -99,14 +105,14 @@ class Uploads:
 
     @cached_property
     def _typed_lines(self) -> DataFrame:
-        lines = self.record_lines("width", "data_types", of=self.schemas)
+        facts = ["width", "data_types", *(f"{kind}_at" for kind in TYPES_OF_CLASS)]
+        lines = self.record_lines(*facts, of=self.schemas)
         # With too many files to broadcast their types the join is a shuffle, which is not worth repeating.
-        return lines if self.schemas.is_small(["header_no", "width", "data_types"]) else checkpoint(lines)
+        return lines if self.schemas.is_small(["header_no", *facts]) else checkpoint(lines)
 
     def _typed_cells(self, classes: Sequence[str]) -> DataFrame:
-        columns = F.posexplode_outer("data_types").alias("ordinal", "data_type")
-        cells = _with_values(self._typed_lines, columns)
-        return cells.where(F.col("data_type").isin([name for kind in classes for name in TYPES_OF_CLASS[kind]]))
+        ordinals = F.explode(F.concat(*(f"{kind}_at" for kind in classes))).alias("ordinal")
+        return _with_values(self._typed_lines, ordinals).withColumn("data_type", F.get("data_types", "ordinal"))
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -122,19 +128,24 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 @contextmanager
-def chosen_uploads(lines: DataFrame, files: DataFrame) -> Iterator[Uploads]:
-    """Some ``files`` out of a far larger table of lines. They are copied out, so that it is searched only once."""
-    with staged(rows_with_keys(lines, files, ["file_id"])) as chosen:
-        yield Uploads(chosen)
+def parsed_uploads(lines: DataFrame) -> Iterator[Uploads]:
+    """Uploads for work that takes several passes. Each line is read and split once, into a temporary copy."""
+    with staged(split_lines(lines)) as parsed:
+        yield Uploads(parsed)
+
+
+def chosen_uploads(lines: DataFrame, files: DataFrame) -> AbstractContextManager[Uploads]:
+    """``parsed_uploads`` of some ``files`` out of a far larger table of lines."""
+    return parsed_uploads(rows_with_keys(lines, files, ["file_id"]))
 
 
 def _with_fitted_fields(lines: DataFrame) -> DataFrame:
     """Split each line into raw ``fields``, padded with nulls or cut to the ``width`` of its header."""
     fitted = "if(size(fields) = width, fields, slice(fields || array_repeat(null, width), 1, width))"
-    return lines.withColumn("fields", lenient_split(F.col("line_text"))).withColumn("fields", F.expr(fitted))
+    return lines.withColumn("fields", raw_fields(lines)).withColumn("fields", F.expr(fitted))
 
 
 def _with_values(lines: DataFrame, ordinals: Column) -> DataFrame:
     """Split each line once, and look up its ``value`` for each ``ordinal`` that the generator yields."""
-    cells = lines.withColumn("fields", lenient_split(F.col("line_text"))).select("*", ordinals)
+    cells = lines.withColumn("fields", raw_fields(lines)).select("*", ordinals)
     return cells.withColumn("value", lenient_value(F.get("fields", "ordinal")))

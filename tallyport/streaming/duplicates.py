@@ -2,59 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions.fingerprints import FINGERPRINT
 from tallyport.operators.table import Table
-from tallyport.session import checkpoint
-from tallyport.sinks.tables import BatchLog, KeyedTable
+from tallyport.sinks.tables import BatchLog
 from tallyport.streaming.job import StreamJob
 
 _TALLIES = ("row_count", "originals", "first_day_rows")
-_DAY_KEY = (*FINGERPRINT, "load_date")
 _TALLY_SCHEMA = "load_date date, " + ", ".join(f"{name} bigint" for name in _TALLIES)
-_SEEN_SCHEMA = "load_date date, " + ", ".join(f"{name} bigint" for name in (*FINGERPRINT, "copies"))
+
+# Up to this many distinct items, 270 years of days, Spark's frequent-items aggregate is a plain table of counts.
+_DAYS_COUNTED = 100_000
 
 
 class DuplicateSummary(StreamJob):
     """Per ``load_date``: its rows, its duplicates, and those whose original came with an earlier load.
 
-    Rows are copies if they agree in all but their load date. For each set of copies ``seen`` remembers its
-    fingerprint, the earliest day and the number of copies on that day. A batch takes back what the sets it
-    touches had contributed and adds what they contribute now, so the counts stay exact even when an
-    original arrives after its copies.
+    Rows are copies if they agree in all but their load date. Spark's state store holds, under the fingerprint
+    of each set of copies, their exact number per day. A batch gets the state of just the sets it touches. It takes
+    back what they had contributed and adds what they contribute now, so the counts stay exact even when an
+    original arrives after its copies, and no earlier row is ever read again.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.seen = KeyedTable(spark, f"{output}/seen", _SEEN_SCHEMA, FINGERPRINT)
         self.tallies = BatchLog(spark, f"{output}/tallies", _TALLY_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """For each touched set and day, its ``copies`` so far; and one row that has ``arrived`` for each new row."""
         compared = [name for name in stream.columns if name != "load_date"]
-        return Table(stream, compared, ["load_date"]).fingerprints().select(*_DAY_KEY)
+        rows = Table(stream, compared, ["load_date"]).fingerprints().select(FINGERPRINT, "load_date")
+        days = F.expr(f"approx_top_k(load_date, {_DAYS_COUNTED}, {2 * _DAYS_COUNTED}) as days")
+        totals = rows.groupBy(FINGERPRINT).agg(days).select(FINGERPRINT, F.inline("days").alias("load_date", "copies"))
+        return totals.withColumn("arrived", F.lit(0)).union(rows.select("*", F.lit(0), F.lit(1)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(batch.groupBy(*_DAY_KEY).agg(F.count("*").alias("copies")))
-        before = checkpoint(self.seen.read_keys(arrived, batch_id))
-        # A set of copies is down to about one row per day by now, so one shuffle can serve both groupings.
-        known = arrived.unionByName(before).repartition(*FINGERPRINT)
-        per_day = known.groupBy(*_DAY_KEY).agg(F.sum("copies").alias("copies"))
-        after = checkpoint(
-            per_day.groupBy(*FINGERPRINT).agg(
-                F.min("load_date").alias("load_date"), F.min_by("copies", "load_date").alias("copies")
-            )
-        )
-        self.seen.write(after, batch_id)
-
-        changes = (
-            self.tallies.read_last(batch_id)
-            .union(arrived.selectExpr("load_date", "copies", "0", "0"))
-            .union(after.selectExpr("load_date", "0", "1", "copies"))
-            .union(before.selectExpr("load_date", "0", "-1", "-copies"))
+        day, same_set = F.col("load_date"), Window.partitionBy(FINGERPRINT)
+        per_day = batch.groupBy(FINGERPRINT, day).agg(*(F.sum(name).alias(name) for name in ("copies", "arrived")))
+        firsts = {"is_first": F.min(day), "was_first": F.min(F.when(F.expr("copies > arrived"), day))}
+        flags = {name: day.eqNullSafe(first.over(same_set)).cast("int") for name, first in firsts.items()}
+        changes = per_day.withColumns(flags).selectExpr(
+            "load_date", "arrived", "is_first - was_first", "is_first * copies - was_first * (copies - arrived)"
         )
-        self.tallies.write(changes.groupBy("load_date").agg(*(F.sum(name).alias(name) for name in _TALLIES)), batch_id)
+        totals = self.tallies.read_last(batch_id).union(changes).groupBy(day)
+        self.tallies.write(totals.agg(*(F.sum(name).alias(name) for name in _TALLIES)), batch_id)
 
     def result(self) -> DataFrame:
         return self.tallies.read_last().selectExpr(

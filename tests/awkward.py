@@ -37,6 +37,9 @@ SPELLINGS = {
 HEADER_NAMES = ["id", "ID", "geo.lat", "count", "was_null", None, " padded ", "a,b", "Größe", "value"]
 TEXTS = [None, "", " ", "N/A", " n/a\t", "-", "Oslo", "oslo ", "OS  LO", "os lo", "Ünï", "\U0001f600", "\uffee"]
 NUMBERS = [None, 0.0, -0.0, 1.0, 1.25, 2.45, 2.5, 3.0, -40.0, 900.5, math.nan, math.inf, -math.inf]
+# Made up for the tests: two texts whose XXH64 is the same under two different seeds.
+COLLIDING = ("L0i00E01" + "x" * 24 + "0000N0p0" + "x" * 24, "0c0KX0ha" + "x" * 24 + "00000Q0t" + "x" * 24)
+
 START = dt.datetime(2025, 3, 8, 2, 30)
 
 

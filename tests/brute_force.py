@@ -52,7 +52,7 @@ def as_text(value: object) -> str | None:
 
 
 def one_decimal(number: float | None) -> float | None:
-    if number is None or not math.isfinite(number):
+    if number is None or isinstance(number, int) or not math.isfinite(number):
         return number
     return float(Decimal(repr(number)).quantize(Decimal("0.1"), ROUND_HALF_UP, _WIDE))
 
@@ -69,7 +69,7 @@ def fences(values: Sequence[float | None]) -> tuple[float, float]:
 
 def numeric_figures(values: Sequence[float | None]) -> dict:
     present = _ascending(values)
-    mean, stddev, skew, kurtosis = (x and round(x, 10) for x in _moments(present))
+    mean, stddev, skew, kurtosis = (x and round(x, 10) for x in _moments([*map(float, present)]))
     low, high = (present[0], present[-1]) if present else (None, None)
     figures = dict(mean=mean, stddev=stddev, min=low, max=high, median=quantile(present, 0.5))
     figures.update(skew=skew, kurtosis=kurtosis)
@@ -81,8 +81,8 @@ def outlier_figures(values: Sequence[float | None]) -> dict:
     present = _ascending(values)
     if quantile(present, 0.5) is None:
         return {}
-    lower, upper = fences(present)
-    outside = [one_decimal(value) for value in present if not lower <= value <= upper]
+    lower, upper = fences([*map(float, present)])
+    outside = [one_decimal(value) for value in present if not lower <= float(value) <= upper]
     return {"num_outliers": len(outside), "min_outlier": outside[0], "max_outlier": outside[-1]} if outside else {}
 
 
@@ -155,7 +155,7 @@ def groups(nodes: Iterable, links: Iterable[tuple]) -> dict:
 
 
 def _ascending(values: Iterable[float | None]) -> list[float]:
-    return sorted((float(value) for value in values if value is not None), key=lambda x: (math.isnan(x), x))
+    return sorted((value for value in values if value is not None), key=lambda x: (math.isnan(x), x))
 
 
 def _moments(values: Sequence[float]) -> tuple[float | None, ...]:

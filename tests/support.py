@@ -6,7 +6,7 @@ import io
 import json
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -113,6 +113,22 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def metrics_of(result: DataFrame, metric: str, operator: str = "") -> list[int]:
+    """Run ``result``, and give a metric of each operator in its plan that has it."""
+
+    def below(node) -> Iterator:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        elif operator in name and node.metrics().contains(metric):
+            yield node.metrics().apply(metric).value()
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
 def _sort_key(value: object) -> tuple:
     if value is None:
         return (0,)

@@ -9,7 +9,7 @@ import pytest
 
 from tallyport.operators import sketches
 from tallyport.operators.distributions import numeric_histograms
-from tallyport.operators.numeric import numeric_stats, quartiles
+from tallyport.operators.numeric import mean_and_stddev, numeric_stats, quartiles
 from tallyport.operators.outliers import iqr_fences, outlier_rows, outlier_summary
 from tallyport.operators.quartiles import BRACKET_SKETCH_SIZE, DEFAULT_ACCURACY, QUARTILES, five_numbers
 from tallyport.operators.trimming import trim_outliers
@@ -43,6 +43,7 @@ def hard_table(spark, partitions=7):
 def test_statistics_of_hard_columns(spark, partitions):
     expected = [(name, *brute_force.numeric_figures(values).values()) for name, values in PADDED.items()]
     assert_same(numeric_stats(hard_table(spark, partitions)), expected)
+    assert_same(mean_and_stddev(hard_table(spark, partitions)), [(row[0], *row[2:4]) for row in expected])
 
 
 def test_a_mean_far_from_zero_keeps_its_last_digits(spark):
@@ -104,6 +105,12 @@ def test_exact_quartiles_of_a_whole_column(spark, size):
     assert_same(quartiles(rows), [("x", size, *(math.ceil(share * size) - 1 for share in QUARTILES.values()))])
 
 
+def test_a_bracket_that_misses_is_widened(spark, monkeypatch):
+    monkeypatch.setattr("tallyport.operators.quartiles._BRACKET_MARGIN", 1e-5)
+    rows = spark.range(400_000, numPartitions=5).selectExpr("double(id * 7919 % 400000) as x")
+    assert_same(quartiles(rows), [("x", 400_000, 99_999, 199_999, 299_999)])
+
+
 @pytest.mark.parametrize(("accuracy", "error"), [(20, 0.05), (DEFAULT_ACCURACY, 0.0001)])
 def test_estimated_quartiles_keep_their_rank_error(spark, accuracy, error):
     rows = spark.range(200_000, numPartitions=13).selectExpr("double(id * 7919 % 200000) as x")

@@ -9,13 +9,15 @@ from tallyport.operators.arrivals import admitted
 from tallyport.operators.frequencies import value_counts
 from tallyport.operators.missing import null_counts
 from tallyport.operators.profile import column_profile
+from tallyport.operators.report import sample_rows
 from tallyport.operators.summary import table_summary
 from tallyport.plans import numbers, tables, uploads
 from tallyport.scaling.joins import rows_with_keys
 from tallyport.session import session_with
+from tallyport.sources.layouts import count_records, find_headers
 from tallyport.sources.tables import read_table
-from tallyport.sources.uploads import Uploads
-from tests.support import assert_same, plan_of, rows_of
+from tallyport.sources.uploads import parsed_uploads
+from tests.support import assert_same, metrics_of, plan_of, rows_of
 
 
 @pytest.fixture
@@ -44,11 +46,11 @@ def test_top_values_are_limited_before_they_are_shuffled(spark):
 
 def test_duplicates_are_counted_without_shuffling_values(spark):
     plan = final_plan(table_summary(spark.range(100).selectExpr("id", "repeat(id, 50)")))
-    assert re.findall(r"hashpartitioning\((\w+)#\d+L, (\w+)#\d+L, 8\)", plan) == [FINGERPRINT]
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, 8\)", plan) == [FINGERPRINT]
 
 
 def test_splitting_uploads_shuffles_no_line(spark, awkward_warehouse):
-    plan = final_plan(Uploads(read_table(spark, str(awkward_warehouse), "file_lines")).records())
+    plan = final_plan(uploads.csv_scan(spark, str(awkward_warehouse)))
     assert "BroadcastHashJoin" in plan and "partitioning" not in plan.lower().replace("unknownpartitioning", "")
 
 
@@ -56,6 +58,40 @@ def test_a_line_is_split_once_per_scan(spark, awkward_warehouse):
     assert final_plan(uploads.file_value_counts(spark, str(awkward_warehouse))).count("regexp_extract_all") == 1
 
 
+def test_parsed_uploads_are_never_split_again(spark, awkward_warehouse):
+    with parsed_uploads(read_table(spark, str(awkward_warehouse), "file_lines")) as parsed:
+        for result in (parsed.numbers(), parsed.texts("text"), parsed.typed_records(), find_headers(parsed.lines)):
+            assert not re.search(r"regexp_extract_all|split\(", plan_of(result))
+
+
+def test_headers_are_found_without_sorting_lines(spark, awkward_warehouse):
+    lines = read_table(spark, str(awkward_warehouse), "file_lines")
+    assert "Sort" not in final_plan(count_records(lines)) + final_plan(find_headers(lines))
+
+
+@pytest.mark.parametrize("query", [tables.wide_table_profile, tables.approx_distinct_counts])
+def test_sketches_of_hundreds_of_columns_need_no_sort(spark, data_dir, query):
+    fallbacks = metrics_of(query(spark, str(data_dir / "sf0.001")), "numTasksFallBacked")
+    assert fallbacks and not any(fallbacks)
+
+
+def test_a_sample_per_group_sorts_only_a_few_rows(spark):
+    sampled = sample_rows(spark.range(50_000).selectExpr("id % 2 as part", "id"), ["part"])
+    assert 20 <= sum(metrics_of(sampled, "numOutputRows", "BroadcastHashJoin")) < 400
+
+
+def test_mean_and_deviation_take_one_scan_without_a_sketch(spark, awkward_warehouse):
+    plan = final_plan(numbers.numeric_mean_stddev(spark, str(awkward_warehouse)))
+    assert plan.count("FileScan") == 1 and "ObjectHashAggregate" not in plan
+
+
+def test_announced_keys_are_pushed_into_the_scan_of_the_listing(verbose, awkward_warehouse):
+    listing = read_table(verbose, str(awkward_warehouse), "landed_files")
+    wanted = verbose.sql("""values ("it's.csv"), ('é.csv') as keys (object_key)""")
+    plan = plan_of(rows_with_keys(listing, wanted, ["object_key"]))
+    assert "PushedFilters: [In(object_key, [it's.csv,é.csv])" in plan
+
+
 def test_admission_is_pushed_into_the_scan(verbose, awkward_warehouse):
     plan = plan_of(admitted(read_table(verbose, str(awkward_warehouse), "landed_files")))
     assert "StringEndsWith(object_key,.csv)" in plan and "Not(EqualTo(content_length,0))" in plan

@@ -16,7 +16,7 @@ from tallyport.operators import distributions, duplicates, frequencies, missing,
 from tallyport.operators.filling import fill_missing_values
 from tallyport.operators.long_text import long_text_stats
 from tallyport.operators.profile import column_profile
-from tallyport.operators.report import sample_rows
+from tallyport.operators.report import sample_rows, table_report
 from tallyport.operators.summary import missing_summary, table_shape, table_summary
 from tests import awkward, brute_force
 from tests.support import assert_same, frame, is_close, keyed, rows_of
@@ -219,3 +219,24 @@ def test_a_conflicting_key_is_returned_whole(spark):
 def test_an_unknown_column_is_named_in_the_error(spark):
     with pytest.raises(ValueError, match="No column 'age'"):
         fill_missing_values(spark.range(1), ["age"])
+
+
+def test_rows_made_to_collide_are_no_duplicates(spark):
+    rows = [*((text, None) for text in awkward.COLLIDING), ("a,1:b", "c"), ("a", "b,1:c"), ("", None), (None, "")]
+    assert table_summary(frame(spark, rows, "x string, y string")).first().total_duplicates == 0
+
+
+def test_groups_may_have_any_names(spark):
+    by = ["home city", "geo.lat", "value"]
+    rows = frame(spark, [("Oslo", 1.5, "v", x) for x in (1, 3)], "a string, b double, c string, x long").toDF(*by, "x")
+    results = [
+        column_profile(rows, by).where("column_name = 'x' and mean = 2"),
+        table_summary(rows, by),
+        table_report(rows, by),
+        numeric.profile_by_group(rows, by, ["x"]),
+        outliers.outliers_by_group(rows, by, "x"),
+    ]
+    for result in results:
+        assert (result.columns[:3], [row[:3] for row in result.collect()]) == (by, [("Oslo", 1.5, "v")])
+    with pytest.raises(ValueError, match="row_count"):
+        table_summary(rows.withColumnRenamed("x", "row_count"), ["row_count"])

@@ -8,12 +8,13 @@ import random
 from collections import Counter
 
 from tallyport.operators.feed_outliers import delivery_gaps, unit_shifts
+from tallyport.operators.feeds import resent_records
 from tallyport.operators.file_audits import duplicate_files, foreign_delimiters, headerless_files
-from tallyport.operators.files import file_reports, random_records
+from tallyport.operators.files import file_reports, file_summaries, random_records
 from tallyport.operators.renames import renamed_columns
 from tallyport.sources.multiline import standard_records
 from tallyport.sources.uploads import Uploads
-from tests.awkward import START
+from tests.awkward import COLLIDING, START
 from tests.support import LINES, LISTING, assert_same, frame, numbered, rows_of
 
 
@@ -51,6 +52,13 @@ def test_files_are_equal_by_their_lines_in_order_not_by_line_numbers(any_spark):
     assert_same(duplicate_files(frame(any_spark, rows, LINES)), expected)
 
 
+def test_lines_made_to_collide_are_told_apart(spark):
+    lines = lines_of(spark, {1: f"h\n{COLLIDING[0]}", 2: f"h\n{COLLIDING[1]}", 3: "\n".join(["h", *COLLIDING])})
+    listing = frame(spark, [(key, "b", f"{key}.csv", 1, START) for key in (1, 2, 3)], LISTING)
+    assert duplicate_files(lines).count() == file_summaries(Uploads(lines)).where("total_duplicates > 0").count() == 0
+    assert_same(resent_records(listing, Uploads(lines)).select("file_id", "resent_count"), [(1, 0), (2, 0), (3, 2)])
+
+
 def test_a_delimiter_must_cut_most_lines_alike_outside_quotes(spark):
     files = {
         1: "item;price;note\n\nnail;1,50;\nbolt;2,25;x\nshort;1,00",

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyport.functions.text import email_identity, phone_identity
 from tallyport.jobs import cleaning
 from tallyport.jobs.loading import load_typed
-from tallyport.operators import duplicates, filling
+from tallyport.operators import dependencies, duplicates, filling
 from tallyport.operators.table import for_each_table
 from tallyport.plans import sql
-from tallyport.plans.warehouse import CONTACT_SCHEMA, EXPORTS
+from tallyport.plans.warehouse import CONTACT_SCHEMA, EXPORTS, NARROW_EXPORTS
 from tallyport.session import new_work_folder
 from tallyport.sources.tables import read_table, read_tables
 
@@ -123,3 +123,8 @@ FROM (SELECT {sql.lenient_fields("line_text")} AS fields
       FROM bulk_csv WHERE trim(line_text, ' ') != '' QUALIFY line_no > min(line_no) OVER ())
 WHERE len(fields) = {len(CONTACT_SCHEMA)}
   AND {" AND ".join(sql.fits(field, kind) for field, _, kind in _CONTACT_FIELDS)}"""
+
+
+def column_dependencies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Which columns of the accounts and readings determine which others, and how many rows contradict that."""
+    return for_each_table(read_tables(spark, warehouse, *NARROW_EXPORTS), dependencies.column_dependencies)

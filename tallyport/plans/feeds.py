@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.jobs.quality_gate import gate_uploads
 from tallyport.operators import feed_outliers, feeds
 from tallyport.operators.renames import renamed_columns
 from tallyport.plans import sql
-from tallyport.plans.warehouse import read_uploads
+from tallyport.plans.warehouse import read_lines, read_uploads
 from tallyport.session import new_work_folder
 from tallyport.sinks.tables import replace_table
 from tallyport.sources.tables import read_table
@@ -153,3 +154,32 @@ FROM counted GROUP BY new_id, old_id"""
 def renamed_column_matching(spark: SparkSession, warehouse: str) -> DataFrame:
     """Columns that changed their name within a feed, recognised by their values."""
     return renamed_columns(*_listed_uploads(spark, warehouse))
+
+
+def upload_quality_gate(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Release the uploads that keep the rules of their feed's earlier ones, and quarantine the rest."""
+    listing = read_table(spark, warehouse, "landed_files")
+    return gate_uploads(listing, read_lines(spark, warehouse), output or new_work_folder(spark, "gate"))
+
+
+UPLOAD_QUALITY_GATE_SQL = f"""
+WITH {sql.LISTING}, {sql.UPLOADS},
+tests AS (
+    SELECT file_id, column_name, true AS present, count(value) = count(line_no) AS complete,
+           count(value) = count(DISTINCT value) AS "unique", column_class = 'numeric' AS "numeric"
+    FROM file_columns LEFT JOIN cells USING (file_id, ordinal, column_name)
+    GROUP BY file_id, ordinal, column_name, column_class
+    QUALIFY ordinal = min(ordinal) OVER (PARTITION BY file_id, column_name)),
+kept AS (
+    SELECT file_id, feed, place, kind || ':' || column_name AS rule
+    FROM (FROM tests UNPIVOT (keeps FOR kind IN (present, complete, "unique", "numeric")))
+    JOIN feed_files USING (file_id) WHERE keeps),
+binding AS (
+    SELECT f.file_id, rule, bool_or(k.place = f.place) AS is_kept, count(*) - is_kept::INT AS keepers
+    FROM feed_files f JOIN kept k ON k.feed = f.feed AND k.place <= f.place
+    GROUP BY f.file_id, f.place, rule HAVING keepers >= 3 AND 5 * keepers >= 4 * (f.place - 1))
+SELECT file_id, feed, count(rule) AS rule_count,
+       coalesce(list(rule ORDER BY rule) FILTER (WHERE NOT is_kept), []) AS broken_rules,
+       if(len(broken_rules) > 0, 'held', 'released') AS verdict,
+       (SELECT count(*) FROM file_lines l WHERE l.file_id = f.file_id) AS line_count
+FROM feed_files f LEFT JOIN binding USING (file_id) GROUP BY file_id, feed"""

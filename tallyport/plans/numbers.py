@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.jobs.running_profile import RunningProfile
-from tallyport.operators import distributions, numeric, outliers, sketches
+from tallyport.operators import correlations, distributions, numeric, outliers, sketches
 from tallyport.operators.table import for_each_table
 from tallyport.operators.trimming import trim_outliers
 from tallyport.plans import sql
@@ -29,7 +29,7 @@ def numeric_stats(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def numeric_mean_stddev(spark: SparkSession, warehouse: str) -> DataFrame:
     """Only the mean and sample standard deviation of each numeric column."""
-    return numeric_stats(spark, warehouse).select("column_name", "mean", "stddev")
+    return numeric.mean_and_stddev(_readings(spark, warehouse))
 
 
 def numeric_skew_kurtosis(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -210,3 +210,9 @@ def approx_quartile_rollup(spark: SparkSession, warehouse: str, output: str | No
     daily = sketches.daily_quantile_sketches(_readings(spark, warehouse), "load_date", MEASURES)
     stored = replace_table(daily, output or new_work_folder(spark, "quartiles"), "daily_sketches")
     return sketches.roll_up_quartiles(stored)
+
+
+def column_correlations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How strongly every two numeric columns of the readings, and of the questionnaire, move together."""
+    tables = read_tables(spark, warehouse, "meter_export", "survey_export")
+    return for_each_table(tables, correlations.column_correlations)

@@ -5,6 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from tallyport.jobs.reports import profile_csv_file, profile_table
+from tallyport.jobs.runs import profile_requested_objects
+from tallyport.operators.correlations import column_correlations
+from tallyport.operators.dependencies import column_dependencies
 from tallyport.operators.frequencies import text_stats, value_counts
 from tallyport.operators.missing import null_counts
 from tallyport.operators.numeric import numeric_stats, quartiles
@@ -17,6 +20,7 @@ from tallyport.sources.csv_file import read_csv
 from tallyport.sources.reports import read_reports
 from tallyport.sources.uploads import Uploads
 from tallyport.streaming.landing import sweep_folder, watch_folder
+from tallyport.streaming.notifications import profile_announced_objects
 
 # Tasks carry the helpers they call, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,13 +28,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 __all__ = [
     "Uploads",
     "build_session",
+    "column_correlations",
+    "column_dependencies",
     "column_profile",
     "iqr_fences",
     "null_counts",
     "numeric_stats",
     "outlier_rows",
     "outlier_summary",
+    "profile_announced_objects",
     "profile_csv_file",
+    "profile_requested_objects",
     "profile_table",
     "quartiles",
     "read_csv",

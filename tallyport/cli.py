@@ -1,4 +1,4 @@
-"""The command line: profile one file, watch a folder, or run a ready-made query over a warehouse."""
+"""The command line: profile one file, watch a folder or notifications, or run a ready-made query over a warehouse."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from tallyport.jobs.reports import profile_csv_file
 from tallyport.plans import arrivals, cleaning, feeds, models, numbers, reports, streams, tables, uploads
 from tallyport.session import build_session
 from tallyport.sources.landing import stream_csv_files
+from tallyport.sources.tables import stream_parquet
 from tallyport.streaming.landing import FolderWatcher, sweep_folder
+from tallyport.streaming.notifications import ObjectProfiler
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
@@ -54,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     sweep.add_argument("landing")
     sweep.add_argument("output")
 
+    listen = command("listen", _listen)
+    listen.add_argument("notifications", help="a folder that receives them as Parquet files")
+    listen.add_argument("store", help="the folder that holds <bucket>/<key>")
+    listen.add_argument("output")
+    listen.add_argument("--every", help='keep listening at an interval such as "1 minute"')
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("warehouse")
@@ -72,7 +80,7 @@ def _profile(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """Save a report for each CSV file that appears under a folder."""
     spark = _session()
-    watcher = FolderWatcher(spark, options.output)
+    watcher = FolderWatcher(spark, options.landing, options.output)
     watcher.start(stream_csv_files(spark, options.landing), options.every).awaitTermination()
 
 
@@ -81,6 +89,13 @@ def _sweep(options: argparse.Namespace) -> None:
     sweep_folder(_session(), options.landing, options.output)
 
 
+def _listen(options: argparse.Namespace) -> None:
+    """Save a report for each stored CSV file that a notification announces."""
+    spark = _session()
+    profiler = ObjectProfiler(spark, options.store, options.output)
+    profiler.start(stream_parquet(spark, options.notifications), options.every).awaitTermination()
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables and show its first rows."""
     query = QUERIES[options.name]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 REPORT_FOLDER = "metrics"
 
-_MAX_SEGMENT_LENGTH = 180
+# The longest file name that common file systems allow.
+_MAX_NAME_BYTES = 255
 
 
 def object_path(bucket: Column, key: Column) -> Column:
@@ -49,11 +50,22 @@ def derived_run_id(*identity: Column | str) -> Column:
     return F.regexp_replace(digest, r"\A(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
-def path_segment(name: Column) -> Column:
-    """``name`` made safe as one segment of an output path. Ordinary names are left as they are.
+def is_plain_path(path: Column) -> Column:
+    """Whether a relative path names a file under its folder and nothing else: no segment is empty, . or .."""
+    return F.is_valid_utf8(path) & ~path.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00")
 
-    Run ids and bucket names come from data, so they must not be able to leave their folder, hide
-    from Spark's readers or exceed the length of a file name.
+
+def report_location(run_id: Column, bucket: Column | None = None) -> Column:
+    """Where a run's report lies: ``metrics/<run_id>.json``, in the folder of its ``bucket`` if that has a name.
+
+    Both are used as written. They come from data, so the result is null if either cannot be one file name, or if
+    the id starts with a dot or underscore, which would hide the report from Spark's readers.
     """
-    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"\A\.", "%2E"), r"\A_", "%5F")
-    return F.when(F.length(encoded) <= _MAX_SEGMENT_LENGTH, encoded).otherwise(F.sha2(name, 256))
+
+    def is_one_name(name: Column) -> Column:
+        return is_plain_path(name) & ~name.contains("/") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+
+    key = F.when(run_id.rlike(r"\A[^._]") & is_one_name(F.concat(run_id, F.lit(".json"))), report_key(run_id))
+    if bucket is None:
+        return key
+    return F.when(is_one_name(bucket) | (bucket == ""), F.concat(bucket, F.lit("/"), key))

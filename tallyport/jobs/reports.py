@@ -5,18 +5,21 @@ from __future__ import annotations
 import posixpath
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.functions.names import quoted
-from tallyport.functions.objects import REPORT_FOLDER
+from tallyport.functions.objects import REPORT_FOLDER, report_location
 from tallyport.operators.files import file_reports
 from tallyport.operators.report import table_report
-from tallyport.session import checkpoint, staged
-from tallyport.sinks.reports import report_location, save_reports, serialised, with_report_flag
-from tallyport.sources.csv_file import read_csv
-from tallyport.sources.landing import fully_read, read_lines
-from tallyport.sources.uploads import Uploads
+from tallyport.scaling.joins import Lookup
+from tallyport.session import cached, checkpoint
+from tallyport.sinks.reports import save_reports, saved_summary, serialised
+from tallyport.sources.csv_file import read_csv_texts, with_inferred_types
+from tallyport.sources.landing import UNREADABLE, read_lines
+from tallyport.sources.reports import SUMMARY_TYPE
+from tallyport.sources.store import Store
+from tallyport.sources.uploads import Uploads, parsed_uploads
 
 _BUCKET = re.compile(r"(?:s3[an]?|gs|abfss?|wasbs?)://[^/]+")
 
@@ -27,16 +30,16 @@ def profile_csv_file(
     """Profile one CSV file, save its report as ``<root>/metrics/<run_id>.json`` and return that path.
 
     ``root`` defaults to the file's bucket, or to its folder outside an object store. ``options`` go to
-    the CSV reader. Running again with the same id replaces the report.
+    ``read_csv``. The file is parsed once. Running again with the same id replaces the report.
     """
-    return profile_table(read_csv(spark, path, **options), path, run_id, root or root_of(path))
+    destination = _Destination(spark, run_id, root or root_of(path))
+    with cached(read_csv_texts(spark, path, **options)) as texts:
+        return destination.save(with_inferred_types(texts), path)
 
 
 def profile_table(rows: DataFrame, source_path: str, run_id: str, root: str) -> str:
     """Save the report on any table as ``<root>/metrics/<run_id>.json``, and return that path."""
-    report = serialised(table_report(rows))
-    save_reports(report.withColumns({"run_id": F.lit(run_id), "s3_path": F.lit(source_path)}), root)
-    return posixpath.join(root, rows.sparkSession.range(1).select(report_location(F.lit(run_id))).first()[0])
+    return _Destination(rows.sparkSession, run_id, root).save(rows, source_path)
 
 
 def root_of(path: str) -> str:
@@ -49,26 +52,57 @@ def report_each_load(rows: DataFrame, date_name: str, source_path: str, root: st
 
     All loads are profiled in the same few scans, however many there are.
     """
+    output = Store.writable(rows.sparkSession, root)
     run_id = F.concat(F.lit("load-"), F.coalesce(quoted(date_name).cast("string"), F.lit("undated")))
-    reports = serialised(table_report(rows, [date_name]))
-    save_reports(reports.withColumns({"run_id": run_id, "s3_path": F.lit(source_path)}), root)
+    save_reports(_as_runs(table_report(rows, [date_name]), run_id, F.lit(source_path)), output)
     return posixpath.join(root, REPORT_FOLDER)
 
 
-def profile_listed_files(files: DataFrame, root: str) -> DataFrame:
-    """Save a report for each real file of a batch that has none yet, each file under its own schema.
+def report_each_upload(uploads: Uploads, source_path: str, root: str) -> str:
+    """Save a report on every upload under the run id ``file-<file_id>``, and return their folder."""
+    output = Store.writable(uploads.lines.sparkSession, root)
+    save_reports(_as_runs(file_reports(uploads), F.concat(F.lit("file-"), "file_id"), F.lit(source_path)), output)
+    return posixpath.join(root, REPORT_FOLDER)
+
+
+def profile_stored_files(runs: DataFrame, source: Store, output: Store, replace: bool = False) -> DataFrame:
+    """Save a report for each run on a real file, each file under its own schema and read once.
 
-    ``files`` is a batch of ``stream_csv_files`` with a ``run_id`` and an ``s3_path`` for each report. It is
-    returned with a ``status``: ``profiled``, or ``failed`` for a file that could not be read in full.
+    A run has a ``run_id``, an ``s3_path``, the ``location`` of its report, and its file's ``relative_path`` and
+    ``content_length``. The runs are returned with the ``summary`` of their saved report. That is null for a run
+    without a location, and if its file could not be read in full. Unless told to ``replace`` it, a run that
+    already has a report is not done again, so repeats are recognised without any history.
     """
-    files = checkpoint(with_report_flag(files, root))
-    pending, done = files.where("not has_report"), files.where("has_report")
-    # The stream bounds the number of files in a batch, and only their names are collected.
-    paths = [row.path for row in pending.select("path").collect()]
-    if paths:
-        with staged(read_lines(files.sparkSession, paths)) as lines:
-            readable = checkpoint(fully_read(pending, lines))
-            save_reports(serialised(file_reports(Uploads(lines))).join(readable, "file_id"), root)
-        done = done.unionByName(readable)
-    profiled = done.select("file_id", F.lit("profiled").alias("status"))
-    return files.join(profiled, "file_id", "left").fillna("failed", ["status"])
+    found = F.lit(None).cast(SUMMARY_TYPE) if replace else saved_summary(F.col("location"), output)
+    runs = checkpoint(runs.withColumn("summary", found))
+    is_due, version = F.expr("location is not null and summary is null"), ["relative_path", "content_length"]
+    due = runs.where(is_due).drop("summary")
+    if due.isEmpty():
+        return runs
+
+    files = Lookup(due.select(*version).distinct().withColumn("file_id", F.monotonically_increasing_id()), version)
+    with parsed_uploads(read_lines(files.facts, source)) as uploads:
+        unreadable = uploads.lines.where(F.col("line_no") == UNREADABLE)
+        reports = Lookup(serialised(file_reports(uploads)).join(unreadable, "file_id", "left_anti"), ["file_id"])
+    due = files.attach(due)
+    save_reports(reports.attach(due), output)
+    return runs.where(~is_due).unionByName(reports.attach(due, ["summary"], "left").drop("file_id"))
+
+
+class _Destination:
+    """Where one run's report goes. An unusable id or root is refused here, before any profiling."""
+
+    def __init__(self, spark: SparkSession, run_id: str, root: str) -> None:
+        location = spark.range(1).select(report_location(F.lit(run_id))).first()[0]
+        if location is None:
+            raise ValueError(f"The run id {run_id!r} cannot be the name of one visible file.")
+        self._run_id, self._path, self._output = run_id, posixpath.join(root, location), Store.writable(spark, root)
+
+    def save(self, rows: DataFrame, source_path: str) -> str:
+        save_reports(_as_runs(table_report(rows), F.lit(self._run_id), F.lit(source_path)), self._output)
+        return self._path
+
+
+def _as_runs(reports: DataFrame, run_id: Column, source_path: Column) -> DataFrame:
+    runs = serialised(reports).select("sections", run_id.alias("run_id"), source_path.alias("s3_path"))
+    return runs.withColumn("location", report_location(F.col("run_id")))

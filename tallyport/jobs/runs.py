@@ -1,11 +1,19 @@
-"""Profiling runs over uploads: those that were requested, and those that were missed."""
+"""Profiling runs over uploads: those that were announced or requested, and those that were missed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.objects import derived_run_id, object_path, report_key
+from tallyport.functions.objects import (
+    bucket_name,
+    derived_run_id,
+    file_name,
+    is_csv,
+    rejection_reason,
+    report_location,
+)
+from tallyport.jobs.reports import profile_stored_files
 from tallyport.operators.arrivals import due_uploads, with_path, with_version_at
 from tallyport.operators.files import file_reports
 from tallyport.operators.report import summary_figures
@@ -14,9 +22,14 @@ from tallyport.scaling.joins import Lookup
 from tallyport.session import checkpoint
 from tallyport.sinks.reports import save_reports, serialised
 from tallyport.sinks.tables import BatchLog, KeyedTable
+from tallyport.sources.landing import file_facts
+from tallyport.sources.store import Store
 from tallyport.sources.uploads import chosen_uploads
 
 RUNS_FOLDER = "_runs"
+OBJECT_SCHEMA = (
+    f"s3_path string, outcome string, size_bytes bigint, report_path string, file_name string, {SUMMARY_SCHEMA}"
+)
 
 _REQUEST_SCHEMA = f"run_id string, status string, file_id bigint, report_path string, {SUMMARY_SCHEMA}"
 _SWEEP_SCHEMA = (
@@ -29,16 +42,52 @@ def execute_runs(runs: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Save each run's report as ``<root>/<bucket_name>/metrics/<run_id>.json``.
 
     A run has a ``run_id``, ``s3_path``, ``bucket_name`` and ``file_id``. All files are profiled together,
-    each once however many runs ask for it. Returns the runs with their six summary figures and a
-    ``status``: ``not_found`` without a file, ``failed`` if the file has no lines, else ``profiled``.
+    each once however many runs ask for it. Returns the runs with their six summary figures, their ``report_path``
+    and a ``status``: ``not_found`` without a file, ``failed`` if the file has no lines or the id or bucket cannot
+    name a report, else ``profiled``.
     """
-    runs = checkpoint(runs)
-    with chosen_uploads(lines, runs) as uploads:
+    output = Store.writable(runs.sparkSession, root)
+    located = checkpoint(runs.withColumn("location", report_location(F.col("run_id"), F.col("bucket_name"))))
+    with chosen_uploads(lines, located) as uploads:
         reports = Lookup(serialised(file_reports(uploads)), ["file_id"])
-    save_reports(reports.attach(runs), root, F.col("bucket_name"))
+    save_reports(reports.attach(located.where("location is not null")), output)
 
+    done = reports.attach(located, ["summary"], "left").withColumn("summary", F.expr("nvl2(location, summary, null)"))
     status = F.when(F.isnull("file_id"), "not_found").when(F.isnull("summary"), "failed").otherwise("profiled")
-    return reports.attach(runs, ["summary"], "left").select(*runs.columns, status.alias("status"), *summary_figures())
+    return done.select(*runs.columns, status.alias("status"), *_saved_figures())
+
+
+def profile_objects(objects: DataFrame, source: Store, output: Store) -> DataFrame:
+    """Look up, validate and profile the real file of each distinct ``s3_path``, which lies at ``<bucket>/<key>``.
+
+    Returns the columns of ``OBJECT_SCHEMA``. The ``outcome`` is the first that applies of ``not_csv``,
+    ``not_found``, ``empty``, ``failed`` and ``profiled``. A run id follows from the file's path, time and size,
+    so an unchanged file keeps its report and an overwritten one gets a new one.
+    """
+    is_named_csv = is_csv(F.col("s3_path"))
+    found = _with_stored_file(objects.select("s3_path").dropna().distinct(), source, is_named_csv)
+    found = found.withColumn("run_id", F.when(F.col("content_length") > 0, derived_run_id("s3_path", "file")))
+    outcome = F.coalesce(rejection_reason(F.col("s3_path"), F.col("content_length")), _stored_status())
+    return profile_stored_files(_with_location(found), source, output).select(
+        "s3_path",
+        outcome.alias("outcome"),
+        F.col("content_length").alias("size_bytes"),
+        F.when(F.isnotnull("summary"), file_name(F.col("s3_path"))).alias("file_name"),
+        *_saved_figures(),
+    )
+
+
+def profile_requested_objects(requests: DataFrame, store_root: str, root: str) -> DataFrame:
+    """Work off requests, each an ``s3_path`` and a ``run_id``, on the real files under ``store_root``.
+
+    Each report replaces ``<root>/<bucket_name>/metrics/<run_id>.json``. Suffix and size are not tested. Returns
+    every request with its ``status``, ``report_path`` and six figures, as ``execute_runs`` does.
+    """
+    spark = requests.sparkSession
+    source, output = Store(spark, store_root), Store.writable(spark, root)
+    found = _with_stored_file(requests.select("run_id", "s3_path"), source, F.lit(True))
+    done = profile_stored_files(_with_location(found), source, output, replace=True)
+    return done.select("run_id", "s3_path", _stored_status().alias("status"), *_saved_figures())
 
 
 def profile_requested_runs(requests: DataFrame, listing: DataFrame, lines: DataFrame, root: str) -> DataFrame:
@@ -49,10 +98,7 @@ def profile_requested_runs(requests: DataFrame, listing: DataFrame, lines: DataF
     runs = with_version_at(requests, "requested_at", with_path(listing), ["s3_path"]).select(
         "run_id", "s3_path", "version.bucket_name", "version.file_id"
     )
-    report_path = object_path(F.col("bucket_name"), report_key(F.col("run_id")))
-    outcomes = execute_runs(runs, lines, root).withColumn(
-        "report_path", F.when(F.col("status") == "profiled", report_path)
-    )
+    outcomes = execute_runs(runs, lines, root)
     log = KeyedTable(requests.sparkSession, f"{root}/{RUNS_FOLDER}/requested", _REQUEST_SCHEMA, ["run_id"])
     log.append(outcomes)
     return outcomes.select("run_id", "status", "file_id", "report_path", *SUMMARY_FIGURES)
@@ -65,7 +111,29 @@ def catch_up(listing: DataFrame, requests: DataFrame, lines: DataFrame, root: st
     that was stopped is simply run again, and one that finished leaves nothing due, not even its failures.
     """
     sweeps = BatchLog(listing.sparkSession, f"{root}/{RUNS_FOLDER}/swept", _SWEEP_SCHEMA)
-    due = due_uploads(listing, requests).join(sweeps.read(), "file_id", "left_anti")
+    due = due_uploads(listing, requests, sweeps.read())
     runs = due.withColumns({"run_id": derived_run_id("s3_path", "file_id"), "requested_at": F.localtimestamp()})
     sweeps.append(execute_runs(runs, lines, root))
     return sweeps.read_last().drop("run_id", "requested_at")
+
+
+def _with_stored_file(runs: DataFrame, source: Store, is_wanted: Column) -> DataFrame:
+    relative_path = F.regexp_extract("s3_path", r"(?s)\As3://(.*)", 1)
+    found = runs.withColumn("relative_path", relative_path).withColumn(
+        "file", file_facts(F.when(is_wanted, relative_path), source)
+    )
+    return found.withColumn("content_length", F.col("file.content_length"))
+
+
+def _with_location(found: DataFrame) -> DataFrame:
+    location = report_location(F.col("run_id"), bucket_name(F.col("s3_path")))
+    return found.withColumn("location", F.when(F.isnotnull("content_length"), location))
+
+
+def _stored_status() -> Column:
+    return F.when(F.isnull("file"), "not_found").when(F.isnull("summary"), "failed").otherwise("profiled")
+
+
+def _saved_figures() -> list[Column]:
+    report_path = F.when(F.isnotnull("summary"), F.concat(F.lit("s3://"), "location"))
+    return [report_path.alias("report_path"), *summary_figures()]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions import objects
-from tallyport.scaling.joins import Lookup
+from tallyport.scaling.joins import rows_with_keys
 from tallyport.scaling.ordered import with_previous
 
 _OBJECT_NAME = ("bucket_name", "object_key")
@@ -94,11 +94,11 @@ def validate_arrivals(announced: DataFrame, listing: DataFrame) -> DataFrame:
     """Give each of ``announcements`` its ``outcome``, ``status_code`` and, if it was found, ``file_id``.
 
     The outcome is the first that applies of ``malformed``, ``not_csv``, ``not_found``, ``empty`` and
-    ``started``. The listing is first narrowed to the announced names, since it far outgrows one batch.
+    ``started``. The listing is first narrowed to the announced keys, since it far outgrows one batch.
     """
     is_csv = objects.is_csv(F.col("object_key"))
-    names = Lookup(announced.where(is_csv).select(*_OBJECT_NAME).distinct(), _OBJECT_NAME)
-    resolved = with_version_at(announced, "sent_at", names.matching(listing.where(is_csv)), _OBJECT_NAME)
+    named = rows_with_keys(listing.where(is_csv), announced.where(is_csv), ["object_key"])
+    resolved = with_version_at(announced, "sent_at", named, _OBJECT_NAME)
 
     outcome = F.coalesce(
         F.when(F.isnull("s3_path"), "malformed"),
@@ -141,13 +141,18 @@ def reconcile_arrivals(listing: DataFrame, events: DataFrame, requests: DataFram
     )
 
 
-def due_uploads(listing: DataFrame, requests: DataFrame) -> DataFrame:
-    """The admitted latest versions that no run has covered, as ``never_run`` or ``overwritten``."""
-    last_runs = requests.groupBy("s3_path").agg(F.max("requested_at").alias("last_run_at"))
+def due_uploads(listing: DataFrame, requests: DataFrame, swept: DataFrame) -> DataFrame:
+    """The admitted latest versions that no run has covered, as ``never_run`` or ``overwritten``.
+
+    A request covers what its path held at its time. Each of the ``swept`` runs covers its ``file_id``.
+    """
+    runs = requests.select("s3_path", "requested_at").unionByName(swept.select("s3_path"), allowMissingColumns=True)
+    last_runs = runs.groupBy("s3_path").agg(F.max("requested_at").alias("last_run_at"), F.count("*").alias("runs"))
     current = admitted(latest_versions(listing.where(objects.is_csv(F.col("object_key")))))
     return (
         current.join(last_runs, "s3_path", "left")
         .where("last_run_at is null or last_run_at < modified_at")
-        .withColumn("reason", F.when(F.isnull("last_run_at"), "never_run").otherwise("overwritten"))
-        .drop("last_run_at")
+        .join(swept.select("file_id"), "file_id", "left_anti")
+        .withColumn("reason", F.when(F.isnull("runs"), "never_run").otherwise("overwritten"))
+        .drop("last_run_at", "runs")
     )

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.jobs.reports import profile_table, report_each_load
+from tallyport.jobs.reports import profile_table, report_each_load, report_each_upload
+from tallyport.operators.files import file_schemas
 from tallyport.operators.report import report_columns
+from tallyport.operators.table import Table
+from tallyport.operators.whole_numbers import saved_whole_numbers
 from tallyport.plans import sql
+from tallyport.plans.warehouse import read_lines
 from tallyport.session import new_work_folder
 from tallyport.sources.reports import read_reports
 from tallyport.sources.tables import read_parquet, table_path
+from tallyport.sources.uploads import parsed_uploads
 
 
 def profile_report(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
@@ -43,3 +48,33 @@ _LOAD_NUMBERS_SQL = f"""(
 REPORT_JSON_SINK_SQL = f"""
 SELECT run_id, column_name, 'metrics/' || run_id || '.json' AS report_key, row_count, null_count, stddev, min, max
 FROM {sql.moments(_LOAD_NUMBERS_SQL, "run_id, column_name, row_count")}"""
+
+
+def report_whole_numbers(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Save reports on the readings and on every upload, and read back their whole numbers with every digit."""
+    root, source = output or new_work_folder(spark, "whole-numbers"), table_path(warehouse, "meter_export")
+    readings = read_parquet(spark, source)
+    profile_table(readings, source, "meter_export", root)
+    with parsed_uploads(read_lines(spark, warehouse)) as uploads:
+        folder = report_each_upload(uploads, table_path(warehouse, "file_lines"), root)
+        of_files = file_schemas(uploads).withColumn("run_id", F.concat(F.lit("file-"), "file_id")).drop("file_id")
+    columns = of_files.unionByName(Table(readings).catalog().withColumn("run_id", F.lit("meter_export")))
+    return saved_whole_numbers(read_reports(spark, folder, value_type="string"), columns)
+
+
+# This has exact quartiles. The sketches have too as long as a column has some ten thousand values or fewer.
+REPORT_WHOLE_NUMBERS_SQL = f"""
+WITH {sql.UPLOADS},
+wholes AS (
+    SELECT 'meter_export' AS run_id, ordinal, column_name, TRY_CAST(value AS DECIMAL(38, 0)) AS whole
+    FROM {sql.columns_with_cells("meter_export")} WHERE column_class = 'numeric' AND column_type != 'DOUBLE'
+    UNION ALL
+    SELECT 'file-' || file_id, ordinal, column_name, TRY_CAST(TRY_CAST(value AS HUGEINT) AS DECIMAL(38, 0))
+    FROM file_columns LEFT JOIN cells USING (file_id, ordinal, column_name)
+    WHERE data_type IN ('int', 'bigint', 'decimal')),
+points AS (SELECT *, whole::VARCHAR::DOUBLE AS value FROM wholes)
+FROM (SELECT run_id, ordinal, column_name, min(whole) AS min, max(whole) AS max,
+             (list(whole ORDER BY whole))[(count(whole) + 1) // 2] AS median
+      FROM points GROUP BY run_id, ordinal, column_name)
+LEFT JOIN (SELECT run_id, ordinal, count(*) AS num_outliers, min(whole) AS min_outlier, max(whole) AS max_outlier
+           FROM {sql.outliers_of("points", "run_id, ordinal")} GROUP BY ALL) USING (run_id, ordinal)"""

@@ -17,6 +17,7 @@ from tallyport.session import broadcast_bytes, checkpoint, rows_per_task
 _SALTED_KEYS = 10_000
 
 _MAX_LISTED_IDS = 10_000
+_MAX_LISTED_TEXTS = 2_000
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -85,17 +86,20 @@ class Lookup:
 def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose keys occur in ``wanted``. Null keys match each other.
 
-    A few whole-number ids are written out as a filter, by which the scan skips the partitions and row groups
+    A few whole numbers or texts are written out as a filter, by which the scan skips the partitions and row groups
     that hold none of them. Any other keys are joined, for which the whole table is read.
     """
     distinct = wanted.select(*keys).distinct()
     key, *other_keys = distinct.schema
-    if not other_keys and isinstance(key.dataType, T.IntegralType):
-        ids = [row[0] for row in distinct.take(_MAX_LISTED_IDS + 1)]
-        if len(ids) <= _MAX_LISTED_IDS:
-            listed = ", ".join(str(number) for number in ids if number is not None)
-            is_listed = F.expr(f"{identifier(key.name)} in ({listed})" if listed else "false")
-            return table.where(is_listed | quoted(key.name).isNull() if None in ids else is_listed)
+    if not other_keys and isinstance(key.dataType, (T.IntegralType, T.StringType)):
+        name, is_text = identifier(key.name), isinstance(key.dataType, T.StringType)
+        literal = f"""'string(x"' || hex({name}) || '")'""" if is_text else f"string({name})"
+        limit = _MAX_LISTED_TEXTS if is_text else _MAX_LISTED_IDS
+        literals = [row[0] for row in distinct.selectExpr(literal).take(limit + 1)]
+        if len(literals) <= limit:
+            listed = ", ".join(filter(None, literals))
+            is_listed = F.expr(f"{name} in ({listed})" if listed else "false")
+            return table.where(is_listed | quoted(key.name).isNull() if None in literals else is_listed)
     return Lookup(distinct, keys).matching(table)
 
 

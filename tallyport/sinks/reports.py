@@ -1,24 +1,21 @@
 """Saving each report as a JSON file of its own.
 
-Spark's writers name their files themselves, while a report has to be found at
-``metrics/<run_id>.json``. So the JSON is built in the JVM and the executors store it through Arrow's
-file systems, which cover local and mounted disks, HDFS and the common object stores.
+Spark's writers name their files themselves, while a report has to be found at ``metrics/<run_id>.json``.
+So the JSON is built in the JVM and the executors put it into a ``Store``.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
+import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.objects import path_segment, report_key
 from tallyport.operators.report import SECTIONS, job_info
-from tallyport.sources.folders import arrow_uri
+from tallyport.sources.reports import SUMMARY_TYPE
+from tallyport.sources.store import Store
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -29,49 +26,33 @@ def serialised(reports: DataFrame) -> DataFrame:
     return reports.withColumn("sections", text).drop(*(name for name in SECTIONS if name != "summary"))
 
 
-def save_reports(reports: DataFrame, root: str, subfolder: Column | None = None) -> None:
-    """Save each ``serialised`` report, given its ``run_id`` and ``s3_path``, as ``metrics/<run_id>.json``.
+def save_reports(reports: DataFrame, output: Store) -> None:
+    """Save each ``serialised`` report, given its ``run_id`` and ``s3_path``, at its ``location`` in ``output``.
 
-    The files go under ``root``, or under each row's ``subfolder`` of it. A report is written under a
-    hidden name and then moved into place, so nobody sees half of one and a retry simply replaces it.
+    Nobody sees half of a report, and a retry simply replaces it.
     """
-    root_uri = arrow_uri(reports.sparkSession, root)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root_uri)
         for batch in batches:
-            paths = [posixpath.join(base, key) for key in batch["key"].to_pylist()]
-            for folder in {posixpath.dirname(path) for path in paths}:
-                file_system.create_dir(folder)
-            for path, body in zip(paths, batch["body"]):
-                draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.tmp")
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(body.as_buffer())
-                file_system.move(draft, path)
-            yield batch.select(["key"])
+            for location, body in zip(batch["location"].to_pylist(), batch["body"]):
+                output.write(location, body.as_buffer())
+            yield batch.select(["location"])
 
     # Runs of one file share its sections. Each adds its own last member to that object.
     own = F.to_json(F.struct(job_info(F.col("run_id"), F.col("s3_path")).alias("job_info")), _KEEP_NULLS)
     body = F.concat(F.expr("left(sections, length(sections) - 1)"), F.overlay(own, F.lit(","), 1))
-    files = reports.select(report_location(F.col("run_id"), subfolder).alias("key"), body.alias("body"))
+    files = reports.select("location", body.alias("body"))
     # The runs may fit one partition, but storing a file for each is slow enough to be shared out.
-    files.repartition("key").mapInArrow(store, "key string").write.format("noop").mode("append").save()
+    files.repartition("location").mapInArrow(store, "location string").write.format("noop").mode("append").save()
 
 
-def with_report_flag(runs: DataFrame, root: str) -> DataFrame:
-    """Add ``has_report``: whether ``metrics/<run_id>.json`` exists under ``root``. No folder is listed."""
-    root_uri = arrow_uri(runs.sparkSession, root)
+def saved_summary(location: Column, output: Store) -> Column:
+    """The ``summary`` of the report at a location, or null if there is none. No folder is listed."""
 
-    def probe(keys: pa.Array) -> pa.Array:
-        file_system, base = FileSystem.from_uri(root_uri)
-        found = file_system.get_file_info([posixpath.join(base, key) for key in keys.to_pylist()])
-        return pa.array([info.type == FileType.File for info in found], pa.bool_())
+    def fetch(locations: pa.Array) -> pa.Array:
+        keys = locations.drop_null().unique().to_pylist()
+        found = (key for key, info in zip(keys, output.describe(keys)) if info.is_file)
+        summaries = {key: json.dumps(json.loads(output.read(key))["summary"]) for key in found}
+        return pa.array(map(summaries.get, locations.to_pylist()), pa.string())
 
-    is_saved = F.arrow_udf(probe, "boolean").asNondeterministic()
-    return runs.withColumn("has_report", is_saved(report_location(F.col("run_id"))))
-
-
-def report_location(run_id: Column, subfolder: Column | None = None) -> Column:
-    """Where a run's report is stored, relative to the root."""
-    key = report_key(path_segment(run_id))
-    return key if subfolder is None else F.concat_ws("/", F.nullif(path_segment(subfolder), F.lit("")), key)
+    return F.from_json(F.arrow_udf(fetch, "string").asNondeterministic()(location), SUMMARY_TYPE)

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.scaling.joins import rows_with_keys
-from tallyport.session import checkpoint
 from tallyport.sources.folders import literal_path, matching_paths
 
 
@@ -43,30 +41,21 @@ class BatchLog:
         """Write the batch after the last complete one."""
         self.write(rows, max(self.batch_ids(), default=-1) + 1)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The complete batches in order. A batch that is being replayed passes its own id as ``before``."""
+    def batch_ids(self) -> list[int]:
+        """The complete batches in order. This lists them all, so a stream does not call it for each batch."""
         markers = matching_paths(self.spark, f"{literal_path(self.path)}/batch=*/_SUCCESS")
-        ids = sorted(int(re.search(r"batch=(\d+)/_SUCCESS\Z", marker).group(1)) for marker in markers)
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+        return sorted(int(re.search(r"batch=(\d+)/_SUCCESS\Z", marker).group(1)) for marker in markers)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._read(self.batch_ids(before)).drop("batch")
+        return self._read(self.batch_ids()).drop("batch")
 
     def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the latest batch, for a small result that each batch publishes whole."""
-        return self._read(self.batch_ids(before)[-1:]).drop("batch")
+        """The rows of the latest batch, for a small result that each batch publishes whole.
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows whose keys no batch holds. The log is narrowed to their keys before it is joined."""
-        batch_ids = self.batch_ids(before)
-        if not batch_ids:
-            return rows
-        return checkpoint(rows.join(self._read_keys(batch_ids, rows, keys), list(keys), "left_anti"))
-
-    def _read_keys(self, batch_ids: Sequence[int], wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        rows = self._read(batch_ids)
-        return rows_with_keys(rows, wanted, keys) if batch_ids else rows
+        A stream's batch passes its own id as ``before``, and gets the one that preceded it even on a replay.
+        """
+        return self._read((self.batch_ids() if before is None else range(before))[-1:]).drop("batch")
 
     def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         folders = [f"{literal_path(self.path)}/batch={batch_id}" for batch_id in batch_ids]
@@ -75,42 +64,52 @@ class BatchLog:
 
 
 class KeyedTable(BatchLog):
-    """A table with one current row per key, kept by upserts.
+    """A table with one current row per key, kept by upserts in batches that are numbered from 0 without gaps.
+
+    A batch stores only the rows it changes, and reads nothing. Every ``fan_in``-th one also takes in the folders
+    since the last such batch, every ``fan_in``-th of those takes in theirs, and so on. So a row is rewritten a
+    logarithmic number of times, a reader opens a logarithmic number of folders, and the others can be expired.
 
-    A batch stores only the rows it changes. Every ``snapshot_every``-th batch stores the whole table
-    instead, so reading never merges more than that many folders and older ones can be expired.
+    The newest row of a key wins, unless ``merge`` gives an associative aggregate for each other column.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Callable[[str], Column] = lambda name: F.max_by(name, "batch"),
+        fan_in: int = 8,
     ) -> None:
         super().__init__(spark, path, schema)
-        self.keys, self.snapshot_every = list(keys), snapshot_every
+        self.keys, self.merge, self.fan_in = list(keys), merge, fan_in
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        earlier = self._since_snapshot(batch_id) if batch_id % self.snapshot_every == 0 else []
-        if earlier:
-            stored = self._read(earlier)
-            rows = self._newest(stored.union(rows.withColumn("batch", F.lit(batch_id)).select(stored.columns)))
+        """Insert or update ``rows``, which hold each key at most once."""
+        absorbed = set(self._covering(batch_id)) - set(self._covering(batch_id + 1))
+        if absorbed:
+            stored = self._read(sorted(absorbed))
+            rows = self._merged(stored.union(rows.withColumn("batch", F.lit(batch_id)).select(stored.columns)))
         super().write(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current row of each key."""
-        batch_ids = self._since_snapshot(before)
+        batch_ids = self._covering(max(self.batch_ids(), default=-1) + 1)
         rows = self._read(batch_ids)
-        return self._newest(rows) if len(batch_ids) > 1 else rows.drop("batch")
-
-    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows of the keys in ``wanted``. They are picked out before anything is merged."""
-        return self._newest(self._read_keys(self._since_snapshot(before), wanted, self.keys))
-
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        batch_ids = self.batch_ids(before)
-        start = max((batch_id for batch_id in batch_ids if batch_id % self.snapshot_every == 0), default=0)
-        return [batch_id for batch_id in batch_ids if batch_id >= start]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+        return self._merged(rows) if len(batch_ids) > 1 else rows.drop("batch")
+
+    def _covering(self, count: int) -> list[int]:
+        """The batches whose folders together hold the first ``count`` batches."""
+        batch_ids, span = [], 1
+        while count:
+            while count % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            batch_ids.append(count - 1)
+            count -= span
+        return batch_ids
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self.keys, "batch")]
-        newest = rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))
-        return newest.select(rows.drop("batch").columns)
+        merged = rows.groupBy(*self.keys).agg(*(self.merge(name).alias(name) for name in values))
+        return merged.select(rows.drop("batch").columns)

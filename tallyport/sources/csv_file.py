@@ -5,18 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.functions.csv_text import is_blank_line, lenient_fields, lenient_split, lenient_value
 from tallyport.functions.inference import SPARK_TYPES, fitting_types, narrowest_type
 from tallyport.operators.table import Table
-from tallyport.sources.folders import literal_path
+from tallyport.sources.folders import is_folder, literal_options
+from tallyport.sources.layouts import with_column_names
 
 
 def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
     """Read a CSV file under its header, with types inferred from all of its records.
 
-    ``options`` go to Spark's reader: ``sep=";"``, say, or ``multiLine=True, escape='"'`` for standard
-    CSV. By default the file is split over many tasks, empty fields are null and ragged records are kept.
+    By default the file is split over many tasks and read in the same lenient dialect as uploads: empty fields
+    are null and ragged records are kept. ``options`` choose Spark's CSV reader instead and go to it:
+    ``sep=";"``, say, or ``multiLine=True, escape='"'`` for standard CSV. That reader also takes a folder.
     """
-    return with_inferred_types(spark.read.options(**{"header": True, **options}).csv(literal_path(path)))
+    return with_inferred_types(read_csv_texts(spark, path, **options))
+
+
+def read_csv_texts(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    """Like ``read_csv``, with every column as text."""
+    reader = spark.read.options(**literal_options(path))
+    if options or is_folder(spark, path):
+        return reader.options(**{"header": True, **options}).csv(path)
+
+    lines = reader.text(path).withColumn("place", F.monotonically_increasing_id()).where(~is_blank_line(F.col("value")))
+    header, header_place = lines.first() or (None, None)
+    if header is None:
+        return lines.select()
+    names = with_column_names(spark.range(1), lenient_fields(F.lit(header))).first().column_names
+    records = lines.where(F.col("place") != header_place).select(lenient_split(F.col("value")).alias("fields"))
+    return records.select(*(lenient_value(F.get("fields", at)).alias(name) for at, name in enumerate(names)))
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:

@@ -7,12 +7,20 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Hadoop's local file system cannot name the checksum file of a name with a colon. This one looks for none.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take ``sales[1].csv`` for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def literal_options(path: str) -> dict[str, str]:
+    """Reader options under which a path is no pattern. Unlike escaping, they also serve names with a colon."""
+    return {"__globPaths__": "false", **(WITHOUT_CHECKSUMS if ":" in path.rpartition("/")[2] else {})}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -33,11 +41,6 @@ def full_path(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """The same place as a URI for Arrow's file systems, which have one scheme for all of Hadoop's S3 ones."""
-    return re.sub(r"\As3[an]:", "s3:", locate(spark, path)[1].toUri().toASCIIString())
-
-
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path qualified in it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

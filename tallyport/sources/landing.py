@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import errno
+import math
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyport.functions.objects import is_plain_path
 from tallyport.session import session_with
-from tallyport.sources.folders import exists, full_path, literal_path
+from tallyport.sources.folders import full_path, literal_path
+from tallyport.sources.store import Store
+
+# The line number that marks a file which could not be read as it was listed.
+UNREADABLE = -1
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_SCHEME_AND_HOST = re.compile(r"\A\w+:(//[^/]*)?")
-_BYTE_ORDER_MARK_LENGTH = 3
+_BYTE_ORDER_MARK = "\ufeff".encode()
+
+# A task holds one range of a file at a time, and reads on in small steps to finish the range's last line.
+_MAX_RANGE_BYTES = 16 * 2**20
+_STEP_BYTES = 2**16
 
 # Spark's defaults suit few large files: they spend a task on looking up each file, and share files out
 # by their number, while the cost of profiling follows their size.
@@ -27,7 +39,7 @@ _MANY_FILES = {
 def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 5000) -> DataFrame:
     """A stream with one row per new ``.csv`` file under ``folder``. No content is read.
 
-    The columns are ``file_id``, ``path``, ``relative_path``, ``modified_at`` and ``content_length``.
+    The columns are ``path``, ``relative_path``, ``modified_at`` and ``content_length``.
     Empty files give no row, nor do hidden ones: those with a segment that starts with ``.`` or ``_``.
     """
     listing = (
@@ -42,7 +54,6 @@ def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 50
     )
     prefix_length = len(full_path(spark, folder).rstrip("/")) + 1
     return listing.select(
-        _file_id(),
         "path",
         F.substr("path", F.lit(prefix_length + 1)).alias("relative_path"),
         F.col("modificationTime").alias("modified_at"),
@@ -50,40 +61,72 @@ def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 50
     ).where(~F.col("relative_path").rlike("(^|/)[._]"))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The given files as one table of lines, large files split over many tasks.
+def file_facts(relative_path: Column, store: Store) -> Column:
+    """The ``content_length`` and ``modified_ns`` of a stored file, or null without one. No folder is listed.
 
-    ``line_no`` orders the lines of a file, with wide gaps. A file that has vanished or cannot be read
-    to its end does not fail the others; ``fully_read`` tells it apart by each line's ``byte_count``.
+    A path that could lead out of the store names no file. Where the store refuses to answer, both are null.
     """
-    reader = spark.read.options(lineSep="\n", ignoreMissingFiles=True, ignoreCorruptFiles=True)
-    # Hadoop cannot resolve a path that needs escaping and also has a colon in one of its names.
-    paths = [path for path in paths if literal_path(path) == path or ":" not in _SCHEME_AND_HOST.sub("", path)]
-    try:
-        text = reader.text([literal_path(path) for path in paths])
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        text = reader.text([literal_path(path) for path in paths if exists(spark, path)])
-
-    # A carriage return ends a line too. Before a line feed it leaves a blank line, which is skipped.
-    parts = F.posexplode(F.split("value", "\r")).alias("part", "line_text")
-    return text.select(_file_id(), "_metadata.file_block_start", "value", parts).selectExpr(
-        "file_id",
-        # Splits are ordered by their offset, and the lines of one split by the order in which they are read.
-        f"file_block_start * {2**63}BD + monotonically_increasing_id() as line_no",
-        "line_text",
-        "if(part = 0, octet_length(value) + 1, 0) as byte_count",
-    )
+    facts = pa.struct({"content_length": pa.int64(), "modified_ns": pa.int64()})
 
+    def look_up(key: str) -> tuple | None:
+        try:
+            (info,) = store.describe([key])
+        except OSError as error:
+            return None if error.errno == errno.ENAMETOOLONG else (None, None)
+        return (info.size, info.mtime_ns) if info.is_file else None
 
-def fully_read(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The listed files whose lines account for all of their bytes."""
-    read = lines.groupBy("file_id").agg(F.sum("byte_count").alias("bytes_read"))
-    # The last line may lack its line break, and the reader drops a byte order mark.
-    surplus = F.col("bytes_read") - F.col("content_length")
-    return files.join(read, "file_id").where(surplus.between(-_BYTE_ORDER_MARK_LENGTH, 1)).drop("bytes_read")
+    def look_up_all(keys: pa.Array) -> pa.Array:
+        return pa.array([key and look_up(key) for key in keys.to_pylist()], facts)
 
+    probe = F.arrow_udf(look_up_all, from_arrow_type(facts)).asNondeterministic()
+    return probe(F.when(is_plain_path(relative_path), relative_path))
 
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path").alias("file_id")
+
+def read_lines(files: DataFrame, store: Store) -> DataFrame:
+    """Files, each a ``file_id``, ``relative_path`` and ``content_length``, as one table of lines.
+
+    The executors read them in byte ranges, so names are literal and large files are split over many tasks.
+    A file that has vanished, changed its size or cannot be read gets a blank line numbered ``UNREADABLE``, and
+    does not fail the others.
+    """
+    spark = files.sparkSession
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    range_bytes = min(task_bytes, _MAX_RANGE_BYTES)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_id, key, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
+            try:
+                with store.open(key) as file:
+                    if file.size() != size:
+                        raise OSError(f"{key} has changed.")
+                    lines = _lines_starting_in(file, start, min(start + range_bytes, size))
+            except OSError:
+                start, lines = UNREADABLE, pa.array([b""])
+            # Every line takes a byte at least, so the numbers of one range stay below those of the next.
+            numbers = np.arange(start, start + len(lines))
+            yield pa.record_batch({"file_id": np.full(len(lines), file_id), "line_no": numbers, "line_text": lines})
+
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("content_length") - 1, F.lit(0)), F.lit(range_bytes)))
+    total_bytes = files.agg(F.sum("content_length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / task_bytes))
+    ranges = files.select("file_id", "relative_path", "content_length", starts).repartition(tasks)
+    lines = ranges.mapInArrow(read, "file_id long, line_no long, line_text binary")
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _lines_starting_in(file: pa.NativeFile, start: int, end: int) -> pa.Array:
+    def read(size: int, offset: int) -> bytes:
+        # A carriage return ends a line too. Before a line feed it leaves a blank line, which is skipped later.
+        return file.read_at(size, offset).replace(b"\r", b"\n")
+
+    if start:
+        text = bytearray(read(end - start + 1, start - 1).partition(b"\n")[2])
+        if not text:
+            return pa.array([], pa.binary())
+    else:
+        text = bytearray(read(end, 0))
+    while not text.endswith(b"\n") and (more := read(_STEP_BYTES, end)):
+        text += b"".join(more.partition(b"\n")[:2])
+        end += len(more)
+    text = text.removesuffix(b"\n").removeprefix(b"" if start else _BYTE_ORDER_MARK)
+    return pc.split_pattern(pa.array([bytes(text)]), b"\n").flatten()

@@ -2,30 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyport.sources.folders import exists, literal_path
+from tallyport.sources.folders import WITHOUT_CHECKSUMS, exists, literal_options
+
+SUMMARY_TYPE = """struct<
+    rows: bigint, columns: bigint,
+    duplicates: struct<total_duplicates: bigint, duplicate_percentage: double>,
+    missing: struct<total_missing_cells: bigint, missing_percentage: double>>"""
 
 # Samples and counted values are keyed by column names, which differ from report to report.
-REPORT_SCHEMA = """
+_REPORT_SCHEMA = """
     numeric_stats array<struct<
-        column: string, null_count: bigint, mean: double, stddev: double, min: double, max: double,
-        median: double, skew: double, kurtosis: double>>,
+        column: string, null_count: bigint, mean: double, stddev: double, min: {value}, max: {value},
+        median: {value}, skew: double, kurtosis: double>>,
     text_stats array<struct<
         column: string, null_count: bigint, distinct_count: bigint, min_length: int, max_length: int,
         most_occurred: string>>,
-    summary struct<
-        rows: bigint, columns: bigint,
-        duplicates: struct<total_duplicates: bigint, duplicate_percentage: double>,
-        missing: struct<total_missing_cells: bigint, missing_percentage: double>>,
+    summary {summary},
     sample array<map<string, string>>,
-    outliers array<struct<column: string, num_outliers: bigint, min_outlier: double, max_outlier: double>>,
+    outliers array<struct<column: string, num_outliers: bigint, min_outlier: {value}, max_outlier: {value}>>,
     value_counts map<string, array<map<string, string>>>,
     job_info struct<run_id: string, file_name: string, s3_path: string, processed_at: timestamp_ntz>
 """
 
+# Spark's JSON parser rejects very long keys. From this length on, a key is parsed as its number among such
+# keys, padded to this length so that no other key can be mistaken for it, and is then put back.
+_LONG_KEY_LENGTH = 4000
+_LONG_KEY = rf'(?<=[{{,]")(?:[^"\\]|\\.){{{_LONG_KEY_LENGTH},}}+(?=":)'
+
+
+def read_reports(spark: SparkSession, path: str, value_type: str = "double") -> DataFrame:
+    """One row per report in a file, or anywhere under a folder; none if nothing was saved there yet.
+
+    Range, median and outlier range are read as ``value_type``. As ``string`` they keep every digit.
+    """
+    reader = spark.read.options(**{**literal_options(path), **WITHOUT_CHECKSUMS})
+    saved = reader.text([path] if exists(spark, path) else [], recursiveFileLookup=True, pathGlobFilter="*.json")
+    long_keys = F.col("long_keys")
+
+    def with_stand_in(part: Column, number: Column) -> Column:
+        return F.when(number < F.size(long_keys), F.concat(part, F.lpad(number, _LONG_KEY_LENGTH, "0"))).otherwise(part)
+
+    def restored(members: Column) -> Column:
+        def real_key(key: Column, _: Column) -> Column:
+            literal = F.concat(F.lit('["'), long_keys[key.cast("int")], F.lit('"]'))
+            return F.when(F.length(key) == _LONG_KEY_LENGTH, F.from_json(literal, "array<string>")[0]).otherwise(key)
+
+        return F.transform_keys(members, real_key)
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """One row per report in a file, or anywhere under a folder; none if nothing was saved there yet."""
-    reader = spark.read.schema(REPORT_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    return reader.json([literal_path(path)] if exists(spark, path) else [])
+    shortened = F.array_join(F.transform(F.split("value", _LONG_KEY), with_stand_in), "")
+    text = F.when(F.size(long_keys) > 0, shortened).otherwise(F.col("value"))
+    parsed = saved.withColumn("long_keys", F.regexp_extract_all("value", F.lit(_LONG_KEY), 0)).withColumn(
+        "report", F.from_json(text, _REPORT_SCHEMA.format(summary=SUMMARY_TYPE, value=value_type))
+    )
+    keyed = {
+        "sample": F.transform("sample", restored),
+        "value_counts": restored(F.transform_values("value_counts", lambda _, pairs: F.transform(pairs, restored))),
+    }
+    return parsed.select("report.*", long_keys).withColumns(keyed).drop("long_keys")

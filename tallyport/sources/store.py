@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tallyport.sources.folders import locate
@@ -41,6 +42,18 @@ class Store:
         self._base = container + uri.getPath().rstrip("/")
         self._opened: arrow_fs.FileSystem | None = None
 
+    @classmethod
+    def writable(cls, spark: SparkSession, folder: str) -> Store:
+        """Raise ``OSError`` unless a file can be made in ``folder``, so that a job refuses before it does any work."""
+        try:
+            store = cls(spark, folder)
+            with store._draft(store._base or "/") as draft:
+                store._files.open_output_stream(draft).close()
+                store._files.delete_file(draft)
+        except (OSError, pa.ArrowException, Py4JJavaError) as error:
+            raise OSError(f"Cannot write to {folder}: {error}") from error
+        return store
+
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_opened": None}
 
@@ -68,15 +81,6 @@ class Store:
         with self.create(key) as stream:
             stream.write(content)
 
-    def require_writable(self) -> None:
-        """Raise ``OSError`` unless a file can be made here, so that a job can refuse before it does any work."""
-        try:
-            with self._draft(self._base or "/") as draft:
-                self._files.open_output_stream(draft).close()
-                self._files.delete_file(draft)
-        except (OSError, pa.ArrowException) as error:
-            raise OSError(f"Cannot write to {self.folder}: {error}") from error
-
     @contextmanager
     def _draft(self, folder: str) -> Iterator[str]:
         self._files.create_dir(folder)

@@ -7,17 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.functions.objects import REPORT_FOLDER, derived_run_id
-from tallyport.jobs.reports import profile_listed_files
+from tallyport.functions.objects import REPORT_FOLDER, derived_run_id, report_key
+from tallyport.jobs.reports import profile_stored_files
 from tallyport.jobs.runs import RUNS_FOLDER
 from tallyport.sinks.tables import BatchLog
 from tallyport.sources.landing import stream_csv_files
 from tallyport.sources.reports import read_reports
+from tallyport.sources.store import Store
 from tallyport.streaming.job import StreamJob
 
 
 class FolderWatcher(StreamJob):
-    """Save ``<root>/metrics/<run_id>.json`` for each file that ``stream_csv_files`` finds.
+    """Save ``<root>/metrics/<run_id>.json`` for each file that ``stream_csv_files`` finds under ``landing``.
 
     A run id follows from a file's path, time and size, so a file that already has its report is not read
     again, even if the checkpoint is gone. ``runs`` lists each file as ``profiled``, or as ``failed`` if it
@@ -25,18 +26,22 @@ class FolderWatcher(StreamJob):
     which then replaces the landing folder in the reports.
     """
 
-    def __init__(self, spark: SparkSession, root: str, path_prefix: str | None = None, name: str = "watched") -> None:
+    def __init__(
+        self, spark: SparkSession, landing: str, root: str, path_prefix: str | None = None, name: str = "watched"
+    ) -> None:
         super().__init__(spark, f"{root}/{RUNS_FOLDER}/{name}")
         self.root, self.path_prefix = root, path_prefix
+        self._landing, self._reports = Store(spark, landing), Store.writable(spark, root)
         self.runs = BatchLog(spark, self.output, "run_id string, s3_path string, status string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         shown = F.col("path") if self.path_prefix is None else F.concat(F.lit(self.path_prefix), "relative_path")
         run_id = derived_run_id("relative_path", "modified_at", "content_length")
-        return stream.withColumns({"s3_path": shown, "run_id": run_id})
+        return stream.withColumns({"s3_path": shown, "run_id": run_id, "location": report_key(run_id)})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.runs.write(profile_listed_files(batch, self.root), batch_id)
+        done = profile_stored_files(batch, self._landing, self._reports)
+        self.runs.write(done.withColumn("status", F.expr("nvl2(summary, 'profiled', 'failed')")), batch_id)
 
     def result(self) -> DataFrame:
         return read_reports(self.spark, f"{self.root}/{REPORT_FOLDER}")
@@ -44,7 +49,7 @@ class FolderWatcher(StreamJob):
 
 def watch_folder(spark: SparkSession, landing: str, output: str, path_prefix: str | None = None) -> DataFrame:
     """Report on every CSV file that has appeared under ``landing``, and return all saved reports."""
-    return FolderWatcher(spark, output, path_prefix).drain(stream_csv_files(spark, landing))
+    return FolderWatcher(spark, landing, output, path_prefix).drain(stream_csv_files(spark, landing))
 
 
 def sweep_folder(spark: SparkSession, landing: str, output: str, path_prefix: str | None = None) -> DataFrame:
@@ -52,5 +57,5 @@ def sweep_folder(spark: SparkSession, landing: str, output: str, path_prefix: st
 
     A stream never returns to a path it has seen, so this one starts from a checkpoint of its own.
     """
-    sweeper = FolderWatcher(spark, output, path_prefix, name=f"sweep-{uuid.uuid4().hex}")
+    sweeper = FolderWatcher(spark, landing, output, path_prefix, name=f"sweep-{uuid.uuid4().hex}")
     return sweeper.drain(stream_csv_files(spark, landing))

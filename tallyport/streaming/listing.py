@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.operators.arrivals import admitted, rejection, with_path
 from tallyport.operators.files import file_summaries
-from tallyport.operators.summary import SUMMARY_FIGURES, SUMMARY_SCHEMA
+from tallyport.operators.summary import SUMMARY_SCHEMA
 from tallyport.sinks.tables import KeyedTable
 from tallyport.sources.uploads import chosen_uploads, read_line_table
 from tallyport.streaming.job import StreamJob
@@ -45,15 +45,15 @@ class ArrivalCounts(StreamJob):
 class CurrentProfiles(StreamJob):
     """The summary of each path's latest readable version, with the number of such ``versions``.
 
-    A batch reads only the files that it lists and upserts only their paths. Versions are compared by
-    their time of writing, so one that is listed late never replaces a newer one.
+    A batch reads only the files that it lists and upserts only their paths, without looking up what is stored.
+    The table merges versions by their time of writing, so one that is listed late never replaces a newer one.
     """
 
     def __init__(self, spark: SparkSession, output: str, lines_path: str) -> None:
         super().__init__(spark, output)
         self.lines_path = lines_path
         schema = f"s3_path string, file_id bigint, modified_at timestamp_ntz, versions bigint, {SUMMARY_SCHEMA}"
-        self.table = KeyedTable(spark, f"{output}/profiles", schema, ["s3_path"])
+        self.table = KeyedTable(spark, f"{output}/profiles", schema, ["s3_path"], _merge_versions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_path(admitted(stream)).select("s3_path", "file_id", "modified_at")
@@ -61,14 +61,12 @@ class CurrentProfiles(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with chosen_uploads(read_line_table(batch.sparkSession, self.lines_path), batch) as uploads:
             arrived = batch.join(file_summaries(uploads), "file_id").withColumn("versions", F.lit(1))
-            stored = self.table.read_keys(batch, batch_id)
-            self.table.write(_latest_per_path(arrived.unionByName(stored)), batch_id)
+            figures = (_merge_versions(name).alias(name) for name in arrived.drop("s3_path").columns)
+            self.table.write(arrived.groupBy("s3_path").agg(*figures), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-def _latest_per_path(profiles: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("modified_at", "file_id", *SUMMARY_FIGURES)).alias("latest")
-    merged = profiles.groupBy("s3_path").agg(latest, F.sum("versions").alias("versions"))
-    return merged.select("s3_path", "versions", "latest.*")
+def _merge_versions(name: str) -> Column:
+    return F.sum(name) if name == "versions" else F.max_by(name, F.struct("modified_at", "file_id"))

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.functions.objects import derived_run_id
-from tallyport.jobs.runs import RUNS_FOLDER, execute_runs
+from tallyport.functions.objects import derived_run_id, report_location
+from tallyport.jobs.runs import OBJECT_SCHEMA, RUNS_FOLDER, execute_runs, profile_objects
 from tallyport.operators.arrivals import announcements, validate_arrivals
+from tallyport.operators.report import summary_figures
 from tallyport.operators.summary import SUMMARY_SCHEMA
+from tallyport.scaling.joins import Lookup
 from tallyport.session import checkpoint
-from tallyport.sinks.tables import BatchLog
+from tallyport.sinks.reports import saved_summary
+from tallyport.sinks.tables import BatchLog, KeyedTable
+from tallyport.sources.store import Store
 from tallyport.sources.tables import read_parquet
 from tallyport.sources.uploads import read_line_table
 from tallyport.streaming.job import StreamJob
 
-_ARRIVAL_SCHEMA = """
-    event_id bigint, record_no int, s3_path string, outcome string, status_code int, file_id bigint, run_id string
-"""
+_OUTCOME_SCHEMA = "event_id bigint, record_no int, s3_path string, outcome string"
+_ARRIVAL_SCHEMA = f"{_OUTCOME_SCHEMA}, status_code int, file_id bigint, run_id string"
 _REQUEST_SCHEMA = "run_id string, s3_path string, requested_at timestamp_ntz"
 _RUN_SCHEMA = f"run_id string, file_id bigint, s3_path string, status string, {SUMMARY_SCHEMA}"
 
@@ -26,8 +29,8 @@ class ArrivalDispatcher(StreamJob):
     """Validate each announced object, and request a profiling run for those that pass.
 
     ``log`` holds every record with its outcome, which is the reason if it was turned down. ``requests``
-    holds the runs to launch, ready for ``profile_requested_runs``. The listing is read anew for each
-    batch, since it grows meanwhile.
+    holds the runs to launch, ready for ``profile_requested_runs``. Redeliveries are dropped by Spark's state
+    store. The listing is opened anew for each batch, since it grows meanwhile, and asked for the announced keys.
     """
 
     def __init__(self, spark: SparkSession, output: str, listing_path: str) -> None:
@@ -36,9 +39,12 @@ class ArrivalDispatcher(StreamJob):
         self.log = BatchLog(spark, f"{output}/arrivals", _ARRIVAL_SCHEMA)
         self.requests = BatchLog(spark, f"{output}/requests", _REQUEST_SCHEMA)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["event_id"])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self.log.unseen(checkpoint(announcements(batch)), ["event_id"], batch_id)
-        validated = validate_arrivals(unseen, read_parquet(batch.sparkSession, self.listing_path))
+        announced = checkpoint(announcements(batch))
+        validated = validate_arrivals(announced, read_parquet(batch.sparkSession, self.listing_path))
         run_id = F.when(F.col("outcome") == "started", derived_run_id("s3_path", "event_id", "record_no"))
         arrivals = checkpoint(validated.withColumns({"run_id": run_id, "requested_at": F.col("sent_at")}))
         self.requests.write(arrivals.where("outcome = 'started'"), batch_id)
@@ -49,20 +55,59 @@ class ArrivalDispatcher(StreamJob):
 
 
 class ArrivalProfiler(StreamJob):
-    """Profile each announced upload once, and save its report under ``<output>/<bucket>/metrics``."""
+    """Profile each announced upload once, and save its report under ``<output>/<bucket>/metrics``.
+
+    A run id follows from its file, so an upload that is announced again is recognised by its saved report.
+    """
 
     def __init__(self, spark: SparkSession, output: str, listing_path: str, lines_path: str) -> None:
         super().__init__(spark, output)
         self.listing_path, self.lines_path = listing_path, lines_path
-        self.runs = BatchLog(spark, f"{output}/{RUNS_FOLDER}/announced", _RUN_SCHEMA)
+        self.runs = KeyedTable(spark, f"{output}/{RUNS_FOLDER}/announced", _RUN_SCHEMA, ["file_id"])
+        self._reports = Store.writable(spark, output)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         validated = validate_arrivals(announcements(batch), read_parquet(spark, self.listing_path))
-        started = checkpoint(validated.where("outcome = 'started'").select("file_id", "bucket_name", "s3_path"))
-        runs = self.runs.unseen(started.distinct(), ["file_id"], batch_id)
-        runs = runs.withColumn("run_id", derived_run_id("s3_path", "file_id"))
-        self.runs.write(execute_runs(runs, read_line_table(spark, self.lines_path), self.output), batch_id)
+        started = validated.where("outcome = 'started'").select("file_id", "bucket_name", "s3_path").distinct()
+        runs = started.withColumn("run_id", derived_run_id("s3_path", "file_id"))
+        summary = saved_summary(report_location(F.col("run_id"), F.col("bucket_name")), self._reports)
+        runs = checkpoint(runs.withColumn("summary", summary))
+
+        done = runs.where("summary is not null").select("*", F.lit("profiled").alias("status"), *summary_figures())
+        if not (due := runs.where("summary is null").drop("summary")).isEmpty():
+            executed = execute_runs(due, read_line_table(spark, self.lines_path), self.output)
+            done = done.unionByName(executed, allowMissingColumns=True)
+        self.runs.write(done, batch_id)
 
     def result(self) -> DataFrame:
         return self.runs.read()
+
+
+class ObjectProfiler(StreamJob):
+    """From notifications and real files alone: profile each announced object of the store at ``store_root``.
+
+    An object lies at ``<store_root>/<bucket>/<key>``, and its report goes to ``<output>/<bucket>/metrics``. An output
+    that cannot be written is refused at once. ``log`` holds every announced record with its outcome, which is the
+    reason if it got no report. The result has the latest outcome of each path.
+    """
+
+    def __init__(self, spark: SparkSession, store_root: str, output: str) -> None:
+        super().__init__(spark, f"{output}/{RUNS_FOLDER}/objects")
+        self._source, self._reports = Store(spark, store_root), Store.writable(spark, output)
+        self.log = BatchLog(spark, f"{self.output}/log", _OUTCOME_SCHEMA)
+        self.objects = KeyedTable(spark, f"{self.output}/latest", OBJECT_SCHEMA, ["s3_path"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        announced = checkpoint(announcements(batch))
+        outcomes = Lookup(profile_objects(announced, self._source, self._reports), ["s3_path"])
+        self.objects.write(outcomes.facts, batch_id)
+        self.log.write(outcomes.attach(announced, ["outcome"], "left").fillna("malformed", ["outcome"]), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.objects.read()
+
+
+def profile_announced_objects(notifications: DataFrame, store_root: str, output: str) -> DataFrame:
+    """Run an ``ObjectProfiler`` over all that a stream of notifications holds so far, and return its result."""
+    return ObjectProfiler(notifications.sparkSession, store_root, output).drain(notifications)

@@ -107,7 +107,9 @@ def test_statistics_round_halves_away_from_zero(spark):
         (text.phone_identity, {"(555) 010-1": "5550101", "555 010": None}),
         (objects.file_name, {"s3://b/d/f.csv": "f.csv", "s3://b/d/": "", "f": "f"}),
         (objects.bucket_name, {"s3://b/d/f.csv": "b", "s3://": "", "b/f": None}),
-        (objects.path_segment, {"run-1": "run-1", "../up": "%2E.%2Fup", "_x": "%5Fx"}),
+        (objects.report_location, {"a 1:%": "metrics/a 1:%.json", "a/b": None, "_x": None, "": None, "é" * 126: None}),
+        (lambda bucket: objects.report_location(F.lit("r"), bucket), {"b c": "b c/metrics/r.json", "..": None}),
+        (objects.is_plain_path, {"a/.b/_c": True, "a/../b": False, "/a": False, "a//b": False, "a/": False}),
         (lambda key: objects.feed_name(F.lit("b"), key), {"d/é/f.csv": "b/d/é/", "f.csv": "b/", "d/": "b/d/"}),
     ],
 )

@@ -11,8 +11,10 @@ import pytest
 
 from tallyport.jobs.cleaning import clean_and_quarantine
 from tallyport.jobs.loading import load_typed
+from tallyport.jobs.quality_gate import gate_uploads
 from tallyport.jobs.running_profile import RunningProfile
 from tallyport.jobs.runs import catch_up, profile_requested_runs
+from tallyport.operators.duplicates import duplicate_rows
 from tallyport.session import staged
 from tallyport.sinks.tables import BatchLog, KeyedTable
 from tests.awkward import START
@@ -35,23 +37,25 @@ def reports_under(folder):
 
 
 def test_requested_runs_read_the_version_of_their_time_and_survive_failures(spark, store, tmp_path):
-    asked = {"old": ("a.csv", 1), "retry": ("a.csv", 1), "new": ("a.csv", 2)}
-    asked |= {"early": ("a.csv", -1), "bad": ("c.csv", 1)}
+    asked = {"old": ("a.csv", 1), "retry 10:00": ("a.csv", 1), "new": ("a.csv", 2)}
+    asked |= {"early": ("a.csv", -1), "bad": ("c.csv", 1), "../up": ("a.csv", 1)}
     requests = frame(spark, [(run, f"s3://main/{key}", START + h * HOUR) for run, (key, h) in asked.items()], REQUESTS)
     for _ in range(2):
         outcomes = profile_requested_runs(requests, *store, str(tmp_path))
-        assert reports_under(tmp_path) == [f"main/metrics/{run}.json" for run in ("new", "old", "retry")]
+        assert reports_under(tmp_path) == [f"main/metrics/{run}.json" for run in ("new", "old", "retry 10:00")]
     assert_same(
         outcomes.select("run_id", "status", "file_id", "total_duplicates"),
         [
             ("old", "profiled", 1, 1),
-            ("retry", "profiled", 1, 1),
+            ("retry 10:00", "profiled", 1, 1),
+            ("../up", "failed", 1, None),
             ("new", "profiled", 2, 0),
             ("early", "not_found", None, None),
             ("bad", "failed", 4, None),
         ],
     )
-    assert read_json(tmp_path / "main/metrics/retry.json")["job_info"]["run_id"] == "retry"
+    for run_id, path in rows_of(outcomes.select("run_id", "report_path").dropna()):
+        assert read_json(tmp_path / path.removeprefix("s3://"))["job_info"]["run_id"] == run_id
 
 
 def test_a_stopped_sweep_resumes_and_a_finished_one_leaves_nothing_due(spark, store, tmp_path):
@@ -67,6 +71,36 @@ def test_a_stopped_sweep_resumes_and_a_finished_one_leaves_nothing_due(spark, st
     assert reports_under(tmp_path) == saved_before_the_stop and len(saved_before_the_stop) == 2
 
 
+def test_an_overwrite_of_a_swept_file_is_swept_as_overwritten(spark, store, tmp_path):
+    (listing, lines), requests = store, frame(spark, [], REQUESTS)
+    sweeps = (catch_up(listing.where(f"file_id <= {last}"), requests, lines, str(tmp_path)) for last in (1, 2))
+    assert [sweep.first().reason for sweep in sweeps] == ["never_run", "overwritten"]
+
+
+def test_cleaning_loses_no_column_to_a_name_of_its_own(spark, tmp_path):
+    rows = frame(spark, [("kept", 1, 2)] * 2, "disposition string, copies int, _copies int")
+    for refused in (lambda: clean_and_quarantine(rows, "copies", str(tmp_path)), lambda: duplicate_rows(rows)):
+        with pytest.raises(ValueError, match="already uses"):
+            refused()
+    clean, quarantine = clean_and_quarantine(rows, "copies", str(tmp_path), disposition_name="why")
+    assert (rows_of(clean), rows_of(quarantine)) == ([("kept", 1, 2)], [("kept", 1, 2, "duplicate")])
+    assert rows_of(duplicate_rows(rows, "times")) == [("kept", 1, 2, 2)]
+
+
+def test_the_gate_holds_whole_files_and_stores_the_next_rules(spark, tmp_path):
+    files = {**dict.fromkeys(range(4), "id,note\n1,\n2,a\n3,a"), 4: "id\n1\n\n1", 5: "id,note\n1,x\n1,x"}
+    listing = frame(spark, [(key, "b", f"feed/{key}.csv", 9, START) for key in files], LISTING)
+    for _ in range(2):
+        verdicts = gate_uploads(listing, frame(spark, numbered(files), LINES), str(tmp_path))
+    broken = {4: ["present:note", "unique:id"], 5: ["unique:id"]}
+    assert_same(verdicts.select("file_id", "broken_rules"), [(key, broken.get(key, [])) for key in files])
+
+    released, quarantine, rules = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("released", "quarantine", "rules"))
+    assert_same(released, [line for line in numbered(files) if line[0] not in broken])
+    assert_same(quarantine, [(*line, broken[line[0]]) for line in numbered(files) if line[0] in broken])
+    assert_same(rules, [("b/feed/", rule) for rule in ("present:id", "complete:id", "numeric:id", "present:note")])
+
+
 def test_every_record_is_either_loaded_or_quarantined_with_a_reason(spark, tmp_path):
     texts = ["", "any,header", "007,2025-01-31", ",", "NA,2025-01-31", "1,2025-02-30", "1", "1,2025-01-31,", " 1,"]
     lines = frame(spark, enumerate(texts), "line_no long, line_text string")
@@ -131,7 +165,7 @@ def test_a_batch_that_was_cut_short_is_not_read(spark, tmp_path):
 
 
 def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], fan_in=2)
     batches = [{1: "a", None: "b"}, {2: "c"}, {1: None}, {None: "d"}, {3: "e"}]
     current = {}
     for batch_id in (0, 1, 2, 3, 3, 4):
@@ -139,7 +173,16 @@ def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
         current |= batches[batch_id]
         assert_same(table.read(), current.items())
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
-    assert_same(table.read_keys(frame(spark, [(None,), (3,)], "key int"), before=3), [(None, "b")])
+
+
+def test_a_long_history_of_upserts_is_rarely_read_and_from_few_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, value long", ["id"])
+    with mock.patch.object(table, "_read", wraps=table._read) as read:
+        for batch_id in range(42):
+            table.write(spark.sql(f"select {batch_id % 30} as id, {batch_id} as value"), batch_id)
+    assert sum(len(call.args[0]) for call in read.call_args_list) == 35
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 7
+    assert_same(table.read(), [(value % 30, value) for value in range(12, 42)])
 
 
 def test_a_staged_copy_is_removed_even_after_an_error(spark):

@@ -14,8 +14,9 @@ from tallyport.jobs.reports import report_each_load, root_of
 from tallyport.jobs.runs import execute_runs
 from tallyport.operators.report import report_columns
 from tallyport.session import session_with
+from tallyport.sources.store import arrow_settings
 from tests import awkward, brute_force
-from tests.support import LINES, frame, is_close, keyed, numbered, read_json, rows_of
+from tests.support import LINES, assert_same, frame, is_close, keyed, numbered, read_json, rows_of
 
 # A customer list that is made up for the test.
 MIXED = """id,amount,name,city,active,signup
@@ -116,13 +117,48 @@ def test_reader_options_are_passed_on(spark, tmp_path):
     assert rows_of(read_csv(spark, path, sep=";", multiLine=True, escape='"')) == [(1, 'x\ny "z"')]
 
 
-def test_a_rerun_replaces_its_report_and_a_run_id_cannot_leave_its_folder(spark, tmp_path):
+@pytest.mark.parametrize("run_id", ["nightly 10:00 [é]", "r" * 181], ids=["odd characters", "long"])
+def test_a_report_lies_under_its_id_as_written_and_a_rerun_replaces_it(spark, tmp_path, run_id):
     root = tmp_path / "a root é"
     for count in (3, 5):
-        saved = Path(profile_table(spark.range(count), "numbers", "../../up", str(root)))
-        assert read_json(saved)["summary"]["rows"] == count
-    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [saved]
-    assert saved.parent == root / "metrics" and read_json(saved)["job_info"]["run_id"] == "../../up"
+        saved = profile_table(spark.range(count), "numbers", run_id, str(root))
+    assert saved == f"{root}/metrics/{run_id}.json"
+    assert [str(path) for path in tmp_path.rglob("*") if path.is_file()] == [saved]
+    for path in (saved, str(root)):
+        assert rows_of(read_reports(spark, path).select("job_info.run_id", "summary.rows")) == [(run_id, 5)]
+
+
+def test_an_unusable_id_or_output_is_refused_before_the_input_is_opened(spark, tmp_path):
+    missing = str(tmp_path / "missing.csv")
+    with pytest.raises(ValueError, match="run id"):
+        profile_csv_file(spark, missing, "../../up")
+    for root in (stored(tmp_path, "a file, not a folder"), "nowhere://bucket"):
+        with pytest.raises(OSError, match="Cannot write"):
+            profile_csv_file(spark, missing, "run", root)
+
+
+def test_the_sessions_credentials_reach_the_store():
+    # These keys are made up for the test.
+    hadoop = {"fs.s3a.access.key": "any", "fs.s3a.bucket.b.access.key": "own", "fs.s3a.endpoint": "s3.test"}
+    hadoop["fs.azure.account.key.me.blob.test"] = "key"
+    s3 = ("S3FileSystem", {"access_key": "own", "endpoint_override": "s3.test"}, "b")
+    azure = ("AzureFileSystem", {"account_name": "me", "account_key": "key"}, "c")
+    assert (arrow_settings("s3a", "b", hadoop), arrow_settings("wasbs", "c@me.blob.test", hadoop)) == (s3, azure)
+
+
+def test_one_file_is_split_as_uploads_are(spark, tmp_path):
+    rows = read_csv(spark, stored(tmp_path, 'a,b\n1,x\n\t\n2,"\n3,y\na,b\n', "at 10:00 [1].csv"))
+    assert rows_of(rows) == [("1", "x"), ("\t", None), ("2", None), ("3", "y"), ("a", "b")]
+
+
+def test_whole_numbers_keep_every_digit(any_spark, tmp_path):
+    serials = [10**37 + at for at in (5, 1, 9, 3, 7, 2, 8, 4)] + [3 - 10**37]
+    records = [(serial, 2**53 + at, at, at / 2) for at, serial in enumerate(serials, 1)]
+    text = "serial,id,small,share\n" + "".join(",".join(map(str, record)) + "\n" for record in records)
+    report = read_json(profile_csv_file(any_spark, stored(tmp_path, text), "whole"))
+    expected = [[3 - 10**37, 10**37 + 4, 10**37 + 9], [2**53 + 1, 2**53 + 5, 2**53 + 9], [1, 5, 9], [0.5, 2.5, 4.5]]
+    assert repr([[entry["min"], entry["median"], entry["max"]] for entry in report["numeric_stats"]]) == repr(expected)
+    assert [*report["outliers"][0].values()] == ["serial", 1, 3 - 10**37, 3 - 10**37]
 
 
 def test_saving_loses_nothing(spark, tmp_path):
@@ -142,10 +178,12 @@ def test_saving_loses_nothing(spark, tmp_path):
 
 def test_a_report_with_a_very_long_column_name_reads_back(spark, tmp_path):
     # A file without a header turns its first values into names, however long they are.
-    name = "n" * 60_000
-    saved = profile_csv_file(spark, stored(tmp_path, f"{name}\nx\n"), "long")
-    flat = report_columns(read_reports(spark, saved)).select("run_id", "column_name", "column_class", "top_values")
-    assert rows_of(flat) == [("long", name, "text", ["x"])]
+    names = ["n" * 60_000, "b" * 10_001, 'é\\"😀' * 20_000, "7" * 4000]
+    saved = profile_csv_file(spark, stored(tmp_path, f"{','.join(names)}\nx,true,false,1\n"), "long")
+    assert [*read_json(saved)["sample"][0]] == names
+    assert read_reports(spark, saved).first()["sample"] == [dict(zip(names, ["x", "true", "false", "1"]))]
+    flat = report_columns(read_reports(spark, saved)).select("column_name", "column_class", "top_values")
+    assert_same(flat, zip(names, ["text", "other", "other", "numeric"], [["x"], ["true"], ["false"], None]))
 
 
 def test_no_reports_yet(spark, tmp_path):

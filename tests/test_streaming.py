@@ -1,5 +1,6 @@
 """Streaming jobs fed out of order, in several batches, with a crash and a restart in between."""
 
+import datetime as dt
 import os
 from pathlib import Path
 from unittest import mock
@@ -8,18 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyport.jobs.runs import profile_requested_objects
 from tallyport.plans import arrivals, streams
 from tallyport.plans.warehouse import MEASURES
-from tallyport.session import session_with
+from tallyport.session import checkpoint, session_with
 from tallyport.sources.landing import read_lines, stream_csv_files
+from tallyport.sources.store import Store
 from tallyport.sources.tables import read_table, stream_parquet, table_path
 from tallyport.streaming.alerts import OutlierAlerts
 from tallyport.streaming.duplicates import DuplicateSummary
 from tallyport.streaming.landing import FolderWatcher, sweep_folder, watch_folder
 from tallyport.streaming.listing import ArrivalCounts, CurrentProfiles
-from tallyport.streaming.notifications import ArrivalDispatcher, ArrivalProfiler
+from tallyport.streaming.notifications import ArrivalDispatcher, ArrivalProfiler, ObjectProfiler
 from tallyport.streaming.readings import DailyProfile, TopValues
-from tests.support import assert_matches_sql, assert_same, read_json, rows_of
+from tests.awkward import COLLIDING, START
+from tests.support import EVENTS, assert_matches_sql, assert_same, frame, read_json, record, rows_of, write_parquet
 
 
 def feed_with_a_crash(job, table_file, inbox, deliveries=3, columns=None):
@@ -147,20 +151,37 @@ def test_a_watched_folder_gets_one_report_per_new_csv_file(spark, tmp_path):
 
 
 def test_unreadable_files_are_recorded_and_large_ones_are_split(spark, tmp_path, output):
-    landing = tmp_path / "landing"
+    landing, with_colons = tmp_path / "landing", ["export 10:00.csv", "at 10:00 [1].csv", "d 10:00/g[1].csv"]
     large = "\n" * 3000 + "n\n" + "".join(f"{at}\n" for at in range(4000))
-    land(landing, {"large.csv": large, "damaged.csv": "x\n1\n", "at 10:00 [1].csv": "x\n1\n"})
-    # A made-up checksum file, which makes every read of damaged.csv fail.
-    (landing / ".damaged.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + b"\0\0\0\0")
-
+    land(landing, {"large.csv": large, **dict.fromkeys(["vanished.csv", "changed.csv", *with_colons], "x\n1\n")})
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
-    watcher = FolderWatcher(session, output, "")
-    report = watcher.drain(stream_csv_files(session, str(landing))).first()
+    watcher = FolderWatcher(session, str(landing), output, "")
+
+    def meddle_first(batch, batch_id, process=watcher.process):
+        listed = checkpoint(batch)
+        (landing / "vanished.csv").unlink()
+        land(landing, {"changed.csv": "x\n"})
+        process(listed, batch_id)
+
+    with mock.patch.object(watcher, "process", meddle_first):
+        reports = watcher.drain(stream_csv_files(session, str(landing)))
+    report = reports.where("job_info.file_name = 'large.csv'").first()
     assert (report.summary.rows, report["sample"]) == (4000, [{"n": str(at)} for at in range(10)])
-    outcomes = {"large.csv": "profiled", "damaged.csv": "failed", "at 10:00 [1].csv": "failed"}
+    outcomes = dict.fromkeys(["large.csv", *with_colons], "profiled")
+    outcomes |= {"vanished.csv": "failed", "changed.csv": "failed"}
     assert_same(watcher.runs.read().drop("run_id"), outcomes.items())
 
 
+@pytest.mark.parametrize("range_bytes", [1, 2, 7])
+def test_byte_ranges_give_every_line_once(spark, tmp_path, range_bytes):
+    text = "\ufeffa,é\r\n\nlonger than any range 😀\rb\n\nc\nlast"
+    land(tmp_path, {"x.csv": text})
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(range_bytes)})
+    files = frame(session, [(1, "x.csv", len(text.encode()))], "file_id long, relative_path string, content_length int")
+    lines = sorted(read_lines(files, Store(session, str(tmp_path))).where("line_text != ''").collect())
+    assert [line.line_text for line in lines] == ["a,é", "longer than any range 😀", "b", "c", "last"]
+
+
 def test_text_in_another_encoding_is_still_profiled(spark, tmp_path, output):
     (tmp_path / "landing").mkdir()
     # Made-up bytes that are not valid UTF-8.
@@ -169,7 +190,50 @@ def test_text_in_another_encoding_is_still_profiled(spark, tmp_path, output):
     assert report["sample"] == [{"caf\ufffd": "Zo\ufffd", "n": "1"}, {"caf\ufffd": "\0\ufffd", "n": "2"}]
 
 
-def test_a_file_that_vanished_after_it_was_listed_gives_no_lines(spark, tmp_path):
-    land(tmp_path, {"here.csv": "x\n"})
-    here, gone = (str(tmp_path / name) for name in ("here.csv", "gone.csv"))
-    assert (read_lines(spark, [here, gone]).count(), read_lines(spark, [gone]).count()) == (1, 0)
+def test_announced_objects_are_profiled_from_the_store_once_per_version(spark, tmp_path, output):
+    store, inbox = tmp_path / "store", tmp_path / "inbox"
+    land(store, {"b/_day/.a [1].csv": "x\n1\n1\n", "b/empty.csv": "", "b/notes.txt": "x", "../outside.csv": "x\n"})
+    outcomes = {"_day/.a [1].csv": "profiled", "empty.csv": "empty", "notes.txt": "not_csv", "gone.csv": "not_found"}
+    outcomes |= {"../../outside.csv": "not_found", "n" * 300 + ".csv": "not_found"}
+    job = ObjectProfiler(spark, str(store), output)
+
+    def announce(event_id):
+        records = [record("b", key) for key in [*outcomes, None]]
+        write_parquet(inbox / f"{event_id}.parquet", [(event_id, START, records)] * 2, EVENTS)
+        return job.drain(stream_parquet(spark, str(inbox))).where("outcome = 'profiled'").first()
+
+    first, repeated = announce(1), announce(2)
+    land(store, {"b/_day/.a [1].csv": "x\n1\n"})
+    overwritten = announce(3)
+    assert first == repeated and (first.size_bytes, first.file_name, first.total_duplicates) == (6, ".a [1].csv", 1)
+    assert (overwritten.size_bytes, overwritten.total_duplicates) == (4, 0)
+    saved = {f"s3://{path.relative_to(output)}" for path in Path(output).glob("*/metrics/*")}
+    assert saved == {first.report_path, overwritten.report_path} and len(saved) == 2
+    logged = [(None, "malformed"), *((f"s3://b/{key}", outcome) for key, outcome in outcomes.items())]
+    assert_same(job.log.read().select("s3_path", "outcome"), logged * 3)
+
+
+def test_requests_for_stored_files_keep_their_ids(spark, tmp_path, output):
+    land(tmp_path / "store", {"b/a.txt": "x\n1\n"})
+    asked = [("one 10:00", "s3://b/a.txt"), ("two", "s3://b/a.txt"), ("_hidden", "s3://b/a.txt"), ("typo", "b/a.txt")]
+    done = profile_requested_objects(frame(spark, asked, "run_id string, s3_path string"), f"{tmp_path}/store", output)
+    expected = [("one 10:00", "profiled", 1), ("two", "profiled", 1), ("_hidden", "failed", None)]
+    assert_same(done.select("run_id", "status", "row_count"), [*expected, ("typo", "not_found", None)])
+    assert sorted(path.name for path in Path(output, "b/metrics").iterdir()) == ["one 10:00.json", "two.json"]
+
+
+def test_a_batch_of_duplicates_gets_only_the_state_it_touches(spark, tmp_path, output):
+    job, handed = DuplicateSummary(spark, output), []
+
+    def counting(batch, batch_id, process=job.process):
+        handed.append((batch := checkpoint(batch)).count())
+        process(batch, batch_id)
+
+    with mock.patch.object(job, "process", counting):
+        for day, texts in enumerate([[*COLLIDING, *map(str, range(5000))], ["0"] * 10]):
+            rows = [(START.date() + dt.timedelta(day), text) for text in texts]
+            write_parquet(tmp_path / f"inbox/{day}.parquet", rows, "load_date date, text string")
+            found = job.drain(stream_parquet(spark, str(tmp_path / "inbox")))
+    # The second batch holds its ten rows and two days of one set. Nothing but the tallies is ever stored.
+    assert handed[1] == 12 and sum(map(len, map(pq.read_table, Path(output).rglob("*.parquet")))) == 3
+    assert_same(found.drop("load_date"), [(5002, 0, 0), (10, 10, 10)])

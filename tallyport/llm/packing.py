@@ -82,8 +82,7 @@ class PackedCorpus:
         partitioning, and a retried task writes the same bytes. Bytes that are not UTF-8 count as U+FFFD. Other
         columns are ignored, and an empty table gives no shards.
         """
-        store = self._store
-        store.require_writable()
+        store = Store.writable(self._spark, self._store.folder)
         ranks = read_ranks(ranks_path)
         end_id, id_type = len(ranks), "<u2" if len(ranks) < 2**16 else "<u4"
         # A worker keeps a broadcast value between tasks, and with it the encoder and the words it has met.

@@ -74,8 +74,7 @@ class WebArchive:
         Files are named by their content and the index is committed last, so a retried task can never make
         the index point at the wrong bytes.
         """
-        store = self._store
-        store.require_writable()
+        store = Store.writable(self._spark, self._store.folder)
         date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         captures = pages.select(
             quoted(page_id).cast("long").alias("page_id"),

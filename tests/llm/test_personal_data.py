@@ -82,7 +82,8 @@ def test_long_runs_and_many_spans_are_searched_whole(spark):
 
 
 def test_masking_replaces_spans_and_nothing_else(spark):
-    texts = {"😀 a@b.co, é 10.0.0.1!": "😀 [EMAIL], é [IP]!", "x@1.2.3.4": "[EMAIL]", **{text: text for text in ODD_TEXTS}}
+    texts = {"😀 a@b.co, é 10.0.0.1!": "😀 [EMAIL], é [IP]!", "x@1.2.3.4": "[EMAIL]"}
+    texts |= {text: text for text in ODD_TEXTS}
     assert dict(documents(spark, enumerate(texts)).select("text", masked(F.col("text"))).collect()) == texts
 
 

@@ -46,7 +46,8 @@ def test_the_tree_reaches_every_near_point_and_prunes_most_leaves():
 def test_one_document_of_each_group_stays(any_spark):
     long = prose(1, 400_000)
     kept = [(1, long), (3, "hot copy"), (3, "same id, other text"), (4, None), (None, "no id"), (None, "none either")]
-    dropped = [(2, f"{long} more"), (3, "hot copy"), (5, ""), (None, "no id"), *((k, "Hot  copy") for k in range(6, 60))]
+    dropped = [(2, f"{long} more"), (3, "hot copy"), (5, ""), (None, "no id")]
+    dropped += [(key, "Hot  copy") for key in range(6, 60)]
     extras = ("stays", "row", "node", "_salt")
     result = drop_near_duplicates(with_extras(documents(any_spark, kept + dropped), *extras))
     assert result.columns == ["doc_id", "text", *extras]

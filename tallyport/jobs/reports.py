@@ -13,7 +13,7 @@ from tallyport.functions.objects import REPORT_FOLDER, report_location
 from tallyport.operators.files import file_reports
 from tallyport.operators.report import table_report
 from tallyport.scaling.joins import Lookup
-from tallyport.session import cached, checkpoint
+from tallyport.session import cached, measured_checkpoint
 from tallyport.sinks.reports import save_reports, saved_summary, serialised
 from tallyport.sources.csv_file import read_csv_texts, with_inferred_types
 from tallyport.sources.landing import UNREADABLE, read_lines
@@ -74,12 +74,12 @@ def profile_stored_files(runs: DataFrame, source: Store, output: Store, replace:
     already has a report is not done again, so repeats are recognised without any history.
     """
     found = F.lit(None).cast(SUMMARY_TYPE) if replace else saved_summary(F.col("location"), output)
-    runs = checkpoint(runs.withColumn("summary", found))
     is_due, version = F.expr("location is not null and summary is null"), ["relative_path", "content_length"]
-    due = runs.where(is_due).drop("summary")
-    if due.isEmpty():
+    runs, (due_count,) = measured_checkpoint(runs.withColumn("summary", found), F.count_if(is_due))
+    if not due_count:
         return runs
 
+    due = runs.where(is_due).drop("summary")
     files = Lookup(due.select(*version).distinct().withColumn("file_id", F.monotonically_increasing_id()), version)
     with parsed_uploads(read_lines(files.facts, source)) as uploads:
         unreadable = uploads.lines.where(F.col("line_no") == UNREADABLE)

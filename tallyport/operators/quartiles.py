@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.numbers import nan_to_null
 from tallyport.operators.cells import carry, is_per_column, merge_sketches, sketch_groups, with_summary
 from tallyport.scaling.ordered import with_running_sums
-from tallyport.session import checkpoint
+from tallyport.session import measured_checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -71,19 +71,23 @@ def _estimated(cells: DataFrame, by: Sequence[str], shares: Mapping[str, float],
 def _exact(cells: DataFrame, by: Sequence[str], margin: float) -> DataFrame:
     sides = {"_from": -margin, "": 0, "_to": margin}
     shares = {name + end: min(max(p + side, 0), 1) for name, p in QUARTILES.items() for end, side in sides.items()}
-    estimates = checkpoint(_estimated(cells, by, shares, _BRACKET_ACCURACY))
 
     # The sketch of a small group holds every value, and a bracket around a single value leaves no doubt.
     is_wide = " or ".join(f"{name}_from < {name}_to" for name in QUARTILES)
     in_doubt = F.expr(f"value_count > {BRACKET_SKETCH_SIZE} and ({is_wide})")
-    largest_in_doubt = estimates.where(in_doubt).agg(F.max("value_count")).first()[0]
+    estimates, (largest_in_doubt,) = measured_checkpoint(
+        _estimated(cells, by, shares, _BRACKET_ACCURACY), F.max(F.when(in_doubt, F.col("value_count")))
+    )
     settled = estimates.where(~in_doubt).select(*by, *_TOTALS, *QUARTILES)
     if largest_in_doubt is None:
         return settled
 
     bracket_rows = math.ceil(largest_in_doubt * 2 * (margin + 1 / _BRACKET_ACCURACY)) + 5
-    resolved = checkpoint(_resolve_brackets(cells, by, estimates.where(in_doubt).drop(*QUARTILES), bracket_rows))
-    if not resolved.where(" or ".join(f"{name} is null" for name in QUARTILES)).isEmpty():
+    resolved, (misses,) = measured_checkpoint(
+        _resolve_brackets(cells, by, estimates.where(in_doubt).drop(*QUARTILES), bracket_rows),
+        F.count_if(F.expr(" or ".join(f"{name} is null" for name in QUARTILES))),
+    )
+    if misses:
         # The sketch is random, so a bracket can miss, however rarely.
         return _exact(cells, by, 4 * margin)
     return settled.union(resolved.select(settled.columns))

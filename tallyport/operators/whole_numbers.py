@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_running_sums
-from tallyport.session import checkpoint
+from tallyport.session import measured_checkpoint
 
 WHOLE = "decimal(38,0)"
 
@@ -33,15 +33,14 @@ def with_all_digits(profile: DataFrame, cells: DataFrame, keys: Sequence[str]) -
 
     ``cells`` holds their values as ``WHOLE``. Only those that round to the median are shuffled and ranked.
     """
-    profile = checkpoint(profile)
     is_long = F.col("data_type").rlike(LONG_TYPES) & F.expr(f"greatest(-min, max) >= {2**53}")
-    wanted = profile.where(is_long).select(*keys, *VALUE_FIGURES)
-    if wanted.isEmpty():
+    profile, (long_columns,) = measured_checkpoint(profile, F.count_if(is_long))
+    if not long_columns:
         return profile
 
     value, rough = F.col("value"), F.col("rough")
     runs = (
-        Lookup(wanted, keys)
+        Lookup(profile.where(is_long).select(*keys, *VALUE_FIGURES), keys)
         .attach(cells.where(value.isNotNull()))
         .withColumn("rough", value.cast("double"))
         .groupBy(*keys, F.expr("sign(rough - median) as side"), F.expr("if(rough = median, value, null) as tied"))
@@ -54,7 +53,8 @@ def with_all_digits(profile: DataFrame, cells: DataFrame, keys: Sequence[str]) -
     figures = {name: pick(name) for name, pick in _EXTREMES.items()}
     figures["median"] = F.expr("coalesce(min(if(2 * n_so_far >= n_total, tied, null)), max(tied))")
     digits = F.map_from_arrays(F.lit(list(figures)), F.array(*figures.values())).alias("digits")
-    exact = with_running_sums(runs, keys, ["side", "tied"], ["n"]).groupBy(*keys).agg(digits)
+    runs, (run_count,) = measured_checkpoint(runs, F.count("*"))
+    exact = with_running_sums(runs, keys, ["side", "tied"], ["n"], run_count).groupBy(*keys).agg(digits)
     joined = profile.join(exact.select(F.struct(*keys).alias("_of"), "digits"), F.struct(*keys) == F.col("_of"), "left")
     return joined.drop("_of")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.scaling.joins import Lookup
-from tallyport.session import checkpoint
+from tallyport.session import measured_checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order them by a fresh hash. That shrinks the graph by a constant factor whatever its shape, so a chain
     of any length takes a logarithmic number of steps, and no node's neighbours are ever gathered.
     """
-    edges = _distinct_links(edges)
+    edges, left = _distinct_links(edges)
     steps: list[Lookup] = []
-    while edges.count():
+    while left:
         leaders = Lookup(_choose_leaders(edges, step=len(steps)), ["node"])
         for end in ("source", "target"):
             edges = leaders.attach(edges.withColumnRenamed(end, "node"))
             edges = edges.drop("node").withColumnRenamed("leader", end)
-        edges = _distinct_links(edges)
+        edges, left = _distinct_links(edges)
         steps.append(leaders)
 
     labels = (steps.pop().facts if steps else edges).toDF("node", "component")
@@ -39,11 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _distinct_links(edges: DataFrame) -> DataFrame:
+def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
     links = edges.where("source != target").select(
         F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     )
-    return checkpoint(links.distinct())
+    distinct, (count,) = measured_checkpoint(links.distinct(), F.count("*"))
+    return distinct, count
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyport.functions.names import identifier, quoted
-from tallyport.session import broadcast_bytes, checkpoint, rows_per_task
+from tallyport.session import broadcast_bytes, checkpoint, measured_checkpoint, rows_per_task
 
 # Only this many keys are salted, which bounds the list that is broadcast to find them. Any other key
 # is joined unsalted and holds at most one ten-thousandth of the rows.
@@ -34,7 +34,9 @@ class Lookup:
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
-        self.facts = checkpoint(facts)
+        sizes = (F.expr(f"sum({_size(identifier(field.name), field.dataType)})") for field in facts.schema)
+        self.facts, totals = measured_checkpoint(facts, *sizes)
+        self._bytes = {name: total or 0 for name, total in zip(facts.columns, totals)}
         self.keys = list(keys)
         self._weights = self.facts.select(*keys, F.col(weight).alias("_weight")) if weight else None
 
@@ -75,13 +77,6 @@ class Lookup:
         """The rows whose key has facts."""
         return self.attach(rows, columns=[])
 
-    @cached_property
-    def _bytes(self) -> dict[str, int]:
-        names = [f"_{position}" for position in range(len(self.facts.columns))]
-        sizes = [f"sum({_size(name, field.dataType)})" for name, field in zip(names, self.facts.schema)]
-        totals = self.facts.toDF(*names).selectExpr(*sizes).first()
-        return {name: total or 0 for name, total in zip(self.facts.columns, totals)}
-
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose keys occur in ``wanted``. Null keys match each other.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport.sources.folders import literal_path, locate
 
@@ -22,6 +24,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Isolation gives each stream a class loader of its own, for which all generated code is compiled again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark prints the whole plan for its listeners after every adaptive step, by default in the slowest form.
+    "spark.sql.ui.explainMode": "simple",
+    # Sketches and nested reports take far more work per byte than the rows that Spark's default is meant for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -77,6 +83,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """A ``checkpoint`` and some small aggregates of its rows, taken as they are written instead of by another job."""
+    figures = F.struct(*(aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)))
+    observed = rows.observe("figures", F.to_json(figures, {"ignoreNullFields": "false"}))
+    saved = checkpoint(observed)
+    # An Observation would wait for an event that a busy listener bus may drop. The plan has the result already.
+    found = observed._jdf.queryExecution().observedMetrics().apply("figures").getString(0)
+    return saved, list(json.loads(found).values())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are rebuilt from their lineage."""

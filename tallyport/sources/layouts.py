@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyport.functions.csv_text import is_blank_line, lenient_split, lenient_value
 from tallyport.functions.inference import fitting_types, includes_type, narrowest_type
 from tallyport.functions.text import lower_case
-from tallyport.session import checkpoint
+from tallyport.session import measured_checkpoint
 
-# Header lines are sought by their number modulo this, which bounds the list that is broadcast to find them.
-_HEADER_PLACES = 2**16
+# Header lines are sought by their number modulo this, which bounds the list of numbers to look for.
+_HEADER_PLACES = 4096
 
 
 def has_content(lines: DataFrame) -> Column:
@@ -91,9 +91,8 @@ def _with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Headers have only a few different numbers, so nearly all lines are ruled out before the join.
     """
-    files = checkpoint(files)
-    places = files.select(F.pmod("header_no", F.lit(_HEADER_PLACES)).alias("place")).distinct()
-    likely = lines.join(F.broadcast(places), F.pmod("line_no", F.lit(_HEADER_PLACES)) == F.col("place"), "left_semi")
+    files, (places,) = measured_checkpoint(files, F.collect_set(F.pmod("header_no", F.lit(_HEADER_PLACES))))
+    likely = lines.where(F.pmod("line_no", F.lit(_HEADER_PLACES)).isin(places))
     found = files.join(likely.withColumnRenamed("line_no", "header_no"), ["file_id", "header_no"], "left")
     named = with_column_names(found, F.coalesce(F.transform(raw_fields(lines), lenient_value), F.array()))
     return named.select(*files.columns, F.size("column_names").alias("width"), "column_names")

@@ -11,7 +11,7 @@ from tallyport.operators.arrivals import announcements, validate_arrivals
 from tallyport.operators.report import summary_figures
 from tallyport.operators.summary import SUMMARY_SCHEMA
 from tallyport.scaling.joins import Lookup
-from tallyport.session import checkpoint
+from tallyport.session import checkpoint, measured_checkpoint
 from tallyport.sinks.reports import saved_summary
 from tallyport.sinks.tables import BatchLog, KeyedTable
 from tallyport.sources.store import Store
@@ -72,11 +72,12 @@ class ArrivalProfiler(StreamJob):
         started = validated.where("outcome = 'started'").select("file_id", "bucket_name", "s3_path").distinct()
         runs = started.withColumn("run_id", derived_run_id("s3_path", "file_id"))
         summary = saved_summary(report_location(F.col("run_id"), F.col("bucket_name")), self._reports)
-        runs = checkpoint(runs.withColumn("summary", summary))
+        runs, (due,) = measured_checkpoint(runs.withColumn("summary", summary), F.count_if(F.isnull("summary")))
 
         done = runs.where("summary is not null").select("*", F.lit("profiled").alias("status"), *summary_figures())
-        if not (due := runs.where("summary is null").drop("summary")).isEmpty():
-            executed = execute_runs(due, read_line_table(spark, self.lines_path), self.output)
+        if due:
+            lines = read_line_table(spark, self.lines_path)
+            executed = execute_runs(runs.where("summary is null").drop("summary"), lines, self.output)
             done = done.unionByName(executed, allowMissingColumns=True)
         self.runs.write(done, batch_id)
 

@@ -145,15 +145,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _examples(texts: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """The ``label`` and ``text`` to train on, under a ``draw`` that is unique within the class."""
     marked = labels.toDF("doc_id", "label").where("double(label) in (0, 1)").selectExpr("doc_id", "int(label) as label")
-    chosen = first_rows(marked.distinct(), ["label"], [F.xxhash64("doc_id"), "doc_id"], per_class).drop("rank")
-    found = texts.toDF("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = texts.toDF("doc_id", "text").join(F.broadcast(_some_of_each_class(marked.distinct(), per_class)), "doc_id")
     found = found.select("label", utf8_bytes(F.make_valid_utf8("text")).alias("text"))
     found = found.withColumn("draw", over_texts(_min_hash, "long", F.col("text")))
     tasks = -(-2 * per_class // _EXAMPLES_PER_TASK)
     distinct = checkpoint(first_rows(found, ["label", "draw"], ["text"], 1).drop("rank").repartition(tasks, "draw"))
     # Ids can repeat among the documents, so the bound is applied once more.
-    bounded = first_rows(distinct.select("label", "draw"), ["label"], ["draw"], per_class)
-    return distinct.join(F.broadcast(checkpoint(bounded)), ["label", "draw"], "left_semi")
+    bounded = checkpoint(_some_of_each_class(distinct.select("label", "draw"), per_class))
+    return distinct.join(F.broadcast(bounded), ["label", "draw"], "left_semi")
+
+
+def _some_of_each_class(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of either ``label`` with the least hash. Every task passes on no more than that."""
+    draw = F.xxhash64(*rows.columns)
+    clean, toxic = (rows.where(F.col("label") == label).orderBy(draw).limit(count) for label in (0, 1))
+    return clean.union(toxic)
 
 
 def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:

@@ -82,10 +82,8 @@ def file_reports(uploads: Uploads, accuracy: int | None = DEFAULT_ACCURACY) -> D
     """One row per file with all the sections of its report. The sample is its first records."""
     catalog = file_schemas(uploads)
     figures = measure_cells(uploads.numbers(), uploads.texts("text", "other"), COLUMN_KEY, accuracy, catalog)
-    opening = first_rows(uploads.content_lines(), ["file_id"], ["line_no"], 1 + SAMPLE_SIZE)
-    head = uploads.typed_records(opening.where("rank > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "fields")))
-    sample = head.groupBy("file_id").agg(in_order["fields"].alias("sample"))
+    sample = uploads.opening_records().groupBy("file_id").agg(in_order["fields"].alias("sample"))
     profile = with_all_digits(finish_profile(figures, ["file_id"]), uploads.numbers(WHOLE), COLUMN_KEY)
     return assemble_reports(profile, file_summaries(uploads), sample, ["file_id"])
 

@@ -20,28 +20,30 @@ def long_text_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The figures of ``text_stats`` for each text column of several tables.
 
     Only digests and lengths are shuffled and counted. A second scan then picks each column's most frequent
-    text where it lies, as the least of those whose digest has the highest count.
+    text where it lies, as the least of those whose digest has the highest count. It digests only the texts that
+    are about as long as those.
     """
-    cells = for_each_table(tables, lambda rows: Table(rows).texts("text")).selectExpr(
-        "*", f"{comparison_key('value')} as digest"
-    )
-    counts = checkpoint(
-        cells.groupBy(*_COLUMN, "digest").agg(F.count("*").alias("n"), F.max(F.length("value")).alias("length"))
-    )
+    cells = for_each_table(tables, lambda rows: Table(rows).texts("text"))
+    digest, size = F.expr(comparison_key("value")), F.coalesce(F.octet_length("value"), F.lit(0))
+    alike = cells.groupBy(*_COLUMN, digest.alias("digest"), size.alias("size"))
+    counts = checkpoint(alike.agg(F.count("*").alias("n"), F.max(F.length("value")).alias("length")))
     per_column = counts.groupBy(*_COLUMN).agg(
         F.sum(F.expr("if(digest is null, n, 0)")).alias("null_count"),
         F.count("digest").alias("distinct_count"),
         F.min("length").alias("min_length"),
         F.max("length").alias("max_length"),
         F.max("n").alias("most_occurred_count"),
+        F.max_by("size", F.expr(f"n * {2**31}BD - size")).alias("smallest_leader"),
+        F.max_by("size", F.expr(f"n * {2**31}BD + size")).alias("largest_leader"),
     )
     figures = Lookup(per_column, _COLUMN)
 
     # In a column of unique texts every one is a leader, which needs no list.
     repeated = figures.attach(counts, ["most_occurred_count"]).where("n = most_occurred_count and n > 1")
     leaders = Lookup(repeated.selectExpr(*_COLUMN, "digest", "true as leads"), [*_COLUMN, "digest"])
+    likely = figures.attach(cells).where(size.between(F.col("smallest_leader"), F.col("largest_leader")))
     winners = (
-        leaders.attach(figures.attach(cells, ["most_occurred_count"]), how="left")
+        leaders.attach(likely.withColumn("digest", F.when(F.col("most_occurred_count") > 1, digest)), how="left")
         .where("leads or most_occurred_count = 1")
         .groupBy(*_COLUMN)
         .agg(F.min(F.struct("value"))["value"].alias("most_occurred"))

@@ -13,6 +13,10 @@ from tallyport.session import measured_checkpoint
 # Header lines are sought by their number modulo this, which bounds the list of numbers to look for.
 _HEADER_PLACES = 4096
 
+OPENING_RECORDS = 10
+# Noting the first line of each remainder by this prime gives enough early lines to bound a file's opening.
+_OPENING_LANES = 23
+
 
 def has_content(lines: DataFrame) -> Column:
     """Whether a line is not blank. Here and below, ``lines`` have their ``line_text`` or come from ``split_lines``."""
@@ -46,7 +50,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     """``find_headers`` with three more arrays that have one element per column.
 
     They are the inferred ``data_types``, the ``value_counts`` of fields that are not empty, and the
-    ``number_counts`` of those that are spelled as numbers.
+    ``number_counts`` of those that are spelled as numbers. The first ``OPENING_RECORDS`` lie at or before
+    the line ``opening_end``, where that is not null.
     """
     n = F.col("n")
     figures = {
@@ -54,13 +59,15 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         "value_counts": F.sum(n),
         "number_counts": F.sum(F.when(includes_type(F.col("types"), "double"), n).otherwise(0)),
     }
+    opening_end = F.get(F.sort_array(F.collect_list("first_line_no")), OPENING_RECORDS).alias("opening_end")
     per_file = (
         _tally_values(lines)
         .groupBy("file_id", "header_no", "ordinal")
-        .agg(F.sum("lines").alias("lines"), *(figure.alias(name) for name, figure in figures.items()))
+        .agg(F.sum("lines").alias("lines"), opening_end, *(figure.alias(name) for name, figure in figures.items()))
         .groupBy("file_id", "header_no")
         .agg(
             F.greatest(F.max("lines") - 1, F.lit(0)).alias("record_count"),
+            F.min("opening_end").alias("opening_end"),
             F.sort_array(F.collect_list(F.when(F.isnotnull("ordinal"), F.struct("ordinal", *figures)))).alias("found"),
         )
     )
@@ -74,11 +81,12 @@ def _tally_values(lines: DataFrame) -> DataFrame:
     All lines are tallied alike and the header's share is taken off afterwards, so that no line has to be
     joined to its header. That leaves a few rows per field position, however long the file is.
     """
+    lane = F.expr(f"if(ordinal = 0, pmod(line_no, {_OPENING_LANES}), 0) as lane")
     tallies = (
         split_lines(lines)
         .select("file_id", "line_no", F.posexplode_outer("fields").alias("ordinal", "field"))
         .withColumn("value", lenient_value(F.col("field")))
-        .groupBy("file_id", "ordinal", fitting_types(F.col("value")).alias("types"))
+        .groupBy("file_id", "ordinal", lane, fitting_types(F.col("value")).alias("types"))
         .agg(F.count("value").alias("n"), F.count("ordinal").alias("lines"), F.min("line_no").alias("first_line_no"))
     )
     header_no = F.min(F.expr("if(lines > 0, first_line_no, null)")).over(Window.partitionBy("file_id"))
@@ -91,8 +99,9 @@ def _with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Headers have only a few different numbers, so nearly all lines are ruled out before the join.
     """
-    files, (places,) = measured_checkpoint(files, F.collect_set(F.pmod("header_no", F.lit(_HEADER_PLACES))))
-    likely = lines.where(F.pmod("line_no", F.lit(_HEADER_PLACES)).isin(places))
+    modulus = F.lit(_HEADER_PLACES)
+    files, (last, places) = measured_checkpoint(files, F.max("header_no"), F.collect_set(F.pmod("header_no", modulus)))
+    likely = lines.where((F.col("line_no") <= F.lit(last)) & F.pmod("line_no", modulus).isin(places))
     found = files.join(likely.withColumnRenamed("line_no", "header_no"), ["file_id", "header_no"], "left")
     named = with_column_names(found, F.coalesce(F.transform(raw_fields(lines), lenient_value), F.array()))
     return named.select(*files.columns, F.size("column_names").alias("width"), "column_names")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tallyport.functions.csv_text import lenient_value
 from tallyport.functions.inference import TYPES_OF_CLASS, canonical_text, class_of_type
 from tallyport.scaling.joins import Lookup, rows_with_keys
+from tallyport.scaling.ordered import first_rows
 from tallyport.session import checkpoint, staged
-from tallyport.sources.layouts import find_headers, has_content, infer_schemas, raw_fields, split_lines
+from tallyport.sources.layouts import OPENING_RECORDS, find_headers, has_content, infer_schemas, raw_fields, split_lines
 from tallyport.sources.tables import read_parquet
 
 COLUMN_KEY = ("file_id", "ordinal")
@@ -82,11 +83,14 @@ class Uploads:
         fields = F.transform("fields", lenient_value).alias("fields")
         return _with_fitted_fields(self.record_lines("width")).select("file_id", "line_no", fields)
 
-    def typed_records(self, lines: DataFrame | None = None) -> DataFrame:
-        """Like ``records`` with each value in its canonical spelling, for all ``record_lines`` or some."""
-        typed = self._typed_lines if lines is None else self.schemas.attach(lines, ["width", "data_types"])
-        fields = F.zip_with(F.transform("fields", lenient_value), "data_types", canonical_text)
-        return _with_fitted_fields(typed).select("file_id", "line_no", fields.alias("fields"))
+    def typed_records(self) -> DataFrame:
+        """Like ``records`` with each value in its canonical spelling."""
+        return _as_typed_records(self._typed_lines)
+
+    def opening_records(self) -> DataFrame:
+        """The first ``OPENING_RECORDS`` of each file's ``typed_records``. Only a few lines per file are ranked."""
+        early = self._typed_lines.where("opening_end is null or line_no <= opening_end")
+        return _as_typed_records(first_rows(early, ["file_id"], ["line_no"], OPENING_RECORDS))
 
     def cells(self, *facts: str, of: Lookup | None = None) -> DataFrame:
         """Like ``record_lines``, with one row per header field: its ``ordinal`` and the record's ``value``."""
@@ -105,7 +109,7 @@ class Uploads:
 
     @cached_property
     def _typed_lines(self) -> DataFrame:
-        facts = ["width", "data_types", *(f"{kind}_at" for kind in TYPES_OF_CLASS)]
+        facts = ["width", "data_types", "opening_end", *(f"{kind}_at" for kind in TYPES_OF_CLASS)]
         lines = self.record_lines(*facts, of=self.schemas)
         # With too many files to broadcast their types the join is a shuffle, which is not worth repeating.
         return lines if self.schemas.is_small(["header_no", *facts]) else checkpoint(lines)
@@ -139,6 +143,11 @@ def chosen_uploads(lines: DataFrame, files: DataFrame) -> AbstractContextManager
     return parsed_uploads(rows_with_keys(lines, files, ["file_id"]))
 
 
+def _as_typed_records(lines: DataFrame) -> DataFrame:
+    fields = F.zip_with(F.transform("fields", lenient_value), "data_types", canonical_text)
+    return _with_fitted_fields(lines).select("file_id", "line_no", fields.alias("fields"))
+
+
 def _with_fitted_fields(lines: DataFrame) -> DataFrame:
     """Split each line into raw ``fields``, padded with nulls or cut to the ``width`` of its header."""
     fitted = "if(size(fields) = width, fields, slice(fields || array_repeat(null, width), 1, width))"

@@ -23,8 +23,13 @@ _SLICE_BYTES = 2 * 2**20
 def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """Evaluate ``compute``, which maps an array of UTF-8 texts to one result each. Null is passed as empty."""
 
-    def evaluate(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # Results can outweigh their texts, so each slice's are passed on at once.
+            yield from (compute(texts[part]) for part in slices(texts))
+        # A worker outlives its task, and its allocators would keep the high-water mark of every operator it has run.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # Spark would otherwise copy the call into each filter and projection that uses its result.
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(utf8_bytes(text))

@@ -9,7 +9,7 @@ from tallyport.functions.fingerprints import FINGERPRINT, fingerprint
 from tallyport.functions.numbers import rounded
 from tallyport.operators.frequencies import TEXT_FIGURES, count_values, describe_texts, ranked_values, top_values
 from tallyport.operators.numeric import NUMERIC_FIGURES, OUTLIER_RANGE, describe_numbers
-from tallyport.operators.profile import finish_profile, measure_cells
+from tallyport.operators.profile import all_figures, finish_profile
 from tallyport.operators.quartiles import DEFAULT_ACCURACY
 from tallyport.operators.report import SAMPLE_SIZE, assemble_reports
 from tallyport.operators.summary import SUMMARY_FIGURES, with_percentages
@@ -80,8 +80,8 @@ def file_value_counts(uploads: Uploads) -> DataFrame:
 
 def file_reports(uploads: Uploads, accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """One row per file with all the sections of its report. The sample is its first records."""
-    catalog = file_schemas(uploads)
-    figures = measure_cells(uploads.numbers(), uploads.texts("text", "other"), COLUMN_KEY, accuracy, catalog)
+    numeric = describe_numbers(uploads.numbers(), COLUMN_KEY, accuracy, uploads.schemas.heaviest)
+    figures = all_figures(numeric, uploads.texts("text", "other"), COLUMN_KEY, file_schemas(uploads))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "fields")))
     sample = uploads.opening_records().groupBy("file_id").agg(in_order["fields"].alias("sample"))
     profile = with_all_digits(finish_profile(figures, ["file_id"]), uploads.numbers(WHOLE), COLUMN_KEY)

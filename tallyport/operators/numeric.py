@@ -27,12 +27,14 @@ _MOMENTS_SQL = {
 }
 
 
-def describe_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
+def describe_numbers(
+    cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY, max_group_rows: int | None = None
+) -> DataFrame:
     """``five_numbers`` of each group, with its moments and outliers from one more scan. Nothing is rounded.
 
     ``stddev`` is that of a sample, ``skew`` and (excess) ``kurtosis`` are those of a population.
     """
-    summary = five_numbers(cells, by, accuracy)
+    summary = five_numbers(cells, by, accuracy, max_group_rows)
     scaled = _with_origin_and_scale(summary)
     value = F.col("value")
     per_cell = {

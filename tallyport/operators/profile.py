@@ -36,17 +36,17 @@ def column_profile(rows: DataFrame, by: Sequence[str] = (), accuracy: int | None
     return table.with_group_names(profile_columns(table, accuracy))
 
 
-def profile_columns(table: Table, accuracy: int | None) -> DataFrame:
+def profile_columns(table: Table, accuracy: int | None, max_group_rows: int | None = None) -> DataFrame:
     """``column_profile`` under the table's own grouping columns."""
-    figures = measure_cells(table.numbers(), table.texts("text", "other"), [*table.by, "ordinal"], accuracy)
+    keys = [*table.by, "ordinal"]
+    numeric = describe_numbers(table.numbers(), keys, accuracy, max_group_rows)
+    figures = all_figures(numeric, table.texts("text", "other"), keys)
     return finish_profile(table.named(figures) if table.by else table.per_column(table.columns, figures), table.by)
 
 
-def measure_cells(
-    numbers: DataFrame, texts: DataFrame, keys: Sequence[str], accuracy: int | None, *more: DataFrame
-) -> DataFrame:
-    """All figures of the given cells, one row per column, next to any ``more`` results with the same keys."""
-    numeric = describe_numbers(numbers, keys, accuracy).withColumns(rounded(*NUMERIC_FIGURES, *OUTLIER_RANGE))
+def all_figures(numeric: DataFrame, texts: DataFrame, keys: Sequence[str], *more: DataFrame) -> DataFrame:
+    """One row per column: its ``describe_numbers`` or the figures of its text cells, and any ``more`` results."""
+    numeric = numeric.withColumns(rounded(*NUMERIC_FIGURES, *OUTLIER_RANGE))
     counts = count_values(texts, keys)
     ranking = F.sort_array(F.collect_list(F.struct("rank", "value", "value_count")))
     top = top_values(counts, keys).groupBy(*keys).agg(ranking.alias("top"))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.numbers import nan_to_null
-from tallyport.operators.cells import carry, is_per_column, merge_sketches, sketch_groups, with_summary
+from tallyport.operators.cells import carry, merge_sketches, sketch_groups, with_summary
 from tallyport.scaling.ordered import with_running_sums
-from tallyport.session import measured_checkpoint
+from tallyport.session import measured_checkpoint, rows_per_task
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -37,26 +37,32 @@ _TOTALS = {
 }
 
 
-def five_numbers(cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
+def five_numbers(
+    cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY, max_group_rows: int | None = None
+) -> DataFrame:
     """Summarise the doubles in ``value`` for each group.
 
     Returns ``row_count``, ``null_count``, ``value_count``, ``min``, ``max``, ``q1``, ``median`` and ``q3``.
     ``value_count`` and the quartiles leave out NaN. A quartile is never interpolated: it is the value at
     sorted position ceil(p * n), give or take ``n / accuracy`` positions, or exactly if ``accuracy`` is None.
+    A caller that knows a bound on the size of its groups passes ``max_group_rows``, which can save memory.
     """
     if accuracy is None:
         return _exact(cells, by, _BRACKET_MARGIN)
-    return _estimated(cells, by, QUARTILES, accuracy)
+    are_small = max_group_rows is not None and max_group_rows <= rows_per_task(cells.sparkSession)
+    return _estimated(cells, by, QUARTILES, accuracy, are_small)
 
 
-def _estimated(cells: DataFrame, by: Sequence[str], shares: Mapping[str, float], accuracy: int) -> DataFrame:
+def _estimated(
+    cells: DataFrame, by: Sequence[str], shares: Mapping[str, float], accuracy: int, are_small: bool = False
+) -> DataFrame:
     """The ``_TOTALS`` and the value near each of the named ``shares``, from the sketch that suits the groups.
 
-    KLL takes in values faster than ``percentile_approx``, but reserves its full size for even the smallest
-    group. So a large one is used only where the groups are known to be few.
+    KLL sketches can be merged in levels, but reserve their full size for even the smallest group. So groups that
+    each fit one task get ``percentile_approx``, as do accuracies that no KLL sketch reaches.
     """
     listed = f"array({', '.join(f'{share}D' for share in shares.values())})"
-    if accuracy > (DEFAULT_ACCURACY if is_per_column(by) else _BRACKET_ACCURACY):
+    if are_small or accuracy > max(_KLL_SIZES):
         totals = (F.expr(f"{sql} as {name}") for name, (sql, _) in _TOTALS.items())
         found = sketch_groups(cells, by, *totals, F.expr(f"percentile_approx({_USABLE}, {listed}, {accuracy}) as _at"))
     else:

@@ -54,20 +54,21 @@ def sample_rows(rows: DataFrame, by: Sequence[str] = (), size: int = SAMPLE_SIZE
 def table_report(rows: DataFrame, by: Sequence[str] = (), accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """One row with the report's ``SECTIONS`` for a table, or one for each of its groups."""
     table = GroupedTable(rows, by)
-    profile, summary = profile_columns(table, accuracy), summarise(table)
-    if long_columns := [column for column in table.columns if re.match(LONG_TYPES, column.data_type.simpleString())]:
-        cells = table.cells(long_columns, lambda column: f"cast({column.sql} as {WHOLE})", WHOLE)
-        profile = with_all_digits(profile, cells, [*table.by, "ordinal"])
-
     fields = F.expr(f"array({', '.join(column.as_text() for column in table.columns)})").cast("array<string>")
     if by:
-        groups = Lookup(summary, table.by, weight="row_count")
+        groups = Lookup(summarise(table), table.by, weight="row_count")
+        profile, summary = profile_columns(table, accuracy, groups.heaviest), groups.facts
         sampled = _sample_groups(table, groups, SAMPLE_SIZE)
-        summary, sample = groups.facts, sampled.groupBy(*table.by).agg(F.collect_list(fields).alias("sample"))
+        sample = sampled.groupBy(*table.by).agg(F.collect_list(fields).alias("sample"))
     else:
+        profile, summary = profile_columns(table, accuracy), summarise(table)
         # Taking the head opens only the first split, where a limit inside a larger plan would open them all.
         head = [row[0] for row in table.rows.select(fields).take(SAMPLE_SIZE)]
         sample = rows.sparkSession.createDataFrame(pa.table({"sample": pa.array([head], _ROWS_OF_TEXT)}))
+
+    if long_columns := [column for column in table.columns if re.match(LONG_TYPES, column.data_type.simpleString())]:
+        cells = table.cells(long_columns, lambda column: f"cast({column.sql} as {WHOLE})", WHOLE)
+        profile = with_all_digits(profile, cells, [*table.by, "ordinal"])
     return table.with_group_names(assemble_reports(profile, summary, sample, table.by))
 
 

@@ -30,12 +30,12 @@ class Lookup:
     tasks as its rows need. Null keys match each other.
 
     Heavy keys are found by counting the large table. If the facts cover all of its keys and say how many
-    rows each has, naming that column as ``weight`` saves the count.
+    rows each has, naming that column as ``weight`` saves the count, and ``heaviest`` is then its maximum.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
         sizes = (F.expr(f"sum({_size(identifier(field.name), field.dataType)})") for field in facts.schema)
-        self.facts, totals = measured_checkpoint(facts, *sizes)
+        self.facts, (self.heaviest, *totals) = measured_checkpoint(facts, F.max(weight or F.lit(None)), *sizes)
         self._bytes = {name: total or 0 for name, total in zip(facts.columns, totals)}
         self.keys = list(keys)
         self._weights = self.facts.select(*keys, F.col(weight).alias("_weight")) if weight else None

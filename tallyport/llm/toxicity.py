@@ -40,8 +40,9 @@ _SEPARATORS = ASCII_NON_ALPHANUMERIC.translate(None, b"@$*")
 # Shorter texts are averaged as if padded with neutral words. One shared n-gram would otherwise decide them.
 _MIN_WORDS = 20
 
-# The least log-likelihood ratio (G statistic) at which an n-gram can get a vector.
-_MIN_EVIDENCE = 3.0
+# To get a vector, an n-gram must be this many times as common in toxic examples as in clean ones, with this
+# log-likelihood ratio (G statistic).
+_MIN_FACTOR, _MIN_EVIDENCE = 2.0, 3.0
 
 _EXAMPLES_PER_TASK = 500
 _LEARNING_RATE, _WEIGHT_DECAY = 0.1, 1e-5
@@ -183,7 +184,7 @@ def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
         examples.mapInArrow(count, "hash long, clean long, toxic long")
         .groupBy("hash")
         .agg(evidence.alias("evidence"), leaning.alias("leaning"))
-        .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("leaning") > 0))
+        .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.exp("leaning") >= _MIN_FACTOR))
         .orderBy(F.desc("evidence"), "hash")
         .limit(limit)
         .toArrow()

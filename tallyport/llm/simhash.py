@@ -7,6 +7,7 @@ and visitors from a tree of its own. The sample affects only the balance: every
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from tallyport.llm.groups import unite, with_component_ids
 from tallyport.llm.words import WHITE_SPACE, split_words
 from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import first_rows
-from tallyport.session import checkpoint
+from tallyport.session import checkpoint, measured_checkpoint, rows_per_task
 
 # The top tree is fitted on this many fingerprints per shard and has at most this depth: 32 MB of sample at most.
 _SAMPLE_PER_SHARD = 16
@@ -51,12 +52,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = 3,
-    max_distance: int = 2,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    shard_size: int = 2048,
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``, the least id that it reaches.
 
@@ -67,8 +63,9 @@ def near_duplicate_groups(
     """
     hashed = fingerprint(quoted(text), shingle_words)
     prints = checkpoint(docs.select(quoted(doc_id).alias("doc_id"), hashed.alias("node")))
-    nodes = checkpoint(prints.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies")))
-    grouped = with_component_ids(nodes, _spanning_links(nodes.select("node"), max_distance, shard_size))
+    distinct = prints.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
+    nodes, (count,) = measured_checkpoint(distinct, F.count("*"))
+    grouped = with_component_ids(nodes, _spanning_links(nodes.select("node"), count, max_distance))
     labelled = Lookup(grouped.select("node", "component_id"), ["node"]).attach(prints, how="left")
     return labelled.selectExpr("doc_id", "node as fingerprint", "coalesce(component_id, doc_id) as component_id")
 
@@ -150,11 +147,14 @@ def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _spanning_links(nodes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+def _spanning_links(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
     """Edges that connect the same fingerprints as all pairs within ``max_distance`` would."""
-    depth = min(_depth(nodes.count(), shard_size), _MAX_TOP_DEPTH)
+    # Every level of the top tree adds visits, so shards grow in size as they grow in number.
+    task_rows = rows_per_task(nodes.sparkSession)
+    depth = min(_depth(count, min(8 * math.isqrt(count) + 1, task_rows)), _MAX_TOP_DEPTH)
     sample = nodes.orderBy(F.xxhash64("node")).limit(_SAMPLE_PER_SHARD * 2**depth).toArrow()
-    top = VantageTree.fit(sample["node"].to_numpy().view(np.uint64), depth)
+    sampled = sample["node"].to_numpy().view(np.uint64)
+    top = VantageTree.fit(sampled, depth)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,8 +173,13 @@ def _spanning_links(nodes: DataFrame, max_distance: int, shard_size: int) -> Dat
         linked = roots != np.arange(len(points))
         return pa.table({"source": points[linked], "target": points[roots[linked]]})
 
-    visits = nodes.mapInArrow(route, "shard long, node long, resident boolean")
-    return visits.groupBy("shard").applyInArrow(search, "source long, target long")
+    # A shard with more visitors than one task should get is searched in parts, each with all of its residents.
+    probe = sampled[:_QUERIES_AT_ONCE]
+    overlap = len(top.leaves(probe, max_distance)[1]) / max(len(probe), 1)
+    parts = max(1, math.ceil(count * (overlap - 1) / 2**depth / task_rows))
+    part = F.expr(f"explode(if(resident, sequence(0L, {parts - 1}), array(pmod(xxhash64(node), {parts}))))")
+    visits = nodes.mapInArrow(route, "shard long, node long, resident boolean").withColumn("part", part)
+    return visits.groupBy("shard", "part").applyInArrow(search, "source long, target long")
 
 
 def _link_to_residents(points: np.ndarray, residents: np.ndarray, max_distance: int) -> np.ndarray:

@@ -5,6 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tallyport.llm.simhash import VantageTree, drop_near_duplicates, near_duplicate_groups
+from tallyport.session import ROWS_PER_TASK, session_with
 from tests.llm.support import ODD_TEXTS, documents, least_reachable, prose, with_extras
 from tests.support import assert_same
 
@@ -15,8 +16,8 @@ def plain_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("max_distance, shard_size", [(2, 2048), (5, 16)])
-def test_groups_equal_those_of_all_pairs(spark, max_distance, shard_size):
+@pytest.mark.parametrize("max_distance, task_rows", [(2, 250_000), (5, 16)])
+def test_groups_equal_those_of_all_pairs(spark, max_distance, task_rows):
     draw, texts = random.Random(5), [*ODD_TEXTS, "two WORDS", "a b c d", "a " * 1000]
     for seed in range(12):
         words = prose(seed, 300).split()
@@ -28,8 +29,8 @@ def test_groups_equal_those_of_all_pairs(spark, max_distance, shard_size):
     least = least_reachable([[(a ^ b).bit_count() <= max_distance for a in prints] for b in prints])
     assert 12 < len(set(least)) < len(set(prints))
 
-    docs = documents(spark, enumerate(texts))
-    found = near_duplicate_groups(docs, max_distance=max_distance, shard_size=shard_size).collect()
+    docs = documents(session_with(spark, {ROWS_PER_TASK: str(task_rows)}), enumerate(texts))
+    found = near_duplicate_groups(docs, max_distance=max_distance).collect()
     assert_same([(key, bits % 2**64, group) for key, bits, group in found], zip(range(len(texts)), prints, least))
 
 

@@ -40,6 +40,9 @@ from tallyport.sources.tables import read_parquet
 # The pattern by which the public byte-level BPE vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A shard's last sequence is mostly padding. With this much text per position it has a hundred sequences or so.
+_MIN_SHARD_BYTES_PER_POSITION = 400
+
 _CUT = pa.schema({"doc_id": pa.int64(), "doc_offset": pa.int64(), "repeat": pa.int32(), "ids": pa.binary()})
 _PLACED = pa.schema(
     {
@@ -73,9 +76,12 @@ class PackedCorpus:
         doc_id: str = "doc_id",
         text: str = "text",
         shard_text_bytes: int = 16 * 2**20,
+        min_shards: int = 64,
     ) -> None:
         """Encode with the tiktoken ranks at ``ranks_path``, pack and write. The folder must hold no corpus yet.
 
+        There is a shard for every ``shard_text_bytes``, and ``min_shards`` at least if the text can fill them.
+
         Each document ends with the first id after the ranks, so a null or empty text is that one id. A long one
         is cut into full sequences and a rest, and nothing is dropped. Repeated rows and rows without an id are
         all packed. Ties in length go by id and offset, so for distinct rows the files do not depend on the
@@ -102,7 +108,9 @@ class PackedCorpus:
         texts = docs.select(
             quoted(doc_id).cast("long").alias("doc_id"), utf8_bytes(F.make_valid_utf8(quoted(text))).alias("text")
         )
-        shards = -(-(texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1) // shard_text_bytes)
+        text_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+        fillable = text_bytes // (_MIN_SHARD_BYTES_PER_POSITION * sequence_length)
+        shards = max(-(-text_bytes // shard_text_bytes), min(min_shards, fillable))
         # Only repeats of a row depend on the task they are in, which spreads any number of them.
         salt = F.when(F.col("repeat") > 0, F.spark_partition_id())
         shard = F.pmod(F.xxhash64(*_CUT.names, salt), F.lit(shards)).cast("int")

@@ -72,7 +72,7 @@ def near_duplicate_vectors(
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, min_cosine)
 
-    tiles = _tiles(_with_cells(points, math.sqrt(2 - 2 * min_cosine), cell_size, max_pivots))
+    tiles = _tiles(_with_cells(points, math.sqrt(2 - 2 * min_cosine), cell_size, max_pivots), cell_size)
     found = checkpoint(tiles.groupBy(*_CELL, "low", "high").applyInArrow(join_tile, "node long, root long, links long"))
 
     grouped = with_component_ids(
@@ -96,7 +96,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _with_cells(points: DataFrame, radius: float, cell_size: int, max_pivots: int) -> DataFrame:
-    """Add ``cells``, a vector's own followed by those it visits, and ``block_size`` for their tiles."""
+    """Add ``cells``, a vector's own followed by those it visits."""
     spaces = Lookup(points.groupBy(*_SPACE).agg(F.count("*").alias("population")), _SPACE, weight="population")
     wanted = spaces.facts.agg(F.sum(F.ceil(F.col("population") / cell_size))).first()[0] or 0
     sample = points.orderBy("content").limit(min(wanted, max_pivots)).select("vector").toArrow()["vector"]
@@ -112,16 +112,8 @@ def _with_cells(points: DataFrame, radius: float, cell_size: int, max_pivots: in
         return pa.array(cells, pa.list_(pa.int32()))
 
     pivot_count = F.least(F.ceil(F.col("population") / cell_size), F.lit(max_pivots))
-    usual_cell = F.greatest(F.col("population") / pivot_count, F.lit(cell_size))
-    placed = spaces.attach(points).select(
-        *_SPACE,
-        "node",
-        "vector",
-        "copies",
-        F.arrow_udf(place, "array<int>")("vector", pivot_count).alias("cells"),
-        F.ceil(F.least(usual_cell, _BLOCK_COMPONENTS / F.col("dimensions"))).alias("block_size"),
-    )
-    return checkpoint(placed)
+    cells = F.arrow_udf(place, "array<int>")("vector", pivot_count).alias("cells")
+    return checkpoint(spaces.attach(points).select(*_SPACE, "node", "vector", "copies", cells))
 
 
 def _spread_out(candidates: np.ndarray, radius: float) -> np.ndarray:
@@ -153,15 +145,17 @@ def _cells_in_reach(units: np.ndarray, pivots: np.ndarray, counts: np.ndarray, r
     return [[home, *others.tolist()] for home, others in zip(homes.tolist(), visited)]
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
+def _tiles(placed: DataFrame, cell_size: int) -> DataFrame:
     """Deal each cell's residents, then its visitors, into blocks, and copy each into its tiles ``(low, high)``.
 
-    A tile pairs a block of residents with itself or with a later block.
+    A tile pairs a block of residents with itself or with a later block. Every block adds copies, so a usual cell's
+    residents stay whole, and a crowded cell gets more than eight blocks only if they would not fit a task.
     """
     stays = placed.select("*", F.posexplode("cells").alias("stop", "cell")).withColumn("resident", F.col("stop") == 0)
+    block_size = f"least(greatest(count(*) / 8, {3 * cell_size}), {_BLOCK_COMPONENTS} / dimensions)"
     sizes = stays.groupBy(*_CELL).agg(
-        F.expr("ceil(count_if(resident) / max(block_size)) as own_blocks"),
-        F.expr("ceil(count_if(not resident) / max(block_size)) as guest_blocks"),
+        F.expr(f"ceil(count_if(resident) / {block_size}) as own_blocks"),
+        F.expr(f"ceil(count_if(not resident) / {block_size}) as guest_blocks"),
     )
     dealt = Lookup(sizes.where("own_blocks > 0"), _CELL).attach(stays)
     block = "if(resident, pmod(xxhash64(node), own_blocks), own_blocks + pmod(xxhash64(node), guest_blocks))"
@@ -190,11 +184,12 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         else:
             # Two vectors that visit each other's cells meet twice. The earlier cell counts their link.
             linked &= ~_visits_before(tile["cells"].take(rows), cell)[:, np.minimum(their_homes, cell)]
-        left, right = np.nonzero(linked)
-        left, right = rows[left], partners[right]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        unite(roots, left, right)
+        rows, linked = rows[linked.any(axis=1)], linked[linked.any(axis=1)]
+        links[rows] += linked @ copies[partners]
+        links[partners] += np.einsum("i,ij->j", copies[rows], linked)
+        # Among near copies almost every pair is linked, but hardly any connects what is not connected yet.
+        left, right = np.nonzero(linked & (roots[rows, None] != roots[partners]))
+        unite(roots, rows[left], partners[right])
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 

@@ -50,9 +50,9 @@ def test_correlations_keep_their_digits_at_any_scale_and_distance(spark, partiti
 
 
 def test_correlations_of_a_wide_table_equal_those_of_pandas(spark, data_dir):
-    survey = spark.read.parquet(str(data_dir / "sf0.01/survey_export.parquet"))
-    expected = survey.toArrow().to_pandas().select_dtypes("number").corr().stack().to_dict()
-    found = {(row.column_a, row.column_b): row.correlation for row in column_correlations(survey).collect()}
+    answers = spark.read.parquet(str(data_dir / "sf0.01/survey_export.parquet"))
+    expected = answers.toArrow().to_pandas().select_dtypes("number").corr().stack().to_dict()
+    found = {(row.column_a, row.column_b): row.correlation for row in column_correlations(answers).collect()}
     assert len(found) == 201 * 100
     assert found == pytest.approx({pair: expected.get(pair) for pair in found}, abs=1e-9)
 

@@ -78,9 +78,8 @@ def _exact(cells: DataFrame, by: Sequence[str], margin: float) -> DataFrame:
     sides = {"_from": -margin, "": 0, "_to": margin}
     shares = {name + end: min(max(p + side, 0), 1) for name, p in QUARTILES.items() for end, side in sides.items()}
 
-    # The sketch of a small group holds every value, and a bracket around a single value leaves no doubt.
-    is_wide = " or ".join(f"{name}_from < {name}_to" for name in QUARTILES)
-    in_doubt = F.expr(f"value_count > {BRACKET_SKETCH_SIZE} and ({is_wide})")
+    # The sketch of a small group holds every value. That of any other is checked against the cells.
+    in_doubt = F.col("value_count") > BRACKET_SKETCH_SIZE
     estimates, (largest_in_doubt,) = measured_checkpoint(
         _estimated(cells, by, shares, _BRACKET_ACCURACY), F.max(F.when(in_doubt, F.col("value_count")))
     )

@@ -20,15 +20,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyport.functions.names import quoted
 from tallyport.llm.batches import bounds_of, flat_bytes, slices
 from tallyport.llm.frames import packed, unpacked, utf8_bytes
-from tallyport.llm.spans import merged, once, replaced
+from tallyport.llm.spans import merged, replaced
 from tallyport.llm.suffix_arrays import FREQUENCY_BITS, SuffixArrays, frequency_cells
+from tallyport.scaling.joins import Lookup
+from tallyport.scaling.ordered import with_running_sums
 from tallyport.session import checkpoint, scratch_folder
 from tallyport.sources.folders import locate
 from tallyport.sources.store import Store
@@ -83,7 +85,8 @@ class RepeatIndex:
         """Find the repeats in a batch of ``doc_id`` and ``text``, and index it unless ``remember`` is false.
 
         Returns ``doc_id``, ``start`` and ``end`` of byte ranges, which may overlap. They cover exactly the windows
-        that also start earlier, in the index or in the batch. The batch's ids must exceed all that are indexed.
+        that also start earlier, in the index or in the batch. The batch's ids must exceed all that are indexed,
+        and each must stand for one text.
 
         Tasks write a new level and leave the old ones alone, and the list of levels is replaced last, so a lost
         executor or job leaves the index as it was. Merged levels are removed only if this object wrote them.
@@ -188,10 +191,12 @@ def remove_repeats(
     whose number has no effect on the result.
 
     Null is the empty text, and texts of any length are searched whole. A row without an id has no place in the
-    order: it loses nothing and makes nothing a repeat. Rows that share an id are taken for one document, so a
-    repeated row is no repeat of itself, and each loses the ranges found in any of them. An empty table gives no rows.
+    order: it loses nothing and makes nothing a repeat. Rows with the same id and text are one document, so a
+    repeated row is no repeat of itself. Different texts under one id are separate documents, in the order of their
+    SHA-256. An empty table gives no rows.
     """
-    texts = docs.select(quoted(doc_id).cast("long").alias("doc_id"), quoted(text).alias("text"))
+    rows = _with_distinct_ids(packed(docs, doc_id=quoted(doc_id).cast("long")), text)
+    texts = rows.select("doc_id", F.col("row")[text].alias("text"))
     shares = [number / batches for number in range(1, batches + 1)]
     cuts = sorted(set(texts.agg(F.percentile_approx("doc_id", shares)).first()[0] or []))[:-1]
 
@@ -204,16 +209,28 @@ def remove_repeats(
         spans = reduce(DataFrame.union, found, index.add(waiting, remember=False))
 
     runs = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    rows = packed(docs, doc_id=quoted(doc_id).cast("long"))
     rows = rows.join(runs.withColumn("runs", merged(F.col("runs"))), "doc_id", "left")
-    data = utf8_bytes(F.col("row")[text])
+    kept = replaced(utf8_bytes(F.col("row")[text]), F.col("spans")).cast("binary")
+    return unpacked(rows.withColumn("spans", F.coalesce("runs", F.array())), "spans", kept.alias("kept"))
 
-    def within(size: Column) -> Column:
-        begun = F.filter(F.coalesce("runs", F.array()), lambda run: run["start"] < size)
-        return F.transform(begun, lambda run: run.withField("end", F.least(run["end"], size)))
 
-    rows = rows.withColumn("spans", once(F.length(data), within))
-    return unpacked(rows, "spans", replaced(data, F.col("spans")).cast("binary").alias("kept"))
+def _with_distinct_ids(rows: DataFrame, text: str) -> DataFrame:
+    """If any ``doc_id`` stands for several texts, number all documents anew in the order of id and digest.
+
+    Unique ids are recognised without reading a text.
+    """
+
+    def repeated_ids(among: DataFrame) -> DataFrame:
+        return among.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+
+    version = ["doc_id", "content"]
+    digested = rows.withColumn("content", F.unhex(F.sha2(utf8_bytes(F.col("row")[text]), 256)))
+    versions = digested.select(version).dropna().distinct()
+    if repeated_ids(rows).isEmpty() or repeated_ids(versions).isEmpty():
+        return rows
+    counted = with_running_sums(versions.selectExpr("*", "0 as all", "1 as n"), ["all"], version, ["n"])
+    numbers = Lookup(counted.select(*version, "n_so_far"), version)
+    return checkpoint(numbers.attach(digested, how="left").selectExpr("row", "n_so_far as doc_id"))
 
 
 def _frequency_penalties(docs: DataFrame, arrays: SuffixArrays) -> np.ndarray:

@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -74,3 +75,14 @@ def test_null_ids_repeated_rows_clashing_names_and_empty_tables(spark):
     expected = [(None, text.encode()), *[(1, text.encode()), (2, b"")] * 2]
     assert_same(result, [(*row, "kept", "runs") for row in expected])
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_different_texts_under_one_id_lose_only_their_own_repeats(any_spark):
+    known, clean, shared = prose(1, 40), prose(2, 40), prose(3, 40)
+    first, second = sorted([f"{shared}1", f"{shared}2"], key=lambda text: hashlib.sha256(text.encode()).digest())
+    last_id = 2**63 - 1
+    untouched = [(-(2**63), known), (5, clean), (5, clean), (5, None), (None, known), (last_id, first)]
+    expected = [(*row, (row[1] or "").encode()) for row in untouched]
+    expected += [(5, known, b""), (last_id, second, second[-1].encode())]
+    result = remove_repeats(documents(any_spark, [row[:2] for row in expected]), batches=2)
+    assert_same(result.select("doc_id", "text", "kept"), expected)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyport.models.upload_features import FEATURES
 from tallyport.session import checkpoint
+from tallyport.sinks.tables import claim
 
 _MODEL_NAME = "upload_classifier"
 
@@ -27,6 +28,7 @@ def train_classifier(features: DataFrame, verdicts: DataFrame, folder: str) -> N
 
     Unless both verdicts occur there is nothing to learn, and the saved model scores every upload 0.5.
     """
+    claim(features.sparkSession, folder, _MODEL_NAME)
     labelled = features.join(verdicts, "file_id")
     examples = checkpoint(labelled.select(_vector(), F.col("rejected").cast("double").alias("label")))
     if examples.select("label").distinct().count() < 2:

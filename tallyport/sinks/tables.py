@@ -8,14 +8,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.sources.folders import literal_path, matching_paths
+from tallyport.sources.folders import exists, literal_path, locate, matching_paths
+
+
+def claim(spark: SparkSession, folder: str, name: str, pattern: str | None = None) -> None:
+    """Reserve ``name`` in ``folder``, or all names that match ``pattern``, for an output that a rerun replaces.
+
+    The first call leaves a marker beside it. What lies there without one is somebody else's, and is refused.
+    """
+    file_system, marker = locate(spark, f"{folder}/_{name}.replaceable")
+    if file_system.exists(marker):
+        return
+    if matching_paths(spark, f"{literal_path(folder)}/{pattern}") if pattern else exists(spark, f"{folder}/{name}"):
+        raise FileExistsError(f"{folder}/{pattern or name} is not replaced, because {marker.getName()} is missing.")
+    file_system.create(marker).close()
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the table ``name`` in ``folder``, in place of its last version, and read them back.
 
-    Nothing else in the folder is touched.
+    Nothing else in the folder is touched, and neither is a table of that name that was written in another way.
     """
+    claim(rows.sparkSession, folder, name)
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
@@ -32,6 +46,7 @@ class BatchLog:
         self.spark, self.path, self.schema = spark, path, schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        claim(self.spark, self.path, "batches", "batch=*")
         fields = self._read([]).drop("batch").schema
         conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
         writer = conformed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

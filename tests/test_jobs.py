@@ -16,7 +16,7 @@ from tallyport.jobs.running_profile import RunningProfile
 from tallyport.jobs.runs import catch_up, profile_requested_runs
 from tallyport.operators.duplicates import duplicate_rows
 from tallyport.session import staged
-from tallyport.sinks.tables import BatchLog, KeyedTable
+from tallyport.sinks.tables import BatchLog, KeyedTable, replace_table
 from tests.awkward import START
 from tests.support import LINES, LISTING, REQUESTS, assert_same, frame, numbered, read_json, rows_of
 
@@ -191,3 +191,15 @@ def test_a_staged_copy_is_removed_even_after_an_error(spark):
         assert folder.exists()
         raise InterruptedError
     assert not folder.exists()
+
+
+def test_outputs_replace_their_own_last_version_but_never_other_data(spark, tmp_path):
+    for size in (3, 2):
+        assert replace_table(spark.range(size), str(tmp_path), "own").count() == size
+    for name in ("theirs", "batch=0"):
+        spark.range(5).write.parquet(str(tmp_path / name))
+    with pytest.raises(FileExistsError, match="theirs"):
+        replace_table(spark.range(1), str(tmp_path), "theirs")
+    with pytest.raises(FileExistsError, match="batch=0"):
+        BatchLog(spark, str(tmp_path), "id bigint").write(spark.range(1), 0)
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("theirs", "batch=0")] == [5, 5]

@@ -9,13 +9,14 @@ from tallyport.functions.fingerprints import FINGERPRINT, fingerprint
 from tallyport.functions.numbers import rounded
 from tallyport.operators.frequencies import TEXT_FIGURES, count_values, describe_texts, ranked_values, top_values
 from tallyport.operators.numeric import NUMERIC_FIGURES, OUTLIER_RANGE, describe_numbers
-from tallyport.operators.profile import all_figures, finish_profile
+from tallyport.operators.profile import finish_profile, number_figures, text_figures
 from tallyport.operators.quartiles import DEFAULT_ACCURACY
 from tallyport.operators.report import SAMPLE_SIZE, assemble_reports
 from tallyport.operators.summary import SUMMARY_FIGURES, with_percentages
 from tallyport.operators.whole_numbers import WHOLE, with_all_digits
+from tallyport.scaling.joins import merge_by_key
 from tallyport.scaling.ordered import first_rows
-from tallyport.session import checkpoint, staged
+from tallyport.session import checkpoint, side_by_side, staged
 from tallyport.sources.uploads import COLUMN_KEY, Uploads
 
 _NAMED_COLUMN = (*COLUMN_KEY, "column_name")
@@ -80,12 +81,24 @@ def file_value_counts(uploads: Uploads) -> DataFrame:
 
 def file_reports(uploads: Uploads, accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """One row per file with all the sections of its report. The sample is its first records."""
-    numeric = describe_numbers(uploads.numbers(), COLUMN_KEY, accuracy, uploads.schemas.heaviest)
-    figures = all_figures(numeric, uploads.texts("text", "other"), COLUMN_KEY, file_schemas(uploads))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "fields")))
-    sample = uploads.opening_records().groupBy("file_id").agg(in_order["fields"].alias("sample"))
-    profile = with_all_digits(finish_profile(figures, ["file_id"]), uploads.numbers(WHOLE), COLUMN_KEY)
-    return assemble_reports(profile, file_summaries(uploads), sample, ["file_id"])
+    columns, is_numeric = file_schemas(uploads), F.col("column_class") == "numeric"
+    numbers, texts = uploads.numbers(), uploads.texts("text", "other")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "fields")))["fields"]
+
+    def describe_numeric_columns() -> DataFrame:
+        figures = number_figures(numbers, COLUMN_KEY, accuracy, uploads.schemas.heaviest)
+        named = merge_by_key(COLUMN_KEY, figures, columns.where(is_numeric))
+        return with_all_digits(named, uploads.numbers(WHOLE), COLUMN_KEY)
+
+    numeric, others, summaries, samples = side_by_side(
+        columns.sparkSession,
+        describe_numeric_columns,
+        lambda: checkpoint(text_figures(texts, COLUMN_KEY, columns.where(~is_numeric))),
+        lambda: checkpoint(file_summaries(uploads)),
+        lambda: checkpoint(uploads.opening_records().groupBy("file_id").agg(in_order.alias("sample"))),
+    )
+    profile = finish_profile(numeric.unionByName(others, allowMissingColumns=True), ["file_id"])
+    return assemble_reports(profile, summaries, samples, ["file_id"])
 
 
 def random_records(uploads: Uploads, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -36,23 +36,31 @@ def column_profile(rows: DataFrame, by: Sequence[str] = (), accuracy: int | None
     return table.with_group_names(profile_columns(table, accuracy))
 
 
-def profile_columns(table: Table, accuracy: int | None, max_group_rows: int | None = None) -> DataFrame:
+def profile_columns(table: Table, accuracy: int | None) -> DataFrame:
     """``column_profile`` under the table's own grouping columns."""
     keys = [*table.by, "ordinal"]
-    numeric = describe_numbers(table.numbers(), keys, accuracy, max_group_rows)
-    figures = all_figures(numeric, table.texts("text", "other"), keys)
+    numeric = number_figures(table.numbers(), keys, accuracy)
+    figures = text_figures(table.texts("text", "other"), keys, numeric)
     return finish_profile(table.named(figures) if table.by else table.per_column(table.columns, figures), table.by)
 
 
-def all_figures(numeric: DataFrame, texts: DataFrame, keys: Sequence[str], *more: DataFrame) -> DataFrame:
-    """One row per column: its ``describe_numbers`` or the figures of its text cells, and any ``more`` results."""
-    numeric = numeric.withColumns(rounded(*NUMERIC_FIGURES, *OUTLIER_RANGE))
+def number_figures(
+    numbers: DataFrame, keys: Sequence[str], accuracy: int | None, max_group_rows: int | None = None
+) -> DataFrame:
+    """One row per numeric column with the rounded figures of ``describe_numbers`` that a profile shows."""
+    figures = describe_numbers(numbers, keys, accuracy, max_group_rows)
+    return figures.withColumns(rounded(*NUMERIC_FIGURES, *OUTLIER_RANGE)).select(
+        *keys, "null_count", *NUMERIC_FIGURES, "num_outliers", *OUTLIER_RANGE
+    )
+
+
+def text_figures(texts: DataFrame, keys: Sequence[str], *more: DataFrame) -> DataFrame:
+    """One row per column with the figures of its text cells, merged with any ``more`` results on the same keys."""
     counts = count_values(texts, keys)
     ranking = F.sort_array(F.collect_list(F.struct("rank", "value", "value_count")))
     top = top_values(counts, keys).groupBy(*keys).agg(ranking.alias("top"))
     return merge_by_key(
         keys,
-        numeric.select(*keys, "null_count", *NUMERIC_FIGURES, "num_outliers", *OUTLIER_RANGE),
         describe_texts(counts, keys).drop("most_occurred"),
         top.withColumn("most_occurred", F.expr("top[0].value")),
         *more,
@@ -60,7 +68,7 @@ def all_figures(numeric: DataFrame, texts: DataFrame, keys: Sequence[str], *more
 
 
 def finish_profile(figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each column exactly the figures of its class, also if it has no rows."""
+    """Give each column exactly the figures of its class, also if it has no rows. Any ``digits`` are kept."""
     by_class = {
         "null_count": "coalesce(null_count, 0)",
         **{name: f"if(column_class = 'text', {name}, null)" for name in TEXT_FIGURES},
@@ -70,4 +78,5 @@ def finish_profile(figures: DataFrame, by: Sequence[str]) -> DataFrame:
         "top_counts": "if(column_class = 'numeric', null, coalesce(top.value_count, array()))",
     }
     finished = (f"{by_class.get(name, name)} as {name}" for name in PROFILE_COLUMNS)
-    return figures.selectExpr(*by, "ordinal", "data_type", *finished)
+    digits = ["digits"] if "digits" in figures.columns else []
+    return figures.selectExpr(*by, "ordinal", "data_type", *finished, *digits)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tallyport.functions.objects import file_name
 from tallyport.operators.frequencies import TEXT_FIGURES
 from tallyport.operators.numeric import NUMERIC_FIGURES, OUTLIER_RANGE
-from tallyport.operators.profile import PROFILE_COLUMNS, profile_columns
+from tallyport.operators.profile import PROFILE_COLUMNS, finish_profile, number_figures, profile_columns, text_figures
 from tallyport.operators.quartiles import DEFAULT_ACCURACY
 from tallyport.operators.summary import summarise
 from tallyport.operators.table import GroupedTable, Table
 from tallyport.operators.whole_numbers import LONG_TYPES, VALUE_FIGURES, WHOLE, WHOLE_TYPES, with_all_digits
 from tallyport.scaling.joins import Lookup, merge_by_key
 from tallyport.scaling.ordered import first_rows
+from tallyport.session import checkpoint, side_by_side
 
 SAMPLE_SIZE = 10
 SECTIONS = ("numeric_stats", "text_stats", "summary", "sample", "outliers", "value_counts")
@@ -47,29 +48,14 @@ def sample_rows(rows: DataFrame, by: Sequence[str] = (), size: int = SAMPLE_SIZE
     if not by:
         return rows.limit(size)
     table = GroupedTable(rows, by)
-    groups = Lookup(table.rows.groupBy(*table.by).agg(F.count("*").alias("row_count")), table.by, weight="row_count")
-    return _sample_groups(table, groups, size).toDF(*rows.columns)
+    return _sample_groups(table, _group_sizes(table), size).toDF(*rows.columns)
 
 
 def table_report(rows: DataFrame, by: Sequence[str] = (), accuracy: int | None = DEFAULT_ACCURACY) -> DataFrame:
     """One row with the report's ``SECTIONS`` for a table, or one for each of its groups."""
     table = GroupedTable(rows, by)
-    fields = F.expr(f"array({', '.join(column.as_text() for column in table.columns)})").cast("array<string>")
-    if by:
-        groups = Lookup(summarise(table), table.by, weight="row_count")
-        profile, summary = profile_columns(table, accuracy, groups.heaviest), groups.facts
-        sampled = _sample_groups(table, groups, SAMPLE_SIZE)
-        sample = sampled.groupBy(*table.by).agg(F.collect_list(fields).alias("sample"))
-    else:
-        profile, summary = profile_columns(table, accuracy), summarise(table)
-        # Taking the head opens only the first split, where a limit inside a larger plan would open them all.
-        head = [row[0] for row in table.rows.select(fields).take(SAMPLE_SIZE)]
-        sample = rows.sparkSession.createDataFrame(pa.table({"sample": pa.array([head], _ROWS_OF_TEXT)}))
-
-    if long_columns := [column for column in table.columns if re.match(LONG_TYPES, column.data_type.simpleString())]:
-        cells = table.cells(long_columns, lambda column: f"cast({column.sql} as {WHOLE})", WHOLE)
-        profile = with_all_digits(profile, cells, [*table.by, "ordinal"])
-    return table.with_group_names(assemble_reports(profile, summary, sample, table.by))
+    measure = _measure_groups if by else _measure_table
+    return table.with_group_names(assemble_reports(*measure(table, accuracy), table.by))
 
 
 def assemble_reports(profile: DataFrame, summary: DataFrame, sample: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -145,6 +131,49 @@ def report_columns(reports: DataFrame) -> DataFrame:
     return entries.select(*map(F.expr, flat), *summary_figures())
 
 
+def _measure_table(table: Table, accuracy: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profile, summary and sample of a whole table."""
+    # Taking the head opens only the first split, where a limit inside a larger plan would open them all.
+    head = [row[0] for row in table.rows.select(_as_fields(table)).take(SAMPLE_SIZE)]
+    sample = table.rows.sparkSession.createDataFrame(pa.table({"sample": pa.array([head], _ROWS_OF_TEXT)}))
+    return _with_long_columns_exact(table, profile_columns(table, accuracy)), summarise(table), sample
+
+
+def _measure_groups(table: Table, accuracy: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profile, summary and sample of each group."""
+    keys, groups = [*table.by, "ordinal"], _group_sizes(table)
+    listed = F.collect_list(_as_fields(table)).alias("sample")
+
+    def describe_numeric_columns() -> DataFrame:
+        figures = number_figures(table.numbers(), keys, accuracy, groups.heaviest)
+        return _with_long_columns_exact(table, table.named(figures))
+
+    numeric, others, summary, sample = side_by_side(
+        table.rows.sparkSession,
+        describe_numeric_columns,
+        lambda: checkpoint(table.named(text_figures(table.texts("text", "other"), keys))),
+        lambda: checkpoint(summarise(table)),
+        lambda: checkpoint(_sample_groups(table, groups, SAMPLE_SIZE).groupBy(*table.by).agg(listed)),
+    )
+    return finish_profile(numeric.unionByName(others, allowMissingColumns=True), table.by), summary, sample
+
+
+def _with_long_columns_exact(table: Table, profile: DataFrame) -> DataFrame:
+    long_columns = [column for column in table.columns if re.match(LONG_TYPES, column.data_type.simpleString())]
+    if not long_columns:
+        return profile
+    cells = table.cells(long_columns, lambda column: f"cast({column.sql} as {WHOLE})", WHOLE)
+    return with_all_digits(profile, cells, [*table.by, "ordinal"])
+
+
+def _as_fields(table: Table) -> Column:
+    return F.expr(f"array({', '.join(column.as_text() for column in table.columns)})").cast("array<string>")
+
+
+def _group_sizes(table: Table) -> Lookup:
+    return Lookup(table.rows.groupBy(*table.by).agg(F.count("*").alias("row_count")), table.by, weight="row_count")
+
+
 def _sample_groups(table: Table, groups: Lookup, size: int) -> DataFrame:
     """``size`` rows of each group. About ten times as many are drawn by lot first, and only those are ranked."""
     lots = table.rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHOOSING_FOLDER = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to profiling. The library works on any other session too."""
@@ -49,6 +54,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """The results of independent steps that run at once, so that the jobs of one use the cores another leaves idle.
+
+    They share the caller's job group. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a join side is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
@@ -62,13 +77,14 @@ def rows_per_task(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tallyport-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            folder = tempfile.mkdtemp(prefix="tallyport-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

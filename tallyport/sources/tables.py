@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.session import side_by_side
 from tallyport.sources.folders import is_folder, literal_path
 
 
@@ -20,9 +20,7 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, warehouse: str, *names: str) -> dict[str, DataFrame]:
     """Open several tables side by side, since each has to wait for a listing and for a job that reads its schema."""
-    with ThreadPoolExecutor() as pool:
-        opening = [pool.submit(inheritable_thread_target(spark)(read_table), spark, warehouse, name) for name in names]
-    return {name: table.result() for name, table in zip(names, opening)}
+    return dict(zip(names, side_by_side(spark, *(partial(read_table, spark, warehouse, name) for name in names))))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

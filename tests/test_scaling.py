@@ -1,6 +1,7 @@
 """The skew-safe building blocks give the results of their plain counterparts, and do spread the work."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyport.scaling.components import connected_components
 from tallyport.scaling.joins import Lookup, merge_by_key, rows_with_keys
 from tallyport.scaling.ordered import with_previous, with_running_sums
-from tallyport.session import BROADCAST_BYTES, session_with
+from tallyport.session import BROADCAST_BYTES, checkpoint, session_with, side_by_side
 from tests import brute_force
 from tests.support import assert_same, frame, plan_of, rows_of
 
@@ -96,3 +97,15 @@ def test_components_of_a_long_chain_a_star_and_random_links(any_spark):
     expected = brute_force.groups({node for link in links for node in link} - {5000}, links[:-151] + links[-150:])
     assert labels.keys() == expected.keys()
     assert all(labels[node] in group and labels[node] == labels[min(group)] for node, group in expected.items())
+
+
+def test_steps_side_by_side_overlap_keep_their_order_and_pass_on_errors(spark):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def step(size):
+        meeting.wait()
+        return checkpoint(spark.range(size))
+
+    assert [rows.count() for rows in side_by_side(spark, lambda: step(3), lambda: step(1))] == [3, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: spark.range(1), lambda: spark.range(1 // 0))

@@ -19,8 +19,9 @@ def claim(spark: SparkSession, folder: str, name: str, pattern: str | None = Non
     file_system, marker = locate(spark, f"{folder}/_{name}.replaceable")
     if file_system.exists(marker):
         return
-    if matching_paths(spark, f"{literal_path(folder)}/{pattern}") if pattern else exists(spark, f"{folder}/{name}"):
-        raise FileExistsError(f"{folder}/{pattern or name} is not replaced, because {marker.getName()} is missing.")
+    paths = matching_paths(spark, f"{literal_path(folder)}/{pattern}") if pattern else [f"{folder}/{name}"]
+    if paths and exists(spark, paths[0]):
+        raise FileExistsError(f"{paths[0]} is not replaced, because {marker.getName()} is missing beside it.")
     file_system.create(marker).close()
 
 

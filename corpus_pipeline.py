@@ -37,7 +37,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group whose SimHash fingerprints, of three-word shingles, link within two bits.
 
-    Null and empty texts are one group. Of a repeated row one copy stays, and rows without an id stay once per text.
+    Null and empty texts are one group. Exactly one row of a group stays, also where ids repeat or are null.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 

@@ -27,8 +27,9 @@ def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Keep the nodes that have an edge or several copies, and add ``component_id``: the least id they reach.
 
     Each row of ``nodes`` stands for ``copies`` equal inputs, under a unique ``node`` and with their ``least_id``.
+    Ids may repeat, so ``component`` is added too: one of the group's nodes, which tells it from all others.
     """
     labelled = nodes.join(connected_components(edges), "node", "left").where("component is not null or copies > 1")
     labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")))
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("nodes"))
-    return Lookup(least, ["component"], weight="nodes").attach(labelled, ["component_id"]).drop("component")
+    return Lookup(least, ["component"], weight="nodes").attach(labelled, ["component_id"])

@@ -61,31 +61,30 @@ def near_duplicate_groups(
     row. A row without an id links others too, and its ``component_id`` is null if its group has no id at all.
     Other columns are ignored, and an empty table gives no rows.
     """
-    hashed = fingerprint(quoted(text), shingle_words)
-    prints = checkpoint(docs.select(quoted(doc_id).alias("doc_id"), hashed.alias("node")))
-    distinct = prints.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
-    nodes, (count,) = measured_checkpoint(distinct, F.count("*"))
-    grouped = with_component_ids(nodes, _spanning_links(nodes.select("node"), count, max_distance))
-    labelled = Lookup(grouped.select("node", "component_id"), ["node"]).attach(prints, how="left")
-    return labelled.selectExpr("doc_id", "node as fingerprint", "coalesce(component_id, doc_id) as component_id")
+    groups = _groups(docs, shingle_words, max_distance, doc_id, text)
+    return groups.selectExpr("doc_id", "node as fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Keep the document with the least id of each of the ``near_duplicate_groups``, which takes the ``options``.
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Keep exactly one row of each of the ``near_duplicate_groups``: that with the least id.
 
-    Where several rows have a kept id, one stays for each of their distinct texts. Rows without an id cannot be
-    named as copies of others, so they too stay, once per text. Null and empty texts form one group.
+    Rows that share an id are each judged by their own text. If several of a group have its least id, their values
+    decide, and a row without an id stays only for a group that has none. Null and empty texts form one group.
     """
-    groups = near_duplicate_groups(docs, doc_id=doc_id, text=text, **options)
-    verdicts = groups.groupBy("doc_id").agg(
-        F.expr("bool_or(doc_id is null or doc_id = component_id) as stays"), F.count("*").alias("copies")
-    )
+    groups = _groups(docs, shingle_words, max_distance, doc_id, text)
+    is_least = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    verdicts = groups.groupBy("doc_id").agg(F.bool_or(is_least).alias("stays"), F.count("*").alias("copies"))
     exceptions = Lookup(verdicts.where("not stays or copies > 1").drop("copies"), ["doc_id"])
     judged = exceptions.attach(packed(docs, doc_id=quoted(doc_id)), how="left")
     kept = judged.where("stays is null").select("row")
     if exceptions.facts.where("stays").count():
-        repeated = judged.where("stays").withColumn("content", F.sha2(F.col("row")[text], 256))
-        kept = kept.union(first_rows(repeated, ["doc_id", "content"], [F.to_json("row")], 1).select("row"))
+        # An id that several rows share does not say which of them is meant, so those few are hashed again.
+        version = ["doc_id", "node"]
+        leaders = Lookup(exceptions.matching(groups.where(is_least)).select(*version, "component").distinct(), version)
+        tied = leaders.attach(judged.where("stays").withColumn("node", fingerprint(F.col("row")[text], shingle_words)))
+        kept = kept.union(first_rows(tied, ["component"], [F.to_json("row")], 1).select("row"))
     return unpacked(kept)
 
 
@@ -134,6 +133,19 @@ class VantageTree(NamedTuple):
         return leaves[np.argsort(asking)]
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, doc_id: str, text: str) -> DataFrame:
+    """Each row's ``doc_id``, its fingerprint as ``node``, and its group's unique ``component`` and least id."""
+    hashed = fingerprint(quoted(text), shingle_words)
+    prints = checkpoint(docs.select(quoted(doc_id).alias("doc_id"), hashed.alias("node")))
+    distinct = prints.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
+    nodes, (count,) = measured_checkpoint(distinct, F.count("*"))
+    grouped = with_component_ids(nodes, _spanning_links(nodes.select("node"), count, max_distance))
+    labelled = Lookup(grouped.select("node", "component", "component_id"), ["node"]).attach(prints, how="left")
+    return labelled.selectExpr(
+        "doc_id", "node", "coalesce(component, node) as component", "coalesce(component_id, doc_id) as component_id"
+    )
+
+
 def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each run of ``counts`` hashes, the bits that are set in over half of them."""
     # Eight bits are counted at a time, each in one byte of a sum, and so in blocks of at most 255 hashes.

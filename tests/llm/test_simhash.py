@@ -55,5 +55,11 @@ def test_one_document_of_each_group_stays(any_spark):
     assert_same(result, [row + extras for row in kept])
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_texts(any_spark):
+    kept = [(1, "first text"), (2, "SECOND text"), (2, "third text"), (None, "FOURTH text")]
+    dropped = [(2, "First text"), (2, "second text"), (None, "third  text"), (None, "fourth text"), (3, "third text")]
+    assert_same(drop_near_duplicates(documents(any_spark, kept + dropped)), kept)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []

@@ -86,7 +86,7 @@ def file_reports(uploads: Uploads, accuracy: int | None = DEFAULT_ACCURACY) -> D
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "fields")))["fields"]
 
     def describe_numeric_columns() -> DataFrame:
-        figures = number_figures(numbers, COLUMN_KEY, accuracy, uploads.schemas.heaviest)
+        figures = number_figures(numbers, COLUMN_KEY, accuracy, uploads.schemas)
         named = merge_by_key(COLUMN_KEY, figures, columns.where(is_numeric))
         return with_all_digits(named, uploads.numbers(WHOLE), COLUMN_KEY)
 

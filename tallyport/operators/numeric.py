@@ -11,7 +11,7 @@ from tallyport.functions.numbers import finite_or_null, is_outlier, rounded
 from tallyport.operators.cells import carry, with_summary
 from tallyport.operators.quartiles import DEFAULT_ACCURACY, QUARTILES, five_numbers
 from tallyport.operators.table import GroupedTable, Table
-from tallyport.scaling.joins import merge_by_key
+from tallyport.scaling.joins import Lookup, merge_by_key
 
 NUMERIC_FIGURES = ("mean", "stddev", "min", "max", "median", "skew", "kurtosis")
 OUTLIER_RANGE = ("min_outlier", "max_outlier")
@@ -28,13 +28,13 @@ _MOMENTS_SQL = {
 
 
 def describe_numbers(
-    cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY, max_group_rows: int | None = None
+    cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY, sizes: Lookup | None = None
 ) -> DataFrame:
     """``five_numbers`` of each group, with its moments and outliers from one more scan. Nothing is rounded.
 
     ``stddev`` is that of a sample, ``skew`` and (excess) ``kurtosis`` are those of a population.
     """
-    summary = five_numbers(cells, by, accuracy, max_group_rows)
+    summary = five_numbers(cells, by, accuracy, sizes)
     scaled = _with_origin_and_scale(summary)
     value = F.col("value")
     per_cell = {

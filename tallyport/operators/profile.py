@@ -12,7 +12,7 @@ from tallyport.operators.frequencies import TEXT_FIGURES, count_values, describe
 from tallyport.operators.numeric import NUMERIC_FIGURES, OUTLIER_RANGE, describe_numbers
 from tallyport.operators.quartiles import DEFAULT_ACCURACY
 from tallyport.operators.table import GroupedTable, Table
-from tallyport.scaling.joins import merge_by_key
+from tallyport.scaling.joins import Lookup, merge_by_key
 
 PROFILE_COLUMNS = (
     "column_name",
@@ -45,10 +45,10 @@ def profile_columns(table: Table, accuracy: int | None) -> DataFrame:
 
 
 def number_figures(
-    numbers: DataFrame, keys: Sequence[str], accuracy: int | None, max_group_rows: int | None = None
+    numbers: DataFrame, keys: Sequence[str], accuracy: int | None, sizes: Lookup | None = None
 ) -> DataFrame:
     """One row per numeric column with the rounded figures of ``describe_numbers`` that a profile shows."""
-    figures = describe_numbers(numbers, keys, accuracy, max_group_rows)
+    figures = describe_numbers(numbers, keys, accuracy, sizes)
     return figures.withColumns(rounded(*NUMERIC_FIGURES, *OUTLIER_RANGE)).select(
         *keys, "null_count", *NUMERIC_FIGURES, "num_outliers", *OUTLIER_RANGE
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.numbers import nan_to_null
 from tallyport.operators.cells import carry, merge_sketches, sketch_groups, with_summary
+from tallyport.scaling.joins import Lookup
 from tallyport.scaling.ordered import with_running_sums
-from tallyport.session import measured_checkpoint, rows_per_task
+from tallyport.session import measured_checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -38,19 +39,22 @@ _TOTALS = {
 
 
 def five_numbers(
-    cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY, max_group_rows: int | None = None
+    cells: DataFrame, by: Sequence[str], accuracy: int | None = DEFAULT_ACCURACY, sizes: Lookup | None = None
 ) -> DataFrame:
     """Summarise the doubles in ``value`` for each group.
 
     Returns ``row_count``, ``null_count``, ``value_count``, ``min``, ``max``, ``q1``, ``median`` and ``q3``.
     ``value_count`` and the quartiles leave out NaN. A quartile is never interpolated: it is the value at
     sorted position ceil(p * n), give or take ``n / accuracy`` positions, or exactly if ``accuracy`` is None.
-    A caller that knows a bound on the size of its groups passes ``max_group_rows``, which can save memory.
+    Given a lookup that is weighted by the ``sizes`` of the groups, only the large ones get a large sketch.
     """
     if accuracy is None:
         return _exact(cells, by, _BRACKET_MARGIN)
-    are_small = max_group_rows is not None and max_group_rows <= rows_per_task(cells.sparkSession)
-    return _estimated(cells, by, QUARTILES, accuracy, are_small)
+    if sizes is None:
+        return _estimated(cells, by, QUARTILES, accuracy)
+    small, large = sizes.split_heavy(cells)
+    of_small = _estimated(small, by, QUARTILES, accuracy, are_small=True)
+    return of_small if large is None else of_small.union(_estimated(large, by, QUARTILES, accuracy))
 
 
 def _estimated(

@@ -145,7 +145,7 @@ def _measure_groups(table: Table, accuracy: int | None) -> tuple[DataFrame, Data
     listed = F.collect_list(_as_fields(table)).alias("sample")
 
     def describe_numeric_columns() -> DataFrame:
-        figures = number_figures(table.numbers(), keys, accuracy, groups.heaviest)
+        figures = number_figures(table.numbers(), keys, accuracy, groups)
         return _with_long_columns_exact(table, table.named(figures))
 
     numeric, others, summary, sample = side_by_side(

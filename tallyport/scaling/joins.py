@@ -77,6 +77,15 @@ class Lookup:
         """The rows whose key has facts."""
         return self.attach(rows, columns=[])
 
+    def split_heavy(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows whose key has a ``weight`` that fits one task, and the others if there are any."""
+        limit = rows_per_task(rows.sparkSession)
+        if (self.heaviest or 0) <= limit:
+            return rows, None
+        heavy = F.broadcast(self._weights.where(F.col("_weight") > limit).select(F.xxhash64(*self.keys).alias("_hash")))
+        same_key = F.xxhash64(*self.keys) == F.col("_hash")
+        return rows.join(heavy, same_key, "left_anti"), rows.join(heavy, same_key, "left_semi")
+
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose keys occur in ``wanted``. Null keys match each other.

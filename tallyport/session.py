@@ -131,8 +131,8 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """A Parquet copy of ``rows`` that lasts for the length of a block."""
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A Parquet copy of ``rows`` that lasts for the length of a block, in their own session or the ``reader``."""
     with scratch_folder(rows.sparkSession, "staged") as path:
         rows.write.parquet(path)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+        yield (reader or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(path))

@@ -36,11 +36,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """The absolute path with its scheme, as Spark's file listings spell it."""
-    return locate(spark, path)[1].toString()
-
-
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path qualified in it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -4,61 +4,58 @@ from __future__ import annotations
 
 import errno
 import math
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyport.functions.objects import is_plain_path
-from tallyport.session import session_with
-from tallyport.sources.folders import full_path, literal_path
+from tallyport.sources.folders import exists
 from tallyport.sources.store import Store
 
 # The line number that marks a file which could not be read as it was listed.
 UNREADABLE = -1
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# A folder that has yet to be listed has neither a time nor a length.
+_ENTRY = pa.struct({"relative_path": pa.string(), "modified_ms": pa.int64(), "content_length": pa.int64()})
 _BYTE_ORDER_MARK = "\ufeff".encode()
 
 # A task holds one range of a file at a time, and reads on in small steps to finish the range's last line.
 _MAX_RANGE_BYTES = 16 * 2**20
 _STEP_BYTES = 2**16
 
-# Spark's defaults suit few large files: they spend a task on looking up each file, and share files out
-# by their number, while the cost of profiling follows their size.
-_MANY_FILES = {
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.sql.files.openCostInBytes": str(2**14),
-}
+# A task lists so many folders before it shares out those it has found. In the last step it lists all below its own.
+_FOLDERS_PER_STEP = (16, 256, math.inf)
 
 
-def stream_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 5000) -> DataFrame:
+def stream_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream with one row per new ``.csv`` file under ``folder``. No content is read.
 
     The columns are ``path``, ``relative_path``, ``modified_at`` and ``content_length``.
     Empty files give no row, nor do hidden ones: those with a segment that starts with ``.`` or ``_``.
+
+    At each trigger the executors list the folder, and the state store drops the paths it has seen. Spark's file
+    source would go through a whole batch on the driver once for every name in it that looks like a pattern.
     """
-    listing = (
-        session_with(spark, _MANY_FILES)
-        .readStream.format("binaryFile")
-        .schema(_LISTING_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv", ignoreMissingFiles=True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark would skip a file copied in with a time a week older than the newest one.
-        .option("maxFileAge", "36500d")
-        .load(literal_path(folder))
-    )
-    prefix_length = len(full_path(spark, folder).rstrip("/")) + 1
-    return listing.select(
-        "path",
-        F.substr("path", F.lit(prefix_length + 1)).alias("relative_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("content_length"),
-    ).where(~F.col("relative_path").rlike("(^|/)[._]"))
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    store, tasks = Store(spark, folder), spark.sparkContext.defaultParallelism
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    entries = triggers.selectExpr("''", "bigint(null)", "bigint(null)").toDF(*(field.name for field in _ENTRY))
+    for limit in _FOLDERS_PER_STEP:
+        entries = _list_folders(entries.repartition(tasks, "relative_path"), store, limit)
+    return entries.select(
+        F.concat(F.lit(f"{store.folder}/"), "relative_path").alias("path"),
+        "relative_path",
+        F.timestamp_millis("modified_ms").alias("modified_at"),
+        "content_length",
+    ).dropDuplicates(["path"])
 
 
 def file_facts(relative_path: Column, store: Store) -> Column:
@@ -114,6 +111,39 @@ def read_lines(files: DataFrame, store: Store) -> DataFrame:
     return lines.withColumn("line_text", F.col("line_text").cast("string"))
 
 
+def _list_folders(entries: DataFrame, store: Store, limit: float) -> DataFrame:
+    """Replace folders by their content, breadth first, until a task has listed ``limit`` of them."""
+
+    def as_batch(found: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(found, _ENTRY))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders, listed = deque(), 0
+        for given in (batch.to_pylist() for batch in batches):
+            folders.extend(entry["relative_path"] for entry in given if not entry["content_length"])
+            yield as_batch([entry for entry in given if entry["content_length"]])
+        while folders and listed < limit:
+            found = list(_visible_entries(store, folders.popleft()))
+            folders.extend(path for path, _, length in found if not length)
+            listed += 1
+            if files := [(path, moment, length) for path, moment, length in found if length]:
+                yield as_batch(files)
+        yield as_batch([(path, None, None) for path in folders])
+
+    return entries.mapInArrow(walk, from_arrow_type(_ENTRY))
+
+
+def _visible_entries(store: Store, folder: str) -> Iterator[tuple]:
+    """An ``_ENTRY`` for each subfolder, and for each CSV file with content."""
+    for name, info in store.children(folder):
+        if name.startswith((".", "_")):
+            continue
+        if info.type == FileType.Directory:
+            yield f"{folder}{name}/", None, None
+        elif info.is_file and info.size and name.endswith(".csv"):
+            yield folder + name, info.mtime_ns // 10**6, info.size
+
+
 def _lines_starting_in(file: pa.NativeFile, start: int, end: int) -> pa.Array:
     def read(size: int, offset: int) -> bytes:
         # A carriage return ends a line too. Before a line feed it leaves a blank line, which is skipped later.

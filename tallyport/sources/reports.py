@@ -32,6 +32,9 @@ _REPORT_SCHEMA = """
 _LONG_KEY_LENGTH = 4000
 _LONG_KEY = rf'(?<=[{{,]")(?:[^"\\]|\\.){{{_LONG_KEY_LENGTH},}}+(?=":)'
 
+# Spark reckons megabytes for opening a file, and so would start a task for every few reports.
+_TASKS_PER_CORE = 8
+
 
 def read_reports(spark: SparkSession, path: str, value_type: str = "double") -> DataFrame:
     """One row per report in a file, or anywhere under a folder; none if nothing was saved there yet.
@@ -40,6 +43,7 @@ def read_reports(spark: SparkSession, path: str, value_type: str = "double") ->
     """
     reader = spark.read.options(**{**literal_options(path), **WITHOUT_CHECKSUMS})
     saved = reader.text([path] if exists(spark, path) else [], recursiveFileLookup=True, pathGlobFilter="*.json")
+    saved = saved.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     long_keys = F.col("long_keys")
 
     def with_stand_in(part: Column, number: Column) -> Column:

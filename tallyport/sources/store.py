@@ -69,6 +69,16 @@ class Store:
         """The kind, size and modification time of each key, without listing any folder."""
         return self._files.get_file_info([self._path(key) for key in keys])
 
+    def children(self, key: str) -> Iterator[tuple[str, arrow_fs.FileInfo]]:
+        """The name and facts of all that lies directly in a folder. A name that is not UTF-8 can be no key."""
+        selector = arrow_fs.FileSelector(self._path(key).rstrip("/") or "/", allow_not_found=True)
+        for info in self._files.get_file_info(selector):
+            try:
+                name = info.base_name
+            except UnicodeDecodeError:
+                continue
+            yield name, info
+
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:
         """Write under a hidden name and then move into place: nobody sees half a file, and a retry replaces it."""

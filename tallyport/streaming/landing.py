@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.objects import REPORT_FOLDER, derived_run_id, report_key
 from tallyport.jobs.reports import profile_stored_files
 from tallyport.jobs.runs import RUNS_FOLDER
+from tallyport.session import staged
 from tallyport.sinks.tables import BatchLog
 from tallyport.sources.landing import stream_csv_files
 from tallyport.sources.reports import read_reports
@@ -27,7 +28,7 @@ class FolderWatcher(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, landing: str, root: str, path_prefix: str | None = None, name: str = "watched"
+        self, spark: SparkSession, landing: str, root: str, path_prefix: str | None = None, name: str = "landed"
     ) -> None:
         super().__init__(spark, f"{root}/{RUNS_FOLDER}/{name}")
         self.root, self.path_prefix = root, path_prefix
@@ -40,7 +41,11 @@ class FolderWatcher(StreamJob):
         return stream.withColumns({"s3_path": shown, "run_id": run_id, "location": report_key(run_id)})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        done = profile_stored_files(batch, self._landing, self._reports)
+        # The session of a stream with state has adaptive execution turned off, so the job's own does the profiling.
+        with staged(batch, self.spark) as files:
+            if files.isEmpty():
+                return
+            done = profile_stored_files(files, self._landing, self._reports)
         self.runs.write(done.withColumn("status", F.expr("nvl2(summary, 'profiled', 'failed')")), batch_id)
 
     def result(self) -> DataFrame:

@@ -9,11 +9,12 @@ from tallyport.operators.arrivals import admitted
 from tallyport.operators.frequencies import value_counts
 from tallyport.operators.missing import null_counts
 from tallyport.operators.profile import column_profile
+from tallyport.operators.quartiles import five_numbers
 from tallyport.operators.report import sample_rows
 from tallyport.operators.summary import table_summary
 from tallyport.plans import numbers, tables, uploads
-from tallyport.scaling.joins import rows_with_keys
-from tallyport.session import session_with
+from tallyport.scaling.joins import Lookup, rows_with_keys
+from tallyport.session import ROWS_PER_TASK, session_with
 from tallyport.sources.layouts import count_records, find_headers
 from tallyport.sources.tables import read_table
 from tallyport.sources.uploads import parsed_uploads
@@ -75,6 +76,16 @@ def test_sketches_of_hundreds_of_columns_need_no_sort(spark, data_dir, query):
     assert fallbacks and not any(fallbacks)
 
 
+def test_one_large_group_does_not_give_all_groups_a_large_sketch(spark):
+    session = session_with(spark, {ROWS_PER_TASK: "50"})
+    cells = session.range(400, numPartitions=1).selectExpr("if(id < 300, id div 3, null) as key", "double(id) as value")
+    sizes = Lookup(cells.groupBy("key").count(), ["key"], weight="count")
+    medians = five_numbers(cells, ["key"], sizes=sizes).select("key", "median")
+    assert_same(medians, [*((key, 3.0 * key + 1) for key in range(100)), (None, 349.0)])
+    of_small, _, of_large = final_plan(medians).partition("LeftAnti")
+    assert "kll_" not in of_small and "kll_" in of_large
+
+
 def test_a_sample_per_group_sorts_only_a_few_rows(spark):
     sampled = sample_rows(spark.range(50_000).selectExpr("id % 2 as part", "id"), ["part"])
     assert 20 <= sum(metrics_of(sampled, "numOutputRows", "BroadcastHashJoin")) < 400

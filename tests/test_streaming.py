@@ -150,6 +150,33 @@ def test_a_watched_folder_gets_one_report_per_new_csv_file(spark, tmp_path):
     assert all(path.stat().st_mtime_ns == moment for path, moment in written_at.items())
 
 
+def test_a_backlog_of_files_in_many_folders_is_one_batch(spark, tmp_path, output):
+    names = [f"feed {at % 40}/day {at % 2600}/part[{at}].csv" for at in range(5200)]
+    landing, batches = tmp_path / "landing", []
+    land(landing, dict.fromkeys(names, "x\n"))
+    watcher = FolderWatcher(spark, str(landing), output)
+
+    def note(batch, _):
+        batches.append(sorted(row.relative_path for row in batch.collect()))
+
+    with mock.patch.object(watcher, "process", note):
+        watcher.drain(stream_csv_files(spark, str(landing)))
+        land(landing, {"feed 1/late.csv": "x\n"})
+        watcher.drain(stream_csv_files(spark, str(landing)))
+    assert batches == [sorted(names), ["feed 1/late.csv"]]
+
+
+def test_a_watcher_that_died_in_a_batch_takes_it_up_again(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    land(landing, {"a.csv": "x\n1\n"})
+    watcher = FolderWatcher(spark, str(landing), output, "")
+    with mock.patch.object(watcher.runs, "write", side_effect=OSError), pytest.raises(StreamingQueryException):
+        watcher.drain(stream_csv_files(spark, str(landing)))
+    for _ in range(2):
+        assert watcher.drain(stream_csv_files(spark, str(landing))).count() == 1
+        assert_same(watcher.runs.read().drop("run_id"), [("a.csv", "profiled")])
+
+
 def test_unreadable_files_are_recorded_and_large_ones_are_split(spark, tmp_path, output):
     landing, with_colons = tmp_path / "landing", ["export 10:00.csv", "at 10:00 [1].csv", "d 10:00/g[1].csv"]
     large = "\n" * 3000 + "n\n" + "".join(f"{at}\n" for at in range(4000))

@@ -1,52 +1,216 @@
-"""Which columns determine which others, and how many rows contradict that (the g3 error of Kivinen and Mannila)."""
+"""Which columns determine which others, and how many rows contradict that (the g3 error of Kivinen and Mannila).
+
+Every figure follows from how often each two values occur together. Shuffling those counts would take a record per row
+and pair of columns, so each column's values are split into a few *common* ones and the *rare* rest:
+
+- Two common values are counted where their rows lie, which leaves a bounded number of counts per task.
+- A row is shuffled once for each of its rare values, in compressed blocks. The task that gets all the rows of a rare
+  value has its counts with every other column.
+
+So a column of few values moves no row, and a value that fills most rows burdens no task.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.fingerprints import comparison_key
-from tallyport.operators.table import Table
+from tallyport.operators.frequencies import count_values, top_values
+from tallyport.operators.table import FLOAT_TYPES, TIME_TYPES, Table, TableColumn
+from tallyport.session import rows_per_task
+
+# The code of a common value is its place among this many. A rare value fills about one row in as many at most.
+COMMON_VALUES = 1024
+_RARE, _NULL = COMMON_VALUES, -1
+_DRAWS_PER_COMMON_VALUE = 64
+
+# A task holds fewer rows at a time of a table that is wider than this.
+_USUAL_WIDTH = 32
 
 _COUNTS = ("pair_count", "determinant_values", "conflicting_values", "violating_rows")
 
+# Of the ``n`` rows in which the value ``code`` of column ``a`` meets a value of ``b``, the most that are ``agreeing``.
+# The sums over a whole bucket of rare values go under a code of their own, with their ``values`` and ``conflicts``.
+_TALLY = ("a", "b", "code", "n", "agreeing", "values", "conflicts")
+
 
 def column_dependencies(rows: DataFrame) -> DataFrame:
     """One row per ordered pair of columns, ``determinant`` and ``dependent``, over the rows where neither is null.
 
     ``conflicting_values`` of the ``determinant_values`` come with several dependent values, and ``violating_rows``
     is the fewest rows to remove so that none does. The dependency ``holds`` if it has rows and no conflict.
-
-    One scan counts the value pairs of all column pairs, and each count serves both directions. All counting is
-    partial before its shuffle, so a value that fills most rows burdens no task.
+    All counts are exact.
     """
-    table = Table(rows)
-    keys = ", ".join(comparison_key(column.as_field()) for column in table.columns)
-    pairs = ", ".join(f"array({a}, {b})" for a, b in combinations(range(len(table.columns)), 2))
-    value_pairs = (
-        table.rows.selectExpr(f"cast(array({keys}) as array<string>) as keys")
-        .selectExpr("keys", f"posexplode(cast(array({pairs}) as array<array<int>>)) as (pair, members)")
-        .selectExpr("pair", "keys[members[0]] as a", "keys[members[1]] as b")
-        .dropna()
-        .groupBy("pair", "a", "b")
-        .agg(F.count("*").alias("n"))
-    )
+    table, row_count = Table(rows), rows.count()
+    common = _common_values(rows, row_count)
+    task_rows = math.ceil(rows_per_task(rows.sparkSession) * _USUAL_WIDTH / max(len(common), _USUAL_WIDTH))
+    keys = table.rows.selectExpr(*(f"{_key(column)} as {column.sql}" for column in table.columns))
     figures = (
-        value_pairs.select("pair", "n", F.posexplode(F.array("a", "b")).alias("direction", "value"))
-        .groupBy("pair", "direction", "value")
-        .agg(F.sum("n").alias("n"), F.max("n").alias("agreeing"))
-        .groupBy("pair", "direction")
+        _tally_rare_values(keys, common, task_rows, buckets=row_count // task_rows + 1)
+        .unionByName(_tally_common_values(keys, common, task_rows), allowMissingColumns=True)
+        .groupBy("a", "b", "code")
+        .agg(F.sum("n").alias("n"), *(F.max(name).alias(name) for name in ("agreeing", "values", "conflicts")))
+        .groupBy("a", "b")
         .agg(
             F.sum("n").alias("pair_count"),
-            F.count("*").alias("determinant_values"),
-            F.expr("count_if(n > agreeing) as conflicting_values"),
+            F.expr(f"sum(if(code < {_RARE}, 1, values)) as determinant_values"),
+            F.expr(f"sum(if(code < {_RARE}, int(n > agreeing), conflicts)) as conflicting_values"),
             F.expr("sum(n - agreeing) as violating_rows"),
         )
     )
-    directions = "stack(2, 0, column_a, column_b, 1, column_b, column_a) as (direction, determinant, dependent)"
-    named = table.pairs(table.columns).selectExpr("pair", directions).join(figures, ["pair", "direction"], "left")
+    ordinals = F.lit([column.ordinal for column in table.columns]).cast("array<int>")
+    determinants = table.catalog().selectExpr("ordinal as a", "column_name as determinant")
+    pairs = table.named(determinants.withColumn("ordinal", F.explode(F.array_remove(ordinals, F.col("a")))))
+    named = pairs.withColumnRenamed("ordinal", "b").join(figures, ["a", "b"], "left")
     return named.fillna(0, list(_COUNTS)).selectExpr(
-        "determinant", "dependent", *_COUNTS, "pair_count > 0 and violating_rows = 0 as holds"
+        "determinant", "column_name as dependent", *_COUNTS, "pair_count > 0 and violating_rows = 0 as holds"
+    )
+
+
+def _key_type(column: TableColumn) -> str:
+    is_whole = column.data_type.simpleString() in ("tinyint", "smallint", "int", "bigint", "boolean")
+    return "bigint" if is_whole or isinstance(column.data_type, (*FLOAT_TYPES, *TIME_TYPES)) else "binary"
+
+
+def _key(column: TableColumn) -> str:
+    """SQL for a short value of the column's ``_key_type`` that is equal exactly when its values are."""
+    if isinstance(column.data_type, (*FLOAT_TYPES, *TIME_TYPES)):
+        # XXH64 maps a single value of up to eight bytes one to one onto a long.
+        return f"if({column.sql} is null, null, xxhash64({column.as_comparable()}))"
+    return f"bigint({column.sql})" if _key_type(column) == "bigint" else f"binary({comparison_key(column.as_text())})"
+
+
+def _common_values(rows: DataFrame, row_count: int) -> list[pa.Array]:
+    """The keys that are most frequent in a draw of each column. They decide only where a row is counted."""
+    drawn = Table(rows.sample(min(1.0, COMMON_VALUES * _DRAWS_PER_COMMON_VALUE / max(row_count, 1)), seed=0))
+
+    def either_type(column: TableColumn) -> str:
+        return f"struct({_key(column)}, null)" if _key_type(column) == "bigint" else f"struct(null, {_key(column)})"
+
+    cells = drawn.cells(drawn.columns, either_type, "struct<bigint: bigint, binary: binary>")
+    top = top_values(count_values(cells, ["ordinal"]), ["ordinal"], COMMON_VALUES)
+    found = top.select("ordinal", "value.*").toArrow()
+    return [
+        found.filter(pc.field("ordinal") == column.ordinal)[_key_type(column)].combine_chunks().drop_null()
+        for column in drawn.columns
+    ]
+
+
+def _tally_common_values(keys: DataFrame, common: Sequence[pa.Array], task_rows: int) -> DataFrame:
+    """The tallies, in both directions, of every two common values that occur together."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, task_rows):
+            codes = list(map(_codes, chunk.columns, common))
+            is_common = [(of_column != _NULL) & (of_column != _RARE) for of_column in codes]
+            for a, b in combinations(range(len(codes)), 2):
+                x, y, n = _count_pairs(codes[a], codes[b], is_common[a] & is_common[b])
+                if len(n):
+                    yield _longs(("a", "b", "x", "y", "n"), a, b, x, y, n)
+
+    partial = keys.mapInArrow(count, "a long, b long, x long, y long, n long")
+    counts = partial.groupBy("a", "b", "x", "y").agg(F.sum("n").alias("n"))
+    return counts.selectExpr("stack(2, a, b, x, b, a, y) as (a, b, code)", "n", "n as agreeing")
+
+
+def _tally_rare_values(keys: DataFrame, common: Sequence[pa.Array], task_rows: int, buckets: int) -> DataFrame:
+    """The tallies of the rare values, and of the common values in the rows where they meet a rare one."""
+    width = len(common)
+    # A block has the codes of every column, and then the keys of its rare values.
+    types = [pa.int16()] * width + [values.type for values in common]
+    schema = pa.schema((str(place), data_type) for place, data_type in enumerate(types))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, task_rows):
+            codes = list(map(_codes, chunk.columns, common))
+            rare = [key.take(pa.array(np.arange(len(key)), mask=of != _RARE)) for key, of in zip(chunk.columns, codes)]
+            coded = pa.record_batch([*codes, *rare], schema=schema)
+            for a in range(width):
+                chosen = np.flatnonzero(codes[a] == _RARE)
+                if len(chosen):
+                    yield _blocks(coded, a, chosen, chunk[width + a].to_numpy()[chosen])
+
+    def tally(blocks: pa.Table) -> pa.Table:
+        contents = zip(blocks["content"], blocks["size"].to_pylist())
+        unpacked = (pa.decompress(content.as_buffer(), size, "zstd") for content, size in contents)
+        coded = pa.Table.from_batches(pa.ipc.read_record_batch(block, schema) for block in unpacked)
+        codes = list(map(_with_rare_codes, coded.columns[:width], coded.columns[width:]))
+        return pa.Table.from_batches(_tally_bucket(codes, blocks["a"][0].as_py(), blocks["bucket"][0].as_py()))
+
+    placed = keys.select("*", *(F.pmod(F.hash(name), F.lit(buckets)) for name in keys.columns))
+    return (
+        placed.mapInArrow(pack, "a long, bucket long, size long, content binary")
+        .repartition(max(buckets, keys.sparkSession.sparkContext.defaultParallelism), "a", "bucket")
+        .groupBy("a", "bucket")
+        .applyInArrow(tally, ", ".join(f"{name} long" for name in _TALLY))
     )
+
+
+def _tally_bucket(codes: Sequence[np.ndarray], a: int, bucket: int) -> Iterator[pa.RecordBatch]:
+    """The tallies that follow from all the rows of some rare values of column ``a``."""
+    yield _longs(_TALLY, *[[]] * len(_TALLY))
+    for b, other in enumerate(codes):
+        is_set = other != _NULL
+        if b == a or not is_set.any():
+            continue
+        x, y, n = _count_pairs(codes[a], other, is_set)
+        _, totals, agreeing = _sums_and_maxima(x, n)
+        yield _longs(_TALLY, a, b, [_RARE + bucket], n.sum(), agreeing.sum(), len(totals), (totals > agreeing).sum())
+        yield _longs(_TALLY, b, a, *_sums_and_maxima(y[y < _RARE], n[y < _RARE]), 0, 0)
+
+
+def _blocks(coded: pa.RecordBatch, a: int, chosen: np.ndarray, bucket_of: np.ndarray) -> pa.RecordBatch:
+    """The ``chosen`` rows as one compressed block per bucket. Column by column they take a fraction of their size."""
+    order = np.argsort(bucket_of, kind="stable")
+    buckets, starts = np.unique(bucket_of[order], return_index=True)
+    blocks = [coded.take(part).serialize() for part in np.split(chosen[order], starts[1:])]
+    contents = pa.array([pa.compress(block, "zstd", asbytes=True) for block in blocks])
+    return _longs(("a", "bucket", "size"), a, buckets, list(map(len, blocks))).append_column("content", contents)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have so many ``rows``."""
+    for batch in batches:
+        held, count = [batch], len(batch)
+        while count < rows and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            count += len(batch)
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _codes(keys: pa.Array, common: pa.Array) -> np.ndarray:
+    places = pc.index_in(keys, value_set=common).fill_null(_RARE)
+    return pc.if_else(keys.is_valid(), places, _NULL).to_numpy().astype(np.int16)
+
+
+def _with_rare_codes(codes: pa.ChunkedArray, rare: pa.ChunkedArray) -> np.ndarray:
+    """Give each rare value a code of its own, from ``_RARE`` on."""
+    return codes.to_numpy() + rare.combine_chunks().dictionary_encode().indices.fill_null(0).to_numpy()
+
+
+def _count_pairs(x: np.ndarray, y: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of codes in the ``chosen`` rows, and how often each occurs."""
+    pairs, n = np.unique(x[chosen].astype(np.int64) << 32 | y[chosen], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, n
+
+
+def _sums_and_maxima(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ``codes``, with the sum and the maximum of each one's counts."""
+    sums, maxima = np.zeros((2, codes.max(initial=0) + 1), np.int64)
+    np.add.at(sums, codes, n)
+    np.maximum.at(maxima, codes, n)
+    found = np.flatnonzero(sums)
+    return found, sums[found], maxima[found]
+
+
+def _longs(names: Sequence[str], *columns: Sequence[int] | int) -> pa.RecordBatch:
+    """A batch of whole numbers, in which a single number fills its column."""
+    return pa.record_batch([column.astype(np.int64) for column in np.broadcast_arrays(*columns)], names=list(names))

@@ -11,9 +11,10 @@ from itertools import combinations, permutations
 import pytest
 
 from tallyport import column_correlations, column_dependencies
-from tallyport.session import session_with
+from tallyport.operators.dependencies import COMMON_VALUES
+from tallyport.session import ROWS_PER_TASK, session_with
 from tests.awkward import COLLIDING
-from tests.support import assert_same, frame
+from tests.support import assert_same, frame, metrics_of
 
 
 def pearson(xs, ys):
@@ -82,6 +83,33 @@ def test_dependencies_equal_a_count_of_every_pair(spark):
     assert_same(column_dependencies(table), expected)
 
 
+def test_dependencies_between_common_and_rare_values(spark):
+    chance, many = random.Random(14), 3 * COMMON_VALUES
+    rows = []
+    for at in range(3 * many):
+        meter = chance.choice([0, chance.randrange(many), chance.randrange(many)])
+        row = [2**60 + at // 2, meter, Decimal(10**20 + meter), "x" * (at % 2 * 70) + str(at % many), at % 2000 / 8]
+        rows.append([None if chance.random() < 0.1 else value for value in [*row, meter % 2 == 0]])
+    schema = "id long, meter int, serial decimal(21, 0), note string, level double, even boolean"
+    table = frame(session_with(spark, {ROWS_PER_TASK: "1000"}), rows, schema).repartition(3)
+
+    expected = []
+    for (a, determinant), (b, dependent) in permutations(enumerate(table.columns), 2):
+        groups = defaultdict(list)
+        for (value, _), n in Counter((row[a], row[b]) for row in rows if None not in (row[a], row[b])).items():
+            groups[value].append(n)
+        total, agreeing = sum(map(sum, groups.values())), sum(map(max, groups.values()))
+        conflicts = sum(len(group) > 1 for group in groups.values())
+        expected.append((determinant, dependent, total, len(groups), conflicts, total - agreeing, total == agreeing))
+    assert_same(column_dependencies(table), expected)
+
+
+def test_dependencies_shuffle_no_record_per_row_and_pair(spark):
+    row_count, width = 30_000, 12
+    rows = spark.range(row_count, numPartitions=2).selectExpr("id", *(f"id % {at + 1}" for at in range(1, width)))
+    assert sum(metrics_of(column_dependencies(rows), "shuffleRecordsWritten")) < row_count
+
+
 def test_tables_without_rows_or_pairs(spark):
     empty = frame(spark, [], "x int, y double")
     assert_same(column_correlations(empty), [("x", "y", 0, None)])

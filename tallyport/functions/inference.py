@@ -7,6 +7,8 @@ partitioning, and the sets of several files can be merged without reading them a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ TYPES_OF_CLASS = {
     "text": ("string",),
     "other": ("date", "timestamp", "boolean"),
 }
+# One character for each type, so that a short text can hold the types of all of a file's columns.
+TYPE_CODES = {name: str(position) for position, name in enumerate(SPARK_TYPES)}
 
 # How the values of each type may be spelled.
 _WHOLE = r"[+-]?[0-9]++"
@@ -97,7 +101,15 @@ def class_of_type(type_name: Column) -> Column:
 
 def canonical_text(text: Column, type_name: Column) -> Column:
     """The one spelling of a value under its column's type, so that 007 equals 7 and TRUE equals true."""
+    return _canonical(text, lambda name: type_name == name, is_shown=True)
+
+
+def canonical_by_code(text: Column, type_code: Column, is_shown: bool = True) -> Column:
+    """``canonical_text`` under one of the ``TYPE_CODES``. If it is only compared, a fraction need not be printed."""
+    return _canonical(text, lambda name: type_code == TYPE_CODES[name], is_shown)
+
 
+def _canonical(text: Column, has_type: Callable[[str], Column], is_shown: bool) -> Column:
     def respelled(name: str) -> Column:
         return text.try_cast(SPARK_TYPES[name]).cast("string")
 
@@ -105,13 +117,14 @@ def canonical_text(text: Column, type_name: Column) -> Column:
     whole_number = F.when(text >= "1", text).otherwise(respelled("decimal"))
     in_seconds = F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss")
     moment = F.when(in_seconds, F.replace(text, F.lit("T"), F.lit(" "))).otherwise(respelled("timestamp"))
-    # Adding zero turns -0.0 into 0.0.
-    fraction = (text.try_cast("double") + 0.0).cast("string")
+    # Adding zero turns -0.0 into 0.0. XXH64 maps a double one to one onto a long, which is much faster to print.
+    number = text.try_cast("double") + 0.0
+    fraction = (number if is_shown else F.when(text.isNotNull(), F.xxhash64(number))).cast("string")
     return (
-        F.when((type_name == "string") | (type_name == "date"), text)
-        .when(type_name == "double", fraction)
-        .when(type_name == "timestamp", moment)
-        .when(type_name == "boolean", respelled("boolean"))
+        F.when(has_type("string") | has_type("date"), text)
+        .when(has_type("double"), fraction)
+        .when(has_type("timestamp"), moment)
+        .when(has_type("boolean"), respelled("boolean"))
         .otherwise(whole_number)
     )
 

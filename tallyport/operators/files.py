@@ -31,7 +31,7 @@ def file_summaries(uploads: Uploads) -> DataFrame:
     """The six summary figures of each file. Records are compared as typed values, so 007 equals 7."""
     # No field is empty or holds a line feed, so joining them loses nothing.
     distinct = (
-        uploads.typed_records()
+        uploads.comparable_records()
         .select("file_id", F.array_join("fields", "\n", "").alias("record"))
         .select("file_id", fingerprint("record"))
         .groupBy("file_id")
@@ -88,7 +88,7 @@ def file_reports(uploads: Uploads, accuracy: int | None = DEFAULT_ACCURACY) -> D
     def describe_numeric_columns() -> DataFrame:
         figures = number_figures(numbers, COLUMN_KEY, accuracy, uploads.schemas)
         named = merge_by_key(COLUMN_KEY, figures, columns.where(is_numeric))
-        return with_all_digits(named, uploads.numbers(WHOLE), COLUMN_KEY)
+        return with_all_digits(named, uploads.numbers(WHOLE, of_types=["bigint", "decimal"]), COLUMN_KEY)
 
     numeric, others, summaries, samples = side_by_side(
         columns.sparkSession,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.functions.csv_text import lenient_value
-from tallyport.functions.inference import TYPES_OF_CLASS, canonical_text, class_of_type
+from tallyport.functions.inference import TYPE_CODES, TYPES_OF_CLASS, canonical_by_code, class_of_type
 from tallyport.scaling.joins import Lookup, rows_with_keys
 from tallyport.scaling.ordered import first_rows
 from tallyport.session import checkpoint, staged
@@ -46,13 +46,10 @@ class Uploads:
 
     @cached_property
     def schemas(self) -> Lookup:
-        """Per file: the facts of ``infer_schemas``, and the ordinals of each class, as ``numeric_at`` and so on."""
-
-        def ordinals(types: Sequence[str]) -> Column:
-            return F.array_compact(F.transform("data_types", lambda name, ordinal: F.when(name.isin(*types), ordinal)))
-
-        by_class = {f"{kind}_at": ordinals(types) for kind, types in TYPES_OF_CLASS.items()}
-        return Lookup(infer_schemas(self.lines).withColumns(by_class), ["file_id"], weight="record_count")
+        """Per file: the facts of ``infer_schemas``, and its ``type_codes`` as one text."""
+        code_of = F.map_from_arrays(F.lit(list(TYPE_CODES)), F.lit(list(TYPE_CODES.values())))
+        codes = F.array_join(F.transform("data_types", lambda name: code_of[name]), "")
+        return Lookup(infer_schemas(self.lines).withColumn("type_codes", codes), ["file_id"], weight="record_count")
 
     def columns(self) -> DataFrame:
         """One row per file and column, with its name, type, class, ``value_count`` and ``number_count``."""
@@ -87,6 +84,10 @@ class Uploads:
         """Like ``records`` with each value in its canonical spelling."""
         return _as_typed_records(self._typed_lines)
 
+    def comparable_records(self) -> DataFrame:
+        """Records that are equal exactly when the ``typed_records`` are, but cheaper to make and not fit to show."""
+        return _as_typed_records(self._typed_lines, is_shown=False)
+
     def opening_records(self) -> DataFrame:
         """The first ``OPENING_RECORDS`` of each file's ``typed_records``. Only a few lines per file are ranked."""
         early = self._typed_lines.where("opening_end is null or line_no <= opening_end")
@@ -98,25 +99,26 @@ class Uploads:
         cells = _with_values(self.record_lines("width", *facts, of=of), ordinals)
         return cells.select("file_id", "line_no", *facts, "ordinal", "value")
 
-    def numbers(self, data_type: str = "double") -> DataFrame:
-        """The cells of the numeric columns."""
-        return self._typed_cells(["numeric"]).selectExpr(*COLUMN_KEY, f"try_cast(value as {data_type}) as value")
+    def numbers(self, data_type: str = "double", of_types: Sequence[str] = TYPES_OF_CLASS["numeric"]) -> DataFrame:
+        """The cells of the numeric columns, or only of those of some inferred types."""
+        return self._typed_cells(of_types).selectExpr(*COLUMN_KEY, f"try_cast(value as {data_type}) as value")
 
     def texts(self, *classes: str) -> DataFrame:
         """The cells of the columns of the given classes, each value in its canonical spelling."""
-        value = canonical_text(F.col("value"), F.col("data_type"))
-        return self._typed_cells(classes).select(*COLUMN_KEY, value.alias("value"))
+        cells = self._typed_cells([name for kind in classes for name in TYPES_OF_CLASS[kind]])
+        return cells.select(*COLUMN_KEY, canonical_by_code(F.col("value"), F.col("type_code")).alias("value"))
 
     @cached_property
     def _typed_lines(self) -> DataFrame:
-        facts = ["width", "data_types", "opening_end", *(f"{kind}_at" for kind in TYPES_OF_CLASS)]
+        facts = ["width", "type_codes", "opening_end"]
         lines = self.record_lines(*facts, of=self.schemas)
         # With too many files to broadcast their types the join is a shuffle, which is not worth repeating.
         return lines if self.schemas.is_small(["header_no", *facts]) else checkpoint(lines)
 
-    def _typed_cells(self, classes: Sequence[str]) -> DataFrame:
-        ordinals = F.explode(F.concat(*(f"{kind}_at" for kind in classes))).alias("ordinal")
-        return _with_values(self._typed_lines, ordinals).withColumn("data_type", F.get("data_types", "ordinal"))
+    def _typed_cells(self, types: Sequence[str]) -> DataFrame:
+        cells = _with_values(self._typed_lines, F.expr("explode(sequence(0, width - 1)) as ordinal"))
+        typed = cells.withColumn("type_code", _type_code(F.col("ordinal")))
+        return typed.where(F.col("type_code").isin([TYPE_CODES[name] for name in types]))
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
@@ -143,8 +145,13 @@ def chosen_uploads(lines: DataFrame, files: DataFrame) -> AbstractContextManager
     return parsed_uploads(rows_with_keys(lines, files, ["file_id"]))
 
 
-def _as_typed_records(lines: DataFrame) -> DataFrame:
-    fields = F.zip_with(F.transform("fields", lenient_value), "data_types", canonical_text)
+def _type_code(ordinal: Column) -> Column:
+    return F.substr("type_codes", ordinal + 1, F.lit(1))
+
+
+def _as_typed_records(lines: DataFrame, is_shown: bool = True) -> DataFrame:
+    values, codes = F.transform("fields", lenient_value), F.transform("fields", lambda _, ordinal: _type_code(ordinal))
+    fields = F.zip_with(values, codes, lambda value, code: canonical_by_code(value, code, is_shown))
     return _with_fitted_fields(lines).select("file_id", "line_no", fields.alias("fields"))
 
 

@@ -14,11 +14,11 @@ from tallyport.operators.report import sample_rows
 from tallyport.operators.summary import table_summary
 from tallyport.plans import numbers, tables, uploads
 from tallyport.scaling.joins import Lookup, rows_with_keys
-from tallyport.session import ROWS_PER_TASK, session_with
+from tallyport.session import BROADCAST_BYTES, ROWS_PER_TASK, session_with
 from tallyport.sources.layouts import count_records, find_headers
 from tallyport.sources.tables import read_table
-from tallyport.sources.uploads import parsed_uploads
-from tests.support import assert_same, metrics_of, plan_of, rows_of
+from tallyport.sources.uploads import Uploads, parsed_uploads
+from tests.support import LINES, assert_same, frame, metrics_of, numbered, plan_of, rows_of
 
 
 @pytest.fixture
@@ -65,6 +65,14 @@ def test_parsed_uploads_are_never_split_again(spark, awkward_warehouse):
             assert not re.search(r"regexp_extract_all|split\(", plan_of(result))
 
 
+def test_the_types_of_a_file_are_broadcast_in_a_few_bytes(spark):
+    files = dict.fromkeys(range(100), "a,b,c,d,e,f\n1,2.5,x,true,2025-01-06,9007199254740993")
+    session = session_with(spark, {BROADCAST_BYTES: str(64 * len(files))})
+    parsed = Uploads(frame(session, numbered(files), LINES))
+    assert "BroadcastHashJoin" in final_plan(parsed.numbers())
+    assert_same(parsed.numbers("bigint", of_types=["bigint"]), [(file_id, 5, 9007199254740993) for file_id in files])
+
+
 def test_headers_are_found_without_sorting_lines(spark, awkward_warehouse):
     lines = read_table(spark, str(awkward_warehouse), "file_lines")
     assert "Sort" not in final_plan(count_records(lines)) + final_plan(find_headers(lines))
